@@ -23,7 +23,7 @@ class TreeSettings(NamedTuple):
     learning_rate: float
     max_bins: int = 64
     min_leaf_rows: int = 20
-    min_progress: float = 0.005
+    min_progress: float = 0.01
     seed: int = 42
 
 
@@ -55,38 +55,47 @@ class Forest(NamedTuple):
 
 def grow_forest(inputs: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> tuple[Forest, np.ndarray]:
     """Least-squares boosting (Friedman, 2001) on binned inputs. Also returns each input's summed gain."""
-    levels = np.arange(1, settings.max_bins) / settings.max_bins
-    edges = np.quantile(inputs, levels, axis=0, method="lower").T
+    n_bins = settings.max_bins
+    edges = np.sort(inputs, axis=0)[np.arange(1, n_bins) * (len(inputs) - 1) // n_bins].T
     bins = np.stack([np.searchsorted(edge, column) for edge, column in zip(edges, inputs.T)])
     residual = labels - labels.mean()
     gains = np.zeros(len(bins))
     # The first tree is a single leaf that holds the mean.
     roots, nodes = [0], [(0, 0.0, LEAF, LEAF, labels.mean())]
 
-    def grow(rows: np.ndarray, depth: int) -> int:
-        gain, feature, cut = _best_split(bins[:, rows], residual[rows], settings) if depth else (0.0, 0, 0)
-        if gain > 1e-12:
-            gains[feature] += gain
-            goes_left = bins[feature, rows] <= cut
-            children = grow(rows[goes_left], depth - 1), grow(rows[~goes_left], depth - 1)
-            nodes.append((feature, edges[feature, cut], *children, 0.0))
-        else:
+    def per_bin(binned: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.array([np.bincount(column, weights, n_bins) for column in binned])
+
+    def grow(rows: np.ndarray, sizes: np.ndarray, sums: np.ndarray, depth: int) -> int:
+        gain, feature, cut = _best_split(sizes, sums, settings.min_leaf_rows) if depth else (0.0, 0, 0)
+        if gain <= 1e-9:
             correction = settings.learning_rate * residual[rows].mean()
             residual[rows] -= correction
             nodes.append((0, 0.0, LEAF, LEAF, correction))
+            return len(nodes) - 1
+        gains[feature] += gain
+        goes_left = bins[feature].take(rows) <= cut
+        sides = rows[goes_left], rows[~goes_left]
+        # Only the smaller side is counted; the other is what remains. Leaves need no histogram at all.
+        smaller = min(sides, key=len) if depth > 1 else rows[:0]
+        binned = bins.take(smaller, axis=1)
+        part = per_bin(binned), per_bin(binned, residual[smaller])
+        rest = sizes - part[0], sums - part[1]
+        children = [grow(side, *(part if side is smaller else rest), depth - 1) for side in sides]
+        nodes.append((feature, edges[feature, cut], *children, 0.0))
         return len(nodes) - 1
 
+    all_rows, all_sizes = np.arange(len(labels)), per_bin(bins)
     for _ in range(settings.n_trees):
-        roots.append(grow(np.arange(len(labels)), settings.max_depth))
+        roots.append(grow(all_rows, all_sizes, per_bin(bins, residual), settings.max_depth))
     return Forest(np.array(roots), *map(np.array, zip(*nodes))), gains
 
 
-def _best_split(bins: np.ndarray, residual: np.ndarray, settings: TreeSettings) -> tuple[float, int, int]:
-    """The fall in squared error, the input and the last left bin of the best split of one node."""
-    n, total = len(residual), residual.sum()
-    n_left = np.cumsum([np.bincount(column, minlength=settings.max_bins) for column in bins], axis=1)
-    left = np.cumsum([np.bincount(column, residual, settings.max_bins) for column in bins], axis=1)
-    allowed = np.minimum(n_left, n - n_left) >= settings.min_leaf_rows
+def _best_split(sizes: np.ndarray, sums: np.ndarray, min_leaf_rows: int) -> tuple[float, int, int]:
+    """From a node's rows and residuals per input and bin: the best fall in squared error, input and last left bin."""
+    n_left, left = sizes.cumsum(axis=1), sums.cumsum(axis=1)
+    n, total = n_left[0, -1], left[0, -1]
+    allowed = np.minimum(n_left, n - n_left) >= max(min_leaf_rows, 1)
     gain = np.zeros(left.shape)
     np.divide(n * (left - total * n_left / n) ** 2, n_left * (n - n_left), out=gain, where=allowed)
     feature, cut = np.unravel_index(gain.argmax(), gain.shape)

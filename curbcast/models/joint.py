@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ from curbcast.sources.layouts import with_month
 from curbcast.sources.model_store import ModelStore
 from curbcast.timeline import Study
 
-JOINT_TREES = TreeSettings(max_depth=7, n_trees=20, learning_rate=0.25, max_bins=128)
+# Every level of every tree is one pass over the rows. For the same validation error, a few deep trees
+# take about half as many passes as many shallow ones.
+JOINT_TREES = TreeSettings(max_depth=8, n_trees=8, learning_rate=0.3, max_bins=128, min_leaf_rows=50)
 
 # MLlib keeps one histogram bin per category at every node. Beyond this, zones share categories by volume.
 MAX_ZONE_CATEGORIES = 1024
@@ -64,20 +66,25 @@ def fit_candidates(
     volumes = features.where(within(HOUR, study.training)).groupBy(ZONE).agg(F.sum(COUNT).alias("trips"))
     encoding = encode_categoricals(volumes, "trips", MAX_ZONE_CATEGORIES)
 
-    # MLlib samples partition by partition to place its thresholds. A layout that depends on the data
-    # alone makes a rerun give the same model, and evens out the passes that every tree level makes.
+    # MLlib places its thresholds from a sample of each partition, so only a layout that depends on the
+    # data alone gives the same model on any cluster. Keeping alike rows together speeds up every pass.
     rows = (
         encoding.apply(features.where(within(HOUR, study.learning)).select(ZONE, HOUR, COUNT, *inputs))
-        .repartition(_training_tasks(encoding.n_zones * study.learning.hours), ZONE, HOUR)
-        .sortWithinPartitions(HOUR, ZONE)
+        .withColumn("hour", F.hour(HOUR))
+        .repartition(_training_tasks(encoding.n_zones * study.learning.hours), ZONE, "hour")
+        .sortWithinPartitions(ZONE, "hour", HOUR)
         .select(COUNT, *inputs, CODE, within(HOUR, study.validation).alias("is_validation"))
     )
 
+    if not encoding.n_zones:
+        # MLlib refuses an empty frame. Without any demand the model must predict 0, which one row teaches it.
+        rows = features.sparkSession.range(1).select(*[F.lit(0).cast(kind).alias(name) for name, kind in rows.dtypes])
+
     def fit(settings: TreeSettings) -> JointModel:
         regressor = GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=COUNT,
-            validationIndicatorCol="is_validation",
+            validationIndicatorCol="is_validation" if encoding.n_zones else "",
             validationTol=settings.min_progress,
             maxDepth=settings.max_depth,
             maxIter=settings.n_trees,
@@ -116,9 +123,14 @@ def load_model(store: ModelStore, name: str) -> JointModel:
 
 
 def _assemble(encoded: DataFrame, inputs: Sequence[str], encoding: ZoneEncoding) -> DataFrame:
-    unordered = {"ml_attr": {"type": "nominal", "num_vals": encoding.unseen_code + 1}}
-    categorical = encoded.withColumn(CODE, F.col(CODE).cast("double")).withMetadata(CODE, unordered)
-    return VectorAssembler(inputCols=[*inputs, CODE], outputCol=_VECTOR).transform(categorical)
+    """Add the input vector, with metadata that tells MLlib that its last slot is an unordered category."""
+    slots = {
+        "numeric": [{"idx": index, "name": name} for index, name in enumerate(inputs)],
+        "nominal": [{"idx": len(inputs), "name": ZONE, "num_vals": encoding.unseen_code + 1}],
+    }
+    vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in (*inputs, CODE)]))
+    metadata = {"ml_attr": {"num_attrs": len(inputs) + 1, "attrs": slots}}
+    return encoded.select("*", vector.alias(_VECTOR, metadata=metadata))
 
 
 def _training_tasks(n_rows: int) -> int:

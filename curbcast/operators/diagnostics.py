@@ -102,32 +102,33 @@ def demand_against_norm(daily: DataFrame, condition: str) -> DataFrame:
 def autocorrelation(panel: DataFrame, max_lag: int = WEEK_HOURS) -> DataFrame:
     """Pearson correlation of each zone's counts with themselves at lags 1 to ``max_lag``.
 
-    One lag column per lag would multiply the panel by ``max_lag``. Instead each zone's series, at
-    most one value per hour of the span, is correlated as a vector in the task that holds it.
+    One lag column per lag would multiply the panel by ``max_lag``. Instead the sums behind each
+    correlation are taken from the zone's series as a vector, which has one value per hour of the span.
     """
 
-    def correlate(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        counts = rows.sort_by(HOUR)[COUNT].to_numpy().astype(float)
-        lags = np.arange(1, max_lag + 1)
-        moments = np.zeros((max_lag, 3))
-        for lag in lags[lags < len(counts)]:
-            later, earlier = counts[lag:] - counts[lag:].mean(), counts[:-lag] - counts[:-lag].mean()
-            moments[lag - 1] = later @ earlier, later @ later, earlier @ earlier
-        return pa.table(
-            {
-                ZONE: pa.repeat(key[0], max_lag),
-                "lag_hours": lags,
-                "n_pairs": np.maximum(len(counts) - lags, 0),
-                "covariation": moments[:, 0],
-                "variation": np.sqrt(moments[:, 1] * moments[:, 2]),
-            }
-        )
+    def lagged_sums(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        counts = rows[COUNT].to_numpy()[rows[HOUR].to_numpy().argsort(kind="stable")]
+        # A whole-number shift keeps the sums exact, and makes them all 0 for a constant stretch.
+        x = (counts - counts[len(counts) // 2]).astype(float)
+        lags = np.arange(1, min(max_lag, len(x) - 1) + 1)
+        sums = {"products": np.array([x[lag:] @ x[:-lag] for lag in lags])}
+        for name, running in (("sum", x.cumsum()), ("squares", (x * x).cumsum())):
+            sums |= {f"later_{name}": running[-1] - running[lags - 1], f"earlier_{name}": running[-1 - lags]}
+        return pa.table({ZONE: pa.repeat(key[0], len(lags)), "lag_hours": lags, "n_pairs": len(x) - lags, **sums})
+
+    sums = panel.select(ZONE, HOUR, COUNT).groupBy(ZONE).applyInArrow(
+        lagged_sums,
+        f"{ZONE} string, lag_hours bigint, n_pairs bigint, products double, "
+        "later_sum double, earlier_sum double, later_squares double, earlier_squares double",
+    )
+
+    def variation(side: str) -> Column:
+        return F.col("n_pairs") * F.col(f"{side}_squares") - F.col(f"{side}_sum") * F.col(f"{side}_sum")
 
-    schema = f"{ZONE} string, lag_hours bigint, n_pairs bigint, covariation double, variation double"
-    moments = panel.select(ZONE, HOUR, COUNT).groupBy(ZONE).applyInArrow(correlate, schema)
-    ratio = F.try_divide("covariation", "variation")
+    covariation = F.col("n_pairs") * F.col("products") - F.col("later_sum") * F.col("earlier_sum")
+    ratio = F.try_divide(covariation, F.sqrt(variation("later") * variation("earlier")))
     bounded = F.when(ratio > 1, 1.0).when(ratio < -1, -1.0).otherwise(ratio)
-    return moments.select(ZONE, "lag_hours", "n_pairs", bounded.alias("correlation"))
+    return sums.select(ZONE, "lag_hours", "n_pairs", bounded.alias("correlation"))
 
 
 def decompose(panel: DataFrame) -> DataFrame:

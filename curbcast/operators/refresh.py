@@ -16,7 +16,7 @@ from curbcast.operators.features import LOOKBACK, date_features, history_feature
 from curbcast.operators.panel import bucket_counts, spread_zones, time_spine
 from curbcast.session import cached
 from curbcast.sources import files
-from curbcast.sources.layouts import MONTH, scan_hours, with_month
+from curbcast.sources.layouts import scan_hours, with_month
 from curbcast.sources.tables import PartitionedTable, materialize, read_table
 from curbcast.timeline import DAY_HOURS, Span
 
@@ -85,15 +85,18 @@ def _days_to_load(table: PartitionedTable, refresh: Refresh, added: DataFrame) -
     newcomers = added.select(ZONE).distinct().join(known, ZONE, "left_anti")
     with_new_trips = added.select(ZONE, F.to_date(HOUR).alias("first")).distinct()
     stretches = (
-        with_new_trips.withColumn("last", F.date_add("first", LOOKBACK_DAYS))
-        .union(known.select(ZONE, F.lit(refresh.stored_span.end.date()), F.lit(span.last_date)))
-        .union(newcomers.select(ZONE, F.lit(span.first_date), F.lit(span.last_date)))
+        with_new_trips.withColumns({"last": F.date_add("first", LOOKBACK_DAYS), "is_new_zone": F.lit(False)})
+        .union(known.select(ZONE, F.lit(refresh.stored_span.end.date()), F.lit(span.last_date), F.lit(False)))
+        .union(newcomers.select(ZONE, F.lit(span.first_date), F.lit(span.last_date), F.lit(True)))
     )
     return (
         stretches.withColumn(DAY, F.explode(F.sequence(F.date_sub("first", LOOKBACK_DAYS), "last")))
         .where(on_dates_of(DAY, span))
         .groupBy(ZONE, DAY)
-        .agg(F.bool_or(F.col(DAY) >= F.col("first")).alias("is_affected"))
+        .agg(
+            F.bool_or(F.col(DAY) >= F.col("first")).alias("is_affected"),
+            F.bool_or("is_new_zone").alias("is_new_zone"),
+        )
     )
 
 
@@ -104,7 +107,7 @@ def _changed_rows(table: PartitionedTable, days: DataFrame, added: DataFrame, sp
     hours = days.select(
         ZONE, "is_affected", F.explode(time_spine(midnight, plus_hours(midnight, DAY_HOURS))).alias(HOUR)
     ).where(within(HOUR, span))
-    stored = table.read(table.partitions_of(with_month(days, DAY))).drop(MONTH)
+    stored = table.read(table.partitions_of(with_month(days.where(~F.col("is_new_zone")), DAY)))
     stretches = (
         hours.join(stored.select(ZONE, HOUR, F.struct(*compared).alias("stored")), [ZONE, HOUR], "left")
         .join(added, [ZONE, HOUR], "left")

@@ -13,7 +13,7 @@ from curbcast.models.baselines import seasonal_naive
 from curbcast.models.cleaning import clean_series
 from curbcast.operators.holidays import holiday_flags
 from curbcast.operators.metrics import baseline_errors
-from curbcast.operators.panel import daily_panel, hourly_panel
+from curbcast.operators.panel import daily_panel, hourly_panel, spread_zones
 from curbcast.plans.steps import is_current, provenance
 from curbcast.session import checkpointed
 from curbcast.sources.inputs import HOLIDAYS, read_trips
@@ -30,7 +30,7 @@ def arima_trial(
 ) -> DataFrame:
     """Fit and store an automatic seasonal ARIMA per zone on the trial month, and score it on its last week."""
     store = open_workspace(spark, data_dir, output_dir).models
-    panel = hourly_panel(read_trips(spark, data_dir), study.span)
+    panel = spread_zones(checkpointed(hourly_panel(read_trips(spark, data_dir), study.span)))
     store.save_table(TRIAL_MODELS, arima.fit_arima(panel, study.history))
 
     order = ["p", "d", "q"]
@@ -91,7 +91,7 @@ def daily_arima_with_holidays(
     store = open_workspace(spark, data_dir, output_dir).models
     totals = daily_panel(read_trips(spark, data_dir), study.span)
     daily = checkpointed(holiday_flags(totals, HOLIDAYS.read(spark, data_dir), study.span, study.region, DAY))
-    store.save_table(DAILY_MODELS, arima.fit_daily_arima(daily, study.history))
+    store.save_table(DAILY_MODELS, arima.fit_daily_arima(spread_zones(daily), study.history))
 
     last_week = daily.where(on_dates_of(DAY, Span.ending(study.cutoff, WEEK_HOURS))).select(
         ZONE, F.dayofweek(DAY).alias("weekday"), F.col(COUNT).alias("naive")

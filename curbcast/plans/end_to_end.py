@@ -37,7 +37,8 @@ def forecast_end_to_end(
     With the same ``output_dir``, a rerun skips each stage that was finished for the same inputs and
     study, and so resumes at the first one that was not.
     """
-    workspace = open_workspace(spark, data_dir, output_dir)
+    # Even without an output folder, this job keeps its own model beside its own tables.
+    workspace = open_workspace(spark, data_dir, output_dir or open_workspace(spark, data_dir).root)
     source = steps.provenance(spark, data_dir, study)
     trips = layouts.trip_table(spark, workspace.path(TRIP_TABLE))
     features = layouts.feature_table(spark, workspace.path(steps.FEATURE_TABLE))

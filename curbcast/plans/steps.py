@@ -15,7 +15,7 @@ from curbcast.operators.features import build_features
 from curbcast.operators.zones import zone_volumes
 from curbcast.sources import files
 from curbcast.sources.inputs import HOLIDAYS, TRIPS, read_trips
-from curbcast.sources.layouts import MONTH, with_month
+from curbcast.sources.layouts import MONTH, feature_table, with_month
 from curbcast.sources.tables import materialize, require_equal
 from curbcast.sources.workspace import Workspace, open_workspace
 from curbcast.timeline import Span, Study
@@ -38,7 +38,8 @@ def model_features(spark: SparkSession, data_dir: str, study: Study, workspace:
 
 def store_features(trips: DataFrame, holidays: DataFrame, span: Span, region: str, path: str) -> DataFrame:
     """Replace the feature table, check it against the trips, and return the stored rows."""
-    stored = materialize(with_month(build_features(trips, holidays, span, region)), path, [MONTH]).drop(MONTH)
+    features = with_month(build_features(trips, holidays, span, region))
+    stored = feature_table(trips.sparkSession, path).replace(features).drop(MONTH)
     n_rows, counted = stored.agg(F.count("*"), total_trips()).first()
     n_zones, n_trips = zone_volumes(trips, span).agg(F.count("*"), or_zero(F.sum("trips"))).first()
     require_equal("rows in the feature table", n_rows, n_zones * span.hours)

@@ -22,6 +22,7 @@ from curbcast.operators.panel import hourly_panel, select_series
 from curbcast.operators.ranking import POSITION
 from curbcast.operators.splits import HOLDOUT, TRAIN, holdout_split, sequential_split
 from curbcast.plans import steps
+from curbcast.session import checkpointed
 from curbcast.sources.inputs import HOLIDAYS, read_trips
 from curbcast.sources.layouts import MONTH, forecast_table
 from curbcast.sources.workspace import open_workspace
@@ -42,7 +43,8 @@ def single_zone_tree(
     """Train and store boosted trees for one zone, and apply them to its training and holdout hours."""
     store = open_workspace(spark, data_dir, output_dir).models
     trips = select_series(read_trips(spark, data_dir), [zone])
-    features = build_features(trips, HOLIDAYS.read(spark, data_dir), study.span, study.region, study.warmed_up)
+    holidays = HOLIDAYS.read(spark, data_dir)
+    features = checkpointed(build_features(trips, holidays, study.span, study.region, study.warmed_up))
     source = steps.provenance(spark, data_dir, study)
     store.save_table(_single_model(zone), fit_specialists(features, study.learning), source)
 

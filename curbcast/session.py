@@ -13,16 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Lets a window keep one zone's series, up to seven years of hours, in a plain buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
+    # Jobs share their first stages, so their generated code is worth keeping compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library also runs in any session of your own, in any time zone."""
-    builder = SparkSession.builder.appName("curbcast").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("curbcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
