@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, FILE_MONTH, HOUR, PICKUP_DATE, PREDICTION, ZONE
-from curbcast.functions.numeric import or_zero
 from curbcast.operators.quality import signed_union
 from curbcast.sources.layouts import MONTH, with_month
 from curbcast.sources.tables import PartitionedTable
@@ -44,19 +43,6 @@ def reload_file(table: PartitionedTable, file_month: date, rows: DataFrame) -> s
     return dates
 
 
-def rows_per_file_and_date(trips: DataFrame) -> DataFrame:
-    """How many dated rows each monthly file has on each date."""
-    dated = trips.where(F.col(PICKUP_DATE).isNotNull())
-    return dated.groupBy(FILE_MONTH, PICKUP_DATE).agg(F.count("*").alias("n_rows"))
-
-
-def reload_report(before: DataFrame, table: PartitionedTable) -> DataFrame:
-    """The table's rows per file and date, beside a stored ``rows_per_file_and_date`` from before a reload."""
-    after = rows_per_file_and_date(table.read()).withColumnRenamed("n_rows", "rows_after")
-    compared = after.join(before, [FILE_MONTH, PICKUP_DATE], "left")
-    return compared.select(FILE_MONTH, PICKUP_DATE, or_zero("n_rows").alias("rows_before"), "rows_after")
-
-
 def add_counts(table: PartitionedTable, counts: DataFrame, change_id: str) -> bool:
     """Add hourly counts to the stored ones, unless counts with this id were added before."""
 

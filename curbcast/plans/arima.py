@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, DAY, HOUR, NAIVE, PREDICTION, ZONE
 from curbcast.functions.accuracy import mae, rmse
-from curbcast.functions.wallclock import on_dates_of
+from curbcast.functions.wallclock import on_dates_of, within
 from curbcast.models import arima
 from curbcast.models.baselines import seasonal_naive
-from curbcast.models.cleaning import clean_series
+from curbcast.models.cleaning import CLEANED, clean_series
 from curbcast.operators.holidays import holiday_flags
 from curbcast.operators.metrics import baseline_errors
 from curbcast.operators.panel import daily_panel, hourly_panel, spread_zones
@@ -116,3 +116,31 @@ def daily_arima_with_holidays(
 def arima_series_cleaning(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
     """Mark and correct spikes, dips and level shifts in every zone's hours before the cut-off."""
     return clean_series(hourly_panel(read_trips(spark, data_dir), study.span, study.history))
+
+
+def arima_cleaning_ablation(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, horizon: int = WEEK_HOURS
+) -> DataFrame:
+    """Test zone by zone whether an ARIMA forecasts better from the cleaned series than from the raw one."""
+    panel = hourly_panel(read_trips(spark, data_dir), study.span)
+    cleaned = spread_zones(checkpointed(clean_series(panel.where(within(HOUR, study.history)))))
+    findings = cleaned.groupBy(ZONE).agg(
+        F.count_if(F.col("anomaly") == "spike").alias("spikes"),
+        F.count_if(F.col("anomaly") == "dip").alias("dips"),
+        F.count_if("is_level_shift").alias("level_shifts"),
+    )
+
+    def forecast_from(value: str, name: str) -> DataFrame:
+        steps = arima.forecast_arima(arima.fit_arima(cleaned, study.history, value=value), horizon)
+        return steps.select(ZONE, HOUR, F.col(PREDICTION).alias(name))
+
+    recent = panel.where(within(HOUR, Span.starting(study.cutoff, horizon).widened(before=WEEK_HOURS)))
+    scored = (
+        seasonal_naive(recent)
+        .join(forecast_from(COUNT, "raw"), [ZONE, HOUR])
+        .join(forecast_from(CLEANED, "cleaned"), [ZONE, HOUR])
+    )
+    errors = scored.groupBy(ZONE).agg(
+        *baseline_errors(), rmse("raw").alias("rmse_raw"), rmse("cleaned").alias("rmse_cleaned")
+    )
+    return findings.join(errors, ZONE)

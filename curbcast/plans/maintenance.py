@@ -6,7 +6,8 @@ a stopped one ended and otherwise changes nothing.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +15,17 @@ from pyspark.sql import functions as F
 from curbcast.columns import COUNT, FILE_MONTH, HOUR, PICKUP, PICKUP_DATE, ZONE
 from curbcast.models.baselines import repeat_last_week
 from curbcast.operators.features import build_features
-from curbcast.operators.maintenance import add_counts, backfill_dates, upsert_forecast_run
+from curbcast.operators.maintenance import add_counts, backfill_dates, reload_file, upsert_forecast_run
 from curbcast.operators.panel import bucket_counts, hourly_panel
 from curbcast.operators.refresh import Refresh, refresh_features
 from curbcast.operators.trips import normalize_events
-from curbcast.session import cached
+from curbcast.session import cached, checkpointed
 from curbcast.sources import layouts
 from curbcast.sources.inputs import HOLIDAYS, MIRROR, MIRRORED_YEAR, read_trips, yearly_paths
 from curbcast.sources.layouts import MONTH, with_month
 from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
-from curbcast.timeline import FULL_STUDY, WEEK_HOURS, Span, Study
+from curbcast.timeline import FULL_STUDY, WEEK_HOURS, Span, Study, as_datetime
 
 
 def mirror_backfill(
@@ -42,6 +43,33 @@ def mirror_backfill(
     return table.read().drop(PICKUP_DATE)
 
 
+def monthly_file_reload(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    file_months: Sequence[str | date],
+    first_load: DataFrame | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load monthly files again in place of their stored rows, and count rows per file and date before and after.
+
+    A table that does not exist yet starts from the trips in ``first_load``, by default all there are.
+    """
+
+    def rows_per_file_and_date(name: str) -> DataFrame:
+        dated = table.read().where(F.col(PICKUP_DATE).isNotNull())
+        return dated.groupBy(FILE_MONTH, PICKUP_DATE).agg(F.count("*").alias(name))
+
+    trips = read_trips(spark, data_dir)
+    table = layouts.delivered_trip_table(spark, open_workspace(spark, data_dir, output_dir).path("delivered_trips"))
+    table.create_once(normalize_events(trips if first_load is None else first_load, keep=[FILE_MONTH]))
+
+    before = checkpointed(rows_per_file_and_date("rows_before"))
+    for month in (as_datetime(month).date() for month in file_months):
+        reload_file(table, month, normalize_events(trips.where(F.col(FILE_MONTH) == month), keep=[FILE_MONTH]))
+    return before.join(rows_per_file_and_date("rows_after"), [FILE_MONTH, PICKUP_DATE], "right").fillna(0)
+
+
 def hourly_counts_merge(
     spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
 ) -> DataFrame:

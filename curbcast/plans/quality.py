@@ -33,11 +33,19 @@ def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeline_holes(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
-    """Find runs of days with almost no trips citywide, which gap-filling would turn into false zeros."""
+    """Find runs of days with almost no trips citywide, which gap-filling would turn into false zeros.
+
+    The city is one series. It is counted in parallel, and has only one row per date from then on.
+    """
     city = read_trips(spark, data_dir).withColumn(ZONE, F.lit(ALL))
     return quality.thin_runs(daily_panel(city, span)).drop(ZONE)
 
 
+def zone_outages(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+    """Find each zone's runs of days with almost no trips: local outages that citywide totals hide."""
+    return quality.thin_runs(daily_panel(read_trips(spark, data_dir), span))
+
+
 def mirror_reconciliation(spark: SparkSession, data_dir: str, *, year: int = MIRRORED_YEAR) -> DataFrame:
     """Show, date by date, which trips the mirror lacks or adds against the source of record."""
     return quality.reconcile(read_trips(spark, data_dir, [year]), MIRROR.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the feed reports in DuckDB SQL."""
 
-from curbcast.plans.common_sql import TRIP, YEARS, dense_panel, hourly_counts, trip_rows
+from curbcast.plans.common_sql import DAILY, TRIP, YEARS, dense_panel, hourly_counts, trip_rows
 
 MONTHLY_COVERAGE = f"""
 WITH {TRIP}
@@ -51,20 +51,28 @@ REPEATED_TRIP_AUDIT = " UNION ALL ".join(
     for year in YEARS
 )
 
+_THIN_RUNS = """
+judged AS (SELECT *, (median(y) OVER (PARTITION BY zone))::BIGINT AS middle, 10 * y < middle AS thin FROM daily),
+numbered AS (SELECT *, count(*) FILTER (NOT thin) OVER (PARTITION BY zone ORDER BY day) AS run FROM judged),
+runs AS (
+    SELECT zone AS pickup_location_id, min(day) AS first_date, max(day) AS last_date, count(*) AS n_days,
+           sum(y)::BIGINT AS trips, max(middle) AS median_daily_trips
+    FROM numbered WHERE thin GROUP BY zone, run
+)"""
+
 TIMELINE_HOLES = f"""
 WITH {TRIP},
 daily AS (
-    SELECT day::DATE AS day, count(ts) AS y
+    SELECT 'city' AS zone, day::DATE AS day, count(ts) AS y
     FROM range(DATE '2022-01-01', DATE '2026-05-01', INTERVAL 1 DAY) days(day)
     LEFT JOIN trip ON ts::DATE = day::DATE GROUP BY ALL
 ),
-judged AS (SELECT *, (median(y) OVER ())::BIGINT AS middle, 10 * y < middle AS thin FROM daily),
-numbered AS (SELECT *, count(*) FILTER (NOT thin) OVER (ORDER BY day) AS run FROM judged)
-SELECT min(day) AS first_date, max(day) AS last_date, count(*) AS n_days, sum(y)::BIGINT AS trips,
-       max(middle) AS median_daily_trips
-FROM numbered WHERE thin GROUP BY run
+{_THIN_RUNS}
+SELECT * EXCLUDE (pickup_location_id) FROM runs
 """
 
+ZONE_OUTAGES = f"WITH {DAILY}, {_THIN_RUNS} SELECT * FROM runs"
+
 SOURCE_AND_MIRROR = f"""
 source AS (SELECT ts, zone FROM ({trip_rows([2022])}) WHERE ts IS NOT NULL),
 mirror AS (

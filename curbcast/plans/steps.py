@@ -75,7 +75,8 @@ def joint_model(
     """Load the joint model by name. It is trained first if none is stored for these inputs and this study."""
     source = provenance(spark, data_dir, study)
     if not is_current(workspace, JOINT_MODEL, source):
-        train_joint_model(features or model_features(spark, data_dir, study, workspace), study, workspace, source)
+        features = model_features(spark, data_dir, study, workspace) if features is None else features
+        train_joint_model(features, study, workspace, source)
     return load_model(workspace.models, JOINT_MODEL)
 
 

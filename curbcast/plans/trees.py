@@ -17,7 +17,7 @@ from curbcast.models.joint import JOINT_TREES, forecast_rows, load_model
 from curbcast.models.recursive import forecast_recursively
 from curbcast.models.specialists import fit_specialists, predict_specialists, specialist_importance
 from curbcast.operators.features import LOOKBACK, build_features, date_features, history_features
-from curbcast.operators.metrics import wape_by_key, wape_with_total
+from curbcast.operators.metrics import wape_by_key, wape_summary, wape_with_total
 from curbcast.operators.panel import hourly_panel, select_series
 from curbcast.operators.ranking import POSITION
 from curbcast.operators.splits import HOLDOUT, TRAIN, holdout_split, sequential_split
@@ -85,6 +85,13 @@ def holdout_wape_report(
     return report.orderBy(F.desc("holdout_trips"), ZONE)
 
 
+def holdout_wape_summary(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """Count the zones in which the joint model beats the baseline, and give quantiles of zone WAPE."""
+    return wape_summary(wape_by_key(steps.scored_holdout(spark, data_dir, study, output_dir)))
+
+
 def tree_holdout_errors(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
@@ -157,6 +164,22 @@ def recursive_week_forecast(
     return both.select(ZONE, "step", HOUR, COUNT, NAIVE, PREDICTION, "one_step_prediction")
 
 
+def coming_week_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    horizon: int = WEEK_HOURS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the joint model's forecast for the hours after the span, for which no counts exist yet."""
+    workspace = open_workspace(spark, data_dir, output_dir)
+    model = steps.joint_model(spark, data_dir, study, workspace)
+    panel = hourly_panel(read_trips(spark, data_dir), study.span, Span.ending(study.span.end, LOOKBACK))
+    forecast = forecast_recursively(model, panel, HOLIDAYS.read(spark, data_dir), study.region, study.span.end, horizon)
+    return materialize(forecast, workspace.path("coming_week"))
+
+
 def _single_model(zone: str) -> str:
     return f"single_tree_{zone}"
 

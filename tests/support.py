@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import COUNT, HOUR, PICKUP, ZONE
 from curbcast.sources.inputs import HOLIDAYS
+from curbcast.sources.tables import PartitionedTable
 from curbcast.timeline import ONE_HOUR
 
 at = datetime.fromisoformat
@@ -92,3 +97,17 @@ def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files of a table, without those in its bookkeeping folders."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
     return {path for path in found if not str(path).startswith(("_", "."))}
+
+
+@contextmanager
+def stopped_while_publishing(after: int = 0) -> Iterator[None]:
+    """Let ``after`` changes through, then stop the block once the next is staged but not yet in its table."""
+    publish, calls = PartitionedTable.replace_partitions, count()
+
+    def publish_or_stop(table: PartitionedTable, *arguments) -> None:
+        if next(calls) >= after:
+            raise InterruptedError
+        publish(table, *arguments)
+
+    with patch.object(PartitionedTable, "replace_partitions", publish_or_stop), pytest.raises(InterruptedError):
+        yield
