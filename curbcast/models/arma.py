@@ -59,19 +59,20 @@ def best_fit(series: np.ndarray, order: tuple[int, int, int] | None = None) -> F
         raise ValueError("the series is too short or not finite")
     if series.var() <= MIN_VARIANCE:
         return white_noise(series)
-    d = order[1] if order else int(_kpss(series) > KPSS_CRITICAL)
-    # The opening level stands in for the values before the series.
-    differenced = np.diff(series, d, prepend=np.full(d, series[:MIN_LENGTH].mean()))
-    if order:
-        return _refine(differenced, d, np.zeros(order[0]), np.zeros(order[2]))
+    max_p, d, max_q = order or (MAX_P, int(_kpss(series) > KPSS_CRITICAL), MAX_Q)
+    # The early mean stands in for the values before the series, but at most one typical step away.
+    step = np.diff(series).std()
+    opening = np.clip(series[:MIN_LENGTH].mean(), series[0] - step, series[0] + step)
+    differenced = np.diff(series, d, prepend=np.full(d, opening))
 
+    # Each order starts from the best one below it. From zeros, AR and MA terms tend to cancel each other.
     fits = {}
-    for p, q in product(range(MAX_P + 1), range(MAX_Q + 1)):
+    for p, q in product(range(max_p + 1), range(max_q + 1)):
         smaller = [fits[key] for key in ((p - 1, q), (p, q - 1)) if key in fits]
         start = min(smaller, key=lambda fit: fit.mse, default=white_noise(series))
         ar, ma = np.pad(start.ar, (0, p - len(start.ar))), np.pad(start.ma, (0, q - len(start.ma)))
         fits[p, q] = _refine(differenced, d, ar, ma)
-    return min(white_noise(series), *fits.values(), key=lambda fit: fit.aic)
+    return fits[max_p, max_q] if order else min(white_noise(series), *fits.values(), key=lambda fit: fit.aic)
 
 
 def _kpss(series: np.ndarray) -> float:

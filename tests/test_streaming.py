@@ -1,6 +1,5 @@
 """Streams must reach the same table whatever the order of files, the batches and the stops."""
 
-import shutil
 from datetime import date
 from pathlib import Path
 
