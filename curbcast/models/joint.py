@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
@@ -105,14 +104,14 @@ def forecast_rows(model: JointModel, features: DataFrame) -> DataFrame:
     return with_month(scored.select(ZONE, HOUR, COUNT, NAIVE, WEEKLY_MEAN, PUBLISHED_PREDICTION))
 
 
-def save_model(model: JointModel, store: ModelStore, name: str, provenance: Any = None) -> None:
-    """Store the trees with their zone encoding. ``provenance`` records what they were trained from."""
+def save_model(model: JointModel, store: ModelStore, name: str, fingerprint: str | None = None) -> None:
+    """Store the trees with their zone encoding, in place of the model that had this name."""
 
     def write(folder: str) -> None:
         model.trees.save(f"{folder}/trees")
         model.encoding.write(folder)
 
-    store.save(name, write, {"inputs": model.inputs, "provenance": provenance})
+    store.save(name, write, {"inputs": model.inputs, "fingerprint": fingerprint})
 
 
 def load_model(store: ModelStore, name: str) -> JointModel:

@@ -62,4 +62,5 @@ def specialist_importance(models: DataFrame) -> DataFrame:
     """Each feature's share of the squared error that its zone's splits remove; all 0 without splits."""
     total = F.aggregate("gains", F.lit(0.0), lambda so_far, gain: so_far + gain)
     shares = F.transform("gains", lambda gain: or_zero(F.try_divide(gain, total)))
-    return models.select(ZONE, F.explode(F.map_from_arrays(F.lit(list(FEATURES)), shares)).alias("feature", "importance"))
+    by_feature = F.map_from_arrays(F.lit(list(FEATURES)), shares)
+    return models.select(ZONE, F.explode(by_feature).alias("feature", "importance"))

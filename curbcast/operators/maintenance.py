@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, FILE_MONTH, HOUR, PICKUP_DATE, PREDICTION, ZONE
 from curbcast.operators.quality import signed_union
-from curbcast.sources.layouts import MONTH, with_month
+from curbcast.sources.layouts import MONTH, WEEK, with_month, with_week
 from curbcast.sources.tables import PartitionedTable
 
 
@@ -58,8 +58,8 @@ def upsert_forecast_run(table: PartitionedTable, run: DataFrame) -> None:
     def latest_issue(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (
             stored.unionByName(new)
-            .groupBy(ZONE, HOUR, MONTH)
+            .groupBy(ZONE, HOUR, WEEK)
             .agg(F.max("issued_at").alias("issued_at"), F.max_by(PREDICTION, "issued_at").alias(PREDICTION))
         )
 
-    table.merge(with_month(run), latest_issue)
+    table.merge(with_week(run), latest_issue)

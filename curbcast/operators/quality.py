@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, DAY, FILE_MONTH, FILE_YEAR, HOUR, PICKUP, PICKUP_DATE, ZONE
@@ -14,28 +14,15 @@ from curbcast.operators.panel import hourly_panel, in_time_order, time_spine
 from curbcast.operators.trips import union_all
 from curbcast.timeline import WEEK_HOURS, Span, month_after
 
-# The name of a monthly trip file, from its month as YYYY-MM, and the least size of a whole one.
-MONTHLY_FILE_NAME = "yellow_tripdata_%s.parquet"
+# A whole monthly file has tens of megabytes; a broken download has a few kilobytes.
 MIN_FILE_BYTES = 1_000_000
 
 
-def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A listing of the download folder as of now, for ``audit_landing``. No file is opened."""
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            F.localtimestamp().alias("listed_at"),
-        )
-    )
+def audit_landing(listings: DataFrame, span: Span, file_name: str, min_bytes: int = MIN_FILE_BYTES) -> DataFrame:
+    """For each listing and each month of the span, whether its file is ``ok``, ``partial`` or ``missing``.
 
-
-def audit_landing(
-    listings: DataFrame, span: Span, file_name: str = MONTHLY_FILE_NAME, min_bytes: int = MIN_FILE_BYTES
-) -> DataFrame:
-    """For each listing and each month of the span, whether its file is ``ok``, ``partial`` or ``missing``."""
+    ``file_name`` has ``%s`` in the place of the month.
+    """
     months = time_spine(moment(month_after(span.start, 0)), moment(span.end), "month")
     expected = (
         listings.select("listed_at")

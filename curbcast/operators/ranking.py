@@ -43,7 +43,8 @@ def rank_rows(rows: DataFrame, *order: Column | str) -> Ranking:
 
 def exact_quantiles(rows: DataFrame, value: str, qs: Sequence[float]) -> list[float | None]:
     """The non-null values at ascending positions ``ceil(q * n)``; None if there are none."""
-    ranking = rank_rows(rows.select(value).dropna(), value)
+    # The hash lets a value that many rows share be split over several ranges.
+    ranking = rank_rows(rows.dropna(subset=value), value, F.xxhash64(*rows.columns))
     picks = [
         F.max(F.when(F.col(POSITION) == quantile_position(F.lit(ranking.size), q), F.col(value))) for q in qs
     ]

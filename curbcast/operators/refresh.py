@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +28,16 @@ UPDATED = "updated"
 
 LOOKBACK_DAYS = LOOKBACK // DAY_HOURS
 
+# Written into a refresh's folder once its changed rows are whole.
+_RECORD = "_record.json"
+
 
 @dataclass(frozen=True)
 class Refresh:
-    """One delivery of trips, after which the table must cover ``span`` instead of ``stored_span``.
+    """A delivery of trips, after which the table must cover ``span`` instead of ``stored_span``.
 
-    ``earlier_trips`` are the deliveries that the table was built from. Only their rows dated beyond
-    the stored span are used, since those start to count now.
+    ``earlier_trips`` are the deliveries that the table already counts. Only their rows dated beyond
+    the stored span are used, since those start to count now. ``file_names`` is kept for the record.
     """
 
     name: str
@@ -40,6 +45,7 @@ class Refresh:
     earlier_trips: DataFrame
     stored_span: Span
     span: Span
+    file_names: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.span.start != self.stored_span.start or self.span.end < self.stored_span.end:
@@ -50,34 +56,53 @@ class Refresh:
         return bucket_counts(self.new_trips.unionByName(early_arrivals), self.span)
 
 
+class RefreshRecord(NamedTuple):
+    name: str
+    span_end: str
+    file_names: list[str]
+
+
 def refresh_features(table: PartitionedTable, refresh: Refresh, holidays: DataFrame, region: str) -> DataFrame:
     """Upsert the rows that a delivery adds or changes, and return them with their ``action``.
 
     The changed rows are stored with their final values before the table is touched. A resumed or
     repeated refresh reuses them, so no trip is added twice.
     """
-    spark, folder = table.spark, f"{table.path}/_refreshes/{refresh.name}"
-    applied = table.has_applied(refresh.name)
-    resumed = files.exists(spark, f"{folder}/_whole.json")
-    if not resumed:
+    if refresh.name not in [record.name for record in past_refreshes(table)]:
+        folder = _folder(table, refresh.name)
         with cached(refresh.added_counts()) as added, cached(_days_to_load(table, refresh, added)) as days:
-            changed = _changed_rows(table, days, added, refresh.span)
-            dated = date_features(changed, holidays, refresh.span, region)
-            materialize(with_month(dated.select(ZONE, HOUR, COUNT, *FEATURES, ACTION)), folder)
-        files.create_json(spark, f"{folder}/_whole.json", {"end": str(refresh.span.end)})
-
-    changes = read_table(spark, folder, f"{table.schema}, {ACTION} string")
-    if not applied:
-        to_upsert = changes
-        if not resumed:
-            # A month that only gains rows, as all do when a zone is new, keeps its files.
-            corrected = table.in_partitions(table.partitions_of(changes.where(F.col(ACTION) == UPDATED)))
-            table.append(changes.where(~corrected).drop(ACTION))
-            to_upsert = changes.where(corrected)
-        table.upsert(to_upsert.drop(ACTION), [ZONE, HOUR], refresh.name)
+            changed = date_features(_changed_rows(table, days, added, refresh.span), holidays, refresh.span, region)
+            changes = materialize(with_month(changed.select(ZONE, HOUR, COUNT, *FEATURES, ACTION)), folder)
+        record = RefreshRecord(refresh.name, str(refresh.span.end), list(refresh.file_names))
+        files.create_json(table.spark, f"{folder}/{_RECORD}", record._asdict())
+
+        # A month that only gains rows, as all do when a zone is new, keeps its files.
+        corrected = table.in_partitions(table.partitions_of(changes.where(F.col(ACTION) == UPDATED)))
+        table.append(changes.where(~corrected).drop(ACTION))
+        table.upsert(changes.where(corrected).drop(ACTION), [ZONE, HOUR], refresh.name)
+    return refreshed_rows(table, refresh.name)
+
+
+def past_refreshes(table: PartitionedTable) -> list[RefreshRecord]:
+    """The table's refreshes in the order of their names. One that was stopped halfway is completed first."""
+    paths = files.matching(table.spark, f"{_folder(table, '*')}/{_RECORD}")
+    records = [RefreshRecord(**files.read_json(table.spark, path)) for path in paths]
+    for record in records:
+        if not table.has_applied(record.name):
+            table.upsert(with_month(refreshed_rows(table, record.name).drop(ACTION)), [ZONE, HOUR], record.name)
+    return records
+
+
+def refreshed_rows(table: PartitionedTable, name: str) -> DataFrame:
+    """The rows that a refresh inserted or updated."""
+    changes = read_table(table.spark, _folder(table, name), f"{table.schema}, {ACTION} string")
     return changes.select(ZONE, HOUR, ACTION, COUNT, *FEATURES)
 
 
+def _folder(table: PartitionedTable, name: str) -> str:
+    return f"{table.path}/_refreshes/{name}"
+
+
 def _days_to_load(table: PartitionedTable, refresh: Refresh, added: DataFrame) -> DataFrame:
     """The zone-days that may change (``is_affected``), and the week before each, which feeds them."""
     span = refresh.span

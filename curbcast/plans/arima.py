@@ -14,9 +14,8 @@ from curbcast.models.cleaning import CLEANED, clean_series
 from curbcast.operators.holidays import holiday_flags
 from curbcast.operators.metrics import baseline_errors
 from curbcast.operators.panel import daily_panel, hourly_panel, spread_zones
-from curbcast.plans.steps import is_current, provenance
 from curbcast.session import checkpointed
-from curbcast.sources.inputs import HOLIDAYS, read_trips
+from curbcast.sources.inputs import HOLIDAYS, TRIPS, read_trips
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import DAY_HOURS, FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study
 
@@ -45,10 +44,10 @@ def arima_zone_models(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and store an automatic seasonal ARIMA on each zone's whole history, and list the chosen models."""
-    store = open_workspace(spark, data_dir, output_dir).models
-    panel = hourly_panel(read_trips(spark, data_dir), study.span, study.history)
-    store.save_table(HOURLY_MODELS, arima.fit_arima(panel, study.history), provenance(spark, data_dir, study))
-    return arima.describe_arima(store.load_table(HOURLY_MODELS))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    models = arima.fit_arima(hourly_panel(read_trips(spark, data_dir), study.span, study.history), study.history)
+    workspace.models.save_table(HOURLY_MODELS, models, workspace.fingerprint([TRIPS], study))
+    return arima.describe_arima(workspace.models.load_table(HOURLY_MODELS))
 
 
 def arima_week_forecast(
@@ -64,7 +63,7 @@ def arima_week_forecast(
     The models are fitted first only if none are stored for these inputs and this study.
     """
     workspace = open_workspace(spark, data_dir, output_dir)
-    if not is_current(workspace, HOURLY_MODELS, provenance(spark, data_dir, study)):
+    if not workspace.models.holds(HOURLY_MODELS, workspace.fingerprint([TRIPS], study)):
         arima_zone_models(spark, data_dir, study=study, output_dir=output_dir)
     period = Span.starting(study.cutoff, horizon).widened(before=WEEK_HOURS).clipped(study.span)
     actuals = seasonal_naive(hourly_panel(read_trips(spark, data_dir), study.span, period))

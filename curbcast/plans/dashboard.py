@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, HOUR, PREDICTION, ZONE
 from curbcast.functions.accuracy import abs_error
-from curbcast.operators.climatology import CELL, MEASURES, climatology, climatology_lookup, day_profile, requested_zones
+from curbcast.operators.climatology import CELL, MEASURES, climatology_lookup, day_profile, requested_zones
 from curbcast.operators.metrics import floored_wape
-from curbcast.operators.panel import hourly_panel
 from curbcast.operators.ranking import rank_rows
 from curbcast.operators.zones import distinct_keys
 from curbcast.plans import steps
 from curbcast.sources.inputs import REQUESTS, read_trips
-from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, Span, Study
 
@@ -28,7 +26,8 @@ def forecast_vs_actual(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Give each requested zone its predicted and actual holdout series in time order, with its WAPE and total."""
-    scored = requested_zones(steps.scored_holdout(spark, data_dir, study, output_dir), REQUESTS.read(spark, data_dir))
+    holdout = steps.scored_holdout(open_workspace(spark, data_dir, output_dir), study)
+    scored = requested_zones(holdout, REQUESTS.read(spark, data_dir))
     zone = Window.partitionBy(ZONE)
     return scored.select(
         ZONE,
@@ -44,19 +43,21 @@ def climatology_profile(
     spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
 ) -> DataFrame:
     """Store typical demand per zone, month, weekday and hour: a historical average, not a forecast."""
-    return materialize(_profile(spark, data_dir, span), open_workspace(spark, data_dir, output_dir).path("climatology"))
+    return steps.store_profile(open_workspace(spark, data_dir, output_dir), span, reuse=False)
 
 
-def typical_demand_lookup(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def typical_demand_lookup(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Answer each request for the typical demand of a zone, date and hour. One without a match gets no row."""
-    answers = climatology_lookup(_profile(spark, data_dir, span), REQUESTS.read(spark, data_dir).drop("requested_at"))
-    return answers.select("request_id", *CELL, *MEASURES)
+    profile = steps.demand_profile(open_workspace(spark, data_dir, output_dir), span)
+    requests = REQUESTS.read(spark, data_dir).drop("requested_at")
+    return climatology_lookup(profile, requests).select("request_id", *CELL, *MEASURES)
 
 
-def typical_day_curve(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def typical_day_curve(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Give each requested zone and date its typical 24-hour curve, in hour order."""
-    return day_profile(_profile(spark, data_dir, span), REQUESTS.read(spark, data_dir))
-
-
-def _profile(spark: SparkSession, data_dir: str, span: Span) -> DataFrame:
-    return climatology(hourly_panel(read_trips(spark, data_dir), span))
+    profile = steps.demand_profile(open_workspace(spark, data_dir, output_dir), span)
+    return day_profile(profile, REQUESTS.read(spark, data_dir))

@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import PREDICTION, PUBLISHED_PREDICTION
-from curbcast.models.joint import forecast_rows, load_model
+from curbcast.models.joint import forecast_rows
 from curbcast.operators.metrics import headline_figures, wape_by_key
 from curbcast.operators.quality import monthly_coverage
 from curbcast.operators.ranking import exact_quantiles
 from curbcast.plans import steps
-from curbcast.plans.ingest import TRIP_TABLE, trip_table_build
-from curbcast.sources import files, layouts
-from curbcast.sources.inputs import HOLIDAYS
-from curbcast.sources.layouts import scan_hours, scan_time_range
+from curbcast.session import scratch_folder
+from curbcast.sources.inputs import TRIPS
+from curbcast.sources.layouts import forecast_table, scan_hours
 from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, Study
 
-logger = logging.getLogger(__name__)
-
-# Written into a stage's folder after its rows. Redoing the stage replaces the folder, and this with it.
-FINISHED = "_finished.json"
+ZONE_SCORES = "zone_scores"
 
 
 def forecast_end_to_end(
@@ -35,54 +29,25 @@ def forecast_end_to_end(
     """Build trips, coverage, features, model, forecasts and zone scores, and return the headline figures.
 
     With the same ``output_dir``, a rerun skips each stage that was finished for the same inputs and
-    study, and so resumes at the first one that was not.
+    study, and so resumes at the first one that was not. Without one, every stage runs.
     """
-    # Even without an output folder, this job keeps its own model beside its own tables.
-    workspace = open_workspace(spark, data_dir, output_dir or open_workspace(spark, data_dir).root)
-    source = steps.provenance(spark, data_dir, study)
-    trips = layouts.trip_table(spark, workspace.path(TRIP_TABLE))
-    features = layouts.feature_table(spark, workspace.path(steps.FEATURE_TABLE))
-    forecasts = layouts.forecast_table(spark, workspace.path(steps.FORECAST_TABLE))
-    coverage_path, scores_path = workspace.path("monthly_coverage"), workspace.path("zone_scores")
-
-    def build_trips() -> None:
-        trip_table_build(spark, data_dir, output_dir=workspace.root)
-
-    def report_coverage() -> None:
-        materialize(monthly_coverage(trips.read(), study.span), coverage_path)
-
-    def build_features() -> None:
-        in_span, holidays = scan_time_range(trips, study.span), HOLIDAYS.read(spark, data_dir)
-        steps.store_features(in_span, holidays, study.span, study.region, features.path)
-
-    def publish_forecasts() -> None:
-        model = load_model(workspace.models, steps.JOINT_MODEL)
-        forecasts.replace(forecast_rows(model, scan_hours(features, study.holdout)))
+    workspace = open_workspace(spark, data_dir, output_dir or scratch_folder(spark))
 
-    def score_zones() -> None:
-        materialize(wape_by_key(forecasts.read().withColumnRenamed(PUBLISHED_PREDICTION, PREDICTION)), scores_path)
+    trips = steps.store_trips(workspace).read()
+    coverage = monthly_coverage(trips, study.span)
+    workspace.build("monthly_coverage", workspace.fingerprint([TRIPS], study.span), partial(materialize, coverage))
 
-    _run_stage(spark, trips.path, source["inputs"], build_trips)
-    _run_stage(spark, coverage_path, source, report_coverage)
-    _run_stage(spark, features.path, source, build_features)
-    if not steps.is_current(workspace, steps.JOINT_MODEL, source):
-        logger.info("training %s", steps.JOINT_MODEL)
-        steps.train_joint_model(scan_hours(features, study.learning), study, workspace, source)
-    model_version = workspace.models.current(steps.JOINT_MODEL).folder
-    _run_stage(spark, forecasts.path, model_version, publish_forecasts)
-    _run_stage(spark, scores_path, model_version, score_zones)
-    return _headline(trips.read().count(), features.read().count(), spark.read.parquet(scores_path))
+    features = steps.store_features(workspace, study.span, study.region)
+    model = steps.joint_model(workspace, study)
 
+    # The model's folder is new with every training, so it stands for everything that came before.
+    forecasts = forecast_table(spark, workspace.path(steps.FORECAST_TABLE))
+    predictions = forecast_rows(model, scan_hours(features, study.holdout))
+    workspace.build(steps.FORECAST_TABLE, model.folder, lambda _: forecasts.replace(predictions))
 
-def _run_stage(spark: SparkSession, folder: str, source: Any, build: Callable[[], None]) -> None:
-    """Have ``build`` replace ``folder``, unless it was finished from the same ``source``."""
-    marker = f"{folder}/{FINISHED}"
-    if files.exists(spark, marker) and files.read_json(spark, marker) == source:
-        logger.info("keeping %s", folder)
-        return
-    logger.info("building %s", folder)
-    build()
-    files.create_json(spark, marker, source)
+    scores = wape_by_key(forecasts.read().withColumnRenamed(PUBLISHED_PREDICTION, PREDICTION))
+    workspace.build(ZONE_SCORES, model.folder, partial(materialize, scores))
+    return _headline(trips.count(), features.read().count(), spark.read.parquet(workspace.path(ZONE_SCORES)))
 
 
 def _headline(trip_rows: int, feature_rows: int, scores: DataFrame) -> DataFrame:

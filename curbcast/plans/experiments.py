@@ -17,6 +17,7 @@ from curbcast.models.joint import JOINT_TREES, fit_boosted_joint, fit_candidates
 from curbcast.models.specialists import fit_specialists, predict_specialists
 from curbcast.operators.metrics import compare_models
 from curbcast.operators.panel import spread_zones
+from curbcast.operators.splits import holdout_split
 from curbcast.operators.trips import union_all
 from curbcast.operators.weather import STATION, WEATHER_FEATURES, daily_weather, weather_features
 from curbcast.plans import steps
@@ -35,12 +36,12 @@ def model_bakeoff(
     ``horizon_hours`` keeps the comparison honest: the trees look one hour ahead, the others a week.
     """
     workspace = open_workspace(spark, data_dir, output_dir)
-    features = materialize(steps.study_features(spark, data_dir, study), workspace.path("bakeoff_features"))
-    by_zone = spread_zones(features)
-    arima = forecast_arima(fit_arima(by_zone, study.history), study.holdout.hours)
-    specialists = fit_specialists(by_zone, study.learning)
+    features = steps.study_features(workspace, study, study.span, reread=True)
+    history, holdout = holdout_split(spread_zones(features), study.cutoff)
+    arima = forecast_arima(fit_arima(history, study.history), study.holdout.hours)
+    specialists = fit_specialists(history, study.learning)
 
-    scored = predict_specialists(specialists, features.where(within(HOUR, study.holdout)), "single_tree")
+    scored = predict_specialists(specialists, holdout, "single_tree")
     scored = fit_boosted_joint(features, study).predict(scored, "joint_tree").join(arima, [ZONE, HOUR])
     forecasts = {"seasonal_naive": NAIVE, "arima": PREDICTION, "single_tree": "single_tree", "joint_tree": "joint_tree"}
     model = F.col("model")
@@ -54,13 +55,13 @@ def specialist_vs_joint(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Train and store boosted trees for every zone on its own, and test each against the joint model."""
-    store = open_workspace(spark, data_dir, output_dir).models
-    history = steps.study_features(spark, data_dir, study, study.learning)
-    store.save_table("zone_specialists", fit_specialists(history, study.learning))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    history = steps.study_features(workspace, study, study.learning)
+    workspace.models.save_table("zone_specialists", fit_specialists(history, study.learning))
 
-    holdout = steps.scored_holdout(spark, data_dir, study, output_dir)
+    holdout = steps.scored_holdout(workspace, study)
     errors = (
-        predict_specialists(store.load_table("zone_specialists"), holdout, "specialist")
+        predict_specialists(workspace.models.load_table("zone_specialists"), holdout, "specialist")
         .groupBy(ZONE)
         .agg(
             total_trips().alias("holdout_trips"),
@@ -84,14 +85,14 @@ def weather_model_ablation(
 ) -> DataFrame:
     """Train and store the joint model with the day's temperature and rain, and compare it with the one without."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    standard = steps.model_features(spark, data_dir, study, workspace)
+    standard = steps.study_features(workspace, study, study.warmed_up, reread=True)
     daily = daily_weather(WEATHER.read(spark, data_dir), station)
     features = weather_features(standard, daily, study.span, study.training)
     fitted = fit_boosted_joint(features, study, inputs=(*FEATURES, *WEATHER_FEATURES))
     save_model(fitted, workspace.models, "joint_tree_weather")
 
     variants = {
-        "base": steps.joint_model(spark, data_dir, study, workspace, standard),
+        "base": steps.joint_model(workspace, study, standard),
         "weather": load_model(workspace.models, "joint_tree_weather"),
     }
     scored = features.where(within(HOUR, study.holdout))
@@ -123,7 +124,7 @@ def tree_tuning_search(
 ) -> DataFrame:
     """Choose depth and learning rate on the validation hours, store the winner, and test only it on the holdout."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    features = steps.model_features(spark, data_dir, study, workspace)
+    features = steps.study_features(workspace, study, study.warmed_up, reread=True)
     grid = [JOINT_TREES._replace(max_depth=d, learning_rate=rate) for d, rate in product(depths, learning_rates)]
     models = fit_candidates(features, study, grid)
 
@@ -132,7 +133,7 @@ def tree_tuning_search(
     for name, model in zip(names, models):
         scored = model.predict(scored, name)
     n_rows, naive_error, *errors = scored.agg(F.count("*"), rmse(NAIVE), *map(rmse, names)).first()
-    best = errors.index(min(errors))
+    best = errors.index(min(errors)) if n_rows else 0
     save_model(models[best], workspace.models, "joint_tree_tuned")
 
     rows = [
@@ -141,8 +142,8 @@ def tree_tuning_search(
             F.lit(settings.max_depth).cast("long").alias("max_depth"),
             F.lit(float(settings.learning_rate)).alias("learning_rate"),
             F.lit(n_rows).cast("long").alias("validation_rows"),
-            F.lit(naive_error).alias("validation_rmse_naive"),
-            F.lit(errors[index]).alias("validation_rmse"),
+            F.lit(naive_error).cast("double").alias("validation_rmse_naive"),
+            F.lit(errors[index]).cast("double").alias("validation_rmse"),
             F.lit(index == best).alias("chosen"),
             F.when(F.lit(index == best), rmse(PREDICTION)).alias("holdout_rmse"),
         )
@@ -162,7 +163,7 @@ def joint_model_backtest(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Retrain the joint model at successive cut-offs up to the study's, to see whether its gain holds."""
-    features = steps.model_features(spark, data_dir, study, open_workspace(spark, data_dir, output_dir))
+    features = steps.study_features(open_workspace(spark, data_dir, output_dir), study, study.warmed_up, reread=True)
 
     def test_fold(folds_back: int) -> DataFrame:
         cutoff = month_after(study.cutoff, -folds_back * fold_months)

@@ -11,11 +11,11 @@ from curbcast.columns import COUNT, FEATURES, HOUR, NAIVE, SPLIT, ZONE
 from curbcast.functions.numeric import added
 from curbcast.models.encoding import CODE, ZoneEncoding, encode_categoricals
 from curbcast.operators import panel, zones
-from curbcast.operators.features import build_features, day_ahead_features, month_start_features
+from curbcast.operators.features import day_ahead_features, month_start_features
 from curbcast.operators.holidays import holiday_calendar
 from curbcast.operators.splits import training_frame
 from curbcast.operators.weather import STATION, daily_weather, join_daily_covariates
-from curbcast.plans.steps import FEATURE_TABLE, store_features
+from curbcast.plans import steps
 from curbcast.sources.inputs import HOLIDAYS, WEATHER, ZONES, read_trips
 from curbcast.sources.tables import materialize, require_equal
 from curbcast.sources.workspace import open_workspace
@@ -82,8 +82,8 @@ def hourly_feature_table(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store and check the zone-hour table of lags, rolling means, calendar parts and holiday flags."""
-    path = open_workspace(spark, data_dir, output_dir).path(FEATURE_TABLE)
-    return store_features(read_trips(spark, data_dir), HOLIDAYS.read(spark, data_dir), span, region, path)
+    table = steps.store_features(open_workspace(spark, data_dir, output_dir), span, region, reuse=False)
+    return table.read().drop(table.partition)
 
 
 def weather_feature_table(
@@ -112,9 +112,9 @@ def training_frame_export(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Store the training, validation and holdout frames, one folder each, and describe them per zone."""
-    features = build_features(read_trips(spark, data_dir), HOLIDAYS.read(spark, data_dir), study.span, study.region)
-    path = open_workspace(spark, data_dir, output_dir).path("training_frames")
-    stored = materialize(training_frame(features, study), path, [SPLIT])
+    workspace = open_workspace(spark, data_dir, output_dir)
+    frames = training_frame(steps.study_features(workspace, study, study.span), study)
+    stored = materialize(frames, workspace.path("training_frames"), [SPLIT])
     require_equal("stored rows with a null feature", stored.where(added(map(F.col, FEATURES)).isNull()).count(), 0)
     return stored.groupBy(ZONE, SPLIT).agg(
         F.count("*").alias("n_rows"),

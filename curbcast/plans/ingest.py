@@ -8,26 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import FILE_MONTH, FILE_YEAR, PICKUP, ZONE
-from curbcast.operators.quality import audit_landing, list_landing_folder, months_to_fetch
-from curbcast.operators.trips import (
-    VALID,
-    filter_events,
-    normalize_events,
-    rejected_events,
-    union_all,
-    union_sources,
-    union_widened,
-)
+from curbcast.operators.quality import audit_landing, months_to_fetch
+from curbcast.operators.trips import VALID, filter_events, normalize_events, rejected_events, union_all, union_widened
+from curbcast.plans import steps
 from curbcast.session import concurrently
-from curbcast.sources import inputs
-from curbcast.sources.inputs import RAW_PICKUP, RAW_ZONE, as_trips, read_trips, read_yearly
-from curbcast.sources.layouts import scan_time_range, trip_table
+from curbcast.sources import files, inputs
+from curbcast.sources.inputs import RAW_PICKUP, RAW_ZONE, as_trips, read_yearly
+from curbcast.sources.layouts import scan_time_range
 from curbcast.sources.tables import materialize, require_equal
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, Span
 
-TRIP_TABLE = "trips"
-
 
 def landing_audit(
     spark: SparkSession,
@@ -41,26 +32,32 @@ def landing_audit(
 
     Audits the recorded listings, or the folder ``landing_dir`` as it is now.
     """
-    listings = list_landing_folder(spark, landing_dir) if landing_dir else inputs.LISTINGS.read(spark, data_dir)
-    audit = audit_landing(listings, span)
+    listings = inputs.list_downloads(spark, landing_dir) if landing_dir else inputs.LISTINGS.read(spark, data_dir)
+    audit = audit_landing(listings, span, inputs.MONTHLY_FILE_NAME)
     materialize(months_to_fetch(audit), open_workspace(spark, data_dir, output_dir).path("months_to_fetch"))
     return audit
 
 
 def raw_yearly_load(
-    spark: SparkSession, data_dir: str, *, years: Collection[int] | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    years: Collection[int] | None = None,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Load each year into a raw table of its own, unchanged, and describe the stored tables.
 
-    Naming ``years`` reloads just those and leaves the others as they are.
+    The source is the data folder's yearly tables, or the monthly downloads in ``landing_dir``. The
+    tables go to the folder ``raw``, which other jobs can use as their data folder. Naming ``years``
+    reloads just those and leaves the others as they are.
     """
     raw_dir = open_workspace(spark, data_dir, output_dir).path("raw")
-    sources = inputs.yearly_paths(spark, data_dir)
-
-    def load(year: int) -> None:
-        materialize(spark.read.parquet(sources[year]), f"{raw_dir}/trips_{year}.parquet")
+    sources = inputs.read_downloads(spark, landing_dir) if landing_dir else read_yearly(spark, data_dir)
+    if not landing_dir and files.matching(spark, raw_dir) == files.matching(spark, str(data_dir)):
+        raise ValueError(f"the raw tables would overwrite their own source in {raw_dir}")
 
-    concurrently(spark, load, years or sources)
+    concurrently(spark, lambda year: materialize(sources[year], f"{raw_dir}/trips_{year}.parquet"), years or sources)
     return union_all(
         stored.groupBy(F.lit(year).cast("long").alias(FILE_YEAR), FILE_MONTH).agg(
             F.count("*").alias("n_rows"),
@@ -87,18 +84,17 @@ def raw_union_widened(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 def trip_table_build(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Combine the years into the date-partitioned trip table, and check that no row was lost."""
-    trips = union_sources(read_yearly(spark, data_dir).values(), RAW_PICKUP, RAW_ZONE)
-    stored = trip_table(spark, open_workspace(spark, data_dir, output_dir).path(TRIP_TABLE)).replace(trips)
-    require_equal("rows in the trip table", stored.count(), trips.count())
-    return stored
+    return steps.store_trips(open_workspace(spark, data_dir, output_dir), reuse=False).read()
 
 
 def trip_range_scan(
     spark: SparkSession, data_dir: str, *, span: Span = TRIAL_STUDY.span, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the trip table, then read one time range from just the dates that overlap it."""
-    table = trip_table(spark, open_workspace(spark, data_dir, output_dir).path(TRIP_TABLE))
-    table.replace(normalize_events(read_trips(spark, data_dir)))
+    """Read one time range from just the dates of the trip table that overlap it.
+
+    The table is built first if the workspace holds no current one.
+    """
+    table = steps.store_trips(open_workspace(spark, data_dir, output_dir))
     return filter_events(scan_time_range(table, span), span).select(PICKUP, ZONE)
 
 

@@ -17,16 +17,19 @@ from curbcast.models.baselines import repeat_last_week
 from curbcast.operators.features import build_features
 from curbcast.operators.maintenance import add_counts, backfill_dates, reload_file, upsert_forecast_run
 from curbcast.operators.panel import bucket_counts, hourly_panel
-from curbcast.operators.refresh import Refresh, refresh_features
+from curbcast.operators.refresh import Refresh, past_refreshes, refresh_features, refreshed_rows
 from curbcast.operators.trips import normalize_events
 from curbcast.session import cached, checkpointed
 from curbcast.sources import layouts
 from curbcast.sources.inputs import HOLIDAYS, MIRROR, MIRRORED_YEAR, read_trips, yearly_paths
-from curbcast.sources.layouts import MONTH, with_month
-from curbcast.sources.tables import materialize
+from curbcast.sources.layouts import with_month
+from curbcast.sources.tables import CREATED, materialize, read_table
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, WEEK_HOURS, Span, Study, as_datetime
 
+# Tables start from the years before this one. From this year on, files are taken in as they land.
+FIRST_OPEN_YEAR = 2026
+
 
 def mirror_backfill(
     spark: SparkSession, data_dir: str, *, year: int = MIRRORED_YEAR, output_dir: str | None = None
@@ -71,28 +74,31 @@ def monthly_file_reload(
 
 
 def hourly_counts_merge(
-    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    span: Span = FULL_STUDY.span,
+    first_open_year: int = FIRST_OPEN_YEAR,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the latest year's monthly files one by one into the stored counts of the years before.
+    """Merge newly landed monthly files one by one into the stored hourly counts.
 
     Late trips add to old hours, and a file that was merged before is skipped. The result shows what
-    the merges did to each zone-hour.
+    the merges have done to each zone-hour since the table was created.
     """
     workspace = open_workspace(spark, data_dir, output_dir)
-    *earlier_years, latest_year = yearly_paths(spark, data_dir)
-    earlier_counts = bucket_counts(read_trips(spark, data_dir, earlier_years), span)
-    start = materialize(earlier_counts, workspace.path("hourly_counts_at_start"))
-    table = layouts.counts_table(spark, workspace.path("hourly_counts"))
-    table.create_once(with_month(start))
-
-    landed = read_trips(spark, data_dir, [latest_year])
-    for (month,) in sorted(landed.select(FILE_MONTH).distinct().collect()):
+    closed, landed = _closed_and_open_years(spark, data_dir, first_open_year)
+    table, start_path = layouts.counts_table(spark, workspace.path("hourly_counts")), workspace.path("counts_at_start")
+    if not table.has_applied(CREATED):
+        table.create_once(materialize(with_month(bucket_counts(closed, span)), start_path))
+
+    for month in _file_months(landed):
         add_counts(table, bucket_counts(landed.where(F.col(FILE_MONTH) == month), span), f"file-{month}")
 
+    start = read_table(spark, start_path, table.schema).select(ZONE, HOUR, F.col(COUNT).alias("previous_count"))
     previous = F.col("previous_count")
     action = F.when(previous.isNull(), "inserted").when(F.col(COUNT) > previous, "updated").otherwise("unchanged")
-    compared = table.read().join(start.withColumnRenamed(COUNT, "previous_count"), [ZONE, HOUR], "left")
-    return compared.select(ZONE, HOUR, previous, COUNT, action.alias("action"))
+    return table.read().join(start, [ZONE, HOUR], "left").select(ZONE, HOUR, previous, COUNT, action.alias("action"))
 
 
 def feature_table_refresh(
@@ -101,20 +107,33 @@ def feature_table_refresh(
     *,
     span: Span = FULL_STUDY.span,
     region: str = FULL_STUDY.region,
+    first_open_year: int = FIRST_OPEN_YEAR,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Extend the feature table of the earlier years with the latest year, and return the new and changed rows."""
-    *earlier_years, latest_year = yearly_paths(spark, data_dir)
+    """Bring newly landed files and a longer span into the stored feature table, without rebuilding it.
+
+    Returns the rows that the latest refresh inserted or updated.
+    """
+    closed, landed = _closed_and_open_years(spark, data_dir, first_open_year)
+    holidays, first_span = HOLIDAYS.read(spark, data_dir), Span(span.start, datetime(first_open_year, 1, 1))
+    table = layouts.feature_table(spark, open_workspace(spark, data_dir, output_dir).path("refreshed_features"))
+    table.create_once(with_month(build_features(closed, holidays, first_span, region)))
+
+    past = past_refreshes(table)
+    stored_span = Span.of(span.start, past[-1].span_end) if past else first_span
+    new_months = [month for month in _file_months(landed) if all(str(month) not in done.file_names for done in past)]
+    if past and not new_months and stored_span == span:
+        return refreshed_rows(table, past[-1].name)
+
+    is_new = F.col(FILE_MONTH).isin(new_months)
     refresh = Refresh(
-        name=f"trips-{latest_year}",
-        new_trips=read_trips(spark, data_dir, [latest_year]),
-        earlier_trips=read_trips(spark, data_dir, earlier_years),
-        stored_span=Span(span.start, datetime(latest_year, 1, 1)),
+        name=f"refresh-{len(past) + 1:06d}",
+        new_trips=landed.where(is_new),
+        earlier_trips=closed.unionByName(landed.where(~is_new)),
+        stored_span=stored_span,
         span=span,
+        file_names=[str(month) for month in new_months],
     )
-    holidays = HOLIDAYS.read(spark, data_dir)
-    table = layouts.feature_table(spark, open_workspace(spark, data_dir, output_dir).path("refreshed_features"))
-    table.create_once(with_month(build_features(refresh.earlier_trips, holidays, refresh.stored_span, region)))
     return refresh_features(table, refresh, holidays, region)
 
 
@@ -132,4 +151,15 @@ def forecast_table_upsert(
     with cached(recent) as panel:
         for hours in range(0, study.holdout.hours, WEEK_HOURS):
             upsert_forecast_run(table, repeat_last_week(panel, study.cutoff + timedelta(hours=hours), weeks_ahead))
-    return table.read().drop(MONTH)
+    return table.read().drop(table.partition)
+
+
+def _closed_and_open_years(spark: SparkSession, data_dir: str, first_open_year: int) -> tuple[DataFrame, DataFrame]:
+    years = yearly_paths(spark, data_dir)
+    closed = [year for year in years if year < first_open_year]
+    return read_trips(spark, data_dir, closed), read_trips(spark, data_dir, years.keys() - closed)
+
+
+def _file_months(trips: DataFrame) -> list[date]:
+    """The monthly files among the trips, oldest first."""
+    return sorted(row[0] for row in trips.select(FILE_MONTH).distinct().collect())

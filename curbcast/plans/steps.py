@@ -1,86 +1,133 @@
-"""Steps that several jobs share: building and storing features, and obtaining the stored models."""
+"""The tables and models that several jobs share: trips, features, the profile and the joint model.
+
+A job whose purpose is to build one of them always builds it. A job that only needs it takes the stored
+one, if the workspace holds it for the current inputs.
+"""
 
 from __future__ import annotations
 
-from typing import Any
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.accuracy import total_trips
 from curbcast.functions.numeric import or_zero
 from curbcast.models.forest import TreeSettings
 from curbcast.models.joint import JOINT_TREES, JointModel, fit_boosted_joint, load_model, save_model
+from curbcast.operators.climatology import climatology
 from curbcast.operators.features import build_features
+from curbcast.operators.panel import hourly_panel
+from curbcast.operators.trips import union_sources
 from curbcast.operators.zones import zone_volumes
-from curbcast.sources import files
-from curbcast.sources.inputs import HOLIDAYS, TRIPS, read_trips
-from curbcast.sources.layouts import MONTH, feature_table, with_month
-from curbcast.sources.tables import materialize, require_equal
-from curbcast.sources.workspace import Workspace, open_workspace
+from curbcast.session import scratch_folder
+from curbcast.sources.inputs import HOLIDAYS, RAW_PICKUP, RAW_ZONE, TRIPS, read_trips, read_yearly
+from curbcast.sources.layouts import feature_table, scan_hours, scan_time_range, trip_table, with_month
+from curbcast.sources.tables import PartitionedTable, materialize, read_table, require_equal
+from curbcast.sources.workspace import Workspace
 from curbcast.timeline import Span, Study
 
+logger = logging.getLogger(__name__)
+
+TRIP_TABLE = "trips"
 FEATURE_TABLE = "hourly_features"
+PROFILE_TABLE = "climatology"
 FORECAST_TABLE = "forecasts"
 JOINT_MODEL = "joint_tree"
 
 
-def study_features(spark: SparkSession, data_dir: str, study: Study, period: Span | None = None) -> DataFrame:
-    """The study's feature rows, all of them or those of one period, computed from the raw trips."""
-    trips, holidays = read_trips(spark, data_dir), HOLIDAYS.read(spark, data_dir)
-    return build_features(trips, holidays, study.span, study.region, period)
+def store_trips(workspace: Workspace, reuse: bool = True) -> PartitionedTable:
+    """The date-partitioned trip table, checked to hold as many rows as the yearly tables."""
+    table = trip_table(workspace.spark, workspace.path(TRIP_TABLE))
 
+    def replace(_: str) -> None:
+        trips = union_sources(read_yearly(workspace.spark, workspace.data_dir).values(), RAW_PICKUP, RAW_ZONE)
+        require_equal("rows in the trip table", table.replace(trips).count(), trips.count())
 
-def model_features(spark: SparkSession, data_dir: str, study: Study, workspace: Workspace) -> DataFrame:
-    """The study's warmed-up feature rows, stored once because training and scoring each read them."""
-    return materialize(study_features(spark, data_dir, study, study.warmed_up), workspace.path("model_features"))
+    workspace.build(TRIP_TABLE, workspace.fingerprint([TRIPS]), replace, reuse)
+    return table
 
 
-def store_features(trips: DataFrame, holidays: DataFrame, span: Span, region: str, path: str) -> DataFrame:
-    """Replace the feature table, check it against the trips, and return the stored rows."""
-    features = with_month(build_features(trips, holidays, span, region))
-    stored = feature_table(trips.sparkSession, path).replace(features).drop(MONTH)
-    n_rows, counted = stored.agg(F.count("*"), total_trips()).first()
-    n_zones, n_trips = zone_volumes(trips, span).agg(F.count("*"), or_zero(F.sum("trips"))).first()
-    require_equal("rows in the feature table", n_rows, n_zones * span.hours)
-    require_equal("trips in the feature table", counted, n_trips)
-    return stored
+def store_features(workspace: Workspace, span: Span, region: str, reuse: bool = True) -> PartitionedTable:
+    """The feature table, checked to have every hour of every zone and to count every trip."""
+    table = feature_table(workspace.spark, workspace.path(FEATURE_TABLE))
 
+    def replace(_: str) -> None:
+        trips, holidays = _trips(workspace, span), HOLIDAYS.read(workspace.spark, workspace.data_dir)
+        stored = table.replace(with_month(build_features(trips, holidays, span, region)))
+        n_rows, counted = stored.agg(F.count("*"), total_trips()).first()
+        n_zones, n_trips = zone_volumes(trips, span).agg(F.count("*"), or_zero(F.sum("trips"))).first()
+        require_equal("rows in the feature table", n_rows, n_zones * span.hours)
+        require_equal("trips in the feature table", counted, n_trips)
 
-def provenance(spark: SparkSession, data_dir: str, study: Study) -> dict[str, Any]:
-    """What a model is trained from. It differs as soon as an input file or the study does."""
-    inputs = [files.signature(spark, table.path(data_dir)) for table in (TRIPS, HOLIDAYS)]
-    return {"inputs": inputs, "study": repr(study)}
+    workspace.build(FEATURE_TABLE, _features_fingerprint(workspace, span, region), replace, reuse)
+    return table
 
 
-def is_current(workspace: Workspace, name: str, source: dict[str, Any]) -> bool:
-    """Whether the model stored under ``name`` was trained from ``source``."""
-    stored = workspace.models.find(name)
-    return stored is not None and stored.manifest.get("provenance") == source
+def study_features(workspace: Workspace, study: Study, period: Span, reread: bool = False) -> DataFrame:
+    """The feature rows of a period: from the feature table if it is current, otherwise from the trips.
 
+    With ``reread``, rows that have to be computed are stored for a caller that reads them several times.
+    """
+    spark = workspace.spark
+    if workspace.holds(FEATURE_TABLE, _features_fingerprint(workspace, study.span, study.region)):
+        return scan_hours(feature_table(spark, workspace.path(FEATURE_TABLE)), period)
+    holidays = HOLIDAYS.read(spark, workspace.data_dir)
+    features = build_features(_trips(workspace, study.span), holidays, study.span, study.region, period)
+    return materialize(features, scratch_folder(spark)) if reread else features
+
+
+def demand_profile(workspace: Workspace, span: Span) -> DataFrame:
+    """The typical-demand profile: the stored one if it is current, otherwise computed from the trips."""
+    profile = climatology(hourly_panel(_trips(workspace, span), span))
+    if workspace.holds(PROFILE_TABLE, workspace.fingerprint([TRIPS], span)):
+        return read_table(workspace.spark, workspace.path(PROFILE_TABLE), profile.schema)
+    return profile
+
+
+def store_profile(workspace: Workspace, span: Span, reuse: bool = True) -> DataFrame:
+    """The typical-demand profile as a stored table."""
+    profile = climatology(hourly_panel(_trips(workspace, span), span))
+    workspace.build(PROFILE_TABLE, workspace.fingerprint([TRIPS], span), lambda path: materialize(profile, path), reuse)
+    return read_table(workspace.spark, workspace.path(PROFILE_TABLE), profile.schema)
 
-def train_joint_model(
-    features: DataFrame,
-    study: Study,
-    workspace: Workspace,
-    source: dict[str, Any],
-    settings: TreeSettings = JOINT_TREES,
-) -> None:
-    save_model(fit_boosted_joint(features, study, settings), workspace.models, JOINT_MODEL, source)
 
+def trees_fingerprint(workspace: Workspace, study: Study) -> str:
+    """Tree settings are no part of this: whichever model was last trained on these inputs stays in service."""
+    return workspace.fingerprint([TRIPS, HOLIDAYS], study)
 
-def joint_model(
-    spark: SparkSession, data_dir: str, study: Study, workspace: Workspace, features: DataFrame | None = None
+
+def train_joint_model(
+    workspace: Workspace, study: Study, features: DataFrame, settings: TreeSettings = JOINT_TREES
 ) -> JointModel:
-    """Load the joint model by name. It is trained first if none is stored for these inputs and this study."""
-    source = provenance(spark, data_dir, study)
-    if not is_current(workspace, JOINT_MODEL, source):
-        features = model_features(spark, data_dir, study, workspace) if features is None else features
-        train_joint_model(features, study, workspace, source)
+    """Fit the joint model and store it in place of the previous one."""
+    logger.info("training %s", JOINT_MODEL)
+    fingerprint = trees_fingerprint(workspace, study)
+    model = fit_boosted_joint(features, study, settings)
+    save_model(model, workspace.models, JOINT_MODEL, fingerprint)
+    return model
+
+
+def joint_model(workspace: Workspace, study: Study, features: DataFrame | None = None) -> JointModel:
+    """Load the joint model by name. If no current one is stored, train it first, on ``features`` if given."""
+    if not workspace.models.holds(JOINT_MODEL, trees_fingerprint(workspace, study)):
+        if features is None:
+            features = study_features(workspace, study, study.learning, reread=True)
+        train_joint_model(workspace, study, features)
     return load_model(workspace.models, JOINT_MODEL)
 
 
-def scored_holdout(spark: SparkSession, data_dir: str, study: Study, output_dir: str | None) -> DataFrame:
+def scored_holdout(workspace: Workspace, study: Study) -> DataFrame:
     """The holdout's feature rows with the stored joint model's ``prediction``."""
-    model = joint_model(spark, data_dir, study, open_workspace(spark, data_dir, output_dir))
-    return model.predict(study_features(spark, data_dir, study, study.holdout))
+    return joint_model(workspace, study).predict(study_features(workspace, study, study.holdout))
+
+
+def _trips(workspace: Workspace, span: Span) -> DataFrame:
+    """Trips that cover the span: just its dates of the trip table if that is current, otherwise the raw rows."""
+    if workspace.holds(TRIP_TABLE, workspace.fingerprint([TRIPS])):
+        return scan_time_range(trip_table(workspace.spark, workspace.path(TRIP_TABLE)), span)
+    return read_trips(workspace.spark, workspace.data_dir)
+
+
+def _features_fingerprint(workspace: Workspace, span: Span, region: str) -> str:
+    return workspace.fingerprint([TRIPS, HOLIDAYS], span, region)

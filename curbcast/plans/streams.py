@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.plans import steps
-from curbcast.plans.dashboard import climatology_profile
 from curbcast.sources import layouts
 from curbcast.sources.inputs import REQUESTS, TRIPS, as_trips
 from curbcast.sources.layouts import MONTH, with_month
@@ -96,8 +95,9 @@ def stream_demand_lookup(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the typical-demand profile, then answer each request from it once, despite redeliveries."""
-    home = open_workspace(spark, data_dir, output_dir).path("streams/demand_lookup")
-    profile = climatology_profile(spark, data_dir, span=span, output_dir=output_dir)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    home = workspace.path("streams/demand_lookup")
+    profile = steps.store_profile(workspace, span)
     requests = file_stream(spark, REQUESTS.path(data_dir), REQUESTS.schema, files_per_batch)
     answers = layouts.answer_table(spark, f"{home}/answers")
     catch_up(spark, answer_requests(requests, profile, answers, f"{home}/progress"))
@@ -115,9 +115,9 @@ def stream_model_scoring(
     """Score feature rows with the stored joint model as they land, starting with those of the holdout."""
     workspace = open_workspace(spark, data_dir, output_dir)
     home = workspace.path("streams/scoring")
-    model = steps.joint_model(spark, data_dir, study, workspace)
+    model = steps.joint_model(workspace, study)
     landed = layouts.feature_table(spark, f"{home}/features")
-    landed.create_once(with_month(steps.study_features(spark, data_dir, study, study.holdout)))
+    landed.create_once(with_month(steps.study_features(workspace, study, study.holdout)))
 
     features = file_stream(spark, f"{landed.path}/{MONTH}=*", landed.schema, files_per_batch)
     forecasts = layouts.forecast_table(spark, f"{home}/{steps.FORECAST_TABLE}")

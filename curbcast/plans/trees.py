@@ -20,12 +20,12 @@ from curbcast.operators.features import LOOKBACK, build_features, date_features,
 from curbcast.operators.metrics import wape_by_key, wape_summary, wape_with_total
 from curbcast.operators.panel import hourly_panel, select_series
 from curbcast.operators.ranking import POSITION
-from curbcast.operators.splits import HOLDOUT, TRAIN, holdout_split, sequential_split
+from curbcast.operators.splits import HOLDOUT, TRAIN, sequential_split
 from curbcast.plans import steps
 from curbcast.session import checkpointed
 from curbcast.sources.inputs import HOLIDAYS, read_trips
 from curbcast.sources.layouts import MONTH, forecast_table
-from curbcast.sources.tables import materialize
+from curbcast.sources.tables import materialize, require_equal
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study
 
@@ -42,14 +42,14 @@ def single_zone_tree(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train and store boosted trees for one zone, and apply them to its training and holdout hours."""
-    store = open_workspace(spark, data_dir, output_dir).models
+    workspace = open_workspace(spark, data_dir, output_dir)
     trips = select_series(read_trips(spark, data_dir), [zone])
     holidays = HOLIDAYS.read(spark, data_dir)
     features = checkpointed(build_features(trips, holidays, study.span, study.region, study.warmed_up))
-    source = steps.provenance(spark, data_dir, study)
-    store.save_table(_single_model(zone), fit_specialists(features, study.learning), source)
+    model = fit_specialists(features, study.learning)
+    workspace.models.save_table(_single_model(zone), model, steps.trees_fingerprint(workspace, study))
 
-    scored = predict_specialists(store.load_table(_single_model(zone)), features, PUBLISHED_PREDICTION)
+    scored = predict_specialists(workspace.models.load_table(_single_model(zone)), features, PUBLISHED_PREDICTION)
     split = F.when(within(HOUR, study.holdout), HOLDOUT).otherwise(TRAIN)
     return scored.select(HOUR, split.alias(SPLIT), COUNT, NAIVE, PUBLISHED_PREDICTION)
 
@@ -64,12 +64,13 @@ def joint_model_train(
 ) -> DataFrame:
     """Train and store the joint model, and report the reloaded model's error in training and validation."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    source = steps.provenance(spark, data_dir, study)
-    features = steps.model_features(spark, data_dir, study, workspace)
-    steps.train_joint_model(features, study, workspace, source, settings)
+    features = steps.study_features(workspace, study, study.learning, reread=True)
+    trained = steps.train_joint_model(workspace, study, features, settings)
 
-    learned, _ = holdout_split(features, study.cutoff)
-    scored = load_model(workspace.models, steps.JOINT_MODEL).predict(learned)
+    scored = load_model(workspace.models, steps.JOINT_MODEL).predict(features)
+    twice = trained.predict(scored.where(within(HOUR, study.validation)), "as_trained")
+    n_differing = twice.where(F.col(PREDICTION) != F.col("as_trained")).count()
+    require_equal("validation rows that the reloaded model predicts differently", n_differing, 0)
     return scored.groupBy(sequential_split(study).alias(SPLIT)).agg(
         F.min(HOUR).alias("first_hour"),
         F.max(HOUR).alias("last_hour"),
@@ -82,22 +83,22 @@ def holdout_wape_report(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Score the joint model against the weekly baseline on the holdout, citywide and per zone, busiest first."""
-    report = wape_with_total(wape_by_key(steps.scored_holdout(spark, data_dir, study, output_dir)))
-    return report.orderBy(F.desc("holdout_trips"), ZONE)
+    scored = steps.scored_holdout(open_workspace(spark, data_dir, output_dir), study)
+    return wape_with_total(wape_by_key(scored)).orderBy(F.desc("holdout_trips"), ZONE)
 
 
 def holdout_wape_summary(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Count the zones in which the joint model beats the baseline, and give quantiles of zone WAPE."""
-    return wape_summary(wape_by_key(steps.scored_holdout(spark, data_dir, study, output_dir)))
+    return wape_summary(wape_by_key(steps.scored_holdout(open_workspace(spark, data_dir, output_dir), study)))
 
 
 def tree_holdout_errors(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Give the joint model's MAE, MSE and RMSE on the holdout, per month and overall."""
-    scored = steps.scored_holdout(spark, data_dir, study, output_dir)
+    scored = steps.scored_holdout(open_workspace(spark, data_dir, output_dir), study)
     return (
         scored.withColumn("period", month_label(F.col(HOUR)))
         .rollup("period")
@@ -116,8 +117,8 @@ def forecast_table_publish(
 ) -> DataFrame:
     """Score the holdout with the joint model and publish it as the table that readers query."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    model = steps.joint_model(spark, data_dir, study, workspace)
-    forecasts = forecast_rows(model, steps.study_features(spark, data_dir, study, study.holdout))
+    model = steps.joint_model(workspace, study)
+    forecasts = forecast_rows(model, steps.study_features(workspace, study, study.holdout))
     return forecast_table(spark, workspace.path(steps.FORECAST_TABLE)).replace(forecasts).drop(MONTH)
 
 
@@ -132,10 +133,10 @@ def tree_feature_importance(
 ) -> DataFrame:
     """Rank the inputs of the single-zone trees and of the joint model by their share of the splits' gain."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    if not steps.is_current(workspace, _single_model(zone), steps.provenance(spark, data_dir, trial)):
+    if not workspace.models.holds(_single_model(zone), steps.trees_fingerprint(workspace, trial)):
         single_zone_tree(spark, data_dir, zone=zone, study=trial, output_dir=output_dir)
     single = specialist_importance(workspace.models.load_table(_single_model(zone)))
-    joint = steps.joint_model(spark, data_dir, study, workspace).feature_importance()
+    joint = steps.joint_model(workspace, study).feature_importance()
 
     shares = single.select(F.lit("single_tree").alias("model"), "feature", "importance").union(
         joint.select(F.lit("joint_tree"), "feature", "importance")
@@ -156,7 +157,7 @@ def recursive_week_forecast(
 
     ``one_step_prediction`` shows what the same model gives when it sees the true features.
     """
-    model = steps.joint_model(spark, data_dir, study, open_workspace(spark, data_dir, output_dir))
+    model = steps.joint_model(open_workspace(spark, data_dir, output_dir), study)
     holidays, ahead = HOLIDAYS.read(spark, data_dir), Span.starting(study.cutoff, horizon)
     panel = hourly_panel(read_trips(spark, data_dir), study.span, ahead.widened(before=LOOKBACK).clipped(study.span))
     recursive = forecast_recursively(model, panel, holidays, study.region, study.cutoff, horizon)
@@ -175,7 +176,7 @@ def coming_week_forecast(
 ) -> DataFrame:
     """Publish the joint model's forecast for the hours after the span, for which no counts exist yet."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    model = steps.joint_model(spark, data_dir, study, workspace)
+    model = steps.joint_model(workspace, study)
     panel = hourly_panel(read_trips(spark, data_dir), study.span, Span.ending(study.span.end, LOOKBACK))
     forecast = forecast_recursively(model, panel, HOLIDAYS.read(spark, data_dir), study.region, study.span.end, horizon)
     return materialize(forecast, workspace.path("coming_week"))

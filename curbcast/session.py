@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     # Jobs share their first stages, so their generated code is worth keeping compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column takes longer than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Item = TypeVar("Item")
@@ -47,6 +50,16 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This Spark application's own part of the shared folder."""
+    return f"{shared_folder(spark)}/curbcast/{spark.sparkContext.applicationId}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{application_folder(spark)}/run-{uuid.uuid4().hex[:12]}"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -56,7 +69,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block. Lineage is kept, so blocks of a lost executor are recomputed."""
-    rows.persist()
+    with tuned(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

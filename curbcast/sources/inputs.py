@@ -9,11 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbcast.columns import PICKUP, ZONE
+from curbcast.columns import FILE_MONTH, PICKUP, ZONE
 from curbcast.session import concurrently
 from curbcast.sources import files
 
@@ -23,6 +25,9 @@ Group = TypeVar("Group")
 RAW_PICKUP = "tpep_pickup_datetime"
 RAW_ZONE = "pulocationid"
 
+# The name of a downloaded trip file, from its month as YYYY-MM.
+MONTHLY_FILE_NAME = "yellow_tripdata_%s.parquet"
+
 # The yearly table of which the mirror is a second copy.
 MIRRORED_YEAR = 2022
 
@@ -42,7 +47,7 @@ class InputTable:
 
 
 TRIPS = InputTable("trips_[0-9][0-9][0-9][0-9].parquet", f"{RAW_PICKUP} timestamp_ntz, {RAW_ZONE} bigint")
-DELIVERED_TRIPS = InputTable(TRIPS.pattern, f"{TRIPS.schema}, file_month date")
+DELIVERED_TRIPS = InputTable(TRIPS.pattern, f"{TRIPS.schema}, {FILE_MONTH} date")
 MIRROR = InputTable("mirror_trips.parquet", f"{PICKUP} timestamp_ntz, {ZONE} bigint")
 ZONES = InputTable("zones.parquet", "zone_id bigint, zone_name string, borough string")
 WEATHER = InputTable("weather_daily.parquet", "stn string, obs_date date, temp double, prcp double")
@@ -71,10 +76,10 @@ def as_trips(raw: DataFrame) -> DataFrame:
 
 def read_trips(spark: SparkSession, data_dir: str, years: Iterable[int] | None = None) -> DataFrame:
     """Pickup time, zone and file month of every row of the yearly tables: all of them, or those of ``years``."""
-    table = DELIVERED_TRIPS
-    if years is not None:
-        table = InputTable(f"trips_{{{','.join(map(str, years))}}}.parquet", table.schema)
-    return as_trips(table.read(spark, data_dir))
+    if years is None:
+        return as_trips(DELIVERED_TRIPS.read(spark, data_dir))
+    paths = yearly_paths(spark, data_dir)
+    return as_trips(spark.read.schema(DELIVERED_TRIPS.schema).parquet(*[paths[year] for year in years]))
 
 
 def yearly_paths(spark: SparkSession, data_dir: str) -> dict[int, str]:
@@ -96,6 +101,32 @@ def read_yearly(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     return load_file_groups(spark, yearly_paths(spark, data_dir))
 
 
+def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """A listing of the download folder as of now, in the columns of ``LISTINGS``. No file is opened."""
+    entries = spark.read.format("binaryFile").load(folder)
+    return entries.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.localtimestamp().alias("listed_at"),
+    )
+
+
+def read_downloads(spark: SparkSession, folder: str) -> dict[int, DataFrame]:
+    """The monthly files of the download folder as one frame per year, with ``file_month`` from their names.
+
+    A column whose type changes within a year gets the type that holds all of its months.
+    """
+    paths = files.matching(spark, f"{folder}/{MONTHLY_FILE_NAME % '[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}'}")
+    if not paths:
+        raise FileNotFoundError(f"no monthly trip files in {folder}")
+    by_month = {datetime.strptime(files.base_name(path), MONTHLY_FILE_NAME % "%Y-%m").date(): path for path in paths}
+    yearly: dict[int, DataFrame] = {}
+    for month, rows in load_file_groups(spark, by_month).items():
+        labelled, earlier = rows.withColumn(FILE_MONTH, F.lit(month)), yearly.get(month.year)
+        yearly[month.year] = labelled if earlier is None else earlier.unionByName(labelled, allowMissingColumns=True)
+    return yearly
+
+
 def define_external_table(spark: SparkSession, name: str, pattern: str, schema: str) -> DataFrame:
     """Create or replace a catalog table over files where they lie. No data is copied or removed."""
     if spark.catalog.tableExists(name):

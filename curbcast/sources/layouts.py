@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbcast.columns import (
     COUNT,
@@ -23,6 +24,7 @@ from curbcast.sources.tables import PartitionedTable
 from curbcast.timeline import Span, month_after
 
 MONTH = "spine_month"
+WEEK = "spine_week"
 
 _TRIP = f"{PICKUP} timestamp_ntz, {ZONE} string"
 _ZONE_HOUR = f"{ZONE} string, {HOUR} timestamp_ntz"
@@ -33,8 +35,8 @@ def _by_date(spark: SparkSession, path: str, columns: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{columns}, {PICKUP_DATE} date", PICKUP_DATE)
 
 
-def _by_month(spark: SparkSession, path: str, columns: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, f"{columns}, {MONTH} date", MONTH)
+def _by_month(spark: SparkSession, path: str, columns: str, sorted_by: tuple[str, ...] = ()) -> PartitionedTable:
+    return PartitionedTable(spark, path, f"{columns}, {MONTH} date", MONTH, sorted_by)
 
 
 def trip_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -63,14 +65,15 @@ def feature_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def forecast_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row per scored zone-hour, with the baselines that readers compare it to."""
+    """One row per scored zone-hour, with its baselines. Sorted so that a reader of one zone skips the others."""
     measures = f"{COUNT} bigint, {NAIVE} bigint, {WEEKLY_MEAN} double, {PUBLISHED_PREDICTION} double"
-    return _by_month(spark, path, f"{_ZONE_HOUR}, {measures}")
+    return _by_month(spark, path, f"{_ZONE_HOUR}, {measures}", sorted_by=(ZONE, HOUR))
 
 
 def current_forecast_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The most recently issued forecast of each zone-hour."""
-    return _by_month(spark, path, f"{_ZONE_HOUR}, issued_at timestamp_ntz, {PREDICTION} bigint")
+    """The most recently issued forecast of each zone-hour, filed by week because runs cover whole weeks."""
+    columns = f"{_ZONE_HOUR}, issued_at timestamp_ntz, {PREDICTION} bigint, {WEEK} date"
+    return PartitionedTable(spark, path, columns, WEEK, sorted_by=(ZONE, HOUR))
 
 
 def daily_error_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -90,6 +93,11 @@ def with_month(rows: DataFrame, time: str = HOUR) -> DataFrame:
     return rows.withColumn(MONTH, month_start(time))
 
 
+def with_week(rows: DataFrame) -> DataFrame:
+    """Add the partition column of the weekly tables: the Sunday that starts the hour's week."""
+    return rows.withColumn(WEEK, F.date_sub(F.to_date(HOUR), F.dayofweek(HOUR) - 1))
+
+
 def scan_time_range(trips: PartitionedTable, span: Span) -> DataFrame:
     """The stored trips of a span, read only from the dates that overlap it."""
     return trips.read().where(on_dates_of(PICKUP_DATE, span) & within(PICKUP, span))

@@ -56,9 +56,14 @@ class ModelStore:
             raise FileNotFoundError(f"no model named {name!r} in {self.root}")
         return stored
 
-    def save_table(self, name: str, models: DataFrame, provenance: Any = None) -> None:
-        """Store a family of models that is one row per zone. ``provenance`` records their source."""
-        manifest = {"schema": models.schema.jsonValue(), "provenance": provenance}
+    def holds(self, name: str, fingerprint: str) -> bool:
+        """Whether the model that ``name`` stands for was saved with this fingerprint of its inputs."""
+        stored = self.find(name)
+        return stored is not None and stored.manifest.get("fingerprint") == fingerprint
+
+    def save_table(self, name: str, models: DataFrame, fingerprint: str | None = None) -> None:
+        """Store a family of models that is one row per zone."""
+        manifest = {"schema": models.schema.jsonValue(), "fingerprint": fingerprint}
         self.save(name, lambda folder: models.write.parquet(f"{folder}/zones"), manifest)
 
     def load_table(self, name: str) -> DataFrame:

@@ -61,13 +61,14 @@ class PartitionedTable:
     Spark swaps partitions one by one, so a stop in mid-commit can lose a partition. Changes that
     are computed from the table itself are therefore staged whole first, and whoever changes the
     table next completes a staged change before anything else. A change that carries an id is
-    applied at most once.
+    applied at most once. Batch writes order each file's rows as in ``sorted_by``.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: str
+    sorted_by: tuple[str, ...] = ()
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         rows = read_table(self.spark, self.path, self.schema)
@@ -151,7 +152,8 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
         # Rebalancing gathers each date into few files and splits a date too large for one task.
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        gathered = rows.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.sorted_by)
+        writer = gathered.write.partitionBy(self.partition)
         # Under the default attempt number, a commit would also publish what a killed write left behind.
         writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         with tuned(rows.sparkSession, SPREAD_SMALL_WRITES):

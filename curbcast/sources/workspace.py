@@ -1,25 +1,55 @@
-"""Where a job keeps its tables and models."""
+"""Where jobs keep their tables and models, and how they tell whether a stored one is still current."""
 
 from __future__ import annotations
 
 import hashlib
-import uuid
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from curbcast.session import shared_folder
+from curbcast.session import application_folder, scratch_folder
+from curbcast.sources import files
+from curbcast.sources.inputs import InputTable
 from curbcast.sources.model_store import ModelStore
 
+logger = logging.getLogger(__name__)
+
+# Written into a table's folder after its rows. Replacing the table takes it away with the old rows.
+FINISHED = "_finished.json"
+
 
 @dataclass(frozen=True)
 class Workspace:
+    """The tables under ``root`` and the ``models`` that are derived from the inputs in ``data_dir``."""
+
+    spark: SparkSession
+    data_dir: str
     root: str
     models: ModelStore
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def fingerprint(self, tables: Sequence[InputTable], *settings: object) -> str:
+        """A digest that changes as soon as a file of these inputs or one of the settings does."""
+        return _digest([files.signature(self.spark, table.path(self.data_dir)) for table in tables], settings)
+
+    def holds(self, name: str, fingerprint: str) -> bool:
+        """Whether the named table was written to the end, from the same inputs and settings."""
+        marker = f"{self.path(name)}/{FINISHED}"
+        return files.exists(self.spark, marker) and files.read_json(self.spark, marker) == fingerprint
+
+    def build(self, name: str, fingerprint: str, replace: Callable[[str], object], reuse: bool = True) -> None:
+        """Have ``replace`` overwrite the named table's folder, unless a current table may be reused."""
+        if reuse and self.holds(name, fingerprint):
+            logger.info("keeping %s", name)
+            return
+        logger.info("building %s", name)
+        replace(self.path(name))
+        files.create_json(self.spark, f"{self.path(name)}/{FINISHED}", fingerprint)
+
 
 def open_workspace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Workspace:
     """The workspace in ``output_dir``, which jobs and their reruns share.
@@ -27,9 +57,13 @@ def open_workspace(spark: SparkSession, data_dir: str, output_dir: str | None =
     Without ``output_dir``, tables go to a new folder inside the shared folder, and models to a
     store that lasts for this Spark application and this ``data_dir``.
     """
+    data_dir = str(data_dir).rstrip("/")
     if output_dir is not None:
         root = str(output_dir).rstrip("/")
-        return Workspace(root, ModelStore(spark, f"{root}/models"))
-    home = f"{shared_folder(spark)}/curbcast/{spark.sparkContext.applicationId}"
-    source = hashlib.sha256(str(data_dir).rstrip("/").encode()).hexdigest()[:12]
-    return Workspace(f"{home}/run-{uuid.uuid4().hex[:12]}", ModelStore(spark, f"{home}/models-{source}"))
+        return Workspace(spark, data_dir, root, ModelStore(spark, f"{root}/models"))
+    models = ModelStore(spark, f"{application_folder(spark)}/models-{_digest(data_dir)}")
+    return Workspace(spark, data_dir, scratch_folder(spark), models)
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]

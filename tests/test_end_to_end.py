@@ -3,11 +3,11 @@ import shutil
 
 import pytest
 
-from curbcast.plans import end_to_end, steps, streams
+from curbcast.plans import dashboard, end_to_end, features, ingest, steps, streams, trees
+from curbcast.sources.workspace import FINISHED
 from curbcast.timeline import Span, Study
 from tests.awkward_data import write_trips
-from tests.support import assert_same_rows, at, data_files
-from tests.test_streaming import forget_last_commits
+from tests.support import assert_same_rows, at, data_files, forget_last_commits
 
 STUDY = Study(Span.of("2024-01-20", "2024-02-04"), cutoff=at("2024-01-31"))
 
@@ -17,7 +17,8 @@ def data(tmp_path, awkward_dir):
     pickups = [STUDY.span.start + (STUDY.span.end - STUDY.span.start) * (i / 700) ** 0.8 for i in range(700)]
     trips = [(pickup, 1 + i % 7 // 3, pickup.date().replace(day=1)) for i, pickup in enumerate(pickups)]
     write_trips(tmp_path / "data", "trips_2024", trips)
-    shutil.copy(f"{awkward_dir}/holidays.parquet", tmp_path / "data")
+    for name in ("holidays", "demand_requests"):
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path / "data")
     return tmp_path / "data"
 
 
@@ -27,10 +28,10 @@ def run(spark, data, tmp_path, caplog):
 
     def run_job():
         caplog.clear()
-        with caplog.at_level(logging.INFO, end_to_end.__name__):
+        with caplog.at_level(logging.INFO, "curbcast"):
             row = end_to_end.forecast_end_to_end(spark, str(data), study=STUDY, output_dir=tmp_path / "out").first()
         done = [message for message in caplog.messages if message.startswith(("building", "training"))]
-        return row, [message.split()[-1].rsplit("/", 1)[-1] for message in done]
+        return row, [message.split()[-1] for message in done]
 
     return run_job
 
@@ -46,7 +47,7 @@ def test_a_run_resumes_at_the_first_unfinished_stage(run, data, tmp_path, monkey
 
     # A stop in mid-write leaves some files of a table and no mark.
     forecasts = tmp_path / "out" / "forecasts"
-    (forecasts / end_to_end.FINISHED).unlink()
+    (forecasts / FINISHED).unlink()
     (forecasts / min(data_files(forecasts))).unlink()
     assert run() == (row, ["forecasts"])
 
@@ -56,6 +57,26 @@ def test_a_run_resumes_at_the_first_unfinished_stage(run, data, tmp_path, monkey
     assert changed == (701, *row[1:])
 
 
+def test_jobs_read_each_others_tables_only_while_those_are_current(spark, data, tmp_path):
+    def tables_read(job, **options) -> set[str]:
+        paths = job(spark, str(data), output_dir=tmp_path / "out", **options).inputFiles()
+        return {path.split("/out/")[1].split("/")[0] for path in paths if "/out/" in path}
+
+    tables_read(ingest.trip_table_build)
+    tables_read(features.hourly_feature_table, span=STUDY.span)
+    tables_read(dashboard.climatology_profile, span=STUDY.span)
+    trip_files = data_files(tmp_path / "out" / "trips")
+
+    assert tables_read(ingest.trip_range_scan, span=STUDY.holdout) == {"trips"}
+    assert data_files(tmp_path / "out" / "trips") == trip_files
+    assert tables_read(trees.holdout_wape_report, study=STUDY) == {"hourly_features", "models"}
+    assert tables_read(dashboard.typical_day_curve, span=STUDY.span) == {"climatology"}
+
+    assert tables_read(dashboard.typical_day_curve, span=STUDY.history) == {"trips"}
+    write_trips(data, "trips_2025", [(STUDY.cutoff, 1, at("2025-01-01").date())])
+    assert tables_read(trees.holdout_wape_report, study=STUDY) == {"models"}
+
+
 def test_scoring_resumes_without_doubling_rows(spark, data, tmp_path):
     options = {"study": STUDY, "files_per_batch": 1, "output_dir": tmp_path / "out"}
     first = streams.stream_model_scoring(spark, str(data), **options).toArrow()

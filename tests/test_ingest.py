@@ -1,10 +1,12 @@
 import shutil
 
+import pyarrow as pa
 import pytest
 
 from curbcast.plans import ingest, quality
 from curbcast.timeline import Span
-from tests.support import assert_same_rows, data_files, tuples
+from tests.awkward_data import TIME, write_table
+from tests.support import assert_same_rows, at, data_files, tuples
 
 
 def test_a_real_download_folder_is_audited_and_its_gaps_are_stored(spark, tmp_path):
@@ -34,6 +36,23 @@ def test_reloading_one_year_leaves_the_others_untouched(spark, awkward_dir, tmp_
     assert {path.parts[0] for path in before ^ data_files(tmp_path / "raw")} == {"trips_2024.parquet"}
 
 
+def test_downloads_with_drifting_types_become_a_data_folder(spark, tmp_path):
+    drift = {"2022-12": (pa.int64(), pa.int64()), "2023-01": (pa.int64(), pa.float64()), "2023-02": 2 * (pa.int32(),)}
+    for month, (zone_type, passenger_type) in drift.items():
+        columns = {"tpep_pickup_datetime": TIME, "PULocationID": zone_type, "passenger_count": passenger_type}
+        write_table(tmp_path, f"yellow_tripdata_{month}", [(at(f"{month}-05"), 237, 1)], **columns)
+
+    report = ingest.raw_yearly_load(spark, tmp_path, landing_dir=str(tmp_path), output_dir=tmp_path)
+    assert [(str(month), kind) for month, kind in tuples(report.select("file_month", "passenger_type"))] == [
+        ("2022-12-01", "bigint"),
+        ("2023-01-01", "double"),
+        ("2023-02-01", "double"),
+    ]
+    assert tuples(quality.monthly_coverage(spark, tmp_path / "raw")) == [(2022, 12, 1), (2023, 1, 1), (2023, 2, 1)]
+    with pytest.raises(ValueError, match="their own source"):
+        ingest.raw_yearly_load(spark, tmp_path / "raw", output_dir=tmp_path)
+
+
 def test_a_year_may_be_a_folder_of_monthly_files(spark, awkward_dir, tmp_path):
     for year in range(2022, 2027):
         (tmp_path / f"trips_{year}.parquet").mkdir()

@@ -11,8 +11,9 @@ from curbcast.operators.features import build_features
 from curbcast.operators.maintenance import add_counts, backfill_dates, reload_file, upsert_forecast_run
 from curbcast.operators.panel import bucket_counts
 from curbcast.operators.refresh import Refresh, refresh_features
-from curbcast.operators.trips import normalize_events
+from curbcast.operators.trips import normalize_events, union_all
 from curbcast.plans import maintenance, maintenance_sql
+from curbcast.plans.features import hourly_feature_table
 from curbcast.sources import layouts
 from curbcast.sources.layouts import MONTH, with_month
 from curbcast.timeline import Span
@@ -114,6 +115,20 @@ def test_an_older_run_never_overwrites_a_newer_one(spark, tmp_path):
     assert tuples(table.read().groupBy("issued_at", PREDICTION).count()) == [(older, 1, 168), (newer, 2, 336)]
 
 
+def test_the_refresh_job_follows_files_as_they_land_month_after_month(spark, awkward_dir, tmp_path):
+    shutil.copy(f"{awkward_dir}/holidays.parquet", tmp_path)
+    write_trips(tmp_path, "trips_2023", [(at("2023-12-30 10:00"), 1, date(2023, 12, 1))])
+    january = [(at("2024-01-30 10:00"), 1, JANUARY), (at("2024-02-02 10:00"), 2, JANUARY)]
+    february = [(at("2023-12-31 10:00"), 1, FEBRUARY), (at("2024-02-10 10:00"), 3, FEBRUARY)]
+
+    for landed, end in [(january, "2024-02-01"), *2 * [(january + february, "2024-03-01")]]:
+        write_trips(tmp_path, "trips_2024", landed)
+        options = {"span": Span.of("2023-12-01", end), "output_dir": tmp_path / "out"}
+        assert maintenance.feature_table_refresh(spark, tmp_path, first_open_year=2024, **options).count() > 0
+        refreshed = layouts.feature_table(spark, str(tmp_path / "out" / "refreshed_features"))
+        assert_same_rows(refreshed.read().drop(MONTH), hourly_feature_table(spark, tmp_path, **options))
+
+
 class TestFeatureRefresh:
     stored_span = Span.of("2024-01-01", "2024-04-10 07:00")
     span = Span.of("2024-01-01", "2024-05-03")
@@ -140,10 +155,7 @@ class TestFeatureRefresh:
         return stored
 
     def assert_equals_rebuild(self, table, holidays, *deliveries):
-        trips = deliveries[0]
-        for delivery in deliveries[1:]:
-            trips = trips.union(delivery)
-        assert_same_rows(table.read().drop(MONTH), build_features(trips, holidays, self.span))
+        assert_same_rows(table.read().drop(MONTH), build_features(union_all(deliveries), holidays, self.span))
 
     def test_equals_a_rebuild_and_keeps_the_files_of_uncorrected_months(self, table, refresh, holidays):
         before = data_files(table.path)

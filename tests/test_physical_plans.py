@@ -12,7 +12,11 @@ from curbcast.sources.inputs import HOLIDAYS, read_trips
 from curbcast.timeline import FULL_STUDY
 from tests.support import executed_plan
 
-REPORTS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
+REPORTS = [
+    *[name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters],
+    "typical_demand_lookup",
+    "typical_day_curve",
+]
 READ_YEAR_BY_YEAR = {"schema_drift_report", "repeated_trip_audit"}
 
 

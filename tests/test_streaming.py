@@ -8,7 +8,7 @@ import pytest
 from curbcast.columns import ZONE
 from curbcast.plans import streams, streams_sql
 from tests.awkward_data import write_requests, write_trips
-from tests.support import assert_same_rows, at, run_sql, tuples
+from tests.support import assert_same_rows, at, forget_last_commits, run_sql, tuples
 
 DELIVERIES = {
     2022: [("2022-01-01 00:00", 1), ("2022-03-13 02:30", 1), ("2022-03-13 02:30", 1), ("2077-01-01 00:00", 1)],
@@ -26,16 +26,6 @@ def land(folder: Path, *years: int) -> None:
         write_trips(folder, f"trips_{year}", trips)
 
 
-def forget_last_commits(output_dir: Path) -> None:
-    """Leave the checkpoints as a crash just before the last batch's commit would."""
-    logs = list(output_dir.rglob("commits"))
-    assert logs
-    for log in logs:
-        last = max(int(path.name) for path in log.iterdir() if path.name.isdigit())
-        for name in (str(last), f".{last}.crc"):
-            (log / name).unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", TRIP_STREAMS)
 def test_files_out_of_order_with_a_replayed_batch(spark, tmp_path, name):
     job, data, output = getattr(streams, name), tmp_path / "data", tmp_path / "out"
