@@ -6,6 +6,7 @@ import argparse
 import ast
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any
@@ -19,8 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.job == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:28} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()))
         return
     if arguments.data is None:
         parser.error("--data is required to run a job")

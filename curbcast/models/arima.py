@@ -1,7 +1,7 @@
 """One seasonal ARIMA per zone, fitted for all zones in parallel.
 
 A model is a row: a seasonal profile plus a linear recurrence for what the profile leaves over.
-Spark estimates the profiles, chooses the cycles and runs the forecasts. Only the order search uses
+Spark estimates the profiles, chooses the cycles and runs the forecasts. Only the fit itself uses
 NumPy, on one zone's series at a time, which has at most one value per hour of the span.
 """
 
@@ -76,11 +76,13 @@ def fit_arima(
     order: tuple[int, int, int] | None = None,
     value: str = COUNT,
     step_hours: int = 1,
+    level_steps: int = WEEK_HOURS,
 ) -> DataFrame:
     """One model per zone from its rows in ``history``, which lie ``step_hours`` apart.
 
-    Without an ``order`` each zone's (p, d, q) is chosen automatically. A zone that cannot be fitted
-    falls back to its mean.
+    Without an ``order`` each zone's (p, d, q) is chosen automatically. Cycles follow the level of the
+    last ``level_steps`` rows, which should cover the horizon. A zone that cannot be fitted falls back
+    to its mean.
     """
     series = panel.where(within(HOUR, history)).select(
         ZONE,
@@ -93,7 +95,7 @@ def fit_arima(
     def search_order(rows: pa.Table, seasonal: pa.Table) -> pa.Table:
         values = rows.sort_by("t")["value"].to_numpy()
         model = seasonal.to_pylist()[0]
-        adjusted = values - np.resize(model["profile"], len(values))
+        adjusted, model["profile"] = arma.remove_season(values, np.array(model["profile"]), level_steps)
         try:
             fit = arma.best_fit(adjusted, order)
         except (ValueError, np.linalg.LinAlgError):
@@ -191,7 +193,7 @@ def describe_arima(models: DataFrame) -> DataFrame:
     )
 
 
-def fit_daily_arima(daily: DataFrame, history: Span) -> DataFrame:
+def fit_daily_arima(daily: DataFrame, history: Span, level_days: int = 91) -> DataFrame:
     """One daily model per zone, with a weekly cycle and a ``holiday_shift``, from a panel with ``is_holiday``.
 
     The shift is the least-squares effect of a holiday among days of the same weekday. It is taken
@@ -208,7 +210,8 @@ def fit_daily_arima(daily: DataFrame, history: Span) -> DataFrame:
         .withColumn("ordinary", F.col(COUNT) - F.col("holiday_shift") * F.col("is_holiday"))
     )
     shifts = days.groupBy(ZONE).agg(F.max("holiday_shift").alias("holiday_shift"))
-    return fit_arima(days, history, periods=(7,), value="ordinary", step_hours=DAY_HOURS).join(shifts, ZONE)
+    models = fit_arima(days, history, periods=(7,), value="ordinary", step_hours=DAY_HOURS, level_steps=level_days)
+    return models.join(shifts, ZONE)
 
 
 def add_holiday_effect(steps: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Order search for one seasonally adjusted series; ``curbcast.models.arima`` runs it once per zone.
+"""Seasonal adjustment and order search for one series; ``curbcast.models.arima`` runs it once per zone.
 
 Differencing is chosen by the KPSS test and the orders by AIC (Hyndman and Khandakar, 2008).
 Coefficients minimise the conditional sum of squares (Box and Jenkins, 1970).
@@ -19,6 +19,8 @@ MIN_VARIANCE = 1e-12
 KPSS_CRITICAL = 0.463
 # Fits with an inverse root beyond this are treated as explosive or not invertible.
 MAX_ROOT = 0.9999
+# The usual level weighs as much as this many recent trips, so chance barely moves a quiet zone's profile.
+PRIOR_TRIPS = 25
 
 
 class Fit(NamedTuple):
@@ -49,6 +51,20 @@ class Fit(NamedTuple):
         }
 
 
+def remove_season(values: np.ndarray, profile: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the profile leaves over, and the profile as it stands after the last value.
+
+    Rush hours grow and shrink with a zone's demand. Wherever it fits better, a cycle is therefore
+    scaled by how the previous ``window`` values compare with their usual total.
+    """
+    seasonal = np.resize(profile, len(values))
+    plain = values - seasonal
+    surplus = np.r_[np.zeros(window + 1), plain.cumsum()]
+    scale = 1 + (surplus[window:] - surplus[:-window]) / (window * abs(profile.mean()) + PRIOR_TRIPS)
+    scaled = values - scale[:-1] * seasonal
+    return (scaled, scale[-1] * profile) if len(profile) > 1 and scaled @ scaled < plain @ plain else (plain, profile)
+
+
 def white_noise(series: np.ndarray) -> Fit:
     return Fit(0, np.zeros(0), np.zeros(0), series)
 

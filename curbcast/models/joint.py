@@ -12,7 +12,17 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.columns import COUNT, FEATURES, HOUR, NAIVE, PREDICTION, PUBLISHED_PREDICTION, WEEKLY_MEAN, ZONE
+from curbcast.columns import (
+    COUNT,
+    FEATURES,
+    HISTORY_FEATURES,
+    HOUR,
+    NAIVE,
+    PREDICTION,
+    PUBLISHED_PREDICTION,
+    WEEKLY_MEAN,
+    ZONE,
+)
 from curbcast.functions.wallclock import within
 from curbcast.models.encoding import CODE, ZoneEncoding, encode_categoricals
 from curbcast.models.forest import TreeSettings
@@ -23,11 +33,15 @@ from curbcast.timeline import Study
 
 # Every level of every tree is one pass over the rows. For the same validation error, a few deep trees
 # take about half as many passes as many shallow ones.
-JOINT_TREES = TreeSettings(max_depth=8, n_trees=8, learning_rate=0.3, max_bins=128, min_leaf_rows=50)
+JOINT_TREES = TreeSettings(max_depth=8, n_trees=8, learning_rate=0.3, max_bins=256, min_leaf_rows=50)
 
 # MLlib keeps one histogram bin per category at every node. Beyond this, zones share categories by volume.
 MAX_ZONE_CATEGORIES = 1024
 
+# Lags and means enter the trees as floor(LOG_STEPS * ln(1 + x)), in steps of about 6%. On the raw counts,
+# MLlib's quantile bins would put all hours of the busiest zones, where most of the error is, into one bin.
+LOG_STEPS = 16
+
 _VECTOR = "input_vector"
 
 
@@ -121,17 +135,27 @@ def load_model(store: ModelStore, name: str) -> JointModel:
     return JointModel(trees, encoding, tuple(stored.manifest["inputs"]), stored.folder)
 
 
+def raw_threshold(name: str, threshold: float) -> float:
+    """The bound on the named feature itself that a tree's threshold stands for."""
+    return math.expm1((math.floor(threshold) + 1) / LOG_STEPS) if name in HISTORY_FEATURES else threshold
+
+
 def _assemble(encoded: DataFrame, inputs: Sequence[str], encoding: ZoneEncoding) -> DataFrame:
     """Add the input vector, with metadata that tells MLlib that its last slot is an unordered category."""
     slots = {
         "numeric": [{"idx": index, "name": name} for index, name in enumerate(inputs)],
         "nominal": [{"idx": len(inputs), "name": ZONE, "num_vals": encoding.unseen_code + 1}],
     }
-    vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in (*inputs, CODE)]))
+    values = [_log_step(F.col(name)) if name in HISTORY_FEATURES else F.col(name) for name in (*inputs, CODE)]
+    vector = array_to_vector(F.array(*[value.cast("double") for value in values]))
     metadata = {"ml_attr": {"num_attrs": len(inputs) + 1, "attrs": slots}}
     return encoded.select("*", vector.alias(_VECTOR, metadata=metadata))
 
 
+def _log_step(count: Column) -> Column:
+    return F.floor(LOG_STEPS * F.log1p(F.when(count < 0, 0).otherwise(count)))
+
+
 def _training_tasks(n_rows: int) -> int:
     """At most half a million rows per task, in multiples of eight; a tiny set is not worth spreading."""
     return 1 if n_rows < 50_000 else 8 * math.ceil(n_rows / 4_000_000)

@@ -28,7 +28,7 @@ from curbcast.columns import (
 from curbcast.functions.wallclock import moment, plus_hours, within
 from curbcast.models.encoding import CODE
 from curbcast.models.forest import LEAF, Forest
-from curbcast.models.joint import JointModel
+from curbcast.models.joint import JointModel, raw_threshold
 from curbcast.operators.features import LOOKBACK, date_features
 from curbcast.timeline import Span
 
@@ -84,11 +84,12 @@ def read_forest(spark: SparkSession, model: JointModel) -> Forest:
     threshold = np.zeros(len(nodes))
     left_categories = np.zeros((len(nodes), model.encoding.unseen_code + 1), dtype=bool)
     for index, node in enumerate(nodes):
+        goes_left = node.split.leftCategoriesOrThreshold
         if node.split.numCategories > 0:
             threshold[index] = np.nan
-            left_categories[index, np.array(node.split.leftCategoriesOrThreshold, dtype=int)] = True
-        elif node.split.leftCategoriesOrThreshold:
-            threshold[index] = node.split.leftCategoriesOrThreshold[0]
+            left_categories[index, np.array(goes_left, dtype=int)] = True
+        elif goes_left:
+            threshold[index] = raw_threshold(model.inputs[node.split.featureIndex], goes_left[0])
     return Forest(
         roots=np.array([place[tree, 0] for tree in range(len(weights))]),
         feature=np.array([max(node.split.featureIndex, 0) for node in nodes]),

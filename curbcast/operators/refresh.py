@@ -115,7 +115,8 @@ def _days_to_load(table: PartitionedTable, refresh: Refresh, added: DataFrame) -
         .union(newcomers.select(ZONE, F.lit(span.first_date), F.lit(span.last_date), F.lit(True)))
     )
     return (
-        stretches.withColumn(DAY, F.explode(F.sequence(F.date_sub("first", LOOKBACK_DAYS), "last")))
+        spread_zones(stretches)
+        .withColumn(DAY, F.explode(F.sequence(F.date_sub("first", LOOKBACK_DAYS), "last")))
         .where(on_dates_of(DAY, span))
         .groupBy(ZONE, DAY)
         .agg(

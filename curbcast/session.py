@@ -79,7 +79,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a stage whose work is far larger than the bytes it reads."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive_start = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_tasks = int(adaptive_start or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

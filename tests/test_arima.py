@@ -79,6 +79,14 @@ def test_forecasts_continue_exact_patterns_and_beat_the_baseline_on_noisy_ones(m
         assert rmse(actual, forecast[zone]) < rmse(actual, last_week)
 
 
+@pytest.mark.parametrize("late_level", [0.0, 2.0])
+def test_the_cycle_follows_a_zone_that_closes_or_doubles(spark, late_level):
+    hour = np.arange(N_HOURS + 168)
+    rate = (300 + 250 * daily_wave(len(hour))) * np.where(hour >= N_HOURS - 400, late_level, 1)
+    fitted = arima.fit_arima(panel_of(spark, START, {"a": np.random.default_rng(3).poisson(rate)}), HISTORY)
+    assert rmse(rate[N_HOURS:], to_pandas(arima.forecast_arima(fitted), "step")[PREDICTION]) < 30
+
+
 def test_a_model_depends_on_neither_later_counts_nor_other_zones(spark, models, series):
     alone = arima.fit_arima(panel_of(spark, START, {"weekly": series["weekly"][:N_HOURS]}), HISTORY)
     assert_same_rows(arima.forecast_arima(alone), arima.forecast_arima(models).where(F.col(ZONE) == "weekly"))

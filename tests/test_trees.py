@@ -62,6 +62,18 @@ def test_the_joint_model_beats_the_baseline_on_held_out_hours(model, holdout):
     assert rmse(scored[COUNT], scored[PREDICTION]) < 0.85 * rmse(scored[COUNT], scored[NAIVE])
 
 
+def test_one_huge_zone_among_many_quiet_ones_is_followed_through_its_swings(spark, holidays):
+    study = Study(Span.of("2024-01-01", "2024-02-05"), cutoff=at("2024-02-01"))
+    hour, random = np.arange(study.span.hours), np.random.default_rng(12)
+    zones = {str(zone): random.poisson(1, len(hour)) for zone in range(200)}
+    zones["huge"] = random.poisson(1000 + 600 * np.sin(hour / 17))
+    features = date_features(history_features(panel_of(spark, study.span.start, zones)), holidays, study.span, "US")
+
+    model = fit_boosted_joint(features, study, SMALL_TREES)
+    scored = to_pandas(model.predict(features.where(within(HOUR, study.holdout) & (F.col(ZONE) == "huge"))))
+    assert rmse(scored[COUNT], scored[PREDICTION]) < 0.2 * scored[COUNT].std()
+
+
 def test_a_reloaded_model_predicts_the_same(trained, model, holdout):
     assert tuples(trained.predict(holdout)) == tuples(model.predict(holdout))
 
