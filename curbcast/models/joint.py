@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import (
@@ -78,20 +78,7 @@ def fit_candidates(
     """Fit one model per candidate, side by side, on rows that are prepared once."""
     volumes = features.where(within(HOUR, study.training)).groupBy(ZONE).agg(F.sum(COUNT).alias("trips"))
     encoding = encode_categoricals(volumes, "trips", MAX_ZONE_CATEGORIES)
-
-    # MLlib places its thresholds from a sample of each partition, so only a layout that depends on the
-    # data alone gives the same model on any cluster. Keeping alike rows together speeds up every pass.
-    rows = (
-        encoding.apply(features.where(within(HOUR, study.learning)).select(ZONE, HOUR, COUNT, *inputs))
-        .withColumn("hour", F.hour(HOUR))
-        .repartition(_training_tasks(encoding.n_zones * study.learning.hours), ZONE, "hour")
-        .sortWithinPartitions(ZONE, "hour", HOUR)
-        .select(COUNT, *inputs, CODE, within(HOUR, study.validation).alias("is_validation"))
-    )
-
-    if not encoding.n_zones:
-        # MLlib refuses an empty frame. Without any demand the model must predict 0, which one row teaches it.
-        rows = features.sparkSession.range(1).select(*[F.lit(0).cast(kind).alias(name) for name, kind in rows.dtypes])
+    rows = _learning_rows(features, study, inputs, encoding)
 
     def fit(settings: TreeSettings) -> JointModel:
         regressor = GBTRegressor(
@@ -140,6 +127,22 @@ def raw_threshold(name: str, threshold: float) -> float:
     return math.expm1((math.floor(threshold) + 1) / LOG_STEPS) if name in HISTORY_FEATURES else threshold
 
 
+def _learning_rows(features: DataFrame, study: Study, inputs: Sequence[str], encoding: ZoneEncoding) -> DataFrame:
+    """Label, inputs, category and validation flag of the training and validation hours."""
+    if not encoding.n_zones:
+        # MLlib refuses an empty frame. Without any demand the model must predict 0, which one row teaches it.
+        return features.sparkSession.range(1).select(*[F.lit(0).alias(name) for name in (COUNT, *inputs, CODE)])
+    # MLlib places its thresholds from a sample of each partition, so only a layout that depends on the
+    # data alone gives the same model on any cluster. Keeping alike rows together speeds up every pass.
+    return (
+        encoding.apply(features.where(within(HOUR, study.learning)).select(ZONE, HOUR, COUNT, *inputs))
+        .withColumn("hour", F.hour(HOUR))
+        .repartition(_training_tasks(encoding.n_zones * study.learning.hours), ZONE, "hour")
+        .sortWithinPartitions(ZONE, "hour", HOUR)
+        .select(COUNT, *inputs, CODE, within(HOUR, study.validation).alias("is_validation"))
+    )
+
+
 def _assemble(encoded: DataFrame, inputs: Sequence[str], encoding: ZoneEncoding) -> DataFrame:
     """Add the input vector, with metadata that tells MLlib that its last slot is an unordered category."""
     slots = {
@@ -157,5 +160,5 @@ def _log_step(count: Column) -> Column:
 
 
 def _training_tasks(n_rows: int) -> int:
-    """At most half a million rows per task, in multiples of eight; a tiny set is not worth spreading."""
-    return 1 if n_rows < 50_000 else 8 * math.ceil(n_rows / 4_000_000)
+    """About half a million rows per task at most, in whole waves of eight tasks."""
+    return 8 * math.ceil(n_rows / (8 * 500_000))

@@ -11,11 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.columns import COUNT, FEATURES, FILE_MONTH, HOUR, LAGS, PICKUP, ROLLING_MEANS, ZONE
-from curbcast.functions.wallclock import bucket_start, hours_between, moment, month_start, within
+from curbcast.columns import COUNT, FEATURES, FILE_MONTH, HOUR, LAGS, ROLLING_MEANS, ZONE
+from curbcast.functions.wallclock import hours_between, moment, month_start, within
 from curbcast.operators.holidays import holiday_flags
-from curbcast.operators.panel import gap_fill, hourly_panel, in_time_order, zone_as_text
-from curbcast.operators.trips import filter_events
+from curbcast.operators.panel import bucket_counts, gap_fill, hourly_panel, in_time_order
 from curbcast.timeline import Span, month_after
 
 # How many hours back the furthest feature looks.
@@ -111,24 +110,23 @@ def month_start_features(trips: DataFrame, span: Span) -> DataFrame:
     """The short history features of each month's first hour: final, and as known at that moment.
 
     A trip is known once the month of its file is over. Only a month's last week feeds these
-    features, so trips are counted straight into zone-months and no hourly panel is built.
+    features, so the sparse counts are summed straight into zone-months and no hourly panel is built.
     """
     origins = Span(month_after(span.start), span.end)
     widths = {"lag_1h": 1, **ROLLING_MEANS}
-    placed = (
-        filter_events(trips, span)
-        .withColumn("origin", F.add_months(month_start(PICKUP), 1).cast("timestamp_ntz"))
-        .select(
-            ZONE,
-            F.when(within("origin", origins), F.col("origin")).otherwise(moment(origins.start)).alias(HOUR),
-            F.when(within("origin", origins), hours_between(bucket_start(PICKUP), F.col("origin"))).alias("age"),
-            (F.col(FILE_MONTH) < F.to_date("origin")).alias("is_known"),
-        )
+    origin = F.add_months(month_start(HOUR), 1).cast("timestamp_ntz")
+    # Hours of the last month precede no origin. They stay, without an age, to register their zone.
+    placed = bucket_counts(trips, span, also_by=[FILE_MONTH]).select(
+        ZONE,
+        COUNT,
+        F.when(origin < moment(origins.end), origin).otherwise(moment(origins.start)).alias(HOUR),
+        F.when(origin < moment(origins.end), hours_between(F.col(HOUR), origin)).alias("age"),
+        (F.col(FILE_MONTH) < F.to_date(origin)).alias("is_known"),
     )
     sums = placed.groupBy(ZONE, HOUR).agg(
         *[
-            F.count_if(counts & (F.col("age") <= hours)).alias(prefix + name)
-            for prefix, counts in (("", F.lit(True)), ("known_", F.col("is_known")))
+            F.sum(F.when(counted & (F.col("age") <= hours), F.col(COUNT)).otherwise(0)).alias(prefix + name)
+            for prefix, counted in (("", F.lit(True)), ("known_", F.col("is_known")))
             for name, hours in widths.items()
         ]
     )
@@ -137,4 +135,4 @@ def month_start_features(trips: DataFrame, span: Span) -> DataFrame:
         for prefix in ("", "known_")
         for name, hours in ROLLING_MEANS.items()
     }
-    return gap_fill(zone_as_text(sums), origins, "month").withColumns(means)
+    return gap_fill(sums, origins, "month").withColumns(means)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,10 +32,12 @@ def spread_zones(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), ZONE)
 
 
-def bucket_counts(trips: DataFrame, span: Span, grain: str = "hour", time: str = HOUR) -> DataFrame:
-    """Trips per zone and time bucket. Empty buckets have no row."""
-    buckets = filter_events(trips, span).select(ZONE, bucket_start(PICKUP, grain).alias(time))
-    return zone_as_text(buckets.groupBy(ZONE, time).agg(F.count("*").alias(COUNT)))
+def bucket_counts(
+    trips: DataFrame, span: Span, grain: str = "hour", time: str = HOUR, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """Trips per zone, time bucket and value of the ``also_by`` columns. Empty buckets have no row."""
+    buckets = filter_events(trips, span).select(ZONE, bucket_start(PICKUP, grain).alias(time), *also_by)
+    return zone_as_text(buckets.groupBy(*buckets.columns).agg(F.count("*").alias(COUNT)))
 
 
 def time_spine(start: Column, end: Column, grain: str = "hour") -> Column:

@@ -16,6 +16,7 @@ from curbcast.operators.metrics import baseline_errors
 from curbcast.operators.panel import daily_panel, hourly_panel, spread_zones
 from curbcast.session import checkpointed
 from curbcast.sources.inputs import HOLIDAYS, TRIPS, read_trips
+from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import DAY_HOURS, FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study
 
@@ -71,6 +72,24 @@ def arima_week_forecast(
     return steps.select(ZONE, "step", HOUR, COUNT, NAIVE, PREDICTION, "abs_error")
 
 
+def coming_week_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    span: Span = FULL_STUDY.span,
+    horizon: int = WEEK_HOURS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish each zone's ARIMA forecast for the hours after the span, for which no counts exist yet.
+
+    Nothing is held out here. ARIMA serves because, a week ahead, it keeps a zone's current level
+    better than trees that are fed their own predictions.
+    """
+    models = arima.fit_arima(hourly_panel(read_trips(spark, data_dir), span), span)
+    path = open_workspace(spark, data_dir, output_dir).path("coming_week")
+    return materialize(arima.forecast_arima(models, horizon), path)
+
+
 def arima_fixed_order_forecast(
     spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, horizon: int = WEEK_HOURS
 ) -> DataFrame:

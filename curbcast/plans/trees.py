@@ -25,7 +25,7 @@ from curbcast.plans import steps
 from curbcast.session import checkpointed
 from curbcast.sources.inputs import HOLIDAYS, read_trips
 from curbcast.sources.layouts import MONTH, forecast_table
-from curbcast.sources.tables import materialize, require_equal
+from curbcast.sources.tables import require_equal
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study
 
@@ -155,7 +155,8 @@ def recursive_week_forecast(
 ) -> DataFrame:
     """Forecast a whole week from the cut-off with the joint model, for a fair comparison with ARIMA.
 
-    ``one_step_prediction`` shows what the same model gives when it sees the true features.
+    ``one_step_prediction`` shows what the same model gives when it sees the true features. The
+    recursion tends to run low, because trees read a predicted fraction of a trip as no trip.
     """
     model = steps.joint_model(open_workspace(spark, data_dir, output_dir), study)
     holidays, ahead = HOLIDAYS.read(spark, data_dir), Span.starting(study.cutoff, horizon)
@@ -166,22 +167,6 @@ def recursive_week_forecast(
     return both.select(ZONE, "step", HOUR, COUNT, NAIVE, PREDICTION, "one_step_prediction")
 
 
-def coming_week_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    study: Study = FULL_STUDY,
-    horizon: int = WEEK_HOURS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Publish the joint model's forecast for the hours after the span, for which no counts exist yet."""
-    workspace = open_workspace(spark, data_dir, output_dir)
-    model = steps.joint_model(workspace, study)
-    panel = hourly_panel(read_trips(spark, data_dir), study.span, Span.ending(study.span.end, LOOKBACK))
-    forecast = forecast_recursively(model, panel, HOLIDAYS.read(spark, data_dir), study.region, study.span.end, horizon)
-    return materialize(forecast, workspace.path("coming_week"))
-
-
 def _single_model(zone: str) -> str:
     return f"single_tree_{zone}"
 

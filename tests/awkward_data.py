@@ -49,6 +49,23 @@ EDGE_TRIPS = [
     (None, None, "2024-02"),
 ]
 
+# Region, date, and the days of the window before and after it.
+HOLIDAYS = [
+    ("US", date(2021, 12, 30), 0, 3),
+    ("US", date(2022, 1, 15), 1, 1),
+    ("US", date(2022, 1, 15), 2, 0),
+    ("US", date(2022, 1, 16), 0, 1),
+    ("US", date(2022, 1, 22), None, 2),
+    ("US", date(2024, 7, 4), -1, 3),
+    ("US", date(2025, 12, 31), -3, 1),
+    ("US", date(2026, 3, 9), 1, 1),
+    ("US", date(2026, 4, 30), 1, 5),
+    ("US", None, 1, 1),
+    ("us", date(2023, 3, 3), 1, 1),
+    ("US ", date(2023, 4, 4), 0, 0),
+    (None, date(2023, 5, 5), 1, 1),
+]
+
 
 def write_table(folder: Path, name: str, rows: list[tuple], **types: pa.DataType) -> None:
     columns = {column: pa.array([row[i] for row in rows], kind) for i, (column, kind) in enumerate(types.items())}
@@ -95,9 +112,13 @@ def write_awkward_tables(folder: Path) -> None:
 
 
 def _regular_trips() -> list[tuple]:
-    """Zone 237 with a daily rhythm and two outages; it holds nearly all rows."""
+    """Zone 237 with a daily rhythm, quiet holidays, one burst and two outages; it holds nearly all rows."""
     random, span = np.random.default_rng(7), FULL_STUDY.span
     rate = 0.9 + 0.8 * np.sin(2 * np.pi * np.arange(span.hours) / 24)
+    rate[20_000] = 40
+    for holiday in {day for region, day, *_ in HOLIDAYS if region == "US" and day and day >= span.first_date}:
+        first_hour = 24 * (holiday - span.first_date).days
+        rate[first_hour : first_hour + 24] *= 0.4
     outages = {date(2023, 12, 31), date(2024, 1, 1), date(2025, 7, 4)}
     trips = []
     for hour in np.repeat(np.arange(span.hours), random.poisson(rate)):
@@ -121,23 +142,8 @@ def _write_mirror(folder: Path, source: list[tuple]) -> None:
 
 def _write_side_tables(folder: Path) -> None:
     text, number, day, real = pa.string(), pa.int64(), pa.date32(), pa.float64()
-    holidays = [
-        ("US", date(2021, 12, 30), 0, 3),
-        ("US", date(2022, 1, 15), 1, 1),
-        ("US", date(2022, 1, 15), 2, 0),
-        ("US", date(2022, 1, 16), 0, 1),
-        ("US", date(2022, 1, 22), None, 2),
-        ("US", date(2024, 7, 4), -1, 3),
-        ("US", date(2025, 12, 31), -3, 1),
-        ("US", date(2026, 3, 9), 1, 1),
-        ("US", date(2026, 4, 30), 1, 5),
-        ("US", None, 1, 1),
-        ("us", date(2023, 3, 3), 1, 1),
-        ("US ", date(2023, 4, 4), 0, 0),
-        (None, date(2023, 5, 5), 1, 1),
-    ]
     write_table(
-        folder, "holidays", holidays, region=text, primary_date=day, preholiday_days=number, postholiday_days=number
+        folder, "holidays", HOLIDAYS, region=text, primary_date=day, preholiday_days=number, postholiday_days=number
     )
     weather = [
         ("WX0001", date(2021, 12, 31), 30.0, 0.1),

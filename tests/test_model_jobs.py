@@ -16,15 +16,20 @@ from tests.support import rmse, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module")
-def result(spark, sample_dir):
+def data_dir(awkward_dir):
+    return awkward_dir
+
+
+@pytest.fixture(scope="module")
+def result(spark, data_dir):
     """Each job's result, computed once."""
-    return functools.cache(lambda name: to_pandas(JOBS[name](spark, sample_dir)))
+    return functools.cache(lambda name: to_pandas(JOBS[name](spark, data_dir)))
 
 
 @pytest.fixture(scope="module")
-def truth(sample_dir):
+def truth(data_dir):
     """The rows of the feature table in a period, from SQL."""
-    rows = run_sql(HOURLY_FEATURE_TABLE, sample_dir).to_pandas()
+    rows = run_sql(HOURLY_FEATURE_TABLE, data_dir).to_pandas()
     return lambda period: rows[(rows[HOUR] >= period.start) & (rows[HOUR] < period.end)]
 
 
@@ -59,8 +64,8 @@ def test_forecast_table_publish(published, truth):
     assert model < min(naive, weekly)
 
 
-def test_streamed_predictions_equal_published_ones(spark, sample_dir, result):
-    streamed = to_pandas(JOBS["stream_model_scoring"](spark, sample_dir, files_per_batch=1))
+def test_streamed_predictions_equal_published_ones(spark, data_dir, result):
+    streamed = to_pandas(JOBS["stream_model_scoring"](spark, data_dir, files_per_batch=1))
     assert_agree(streamed, result("forecast_table_publish"), [ZONE, HOUR], [COUNT, PUBLISHED_PREDICTION])
 
 
@@ -92,9 +97,9 @@ def test_tree_holdout_errors(result, published):
         assert report.loc[period, ["n_rows", "mae", "mse", "rmse"]].tolist() == approx(expected)
 
 
-def test_forecast_vs_actual(result, published, sample_dir):
+def test_forecast_vs_actual(result, published, data_dir):
     series = result("forecast_vs_actual")
-    asked = run_sql("SELECT DISTINCT zone_id::VARCHAR AS zone FROM demand_requests", sample_dir)["zone"].to_pylist()
+    asked = run_sql("SELECT DISTINCT zone_id::VARCHAR AS zone FROM demand_requests", data_dir)["zone"].to_pylist()
     expected = published[published[ZONE].isin(asked)].rename(columns={COUNT: "actual"})
     expected["zone_total"] = expected.groupby(ZONE).actual.transform("sum")
     summed_error = (expected.actual - expected.predicted).abs().groupby(expected[ZONE]).transform("sum")
@@ -118,14 +123,14 @@ def test_coming_week_forecast(result, truth):
     assert week.prediction.sum() == approx(last_month[COUNT].sum() / 4, rel=0.2)
 
 
-def test_single_zone_tree(spark, sample_dir, result, truth):
+def test_single_zone_tree(spark, data_dir, result, truth):
     scored = result("single_zone_tree")
     learned, held_out = (scored[scored.split_name == name] for name in ("train", "holdout"))
 
     assert_agree(scored, truth(TRIAL_STUDY.warmed_up).query(f"{ZONE} == '237'"), [HOUR], [COUNT, NAIVE])
     assert rmse(learned[COUNT], learned[PUBLISHED_PREDICTION]) < learned[COUNT].std(ddof=0)
     assert rmse(held_out[COUNT], held_out[PUBLISHED_PREDICTION]) < rmse(held_out[COUNT], held_out[NAIVE])
-    assert JOBS["single_zone_tree"](spark, sample_dir, zone="99999").count() == 0
+    assert JOBS["single_zone_tree"](spark, data_dir, zone="99999").count() == 0
 
 
 def test_tree_feature_importance(result):
@@ -138,9 +143,9 @@ def test_tree_feature_importance(result):
         assert in_order.position.tolist() == list(range(1, len(rows) + 1))
 
 
-def test_arima_trial(result, sample_dir):
+def test_arima_trial(result, data_dir):
     trial = result("arima_trial")
-    baseline = run_sql(NAIVE_BASELINE_ERRORS, sample_dir).to_pandas()
+    baseline = run_sql(NAIVE_BASELINE_ERRORS, data_dir).to_pandas()
     assert_agree(trial, baseline, [ZONE], ["holdout_trips", "mae_naive", "rmse_naive"])
     assert (trial.mae <= trial.rmse + 1e-12).all()
     assert pooled(trial.rmse) < pooled(trial.rmse_naive)
@@ -243,7 +248,7 @@ def test_joint_model_backtest(result, truth, published):
     assert folds.rmse_model.iloc[-1] == approx(rmse(published[COUNT], published.predicted))
 
 
-def test_forecast_end_to_end(result, truth, sample_dir):
+def test_forecast_end_to_end(result, truth, data_dir):
     row, report = result("forecast_end_to_end").iloc[0], result("holdout_wape_report")
     total, zones = report[report[ZONE] == "all"].iloc[0], report[report[ZONE] != "all"]
     all_trips = " + ".join(f"(SELECT count(*) FROM trips_{year})" for year in range(2022, 2027))
@@ -253,7 +258,7 @@ def test_forecast_end_to_end(result, truth, sample_dir):
 
     assert row.to_dict() == approx(
         {
-            "trip_rows": run_sql(f"SELECT {all_trips}", sample_dir)[0][0].as_py(),
+            "trip_rows": run_sql(f"SELECT {all_trips}", data_dir)[0][0].as_py(),
             "feature_rows": len(truth(FULL_STUDY.span)),
             "zones_total": len(zones),
             "holdout_trips": total.holdout_trips,
@@ -266,3 +271,8 @@ def test_forecast_end_to_end(result, truth, sample_dir):
             "p90_wape_model": quantile("wape_model", 0.9),
         }
     )
+
+
+def test_the_joint_model_beats_the_baseline_on_the_samples(spark, sample_dir):
+    citywide = JOBS["holdout_wape_report"](spark, sample_dir).first()
+    assert citywide.wape_model < citywide.wape_naive
