@@ -17,9 +17,9 @@ from curbcast.timeline import Span
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
-def moment(value: datetime | None) -> Column:
+def moment(value: datetime) -> Column:
     """A wall-clock literal."""
-    return F.lit(value and value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def calendar_day(value: date) -> Column:

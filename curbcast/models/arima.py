@@ -21,7 +21,7 @@ from curbcast.functions.accuracy import error
 from curbcast.functions.numeric import or_zero, snap_to_zero
 from curbcast.functions.wallclock import hours_between, moment, plus_hours, within
 from curbcast.models import arma
-from curbcast.operators.panel import in_time_order
+from curbcast.operators.panel import in_time_order, join_series
 from curbcast.timeline import DAY_HOURS, ONE_HOUR, WEEK_HOURS, Span
 
 _FIT_SCHEMA = f"""
@@ -172,7 +172,7 @@ def evaluate_forecast(
     models: DataFrame, actuals: DataFrame, horizon: int = WEEK_HOURS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Each forecast step with the columns of ``actuals`` and its ``abs_error``; null beyond the actuals."""
-    steps = forecast_arima(models, horizon, keep).join(actuals, [ZONE, HOUR], "left")
+    steps = join_series(forecast_arima(models, horizon, keep), actuals, how="left")
     return steps.withColumn("abs_error", F.abs(error(PREDICTION)))
 
 

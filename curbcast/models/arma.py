@@ -40,7 +40,7 @@ class Fit(NamedTuple):
 
     def recurrence(self, series: np.ndarray) -> dict[str, np.ndarray]:
         """The forecast as ``x[t] = weights . (x[t-1], x[t-2], ...) + carry[step]``, started from ``recent``."""
-        polynomial = np.r_[1.0, -self.ar]
+        polynomial = _polynomial(-self.ar)
         for _ in range(self.d):
             polynomial = np.convolve(polynomial, [1.0, -1.0])
         shocks, q = self.residuals[::-1], len(self.ma)
@@ -103,7 +103,7 @@ def _refine(series: np.ndarray, d: int, ar: np.ndarray, ma: np.ndarray) -> Fit:
     p, q = len(ar), len(ma)
     fit = _evaluate(series, d, ar, ma)
     for _ in range(30 if p + q else 0):
-        slopes = np.vstack(_lags(_undo_ma(series, fit.ma), p) + _lags(_undo_ma(fit.residuals, fit.ma), q))
+        slopes = np.array(_lags(_undo_ma(series, fit.ma), p) + _lags(_undo_ma(fit.residuals, fit.ma), q))
         step = np.linalg.lstsq(slopes @ slopes.T, slopes @ fit.residuals, rcond=None)[0]
         proposals = ((fit.ar + share * step[:p], fit.ma + share * step[p:]) for share in 0.5 ** np.arange(8))
         trials = (_evaluate(series, d, ar, ma) for ar, ma in proposals if _is_stable(-ar) and _is_stable(ma))
@@ -114,12 +114,12 @@ def _refine(series: np.ndarray, d: int, ar: np.ndarray, ma: np.ndarray) -> Fit:
 
 
 def _evaluate(series: np.ndarray, d: int, ar: np.ndarray, ma: np.ndarray) -> Fit:
-    return Fit(d, ar, ma, _undo_ma(np.convolve(series, np.r_[1.0, -ar])[: len(series)], ma))
+    return Fit(d, ar, ma, _undo_ma(np.convolve(series, _polynomial(-ar))[: len(series)], ma))
 
 
 def _undo_ma(series: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """Solve ``e[t] + ma . (e[t-1], e[t-2], ...) = series[t]``, one root at a time by a doubling scan."""
-    roots = np.roots(np.r_[1.0, ma])
+    roots = np.roots(_polynomial(ma))
     shocks = series.astype(np.result_type(roots, float))
     for root in roots:
         shift = 1
@@ -130,8 +130,18 @@ def _undo_ma(series: np.ndarray, ma: np.ndarray) -> np.ndarray:
 
 
 def _lags(series: np.ndarray, count: int) -> list[np.ndarray]:
-    return [np.r_[np.zeros(lag), series[:-lag]] for lag in range(1, count + 1)]
+    padded = np.concatenate([np.zeros(count), series])
+    return [padded[count - lag : -lag] for lag in range(1, count + 1)]
+
+
+def _polynomial(coefficients: np.ndarray) -> np.ndarray:
+    return np.concatenate([[1.0], coefficients])
 
 
 def _is_stable(coefficients: np.ndarray) -> bool:
-    return bool((np.abs(np.roots(np.r_[1.0, coefficients])) < MAX_ROOT).all())
+    """Whether every inverse root of ``1 + c1 B + c2 B^2 + ...`` is below ``MAX_ROOT`` (Schur-Cohn test)."""
+    terms = [term / MAX_ROOT**power for power, term in enumerate(coefficients.tolist(), 1)]
+    while terms and abs(terms[-1]) < 1:
+        last = terms.pop()
+        terms = [(term - last * mirrored) / (1 - last * last) for term, mirrored in zip(terms, reversed(terms))]
+    return not terms

@@ -44,10 +44,8 @@ def clean_series(panel: DataFrame, settings: CleaningSettings = CleaningSettings
         F.sum(COUNT).alias("total"), F.collect_list(F.struct(HOUR, COUNT)).alias("hours")
     )
     days = _with_usual_totals(_with_levels(days, settings), settings)
-    hours = days.withColumn("day_score", _score("total", "usual_total")).select(
-        ZONE, "weekday", "starts_level", "level", "latest_level", "weekday_factor", "usual_total", "day_score",
-        F.inline("hours"),
-    )
+    of_the_day = ["weekday", "starts_level", "level", "latest_level", "weekday_factor", "usual_total", "day_score"]
+    hours = days.withColumn("day_score", _score("total", "usual_total")).select(ZONE, *of_the_day, F.inline("hours"))
 
     in_slot = F.sum(COUNT).over(Window.partitionBy(ZONE, "weekday", "hour"))
     in_weekday = F.sum(COUNT).over(Window.partitionBy(ZONE, "weekday"))

@@ -57,14 +57,16 @@ def grow_forest(inputs: np.ndarray, labels: np.ndarray, settings: TreeSettings)
     """Least-squares boosting (Friedman, 2001) on binned inputs. Also returns each input's summed gain."""
     n_bins = settings.max_bins
     edges = np.sort(inputs, axis=0)[np.arange(1, n_bins) * (len(inputs) - 1) // n_bins].T
-    bins = np.stack([np.searchsorted(edge, column) for edge, column in zip(edges, inputs.T)])
+    # Each input has its own range of slots, so that one count fills the histograms of all inputs.
+    slots = np.column_stack([i * n_bins + np.searchsorted(edge, inputs[:, i]) for i, edge in enumerate(edges)])
     residual = labels - labels.mean()
-    gains = np.zeros(len(bins))
+    gains = np.zeros(len(edges))
     # The first tree is a single leaf that holds the mean.
     roots, nodes = [0], [(0, 0.0, LEAF, LEAF, labels.mean())]
 
     def per_bin(binned: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.array([np.bincount(column, weights, n_bins) for column in binned])
+        per_slot = None if weights is None else weights.repeat(len(edges))
+        return np.bincount(binned.ravel(), per_slot, len(edges) * n_bins).reshape(-1, n_bins)
 
     def grow(rows: np.ndarray, sizes: np.ndarray, sums: np.ndarray, depth: int) -> int:
         gain, feature, cut = _best_split(sizes, sums, settings.min_leaf_rows) if depth else (0.0, 0, 0)
@@ -74,20 +76,20 @@ def grow_forest(inputs: np.ndarray, labels: np.ndarray, settings: TreeSettings)
             nodes.append((0, 0.0, LEAF, LEAF, correction))
             return len(nodes) - 1
         gains[feature] += gain
-        goes_left = bins[feature].take(rows) <= cut
+        goes_left = slots[rows, feature] <= feature * n_bins + cut
         sides = rows[goes_left], rows[~goes_left]
         # Only the smaller side is counted; the other is what remains. Leaves need no histogram at all.
         smaller = min(sides, key=len) if depth > 1 else rows[:0]
-        binned = bins.take(smaller, axis=1)
+        binned = slots.take(smaller, axis=0)
         part = per_bin(binned), per_bin(binned, residual[smaller])
         rest = sizes - part[0], sums - part[1]
         children = [grow(side, *(part if side is smaller else rest), depth - 1) for side in sides]
         nodes.append((feature, edges[feature, cut], *children, 0.0))
         return len(nodes) - 1
 
-    all_rows, all_sizes = np.arange(len(labels)), per_bin(bins)
+    all_rows, all_sizes = np.arange(len(labels)), per_bin(slots)
     for _ in range(settings.n_trees):
-        roots.append(grow(all_rows, all_sizes, per_bin(bins, residual), settings.max_depth))
+        roots.append(grow(all_rows, all_sizes, per_bin(slots, residual), settings.max_depth))
     return Forest(np.array(roots), *map(np.array, zip(*nodes))), gains
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbcast.columns import COUNT, HOUR, ZONE
 from curbcast.functions.numeric import observed_quantile
 from curbcast.functions.wallclock import weekday_name
+from curbcast.operators.panel import join_series
 from curbcast.session import task_count
 
 DAY_CELL = [ZONE, "month_num", "weekday"]
@@ -66,7 +67,7 @@ def day_profile(profile: DataFrame, requests: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("hour_of_day", "avg_pickups"))).alias("curve")
     )
     days = requests.select("zone_id", "target_date").distinct().select("target_date", *_requested_day_cell())
-    return days.join(curves, DAY_CELL).select(ZONE, "target_date", F.inline("curve"))
+    return join_series(days, curves, DAY_CELL).select(ZONE, "target_date", F.inline("curve"))
 
 
 def requested_zones(rows: DataFrame, requests: DataFrame) -> DataFrame:

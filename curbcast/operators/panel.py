@@ -32,6 +32,14 @@ def spread_zones(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), ZONE)
 
 
+def join_series(left: DataFrame, right: DataFrame, on: Sequence[str] = (ZONE, HOUR), how: str = "inner") -> DataFrame:
+    """Join two frames of expanded series by sorting, so that neither is ever broadcast.
+
+    Spark estimates their size from the rows before expansion, which can be thousands of times too low.
+    """
+    return left.join(right.hint("merge"), list(on), how)
+
+
 def bucket_counts(
     trips: DataFrame, span: Span, grain: str = "hour", time: str = HOUR, also_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -46,7 +54,7 @@ def time_spine(start: Column, end: Column, grain: str = "hour") -> Column:
 
 
 def gap_fill(counts: DataFrame, span: Span, grain: str = "hour", time: str = HOUR) -> DataFrame:
-    """Give every zone every bucket of the span, with 0 in all measures where it had no row.
+    """Give every zone every hour, day or month of the span, with 0 in all measures where it had no row.
 
     ``counts`` has at most one row per zone and bucket, all inside the span. Each row emits itself
     and the empty buckets up to the zone's next row, and a zone's first row also those before it.
@@ -99,7 +107,7 @@ def select_series(rows: DataFrame, zones: Iterable[int | str]) -> DataFrame:
 
 
 def _require_aligned(span: Span, grain: str) -> None:
-    fields = {"microsecond": 0, "second": 0, "minute": 0, "hour": 0, "day": 1, "month": 1}
-    finer = dict(list(fields.items())[: list(fields).index(grain)])
-    if span.start != span.start.replace(**finer):
+    hour = span.start.replace(minute=0, second=0, microsecond=0)
+    bucket_starts = {"hour": hour, "day": hour.replace(hour=0), "month": hour.replace(day=1, hour=0)}
+    if span.start != bucket_starts[grain]:
         raise ValueError(f"a panel by {grain} must start on a whole {grain}, got {span.start}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, DAY, HOUR, NAIVE, PREDICTION, ZONE
@@ -13,7 +13,7 @@ from curbcast.models.baselines import seasonal_naive
 from curbcast.models.cleaning import CLEANED, clean_series
 from curbcast.operators.holidays import holiday_flags
 from curbcast.operators.metrics import baseline_errors
-from curbcast.operators.panel import daily_panel, hourly_panel, spread_zones
+from curbcast.operators.panel import daily_panel, hourly_panel, join_series, spread_zones
 from curbcast.session import checkpointed
 from curbcast.sources.inputs import HOLIDAYS, TRIPS, read_trips
 from curbcast.sources.tables import materialize
@@ -111,15 +111,11 @@ def daily_arima_with_holidays(
     daily = checkpointed(holiday_flags(totals, HOLIDAYS.read(spark, data_dir), study.span, study.region, DAY))
     store.save_table(DAILY_MODELS, arima.fit_daily_arima(spread_zones(daily), study.history))
 
-    last_week = daily.where(on_dates_of(DAY, Span.ending(study.cutoff, WEEK_HOURS))).select(
-        ZONE, F.dayofweek(DAY).alias("weekday"), F.col(COUNT).alias("naive")
-    )
-    steps = (
-        arima.forecast_arima(store.load_table(DAILY_MODELS), study.holdout.hours // DAY_HOURS, ["holiday_shift"])
-        .withColumns({DAY: F.to_date(HOUR), "weekday": F.dayofweek(HOUR)})
-        .join(daily.where(on_dates_of(DAY, study.holdout)), [ZONE, DAY])
-        .join(last_week, [ZONE, "weekday"])
-    )
+    in_last_week = on_dates_of(DAY, Span.ending(study.cutoff, WEEK_HOURS))
+    naive = F.max(F.when(in_last_week, F.col(COUNT))).over(Window.partitionBy(ZONE, F.dayofweek(DAY)))
+    actuals = daily.where(in_last_week | on_dates_of(DAY, study.holdout)).withColumn("naive", naive)
+    forecast = arima.forecast_arima(store.load_table(DAILY_MODELS), study.holdout.hours // DAY_HOURS, ["holiday_shift"])
+    steps = join_series(forecast.withColumn(DAY, F.to_date(HOUR)), actuals, [ZONE, DAY])
     return arima.add_holiday_effect(steps).select(
         ZONE,
         F.col(DAY).alias("forecast_date"),
@@ -153,11 +149,8 @@ def arima_cleaning_ablation(
         return steps.select(ZONE, HOUR, F.col(PREDICTION).alias(name))
 
     recent = panel.where(within(HOUR, Span.starting(study.cutoff, horizon).widened(before=WEEK_HOURS)))
-    scored = (
-        seasonal_naive(recent)
-        .join(forecast_from(COUNT, "raw"), [ZONE, HOUR])
-        .join(forecast_from(CLEANED, "cleaned"), [ZONE, HOUR])
-    )
+    forecasts = join_series(forecast_from(COUNT, "raw"), forecast_from(CLEANED, "cleaned"))
+    scored = join_series(forecasts, seasonal_naive(recent))
     errors = scored.groupBy(ZONE).agg(
         *baseline_errors(), rmse("raw").alias("rmse_raw"), rmse("cleaned").alias("rmse_cleaned")
     )

@@ -16,7 +16,7 @@ from curbcast.models.arima import fit_arima, forecast_arima
 from curbcast.models.joint import JOINT_TREES, fit_boosted_joint, fit_candidates, load_model, save_model
 from curbcast.models.specialists import fit_specialists, predict_specialists
 from curbcast.operators.metrics import compare_models
-from curbcast.operators.panel import spread_zones
+from curbcast.operators.panel import join_series, spread_zones
 from curbcast.operators.splits import holdout_split
 from curbcast.operators.trips import union_all
 from curbcast.operators.weather import STATION, WEATHER_FEATURES, daily_weather, weather_features
@@ -42,7 +42,7 @@ def model_bakeoff(
     specialists = fit_specialists(history, study.learning)
 
     scored = predict_specialists(specialists, holdout, "single_tree")
-    scored = fit_boosted_joint(features, study).predict(scored, "joint_tree").join(arima, [ZONE, HOUR])
+    scored = join_series(fit_boosted_joint(features, study).predict(scored, "joint_tree"), arima)
     forecasts = {"seasonal_naive": NAIVE, "arima": PREDICTION, "single_tree": "single_tree", "joint_tree": "joint_tree"}
     model = F.col("model")
     horizon = F.when(model == "seasonal_naive", WEEK_HOURS).when(model == "arima", study.holdout.hours).otherwise(1)

@@ -18,7 +18,7 @@ from curbcast.models.recursive import forecast_recursively
 from curbcast.models.specialists import fit_specialists, predict_specialists, specialist_importance
 from curbcast.operators.features import LOOKBACK, build_features, date_features, history_features
 from curbcast.operators.metrics import wape_by_key, wape_summary, wape_with_total
-from curbcast.operators.panel import hourly_panel, select_series
+from curbcast.operators.panel import hourly_panel, join_series, select_series
 from curbcast.operators.ranking import POSITION
 from curbcast.operators.splits import HOLDOUT, TRAIN, sequential_split
 from curbcast.plans import steps
@@ -163,7 +163,7 @@ def recursive_week_forecast(
     panel = hourly_panel(read_trips(spark, data_dir), study.span, ahead.widened(before=LOOKBACK).clipped(study.span))
     recursive = forecast_recursively(model, panel, holidays, study.region, study.cutoff, horizon)
     true_features = date_features(history_features(panel).where(within(HOUR, ahead)), holidays, ahead, study.region)
-    both = recursive.join(model.predict(true_features, "one_step_prediction"), [ZONE, HOUR], "left")
+    both = join_series(recursive, model.predict(true_features, "one_step_prediction"), how="left")
     return both.select(ZONE, "step", HOUR, COUNT, NAIVE, PREDICTION, "one_step_prediction")
 
 

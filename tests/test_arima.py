@@ -56,6 +56,11 @@ def test_a_mixed_order_reaches_the_noise_level():
     assert arma.best_fit(simulate([0.6, -0.2], [0.5, 0.3], 2000, 8).cumsum(), (2, 1, 2)).mse == approx(1, abs=0.1)
 
 
+def test_an_explosive_series_gets_a_stable_fit():
+    fit = arma.best_fit(simulate([0.7, 0.2, 0.15], [], 200, 3), (3, 0, 0))
+    assert np.abs(np.roots([1, *-fit.ar])).max() < 1
+
+
 def test_only_a_wandering_series_is_differenced():
     steps = simulate([0.3], [], 2000, 2)
     assert (arma.best_fit(steps).d, arma.best_fit(steps.cumsum()).d) == (0, 1)
