@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import (
@@ -42,6 +42,9 @@ MAX_ZONE_CATEGORIES = 1024
 # MLlib's quantile bins would put all hours of the busiest zones, where most of the error is, into one bin.
 LOG_STEPS = 16
 
+# MLlib caches a few hundred bytes per training row.
+CACHED_ROWS_PER_CORE = 1_000_000
+
 _VECTOR = "input_vector"
 
 
@@ -75,7 +78,8 @@ def fit_boosted_joint(
 def fit_candidates(
     features: DataFrame, study: Study, candidates: Sequence[TreeSettings], inputs: Sequence[str] = FEATURES
 ) -> list[JointModel]:
-    """Fit one model per candidate, side by side, on rows that are prepared once."""
+    """Fit one model per candidate on rows that are prepared once."""
+    spark = features.sparkSession
     volumes = features.where(within(HOUR, study.training)).groupBy(ZONE).agg(F.sum(COUNT).alias("trips"))
     encoding = encode_categoricals(volumes, "trips", MAX_ZONE_CATEGORIES)
     rows = _learning_rows(features, study, inputs, encoding)
@@ -96,7 +100,12 @@ def fit_candidates(
         return JointModel(regressor.fit(_assemble(rows, inputs, encoding)), encoding, tuple(inputs))
 
     with cached(rows):
-        return concurrently(features.sparkSession, fit, candidates)
+        return concurrently(spark, fit, candidates, fits_at_once(spark, encoding.n_zones * study.learning.hours))
+
+
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many fits to run side by side. Small ones leave cores idle, but each caches its own copy of the rows."""
+    return max(1, spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE // max(n_rows, 1))
 
 
 def forecast_rows(model: JointModel, features: DataFrame) -> DataFrame:

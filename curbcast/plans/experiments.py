@@ -13,7 +13,7 @@ from curbcast.columns import FEATURES, HOUR, NAIVE, PREDICTION, ZONE
 from curbcast.functions.accuracy import mae, rmse, total_trips
 from curbcast.functions.wallclock import within
 from curbcast.models.arima import fit_arima, forecast_arima
-from curbcast.models.joint import JOINT_TREES, fit_boosted_joint, fit_candidates, load_model, save_model
+from curbcast.models.joint import JOINT_TREES, fit_boosted_joint, fit_candidates, fits_at_once, load_model, save_model
 from curbcast.models.specialists import fit_specialists, predict_specialists
 from curbcast.operators.metrics import compare_models
 from curbcast.operators.panel import join_series, spread_zones
@@ -182,4 +182,4 @@ def joint_model_backtest(
             rmse(PREDICTION).alias("rmse_model"),
         )
 
-    return union_all(concurrently(spark, test_fold, reversed(range(n_folds))))
+    return union_all(concurrently(spark, test_fold, reversed(range(n_folds)), fits_at_once(spark, features.count())))
