@@ -4,6 +4,7 @@ import shutil
 import pytest
 
 from curbcast.plans import dashboard, end_to_end, features, ingest, steps, streams, trees
+from curbcast.sources.tables import IntegrityError
 from curbcast.sources.workspace import FINISHED
 from curbcast.timeline import Span, Study
 from tests.awkward_data import write_trips
@@ -57,6 +58,15 @@ def test_a_run_resumes_at_the_first_unfinished_stage(run, data, tmp_path, monkey
     assert changed == (701, *row[1:])
 
 
+def test_a_table_that_fails_its_check_is_never_taken_as_finished(run, monkeypatch):
+    build = steps.build_features
+    with monkeypatch.context() as patch, pytest.raises(IntegrityError, match="rows in the feature table"):
+        patch.setattr(steps, "build_features", lambda *arguments: build(*arguments).where("hour_of_day > 0"))
+        run()
+    row, stages = run()
+    assert (stages[0], row.feature_rows) == ("hourly_features", 3 * STUDY.span.hours)
+
+
 def test_jobs_read_each_others_tables_only_while_those_are_current(spark, data, tmp_path):
     def tables_read(job, **options) -> set[str]:
         paths = job(spark, str(data), output_dir=tmp_path / "out", **options).inputFiles()

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -8,7 +9,7 @@ from curbcast.functions.wallclock import within
 from curbcast.models import encoding
 from curbcast.models.encoding import CODE, encode_categoricals
 from curbcast.models.forest import TreeSettings, grow_forest
-from curbcast.models.joint import fit_boosted_joint, load_model, save_model
+from curbcast.models.joint import fit_boosted_joint, fits_at_once, load_model, save_model
 from curbcast.models.recursive import forecast_recursively, read_forest
 from curbcast.models.specialists import fit_specialists, predict_specialists, specialist_importance
 from curbcast.operators.features import date_features, history_features
@@ -96,6 +97,15 @@ def test_a_model_without_any_demand_to_learn_from_predicts_zero(features, holdou
     assert {row.importance for row in blank.feature_importance().collect()} == {0.0}
 
 
+def test_rows_without_a_full_history_are_refused_and_not_scored_as_zeros(model, features):
+    with pytest.raises(PySparkException, match="NULL value"):
+        model.predict(features.where(F.col(NAIVE).isNull())).collect()
+
+
+def test_only_small_fits_run_side_by_side(spark):
+    assert fits_at_once(spark, 10**12) == 1 < fits_at_once(spark, 10**5)
+
+
 def test_importance_adds_up_and_is_zero_for_constant_features(model):
     shares = dict(tuples(model.feature_importance()))
     assert shares.keys() == {*FEATURES, ZONE}
