@@ -2,8 +2,8 @@
 
 They share these conventions. ``doc_id`` identifies a text, so rows with the same id are expected to
 be copies. Operators that judge each row alone return all its columns, with their own in place of
-any of the same name. Operators that compare documents read only the columns they need, return one
-row per id, and leave out rows without an id. Intermediate tables go to ``spark.checkpoint.dir``.
+any of the same name. Operators that compare documents read only the columns they need, report by
+id, and leave out rows without an id. Intermediate tables go to ``spark.checkpoint.dir``.
 """
 
 import sys

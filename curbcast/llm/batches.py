@@ -39,6 +39,10 @@ class Ragged(NamedTuple):
     def row(self, i: int) -> np.ndarray:
         return self.values[self.offsets[i] : self.offsets[i + 1]]
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return Ragged(self.values[expand_ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
     def reduce(self, operation: np.ufunc = np.add) -> np.ndarray:
         """Fold each row into one value, or 0 if the row is empty."""
         filled = self.lengths > 0
