@@ -34,7 +34,7 @@ PATTERN_SIGNALS = {
     "n_odd_words": r"""(?:^|\s)(?!["'(«¿¡“]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+["')»”]?[.,;:?!]?(?!\S))\S""",
     "n_shouted_words": r"\p{Lu}{3,}",
     "n_numbers": r"[0-9]+",
-    "n_sentence_ends": r"[.?!](?<=[\p{Ll}\p{Lo}].)(?=\s++\P{Ll}(?<=\p{L})|\s*+\z)",
+    "n_sentence_breaks": r"[.?!](?<=[\p{Ll}\p{Lo}].) +[\p{Lu}\p{Lo}]",
 }
 
 
@@ -62,8 +62,8 @@ RULES = (
     Rule("plain_words", bad="n_odd_words > 0.3 * n_words", good="n_odd_words < 0.15 * n_words"),
     Rule(
         "sentences",
-        bad="n_words > 60 * (n_sentence_ends + 1)",
-        good="n_words > 0 AND n_words BETWEEN 3 * n_sentence_ends AND 25 * n_sentence_ends",
+        bad="n_words > 100 * (n_sentence_breaks + 1)",
+        good="n_words > 0 AND n_words BETWEEN 3 * n_sentence_breaks AND 40 * n_sentence_breaks",
     ),
     Rule("fresh_prose", good="n_words >= 50 AND n_odd_words + n_repeat_words + n_symbols < 0.2 * n_words"),
 )

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.llm.corpus import BENCHMARK, DOC_ID, DOCUMENTS, fold, text_or_empty
+from curbcast.llm.corpus import BENCHMARK, DOC_ID, DOCUMENTS, LABELS, fold, text_or_empty
 from curbcast.llm.decontamination import find_leaks
 from curbcast.llm.language_id import identify_languages, train_language_model
+from curbcast.llm.licenses import scan_licenses
+from curbcast.llm.minhash import MinHash
 from curbcast.llm.mixing import mix_sources, repeating_weights, take_inventory
+from curbcast.llm.near_duplicates import near_duplicate_groups
+from curbcast.llm.perplexity import score_documents
+from curbcast.llm.quality_model import grade_documents, train_ordinal_model
 from curbcast.llm.quality_rules import judge_quality
+from curbcast.llm.repeats import remove_repeats
 from curbcast.llm.sharding import assign_shards, record_size
 from curbcast.llm.staging import stored
 
@@ -27,6 +33,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(DOC_ID, (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment")
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each document as junk (0), well formed but toxic (1) or clean (2), and keep those likely to be clean."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    model = train_ordinal_model(docs, LABELS.read(spark, data_dir).withColumn("grade", grade), n_grades=3)
+    return grade_documents(docs, model, min_grade=2).select(DOC_ID, "expected_grade", "tail_probability", "kept")
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its basic counts and the verdict of the weakly supervised rules."""
     verdicts, _ = judge_quality(DOCUMENTS.read(spark, data_dir))
@@ -34,6 +48,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(DOC_ID, *counts, "base_failed", "kept", "quality_probability")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the license that binds each document, if any, and list every license text and notice in it."""
+    return scan_licenses(DOCUMENTS.read(spark, data_dir)).select(DOC_ID, "license", "category", "matches")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reweigh the sources into a mix as large as the corpus, and say how many words it takes of each document."""
     inventory = take_inventory(DOCUMENTS.read(spark, data_dir))
@@ -46,6 +65,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(DOC_ID, "size", "source_size", "target", "taken", taken["source"])
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every repeat of 100 bytes or more, and say per document how much went and what is left."""
+    cut = remove_repeats(DOCUMENTS.read(spark, data_dir), length=100)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    digest = {"n_removed": n_removed, "n_spans": F.size("spans").cast("long"), "kept_sha256": F.sha2("kept_bytes", 256)}
+    return cut.withColumns(digest).select(DOC_ID, "n_bytes", *digest)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are 85% alike, and keep the smallest id of each group."""
+    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), MinHash(min_percent=85)).drop("n_rows")
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a language model that has not seen a tenth of them, and with a unigram baseline."""
+    held_out = fold(10) == 0
+    scores = score_documents(DOCUMENTS.read(spark, data_dir), learn_from=~held_out)
+    return scores.select(DOC_ID, held_out.alias("held_out"), *scores.drop(DOC_ID).columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language with a model that has not seen a third of them."""
     docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", fold(3) == 1)
