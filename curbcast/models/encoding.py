@@ -6,7 +6,6 @@ with each task.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,10 @@ class ZoneEncoding:
 
     codes: DataFrame
     n_zones: int
-    unseen_code: int
+
+    @property
+    def unseen_code(self) -> int:
+        return self.n_zones
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``category_code``."""
@@ -39,25 +41,15 @@ class ZoneEncoding:
 
     def write(self, folder: str) -> None:
         self.codes.write.parquet(f"{folder}/codes")
-        sizes = {"n_zones": self.n_zones, "unseen_code": self.unseen_code}
-        files.create_json(self.codes.sparkSession, f"{folder}/codes.json", sizes)
+        files.create_json(self.codes.sparkSession, f"{folder}/codes.json", {"n_zones": self.n_zones})
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> ZoneEncoding:
         codes = read_table(spark, f"{folder}/codes", f"{ZONE} string, {CODE} bigint")
-        return cls(codes, **files.read_json(spark, f"{folder}/codes.json"))
-
-
-def encode_categoricals(volumes: DataFrame, volume: str, max_categories: int | None = None) -> ZoneEncoding:
-    """Number the zones whose training ``volume`` is above 0, from 0 and in text order.
-
-    Where that would take more than ``max_categories`` codes, zones of similar volume share a code
-    instead. The classes are evenly spaced in the logarithm of volume, so the busiest zones stay apart.
-    """
-    seen = rank_rows(volumes.where(F.col(volume) > 0).select(ZONE, volume), ZONE)
-    if max_categories is None or seen.size < max_categories:
-        return ZoneEncoding(seen.rows.select(ZONE, (F.col(POSITION) - 1).alias(CODE)), seen.size, seen.size)
-    n_classes = max_categories - 1
-    largest = seen.rows.agg(F.max(volume)).first()[0]
-    volume_class = F.floor(n_classes * F.log(volume) / math.log(largest + 1))
-    return ZoneEncoding(seen.rows.select(ZONE, volume_class.alias(CODE)), seen.size, n_classes)
+        return cls(codes, files.read_json(spark, f"{folder}/codes.json")["n_zones"])
+
+
+def encode_categoricals(volumes: DataFrame, volume: str) -> ZoneEncoding:
+    """Number the zones whose training ``volume`` is above 0, from 0 and in text order."""
+    seen = rank_rows(volumes.where(F.col(volume) > 0).select(ZONE), ZONE)
+    return ZoneEncoding(seen.rows.select(ZONE, (F.col(POSITION) - 1).alias(CODE)), seen.size)

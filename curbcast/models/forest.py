@@ -31,7 +31,7 @@ class Forest(NamedTuple):
     """The nodes of all trees, one array entry each. A prediction is the sum of one leaf value per tree.
 
     A row goes to ``left`` if its ``feature`` is at most ``threshold``. A node that splits on a
-    category has a NaN threshold, and its row of ``left_categories`` marks the codes that go left.
+    category has a NaN threshold. The n-th such node sends left the codes marked in row n of ``left_categories``.
     """
 
     roots: np.ndarray
@@ -44,11 +44,13 @@ class Forest(NamedTuple):
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         node = np.tile(self.roots, (len(inputs), 1))
+        category_row = np.isnan(self.threshold).cumsum() - 1
         while (descending := self.left[node] != LEAF).any():
             tested, threshold = np.take_along_axis(inputs, self.feature[node], axis=1), self.threshold[node]
             goes_left = tested <= threshold
             if (by_category := np.isnan(threshold)).any():
-                goes_left[by_category] = self.left_categories[node[by_category], tested[by_category].astype(int)]
+                codes = tested[by_category].astype(int)
+                goes_left[by_category] = self.left_categories[category_row[node[by_category]], codes]
             node = np.where(descending, np.where(goes_left, self.left[node], self.right[node]), node)
         return self.value[node].sum(axis=1)
 

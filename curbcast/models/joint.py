@@ -35,9 +35,6 @@ from curbcast.timeline import Study
 # take about half as many passes as many shallow ones.
 JOINT_TREES = TreeSettings(max_depth=8, n_trees=8, learning_rate=0.3, max_bins=256, min_leaf_rows=50)
 
-# MLlib keeps one histogram bin per category at every node. Beyond this, zones share categories by volume.
-MAX_ZONE_CATEGORIES = 1024
-
 # Lags and means enter the trees as floor(LOG_STEPS * ln(1 + x)), in steps of about 6%. On the raw counts,
 # MLlib's quantile bins would put all hours of the busiest zones, where most of the error is, into one bin.
 LOG_STEPS = 16
@@ -81,7 +78,7 @@ def fit_candidates(
     """Fit one model per candidate on rows that are prepared once."""
     spark = features.sparkSession
     volumes = features.where(within(HOUR, study.training)).groupBy(ZONE).agg(F.sum(COUNT).alias("trips"))
-    encoding = encode_categoricals(volumes, "trips", MAX_ZONE_CATEGORIES)
+    encoding = encode_categoricals(volumes, "trips")
     rows = _learning_rows(features, study, inputs, encoding)
 
     def fit(settings: TreeSettings) -> JointModel:

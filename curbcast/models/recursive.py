@@ -75,19 +75,19 @@ def forecast_recursively(
 
 
 def read_forest(spark: SparkSession, model: JointModel) -> Forest:
-    """A stored model's trees as arrays. Their size follows from the tree settings, not from the data."""
+    """A stored model's trees as arrays. The settings bound the nodes, and a split on the zone has a flag per zone."""
     stored = spark.read.parquet(f"{model.folder}/trees/data").select("treeID", "nodeData.*").collect()
     nodes = sorted(stored, key=lambda node: (node.treeID, node.id))
     place = {(node.treeID, node.id): index for index, node in enumerate(nodes)}
     weights = model.trees.treeWeights
 
     threshold = np.zeros(len(nodes))
-    left_categories = np.zeros((len(nodes), model.encoding.unseen_code + 1), dtype=bool)
+    codes, left_categories = np.arange(model.encoding.unseen_code + 1), []
     for index, node in enumerate(nodes):
         goes_left = node.split.leftCategoriesOrThreshold
         if node.split.numCategories > 0:
             threshold[index] = np.nan
-            left_categories[index, np.array(goes_left, dtype=int)] = True
+            left_categories.append(np.isin(codes, goes_left))
         elif goes_left:
             threshold[index] = raw_threshold(model.inputs[node.split.featureIndex], goes_left[0])
     return Forest(
@@ -97,5 +97,5 @@ def read_forest(spark: SparkSession, model: JointModel) -> Forest:
         left=np.array([place.get((node.treeID, node.leftChild), LEAF) for node in nodes]),
         right=np.array([place.get((node.treeID, node.rightChild), LEAF) for node in nodes]),
         value=np.array([node.prediction * weights[node.treeID] for node in nodes]),
-        left_categories=left_categories,
+        left_categories=np.array(left_categories),
     )

@@ -7,7 +7,7 @@ from pytest import approx
 from curbcast.columns import COUNT, FEATURES, HOUR, NAIVE, PREDICTION, ZONE
 from curbcast.functions.wallclock import within
 from curbcast.models import encoding
-from curbcast.models.encoding import CODE, encode_categoricals
+from curbcast.models.encoding import CODE
 from curbcast.models.forest import TreeSettings, grow_forest
 from curbcast.models.joint import fit_boosted_joint, fits_at_once, load_model, save_model
 from curbcast.models.recursive import forecast_recursively, read_forest
@@ -128,14 +128,18 @@ def test_each_recursive_step_is_the_models_prediction_from_the_steps_before(mode
     assert_same_rows(forecast, model.predict(features).select(ZONE, HOUR, PREDICTION))
 
 
-def test_many_zones_share_categories_by_volume_and_none_is_lost(spark):
-    volumes = spark.range(1000).select(F.col("id").cast("string").alias(ZONE), (F.col("id") ** 2).alias("trips"))
-    with_giant = volumes.union(spark.createDataFrame([("giant", 1e9)], volumes.schema))
-    coded = to_pandas(encode_categoricals(with_giant, "trips", max_categories=32).apply(with_giant), "trips")[CODE]
-
-    assert (len(coded), coded[0]) == (1001, 31)
-    assert coded[1:].is_monotonic_increasing
-    assert coded[999] < coded[1000] == 30
+def test_each_of_over_a_thousand_zones_of_equal_volume_is_a_category_of_its_own(spark, holidays):
+    study = Study(Span.of("2024-01-01", "2024-01-10"), cutoff=at("2024-01-09"))
+    zones = {str(zone): np.full(study.span.hours, 3) for zone in range(1100)}
+    features = date_features(history_features(panel_of(spark, study.span.start, zones)), holidays, study.span, "US")
+    # With equal volume and equal features, only the category tells that some zones peak early and others late.
+    swing = F.when(F.hour(HOUR) < 11, 2).otherwise(-2) * F.when(F.crc32(ZONE) % 4 == 0, 1).otherwise(-1)
+    features = features.withColumn(COUNT, F.col(COUNT) + swing)
+
+    model = fit_boosted_joint(features, study, SMALL_TREES._replace(max_depth=2, n_trees=1))
+    scored = to_pandas(model.encoding.apply(model.predict(features.where(within(HOUR, study.holdout)))))
+    assert scored[CODE].nunique() == model.encoding.unseen_code == 1100
+    assert scored[PREDICTION].to_numpy() == approx(scored[COUNT].to_numpy())
 
 
 def test_codes_are_broadcast_only_below_the_size_bound(spark, model, holdout, monkeypatch):
