@@ -13,13 +13,16 @@ from curbcast.sources.tables import SPREAD_SMALL_WRITES, PartitionedTable
 # A long backlog is worked off in batches of this size, so that a restart repeats little.
 BATCH_BYTES = 256 * 2**30
 
+# Spark skips a new file that is a week older than the newest it has seen, as one moved in from staging can be.
+ANY_FILE_AGE = "36500d"
+
 
 def file_stream(spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The declared columns of the Parquet files that match ``pattern``, now or later."""
+    """The declared columns of the Parquet files that match ``pattern``, now or later, whatever their age."""
     folder, name = pattern.rsplit("/", 1)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     # The braces make any name a glob, which unlike a plain path may also be a single file.
-    return spark.readStream.schema(schema).options(**limit).parquet(f"{folder}/{{{name}}}")
+    return spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **limit).parquet(f"{folder}/{{{name}}}")
 
 
 def append_to(rows: DataFrame, table: PartitionedTable, checkpoint: str) -> DataStreamWriter:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -113,6 +114,13 @@ def stopped_while_publishing(after: int = 0) -> Iterator[None]:
         yield
 
 
+def backdate(*paths: Path, days: int = 90) -> None:
+    """Give files the old modification time that they keep when they are moved in from elsewhere."""
+    then = (datetime.now() - timedelta(days=days)).timestamp()
+    for path in paths:
+        os.utime(path, (then, then))
+
+
 def forget_last_commits(output_dir: Path) -> None:
     """Leave the checkpoints as a crash just before the last batch's commit would."""
     logs = list(output_dir.rglob("commits"))

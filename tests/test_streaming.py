@@ -1,4 +1,4 @@
-"""Streams must reach the same table whatever the order of files, the batches and the stops."""
+"""Streams must reach the same table whatever the order and age of files, the batches and the stops."""
 
 from datetime import date
 from pathlib import Path
@@ -8,7 +8,7 @@ import pytest
 from curbcast.columns import ZONE
 from curbcast.plans import streams, streams_sql
 from tests.awkward_data import write_requests, write_trips
-from tests.support import assert_same_rows, at, forget_last_commits, run_sql, tuples
+from tests.support import assert_same_rows, at, backdate, forget_last_commits, run_sql, tuples
 
 DELIVERIES = {
     2022: [("2022-01-01 00:00", 1), ("2022-03-13 02:30", 1), ("2022-03-13 02:30", 1), ("2077-01-01 00:00", 1)],
@@ -27,12 +27,13 @@ def land(folder: Path, *years: int) -> None:
 
 
 @pytest.mark.parametrize("name", TRIP_STREAMS)
-def test_files_out_of_order_with_a_replayed_batch(spark, tmp_path, name):
+def test_old_files_out_of_order_with_a_replayed_batch(spark, tmp_path, name):
     job, data, output = getattr(streams, name), tmp_path / "data", tmp_path / "out"
     land(data, 2026, 2023)
     job(spark, str(data), files_per_batch=1, output_dir=output)
     forget_last_commits(output)
     land(data, 2024, 2022, 2025)
+    backdate(data / "trips_2022.parquet", data / "trips_2025.parquet")
     job(spark, str(data), files_per_batch=1, output_dir=output)
 
     without_new_files = job(spark, str(data), output_dir=output)
@@ -72,5 +73,6 @@ def test_a_request_is_answered_once_across_batches_and_restarts(spark, tmp_path)
     forget_last_commits(output)
     write_requests(data, "demand_requests.parquet/b", [later])
     write_requests(data, "demand_requests.parquet/c", [unmatched, first, later])
+    backdate(*data.glob("demand_requests.parquet/[bc].parquet"))
     answers = streams.stream_demand_lookup(spark, str(data), files_per_batch=1, output_dir=output)
     assert_same_rows(answers, run_sql(streams_sql.STREAM_DEMAND_LOOKUP, data))
