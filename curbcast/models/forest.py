@@ -15,7 +15,7 @@ LEAF = -1
 
 class TreeSettings(NamedTuple):
     """Boosting adds up to ``n_trees``. With a validation period it stops at the first tree that lowers
-    the validation error by less than the share ``min_progress``.
+    the validation error by less than the share ``min_progress * learning_rate``: small steps may gain little.
     """
 
     max_depth: int

@@ -29,11 +29,11 @@ from curbcast.models.forest import TreeSettings
 from curbcast.session import cached, concurrently
 from curbcast.sources.layouts import with_month
 from curbcast.sources.model_store import ModelStore
-from curbcast.timeline import Study
+from curbcast.timeline import Span, Study, as_datetime
 
 # Every level of every tree is one pass over the rows. For the same validation error, a few deep trees
 # take about half as many passes as many shallow ones.
-JOINT_TREES = TreeSettings(max_depth=8, n_trees=8, learning_rate=0.3, max_bins=256, min_leaf_rows=50)
+JOINT_TREES = TreeSettings(max_depth=8, n_trees=12, learning_rate=0.3, max_bins=256, min_leaf_rows=10)
 
 # Lags and means enter the trees as floor(LOG_STEPS * ln(1 + x)), in steps of about 6%. On the raw counts,
 # MLlib's quantile bins would put all hours of the busiest zones, where most of the error is, into one bin.
@@ -47,11 +47,17 @@ _VECTOR = "input_vector"
 
 @dataclass(frozen=True)
 class JointModel:
-    """Trees over ``inputs`` and the zone's category, in that order. A loaded model knows its ``folder``."""
+    """Trees over ``inputs`` and the zone's category, in that order, with the study and settings that made them.
+
+    ``station`` is where weather inputs came from. A loaded model knows its ``folder``.
+    """
 
     trees: GBTRegressionModel
     encoding: ZoneEncoding
     inputs: tuple[str, ...]
+    study: Study
+    settings: TreeSettings
+    station: str | None = None
     folder: str | None = None
 
     def predict(self, features: DataFrame, name: str = PREDICTION) -> DataFrame:
@@ -86,7 +92,7 @@ def fit_candidates(
             featuresCol=_VECTOR,
             labelCol=COUNT,
             validationIndicatorCol="is_validation" if encoding.n_zones else "",
-            validationTol=settings.min_progress,
+            validationTol=settings.min_progress * settings.learning_rate,
             maxDepth=settings.max_depth,
             maxIter=settings.n_trees,
             stepSize=settings.learning_rate,
@@ -94,7 +100,7 @@ def fit_candidates(
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
         )
-        return JointModel(regressor.fit(_assemble(rows, inputs, encoding)), encoding, tuple(inputs))
+        return JointModel(regressor.fit(_assemble(rows, inputs, encoding)), encoding, tuple(inputs), study, settings)
 
     with cached(rows):
         return concurrently(spark, fit, candidates, fits_at_once(spark, encoding.n_zones * study.learning.hours))
@@ -118,14 +124,28 @@ def save_model(model: JointModel, store: ModelStore, name: str, fingerprint: str
         model.trees.save(f"{folder}/trees")
         model.encoding.write(folder)
 
-    store.save(name, write, {"inputs": model.inputs, "fingerprint": fingerprint})
+    study = model.study
+    manifest = {
+        "fingerprint": fingerprint,
+        "inputs": model.inputs,
+        "settings": model.settings._asdict(),
+        "station": model.station,
+        "span": study.span.bounds,
+        "cutoff": str(study.cutoff),
+        "region": study.region,
+        "validation_fraction": study.validation_fraction,
+    }
+    store.save(name, write, manifest)
 
 
 def load_model(store: ModelStore, name: str) -> JointModel:
     stored = store.current(name)
     trees = GBTRegressionModel.load(f"{stored.folder}/trees")
     encoding = ZoneEncoding.read(store.spark, stored.folder)
-    return JointModel(trees, encoding, tuple(stored.manifest["inputs"]), stored.folder)
+    facts = stored.manifest
+    study = Study(Span.of(*facts["span"]), as_datetime(facts["cutoff"]), facts["region"], facts["validation_fraction"])
+    settings = TreeSettings(**facts["settings"])
+    return JointModel(trees, encoding, tuple(facts["inputs"]), study, settings, facts["station"], stored.folder)
 
 
 def raw_threshold(name: str, threshold: float) -> float:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, HOUR, ZONE
 from curbcast.functions.numeric import observed_quantile
-from curbcast.functions.wallclock import weekday_name
+from curbcast.functions.wallclock import calendar_day, plus_hours, weekday_name
 from curbcast.operators.panel import join_series
 from curbcast.session import task_count
 
@@ -70,6 +72,13 @@ def day_profile(profile: DataFrame, requests: DataFrame) -> DataFrame:
     return join_series(days, curves, DAY_CELL).select(ZONE, "target_date", F.inline("curve"))
 
 
+def typical_hours(profile: DataFrame, day: date) -> DataFrame:
+    """Each zone's cells for the month and weekday of a date, as the hours of that date."""
+    on_day = (F.col("month_num") == day.month) & (F.col("weekday") == weekday_name(F.dayofweek(calendar_day(day))))
+    hour = plus_hours(calendar_day(day).cast("timestamp_ntz"), F.col("hour_of_day"))
+    return profile.where(on_day).select(ZONE, hour.alias(HOUR), *MEASURES)
+
+
 def requested_zones(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of the zones that someone asked about."""
     zones = requests.select("zone_id").distinct().select(F.col("zone_id").cast("string").alias(ZONE))

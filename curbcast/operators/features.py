@@ -66,19 +66,19 @@ def date_features(rows: DataFrame, holidays: DataFrame, span: Span, region: str)
     return holiday_flags(calendar_features(rows), holidays, span, region)
 
 
-def recent_history(trips: DataFrame, span: Span, period: Span) -> DataFrame:
-    """Count and history features of the hours in ``period``, from no more of the panel than they need."""
-    panel = hourly_panel(trips, span, period.widened(before=LOOKBACK).clipped(span))
-    return history_features(panel).where(within(HOUR, period))
+def panel_features(panel: DataFrame, holidays: DataFrame, period: Span, region: str) -> DataFrame:
+    """Zone, hour, count and ten features of the hours in ``period``, from a panel that reaches a week further back."""
+    features = date_features(history_features(panel).where(within(HOUR, period)), holidays, period, region)
+    return features.select(ZONE, HOUR, COUNT, *FEATURES)
 
 
 def build_features(
     trips: DataFrame, holidays: DataFrame, span: Span, region: str = "US", period: Span | None = None
 ) -> DataFrame:
-    """The feature table of the span, or just its rows in ``period``: zone, hour, count and ten features."""
+    """The feature table of the span, or just its rows in ``period``, from no more of the panel than they need."""
     period = period or span
-    features = date_features(recent_history(trips, span, period), holidays, period, region)
-    return features.select(ZONE, HOUR, COUNT, *FEATURES)
+    panel = hourly_panel(trips, span, period.widened(before=LOOKBACK).clipped(span))
+    return panel_features(panel, holidays, period, region)
 
 
 def day_ahead_features(panel: DataFrame) -> DataFrame:

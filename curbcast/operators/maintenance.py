@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, FILE_MONTH, HOUR, PICKUP_DATE, PREDICTION, ZONE
+from curbcast.functions.wallclock import month_start
 from curbcast.operators.quality import signed_union
 from curbcast.sources.layouts import MONTH, WEEK, with_month, with_week
-from curbcast.sources.tables import PartitionedTable
+from curbcast.sources.tables import PartitionedTable, Partitions, among
 
 
 def backfill_dates(table: PartitionedTable, source: DataFrame) -> set[date | None]:
@@ -33,17 +34,24 @@ def backfill_dates(table: PartitionedTable, source: DataFrame) -> set[date | Non
     return dates
 
 
-def reload_file(table: PartitionedTable, file_month: date, rows: DataFrame) -> set[date | None]:
-    """Put ``rows`` in place of the stored rows of one monthly file, and return the dates rewritten."""
+def reload_files(
+    table: PartitionedTable, file_months: Partitions, rows: DataFrame, pickup_months: Partitions | None = None
+) -> set[date | None]:
+    """Put ``rows`` in place of the stored rows of these monthly files, and return the dates rewritten.
+
+    If the ``pickup_months`` of the stored rows are given, no other dates are opened to find them.
+    """
     table.recover()
-    from_file = F.col(FILE_MONTH).eqNullSafe(file_month)
-    new_dates, old_dates = table.partitions_of(rows), table.partitions_of(table.read().where(from_file))
+    stored, from_files = table.read(), among(F.col(FILE_MONTH), file_months)
+    searched = stored if pickup_months is None else stored.where(among(month_start(PICKUP_DATE), pickup_months))
+    new_dates, old_dates = table.partitions_of(rows), table.partitions_of(searched.where(from_files))
     dates = new_dates | old_dates
-    table.rewrite(table.read(dates).where(~from_file).unionByName(rows), emptied=old_dates - new_dates)
+    others = stored.where(table.in_partitions(dates) & ~from_files)
+    table.rewrite(others.unionByName(rows), emptied=old_dates - new_dates)
     return dates
 
 
-def add_counts(table: PartitionedTable, counts: DataFrame, change_id: str) -> bool:
+def add_counts(table: PartitionedTable, counts: DataFrame, change_id: str | None = None) -> bool:
     """Add hourly counts to the stored ones, unless counts with this id were added before."""
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:

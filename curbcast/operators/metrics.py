@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.columns import ALL, COUNT, HOUR, NAIVE, PREDICTION, ZONE
+from curbcast.columns import ALL, COUNT, HOUR, NAIVE, PREDICTION, PUBLISHED_PREDICTION, ZONE
 from curbcast.functions.accuracy import abs_error, bias, error, mae, relative_improvement, rmse, total_trips, wape
 from curbcast.functions.numeric import observed_quantile
 from curbcast.functions.wallclock import within
@@ -92,6 +92,19 @@ def headline_figures(by_zone: DataFrame) -> DataFrame:
     return pooled.withColumn("improvement", relative_improvement("wape_model", "wape_naive"))
 
 
+def accuracy_so_far(history: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each zone's trips in its ``history``, and how its published forecasts and the baseline have fared since."""
+    errors = forecasts.groupBy(ZONE).agg(
+        F.count("*").alias("forecast_hours"),
+        total_trips().alias("holdout_trips"),
+        rmse(NAIVE).alias("rmse_naive"),
+        wape(NAIVE).alias("wape_naive"),
+        rmse(PUBLISHED_PREDICTION).alias("rmse_model"),
+        wape(PUBLISHED_PREDICTION).alias("wape_model"),
+    )
+    return history.groupBy(ZONE).agg(total_trips().alias("history_trips")).join(errors, ZONE)
+
+
 def floored_wape(summed_error: Column, summed_count: Column) -> Column:
     """The WAPE shown on dashboards, which stays defined for a zone without demand."""
     return summed_error / F.greatest(summed_count, F.lit(1))

@@ -94,6 +94,14 @@ def hourly_panel(trips: DataFrame, span: Span, period: Span | None = None, **mea
     return gap_fill(zone_as_text(counts), period)
 
 
+def panel_of_counts(counts: DataFrame, period: Span) -> DataFrame:
+    """Like ``hourly_panel``, from the sparse hourly counts of the span."""
+    in_period = within(HOUR, period)
+    hour = F.when(in_period, F.col(HOUR)).otherwise(moment(period.start)).alias(HOUR)
+    count = F.sum(F.when(in_period, F.col(COUNT)).otherwise(0)).alias(COUNT)
+    return gap_fill(counts.groupBy(ZONE, hour).agg(count), period)
+
+
 def daily_panel(trips: DataFrame, span: Span) -> DataFrame:
     """The total of every date of the span for every zone that has a trip in it."""
     days = gap_fill(bucket_counts(trips, span, "day", DAY), span, "day", DAY)

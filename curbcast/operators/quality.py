@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, DAY, FILE_MONTH, FILE_YEAR, HOUR, PICKUP, PICKUP_DATE, ZONE
-from curbcast.functions.wallclock import bucket_start, moment, month_label, months_apart
+from curbcast.functions.numeric import or_zero
+from curbcast.functions.wallclock import bucket_start, moment, month_label, month_start, months_apart
 from curbcast.operators.features import lag_features, rolling_sums
 from curbcast.operators.panel import hourly_panel, in_time_order, time_spine
 from curbcast.operators.trips import union_all
@@ -111,19 +114,104 @@ def thin_runs(daily: DataFrame, factor: int = 10) -> DataFrame:
     """Each series' maximal runs of days with less than one ``factor``-th of its median daily count."""
     median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {COUNT})").over(Window.partitionBy(ZONE))
     thin = daily.withColumn("median", median.cast("long")).where(F.col(COUNT) * factor < F.col("median"))
+    return _runs_of_days(thin, F.max("median").alias("median_daily_trips"))
+
+
+def improbable_silences(daily: DataFrame, factor: int = 10, weeks: int = 8, max_chance: float = 1e-5) -> DataFrame:
+    """Each series' runs of days with under one ``factor``-th of the nearby rate, unless chance explains them.
+
+    The nearby rate is that of the same weekdays in the ``weeks`` before and after the run. ``surprise`` is
+    the Poisson log-likelihood ratio of a lower rate in the run, so ``exp(-surprise)`` bounds the chance of
+    so few trips. A run before which the series was always that quiet is an ``opening``, one after which it
+    stays so is a ``closure``, and any other is an ``outage``.
+    """
+    count, zone, series = F.col(COUNT), Window.partitionBy(ZONE), in_time_order(DAY)
+    same_weekday = Window.partitionBy(ZONE, F.dayofweek(DAY)).orderBy(DAY)
+    earlier_trips = F.sum(count).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - count
+    earlier_days = F.row_number().over(series) - 1
+    context = {
+        # The count of the day on which the average trip happens. However long a series is dark, this stays up.
+        "level": F.try_divide(F.sum(count.cast("double") * count).over(zone), F.sum(count).over(zone)),
+        "before": F.avg(count).over(same_weekday.rowsBetween(-weeks, -1)),
+        "after": F.avg(count).over(same_weekday.rowsBetween(1, weeks)),
+        "trips_before": earlier_trips,
+        "trips_after": F.sum(count).over(zone) - earlier_trips - count,
+        "days_before": earlier_days,
+        "days_after": F.count("*").over(zone) - earlier_days - 1,
+    }
+    thin = daily.withColumns(context).where(count * factor < F.col("level"))
+
+    def side(name: str, first_week: bool) -> Column:
+        rates = F.array_compact(F.slice(F.sort_array(F.collect_list(F.struct(DAY, name)), first_week), 1, 7)[name])
+        rate = F.try_divide(F.aggregate(rates, F.lit(0.0), lambda total, one: total + one), F.size(rates))
+        days = F.least(weeks * F.size(rates), F.min(f"days_{name}"))
+        overall = F.try_divide(F.min(f"trips_{name}"), F.min(f"days_{name}"))
+        return F.struct(or_zero(rate).alias("rate"), days.alias("days"), or_zero(overall).alias("overall")).alias(name)
+
+    runs = _runs_of_days(thin, side("before", True), side("after", False))
+    before, after, trips, n_days = map(F.col, ("before", "after", "trips", "n_days"))
+    opening = factor * F.greatest(before["overall"], before["rate"]) < after["rate"]
+    closure = factor * F.greatest(after["overall"], after["rate"]) < before["rate"]
+    days_before, days_after = F.when(opening, 0).otherwise(before["days"]), F.when(closure, 0).otherwise(after["days"])
+    compared = runs.withColumns(
+        {
+            "kind": F.when(opening, "opening").when(closure, "closure").otherwise("outage"),
+            "near_days": days_before + days_after,
+            "near_trips": before["rate"] * days_before + after["rate"] * days_after,
+        }
+    )
+
+    near_trips, near_days = F.col("near_trips"), F.col("near_days")
+    surprise = _poisson_fit(trips, n_days) + _poisson_fit(near_trips, near_days)
+    surprise -= _poisson_fit(trips + near_trips, n_days + near_days)
+    judged = compared.withColumns({"expected_trips": n_days * F.try_divide(near_trips, near_days), "surprise": surprise})
+    improbable = (factor * trips < F.col("expected_trips")) & (F.col("surprise") >= -math.log(max_chance))
+    return judged.where(improbable).drop("before", "after", "near_days", "near_trips")
+
+
+def _poisson_fit(trips: Column, days: Column) -> Column:
+    """The part of the log-likelihood of a count at its own rate that does not cancel in a ratio."""
+    return F.when(trips > 0, trips * F.log(F.try_divide(trips, days))).otherwise(0)
+
+
+def _runs_of_days(days: DataFrame, *measures: Column) -> DataFrame:
     # Consecutive dates keep the same distance from their rank.
-    runs = thin.withColumn("run", F.date_sub(DAY, F.row_number().over(in_time_order(DAY))))
-    return (
-        runs.groupBy(ZONE, "run")
+    runs = days.withColumn("run", F.date_sub(DAY, F.row_number().over(in_time_order(DAY)))).groupBy(ZONE, "run")
+    extent = F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date"), F.count("*").alias("n_days")
+    return runs.agg(*extent, F.sum(COUNT).alias("trips"), *measures).drop("run")
+
+
+def audit_load(source: DataFrame, trips: DataFrame, features: DataFrame, start: datetime, floor: int) -> DataFrame:
+    """Month by month from ``start``, what stored trips and features hold against the trips of their source."""
+
+    def tagged(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
+        cell = month_start(time).alias("month_start"), F.col(ZONE).cast("string")
+        return rows.where(F.col(time) >= moment(start)).withColumns(measures).select(*cell, *measures)
+
+    one = F.lit(1)
+    sides = (
+        tagged(source.withColumn(ZONE, F.lit(None)), PICKUP, source_trips=one)
+        .unionByName(tagged(trips, PICKUP, stored_trips=one), allowMissingColumns=True)
+        .unionByName(tagged(features, HOUR, feature_rows=one, feature_trips=F.col(COUNT)), allowMissingColumns=True)
+    )
+    total = {name: or_zero(F.sum(name)).alias(name) for name in sides.drop("month_start", ZONE).columns}
+    stored, has_zone = F.col("stored_trips"), F.col(ZONE).isNotNull()
+    months = (
+        sides.groupBy("month_start", ZONE)
+        .agg(*total.values())
+        .groupBy("month_start")
         .agg(
-            F.min(DAY).alias("first_date"),
-            F.max(DAY).alias("last_date"),
-            F.count("*").alias("n_days"),
-            F.sum(COUNT).alias("trips"),
-            F.max("median").alias("median_daily_trips"),
+            total["source_trips"],
+            total["stored_trips"],
+            F.count_if(has_zone & (stored > 0)).alias("stored_zones"),
+            F.count_if(has_zone & (stored >= max(floor, 1))).alias("busy_zones"),
+            total["feature_rows"],
+            F.count_if(F.col("feature_rows") > 0).alias("feature_zones"),
+            total["feature_trips"],
         )
-        .drop("run")
     )
+    status = F.when(stored < F.col("source_trips"), "short").when(stored > F.col("source_trips"), "excess")
+    return months.withColumn("status", status.otherwise("ok")).orderBy("month_start")
 
 
 def signed_union(source: DataFrame, mirror: DataFrame, *columns: str) -> DataFrame:

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.columns import COUNT, DAY, FEATURES, HISTORY_FEATURES, HOUR, PICKUP, ZONE
+from curbcast.columns import COUNT, DAY, FEATURES, HISTORY_FEATURES, HOUR, ZONE
 from curbcast.functions.numeric import or_zero
-from curbcast.functions.wallclock import moment, on_dates_of, plus_hours, within
+from curbcast.functions.wallclock import on_dates_of, plus_hours, within
 from curbcast.operators.features import LOOKBACK, date_features, history_features
-from curbcast.operators.panel import bucket_counts, spread_zones, time_spine
-from curbcast.session import cached
+from curbcast.operators.panel import spread_zones, time_spine
+from curbcast.session import cached, checkpointed
 from curbcast.sources import files
 from curbcast.sources.layouts import scan_hours, with_month
 from curbcast.sources.tables import PartitionedTable, materialize, read_table
 from curbcast.timeline import DAY_HOURS, Span
 
-ACTION = "action"
-INSERTED = "inserted"
-UPDATED = "updated"
+PREVIOUS = "previous_count"
 
 LOOKBACK_DAYS = LOOKBACK // DAY_HOURS
 
@@ -34,69 +30,79 @@ _RECORD = "_record.json"
 
 @dataclass(frozen=True)
 class Refresh:
-    """A delivery of trips, after which the table must cover ``span`` instead of ``stored_span``.
-
-    ``earlier_trips`` are the deliveries that the table already counts. Only their rows dated beyond
-    the stored span are used, since those start to count now. ``file_names`` is kept for the record.
-    """
+    """What zone-hours gain or lose, after which the table must cover ``span`` instead of ``stored_span``."""
 
     name: str
-    new_trips: DataFrame
-    earlier_trips: DataFrame
+    added: DataFrame
     stored_span: Span
     span: Span
-    file_names: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.span.start != self.stored_span.start or self.span.end < self.stored_span.end:
             raise ValueError("a refresh can only move the end of the span forward")
 
-    def added_counts(self) -> DataFrame:
-        early_arrivals = self.earlier_trips.where(F.col(PICKUP) >= moment(self.stored_span.end))
-        return bucket_counts(self.new_trips.unionByName(early_arrivals), self.span)
 
-
-class RefreshRecord(NamedTuple):
-    name: str
-    span_end: str
-    file_names: list[str]
+def count_changes(true_counts: DataFrame, stored: DataFrame) -> DataFrame:
+    """What must be added to the stored count of each zone-hour in which it is wrong."""
+    taken_back = stored.where(F.col(COUNT) > 0).select(ZONE, HOUR, (-F.col(COUNT)).alias(COUNT))
+    balance = true_counts.unionByName(taken_back).groupBy(ZONE, HOUR).agg(F.sum(COUNT).alias(COUNT))
+    return balance.where(F.col(COUNT) != 0)
 
 
 def refresh_features(table: PartitionedTable, refresh: Refresh, holidays: DataFrame, region: str) -> DataFrame:
-    """Upsert the rows that a delivery adds or changes, and return them with their ``action``.
+    """Upsert the rows that a refresh adds or changes, and return them as ``refreshed_rows`` does.
 
     The changed rows are stored with their final values before the table is touched. A resumed or
-    repeated refresh reuses them, so no trip is added twice.
+    repeated refresh reuses them, so no trip is added twice. One that changes nothing leaves no record.
     """
-    if refresh.name not in [record.name for record in past_refreshes(table)]:
+    if refresh.name not in past_refreshes(table):
         folder = _folder(table, refresh.name)
-        with cached(refresh.added_counts()) as added, cached(_days_to_load(table, refresh, added)) as days:
+        with cached(refresh.added) as added, cached(_days_to_load(table, refresh, added)) as days:
+            if refresh.span == refresh.stored_span and added.isEmpty():
+                return refreshed_rows(table, refresh.name).limit(0)
             changed = date_features(_changed_rows(table, days, added, refresh.span), holidays, refresh.span, region)
-            changes = materialize(with_month(changed.select(ZONE, HOUR, COUNT, *FEATURES, ACTION)), folder)
-        record = RefreshRecord(refresh.name, str(refresh.span.end), list(refresh.file_names))
-        files.create_json(table.spark, f"{folder}/{_RECORD}", record._asdict())
+            changes = materialize(with_month(changed.select(ZONE, HOUR, COUNT, *FEATURES, PREVIOUS)), folder)
+        files.create_json(table.spark, f"{folder}/{_RECORD}", {"name": refresh.name, "span": refresh.span.bounds})
 
         # A month that only gains rows, as all do when a zone is new, keeps its files.
-        corrected = table.in_partitions(table.partitions_of(changes.where(F.col(ACTION) == UPDATED)))
-        table.append(changes.where(~corrected).drop(ACTION))
-        table.upsert(changes.where(corrected).drop(ACTION), [ZONE, HOUR], refresh.name)
+        corrected = table.in_partitions(table.partitions_of(changes.where(F.col(PREVIOUS).isNotNull())))
+        table.append(changes.where(~corrected).drop(PREVIOUS))
+        _apply(table, changes.where(corrected), refresh.name)
     return refreshed_rows(table, refresh.name)
 
 
-def past_refreshes(table: PartitionedTable) -> list[RefreshRecord]:
-    """The table's refreshes in the order of their names. One that was stopped halfway is completed first."""
+def past_refreshes(table: PartitionedTable) -> dict[str, Span]:
+    """The span after each refresh, in the order of their names. One that was stopped halfway is completed first."""
     paths = files.matching(table.spark, f"{_folder(table, '*')}/{_RECORD}")
-    records = [RefreshRecord(**files.read_json(table.spark, path)) for path in paths]
-    for record in records:
-        if not table.has_applied(record.name):
-            table.upsert(with_month(refreshed_rows(table, record.name).drop(ACTION)), [ZONE, HOUR], record.name)
-    return records
+    records = [files.read_json(table.spark, path) for path in paths]
+    for name in (record["name"] for record in records):
+        if not table.has_applied(name):
+            _apply(table, with_month(refreshed_rows(table, name)), name)
+    return {record["name"]: Span.of(*record["span"]) for record in records}
 
 
 def refreshed_rows(table: PartitionedTable, name: str) -> DataFrame:
-    """The rows that a refresh inserted or updated."""
-    changes = read_table(table.spark, _folder(table, name), f"{table.schema}, {ACTION} string")
-    return changes.select(ZONE, HOUR, ACTION, COUNT, *FEATURES)
+    """The rows that a refresh changed, with their ``previous_count``, which is null for those it inserted."""
+    changes = read_table(table.spark, _folder(table, name), f"{table.schema}, {PREVIOUS} bigint")
+    return changes.select(ZONE, HOUR, PREVIOUS, COUNT, *FEATURES)
+
+
+def lost_trips() -> Column:
+    """Whether a refreshed row's count fell, as it can when a file is replaced."""
+    return F.col(COUNT) < F.col(PREVIOUS)
+
+
+def _apply(table: PartitionedTable, rows: DataFrame, name: str) -> None:
+    """Upsert rows of the named refresh. A zone that it leaves without any trip goes, as it would in a rebuild."""
+    changes, rows = refreshed_rows(table, name), rows.drop(PREVIOUS)
+    shrunk = changes.where(lost_trips()).select(ZONE).distinct()
+    if not shrunk.isEmpty():
+        final = table.read().join(rows, [ZONE, HOUR], "left_anti").unionByName(rows)
+        vanished = checkpointed(shrunk.join(final.where(F.col(COUNT) > 0), ZONE, "left_anti"))
+        if not vanished.isEmpty():
+            table.rewrite(final.join(vanished, ZONE, "left_anti"), table.partitions_of(table.read()), name)
+            return
+    table.upsert(rows, [ZONE, HOUR], name)
 
 
 def _folder(table: PartitionedTable, name: str) -> str:
@@ -143,5 +149,5 @@ def _changed_rows(table: PartitionedTable, days: DataFrame, added: DataFrame, sp
     return (
         history_features(spread_zones(stretches))
         .where(F.col("is_affected") & differs)
-        .withColumn(ACTION, F.when(F.col("stored").isNull(), INSERTED).otherwise(UPDATED))
+        .withColumn(PREVIOUS, F.col("stored")[COUNT])
     )

@@ -33,9 +33,9 @@ def normalize_events(
     return trips.withColumn(PICKUP_DATE, F.to_date(PICKUP))
 
 
-def union_sources(frames: Iterable[DataFrame], time_col: str, key_col: str) -> DataFrame:
+def union_sources(frames: Iterable[DataFrame], time_col: str, key_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """One trip table from sources whose schemas differ."""
-    return union_all(normalize_events(frame, time_col, key_col) for frame in frames)
+    return union_all(normalize_events(frame, time_col, key_col, keep) for frame in frames)
 
 
 def union_widened(yearly: Mapping[int, DataFrame]) -> DataFrame:

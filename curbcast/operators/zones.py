@@ -17,6 +17,9 @@ from curbcast.timeline import Span
 
 UNKNOWN_BOROUGH = "unknown"
 
+# The trips in a month that make a zone busy: about ten an hour.
+BUSY_ZONE_TRIPS = 7400
+
 
 def distinct_keys(trips: DataFrame, span: Span) -> DataFrame:
     """The zones that have a trip in the span."""

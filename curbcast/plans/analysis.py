@@ -9,53 +9,85 @@ from curbcast.columns import COUNT, DAY, HISTORY_FEATURES
 from curbcast.operators import diagnostics
 from curbcast.operators.features import history_features
 from curbcast.operators.holidays import holiday_flags
-from curbcast.operators.panel import bucket_counts, daily_panel, hourly_panel
+from curbcast.operators.panel import daily_panel
 from curbcast.operators.weather import STATION, daily_weather, join_daily_covariates, rain_band
-from curbcast.sources.inputs import HOLIDAYS, WEATHER, read_trips
+from curbcast.plans import steps
+from curbcast.sources.inputs import HOLIDAYS, WEATHER
+from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, WEEK_HOURS, Span, Study
 
 
-def feature_drift_profile(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def feature_drift_profile(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Profile the label and the history features month by month, to spot drift before training."""
-    features = history_features(hourly_panel(read_trips(spark, data_dir), span))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    features = history_features(steps.current_panel(workspace, span))
     return diagnostics.monthly_profile(features, [COUNT, *HISTORY_FEATURES])
 
 
-def zone_sparsity_profile(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def zone_sparsity_profile(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Describe how sparse each zone is: its share of empty hours, active period and longest silence."""
-    return diagnostics.sparsity_profile(bucket_counts(read_trips(spark, data_dir), span), span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return diagnostics.sparsity_profile(steps.current_counts(workspace, span), span)
 
 
 def holiday_demand_effect(
-    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, region: str = FULL_STUDY.region
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    span: Span = FULL_STUDY.span,
+    region: str = FULL_STUDY.region,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Measure each holiday's effect on each zone against the same weekday in the weeks around it."""
-    daily = daily_panel(read_trips(spark, data_dir), span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    daily = daily_panel(steps.current_trips(workspace, span), span)
     return diagnostics.holiday_effect(holiday_flags(daily, HOLIDAYS.read(spark, data_dir), span, region, DAY))
 
 
 def rain_demand_effect(
-    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, station: str = STATION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    span: Span = FULL_STUDY.span,
+    station: str = STATION,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Compare each zone's demand on dry and rainy days with its norm, to see if weather is worth modelling."""
+    workspace = open_workspace(spark, data_dir, output_dir)
     wettest = daily_weather(WEATHER.read(spark, data_dir), station, combine=F.max)
-    daily = join_daily_covariates(daily_panel(read_trips(spark, data_dir), span), wettest, span, DAY)
+    daily = join_daily_covariates(daily_panel(steps.current_trips(workspace, span), span), wettest, span, DAY)
     return diagnostics.demand_against_norm(daily.withColumn("rain_band", rain_band(F.col("prcp"))), "rain_band")
 
 
 def lag_autocorrelation(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, max_lag: int = WEEK_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    max_lag: int = WEEK_HOURS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Correlate each zone's demand before the cut-off with itself at every lag, to choose lags and cycles."""
-    return diagnostics.autocorrelation(hourly_panel(read_trips(spark, data_dir), study.span, study.history), max_lag)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return diagnostics.autocorrelation(steps.current_panel(workspace, study.span, study.history), max_lag)
 
 
-def seasonal_decomposition(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def seasonal_decomposition(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Split every zone's series into trend, daily and weekly pattern, and remainder."""
-    return diagnostics.decompose(hourly_panel(read_trips(spark, data_dir), span))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return diagnostics.decompose(steps.current_panel(workspace, span))
 
 
-def demand_quantiles(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def demand_quantiles(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Give the median and peak hourly demand per zone and year, and per year over all zones."""
-    panel = hourly_panel(read_trips(spark, data_dir), span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    panel = steps.current_panel(workspace, span)
     return diagnostics.yearly_quantiles(panel, {"p50": 0.5, "p90": 0.9, "p99": 0.99})

@@ -13,12 +13,13 @@ from curbcast.models.baselines import seasonal_naive
 from curbcast.models.cleaning import CLEANED, clean_series
 from curbcast.operators.holidays import holiday_flags
 from curbcast.operators.metrics import baseline_errors
-from curbcast.operators.panel import daily_panel, hourly_panel, join_series, spread_zones
+from curbcast.operators.panel import daily_panel, join_series, spread_zones
+from curbcast.plans import steps
 from curbcast.session import checkpointed
-from curbcast.sources.inputs import HOLIDAYS, TRIPS, read_trips
+from curbcast.sources.inputs import HOLIDAYS, TRIPS
 from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
-from curbcast.timeline import DAY_HOURS, FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study
+from curbcast.timeline import DAY_HOURS, FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study, as_datetime
 
 HOURLY_MODELS = "arima_hourly"
 TRIAL_MODELS = "arima_trial"
@@ -29,13 +30,14 @@ def arima_trial(
     spark: SparkSession, data_dir: str, *, study: Study = TRIAL_STUDY, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and store an automatic seasonal ARIMA per zone on the trial month, and score it on its last week."""
-    store = open_workspace(spark, data_dir, output_dir).models
-    panel = spread_zones(checkpointed(hourly_panel(read_trips(spark, data_dir), study.span)))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    store = workspace.models
+    panel = spread_zones(checkpointed(steps.current_panel(workspace, study.span)))
     store.save_table(TRIAL_MODELS, arima.fit_arima(panel, study.history))
 
     order = ["p", "d", "q"]
-    steps = arima.evaluate_forecast(store.load_table(TRIAL_MODELS), seasonal_naive(panel), study.holdout.hours, order)
-    scores = steps.groupBy(ZONE, *order).agg(
+    ahead = arima.evaluate_forecast(store.load_table(TRIAL_MODELS), seasonal_naive(panel), study.holdout.hours, order)
+    scores = ahead.groupBy(ZONE, *order).agg(
         *baseline_errors(), mae(PREDICTION).alias("mae"), rmse(PREDICTION).alias("rmse")
     )
     return scores.select(ZONE, "holdout_trips", "mae_naive", "rmse_naive", *order, "mae", "rmse")
@@ -46,8 +48,8 @@ def arima_zone_models(
 ) -> DataFrame:
     """Fit and store an automatic seasonal ARIMA on each zone's whole history, and list the chosen models."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    models = arima.fit_arima(hourly_panel(read_trips(spark, data_dir), study.span, study.history), study.history)
-    workspace.models.save_table(HOURLY_MODELS, models, workspace.fingerprint([TRIPS], study))
+    models = arima.fit_arima(steps.current_panel(workspace, study.span, study.history), study.history)
+    workspace.models.save_table(HOURLY_MODELS, models, workspace.fingerprint([TRIPS], study), study.cutoff)
     return arima.describe_arima(workspace.models.load_table(HOURLY_MODELS))
 
 
@@ -61,15 +63,16 @@ def arima_week_forecast(
 ) -> DataFrame:
     """Forecast past the cut-off from each zone's stored ARIMA, step by step beside the actual counts.
 
-    The models are fitted first only if none are stored for these inputs and this study.
+    The models are fitted first only if none are stored. Stored ones forecast from their own cut-off.
     """
     workspace = open_workspace(spark, data_dir, output_dir)
-    if not workspace.models.holds(HOURLY_MODELS, workspace.fingerprint([TRIPS], study)):
+    if not workspace.has_model(HOURLY_MODELS, workspace.fingerprint([TRIPS], study), study.cutoff):
         arima_zone_models(spark, data_dir, study=study, output_dir=output_dir)
-    period = Span.starting(study.cutoff, horizon).widened(before=WEEK_HOURS).clipped(study.span)
-    actuals = seasonal_naive(hourly_panel(read_trips(spark, data_dir), study.span, period))
-    steps = arima.evaluate_forecast(workspace.models.load_table(HOURLY_MODELS), actuals, horizon)
-    return steps.select(ZONE, "step", HOUR, COUNT, NAIVE, PREDICTION, "abs_error")
+    cutoff = as_datetime(workspace.models.current(HOURLY_MODELS).manifest["cutoff"])
+    period = Span.starting(cutoff, horizon).widened(before=WEEK_HOURS).clipped(study.span)
+    actuals = seasonal_naive(steps.current_panel(workspace, study.span, period))
+    ahead = arima.evaluate_forecast(workspace.models.load_table(HOURLY_MODELS), actuals, horizon)
+    return ahead.select(ZONE, "step", HOUR, COUNT, NAIVE, PREDICTION, "abs_error")
 
 
 def coming_week_forecast(
@@ -85,16 +88,23 @@ def coming_week_forecast(
     Nothing is held out here. ARIMA serves because, a week ahead, it keeps a zone's current level
     better than trees that are fed their own predictions.
     """
-    models = arima.fit_arima(hourly_panel(read_trips(spark, data_dir), span), span)
-    path = open_workspace(spark, data_dir, output_dir).path("coming_week")
+    workspace = open_workspace(spark, data_dir, output_dir)
+    models = arima.fit_arima(steps.current_panel(workspace, span), span)
+    path = workspace.path("coming_week")
     return materialize(arima.forecast_arima(models, horizon), path)
 
 
 def arima_fixed_order_forecast(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, horizon: int = WEEK_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    horizon: int = WEEK_HOURS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit ARIMA(2,1,0) to every zone by least squares, and forecast past the cut-off."""
-    models = arima.fit_arima_210(hourly_panel(read_trips(spark, data_dir), study.span, study.history), study.history)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    models = arima.fit_arima_210(steps.current_panel(workspace, study.span, study.history), study.history)
     named = models.withColumns({"phi1": F.col("ar")[0], "phi2": F.col("ar")[1]})
     return arima.forecast_arima(named, horizon, ["phi1", "phi2"]).select(ZONE, "step", HOUR, "phi1", "phi2", PREDICTION)
 
@@ -106,8 +116,9 @@ def daily_arima_with_holidays(
 
     ``naive`` repeats the last week before the cut-off, so it looks as far ahead as the model does.
     """
-    store = open_workspace(spark, data_dir, output_dir).models
-    totals = daily_panel(read_trips(spark, data_dir), study.span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    store = workspace.models
+    totals = daily_panel(steps.current_trips(workspace, study.span), study.span)
     daily = checkpointed(holiday_flags(totals, HOLIDAYS.read(spark, data_dir), study.span, study.region, DAY))
     store.save_table(DAILY_MODELS, arima.fit_daily_arima(spread_zones(daily), study.history))
 
@@ -115,8 +126,8 @@ def daily_arima_with_holidays(
     naive = F.max(F.when(in_last_week, F.col(COUNT))).over(Window.partitionBy(ZONE, F.dayofweek(DAY)))
     actuals = daily.where(in_last_week | on_dates_of(DAY, study.holdout)).withColumn("naive", naive)
     forecast = arima.forecast_arima(store.load_table(DAILY_MODELS), study.holdout.hours // DAY_HOURS, ["holiday_shift"])
-    steps = join_series(forecast.withColumn(DAY, F.to_date(HOUR)), actuals, [ZONE, DAY])
-    return arima.add_holiday_effect(steps).select(
+    ahead = join_series(forecast.withColumn(DAY, F.to_date(HOUR)), actuals, [ZONE, DAY])
+    return arima.add_holiday_effect(ahead).select(
         ZONE,
         F.col(DAY).alias("forecast_date"),
         F.col(COUNT).alias("trips"),
@@ -127,16 +138,25 @@ def daily_arima_with_holidays(
     )
 
 
-def arima_series_cleaning(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def arima_series_cleaning(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Mark and correct spikes, dips and level shifts in every zone's hours before the cut-off."""
-    return clean_series(hourly_panel(read_trips(spark, data_dir), study.span, study.history))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return clean_series(steps.current_panel(workspace, study.span, study.history))
 
 
 def arima_cleaning_ablation(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, horizon: int = WEEK_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    horizon: int = WEEK_HOURS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Test zone by zone whether an ARIMA forecasts better from the cleaned series than from the raw one."""
-    panel = hourly_panel(read_trips(spark, data_dir), study.span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    panel = steps.current_panel(workspace, study.span)
     cleaned = spread_zones(checkpointed(clean_series(panel.where(within(HOUR, study.history)))))
     findings = cleaned.groupBy(ZONE).agg(
         F.count_if(F.col("anomaly") == "spike").alias("spikes"),
@@ -145,8 +165,8 @@ def arima_cleaning_ablation(
     )
 
     def forecast_from(value: str, name: str) -> DataFrame:
-        steps = arima.forecast_arima(arima.fit_arima(cleaned, study.history, value=value), horizon)
-        return steps.select(ZONE, HOUR, F.col(PREDICTION).alias(name))
+        ahead = arima.forecast_arima(arima.fit_arima(cleaned, study.history, value=value), horizon)
+        return ahead.select(ZONE, HOUR, F.col(PREDICTION).alias(name))
 
     recent = panel.where(within(HOUR, Span.starting(study.cutoff, horizon).widened(before=WEEK_HOURS)))
     forecasts = join_series(forecast_from(COUNT, "raw"), forecast_from(CLEANED, "cleaned"))

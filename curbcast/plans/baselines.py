@@ -6,7 +6,7 @@ weeks, and the baseline is the same hour last week.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, HOUR, NAIVE, PICKUP, PREDICTION, ZONE
@@ -24,90 +24,134 @@ from curbcast.operators.features import date_features, lag_features
 from curbcast.operators.panel import hourly_panel
 from curbcast.operators.ranking import rank_rows
 from curbcast.operators.zones import with_borough
-from curbcast.sources.inputs import HOLIDAYS, ZONES, read_trips
+from curbcast.plans import steps
+from curbcast.sources.inputs import HOLIDAYS, ZONES
+from curbcast.sources.workspace import Workspace, open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study
 
 
-def naive_baseline_errors(spark: SparkSession, data_dir: str, *, study: Study = TRIAL_STUDY) -> DataFrame:
+def naive_baseline_errors(
+    spark: SparkSession, data_dir: str, *, study: Study = TRIAL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Score "same hour last week" on the trial week for every zone: the bar that each model must beat."""
-    return _scored_holdout(spark, data_dir, study).groupBy(ZONE).agg(*metrics.baseline_errors())
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return _scored_holdout(workspace, study).groupBy(ZONE).agg(*metrics.baseline_errors())
 
 
-def seasonal_naive_forecast(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def seasonal_naive_forecast(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Forecast the holdout and the week after it as the same hour one week earlier."""
+    workspace = open_workspace(spark, data_dir, output_dir)
     period = study.holdout.widened(after=WEEK_HOURS)
-    panel = hourly_panel(read_trips(spark, data_dir), study.span, period.widened(before=WEEK_HOURS))
+    panel = steps.current_panel(workspace, study.span, period.widened(before=WEEK_HOURS))
     forecast = seasonal_naive(panel, name=PREDICTION).where(within(HOUR, period))
     return forecast.withColumn(COUNT, F.when(within(HOUR, study.span), F.col(COUNT)))
 
 
-def wape_by_zone(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def wape_by_zone(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Score forecast and baseline by WAPE for each zone, busiest first."""
-    by_zone = metrics.wape_by_key(_scored_holdout(spark, data_dir, study))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    by_zone = metrics.wape_by_key(_scored_holdout(workspace, study))
     figures = by_zone.select(ZONE, "wape_model", "wape_naive", "holdout_trips")
     return rank_rows(figures, F.desc("holdout_trips"), ZONE).rows
 
 
-def wape_overall(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def wape_overall(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Give the citywide WAPE of forecast and baseline, and the forecast's relative improvement."""
-    return metrics.wape_overall(_scored_holdout(spark, data_dir, study))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return metrics.wape_overall(_scored_holdout(workspace, study))
 
 
-def wape_summary(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def wape_summary(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Count the zones in which the forecast beats the baseline, and give quantiles of zone WAPE."""
-    return metrics.wape_summary(metrics.wape_by_key(_scored_holdout(spark, data_dir, study)))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return metrics.wape_summary(metrics.wape_by_key(_scored_holdout(workspace, study)))
 
 
-def zone_scorecard(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def zone_scorecard(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Give every zone its dashboard accuracy figures, defined even where there is no demand."""
-    return metrics.key_scorecard(_scored_holdout(spark, data_dir, study))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return metrics.key_scorecard(_scored_holdout(workspace, study))
 
 
-def mase_by_zone(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def mase_by_zone(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Scale each zone's holdout error by the baseline's error before the cut-off."""
-    scored = mean_of_weeks(hourly_panel(read_trips(spark, data_dir), study.span))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    scored = mean_of_weeks(steps.current_panel(workspace, study.span))
     return metrics.mase(scored, study.learning, study.holdout)
 
 
-def forecaster_comparison(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def forecaster_comparison(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Rank four rule-based forecasters in every zone, with a verdict against the weekly baseline."""
+    workspace = open_workspace(spark, data_dir, output_dir)
     forecasts = {"last_hour": "lag_1h", "last_day": "lag_24h", "last_week": NAIVE, "four_week_mean": PREDICTION}
-    scored = lag_features(_recent_forecasts(spark, data_dir, study)).where(within(HOUR, study.holdout))
+    scored = lag_features(_recent_forecasts(workspace, study)).where(within(HOUR, study.holdout))
     return metrics.compare_models(scored, forecasts, "last_week").select(ZONE, "model", "mae", "rmse", "verdict")
 
 
-def error_by_calendar_segment(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def error_by_calendar_segment(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Break holdout error down by hour of day, weekday and holiday, to show when forecasts fail."""
-    scored = _scored_holdout(spark, data_dir, study)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    scored = _scored_holdout(workspace, study)
     dated = date_features(scored, HOLIDAYS.read(spark, data_dir), study.holdout, study.region)
     return metrics.errors_by_segment(dated, ["hour_of_day", "day_of_week", "is_holiday"])
 
 
 def error_by_volume_tier(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, n_tiers: int = 5
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, n_tiers: int = 5, output_dir: str | None = None
 ) -> DataFrame:
     """Compare absolute and percentage error from busy to quiet zones, where a high WAPE is a small miss."""
-    scored = _recent_forecasts(spark, data_dir, study, earlier_trips=F.count_if(within(PICKUP, study.history)))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    trips, earlier_trips = steps.current_trips(workspace, study.span), F.count_if(within(PICKUP, study.history))
+    scored = mean_of_weeks(hourly_panel(trips, study.span, _recent_weeks(study), earlier_trips=earlier_trips))
     return metrics.errors_by_volume_tier(scored, "earlier_trips", study.holdout, n_tiers)
 
 
-def borough_error_rollup(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def borough_error_rollup(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Add zone forecasts up to boroughs, and show how much error cancels at that level."""
-    scored = with_borough(_scored_holdout(spark, data_dir, study), ZONES.read(spark, data_dir))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    scored = with_borough(_scored_holdout(workspace, study), ZONES.read(spark, data_dir))
     return metrics.error_rollup(scored, "borough")
 
 
 def forecast_intervals(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, lower: float = 0.05, upper: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    lower: float = 0.05,
+    upper: float = 0.95,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Derive error bands per zone and hour of day from past errors, and count how often they hold."""
-    scored = mean_of_weeks(hourly_panel(read_trips(spark, data_dir), study.span))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    scored = mean_of_weeks(steps.current_panel(workspace, study.span))
     return metrics.error_bands(scored, study.holdout, lower, upper)
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def rolling_origin_backtest(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Backtest typical demand as a month-ahead forecast from every month's start, against the baseline."""
-    scored = month_ahead_profile(hourly_panel(read_trips(spark, data_dir), span))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    scored = month_ahead_profile(steps.current_panel(workspace, span))
     return (
         scored.where(F.col("origin") > span.first_date)
         .groupBy(ZONE, "origin")
@@ -121,20 +165,26 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, *, span: Span =
     )
 
 
-def sparse_zone_forecast(spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY) -> DataFrame:
+def sparse_zone_forecast(
+    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+) -> DataFrame:
     """Forecast the mostly empty zones with Croston's constant rate, and score it against the baseline."""
-    panel = hourly_panel(read_trips(spark, data_dir), study.span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    panel = steps.current_panel(workspace, study.span)
     rates = intermittent_rates(panel, study.history)
     recent = panel.where(within(HOUR, study.holdout.widened(before=WEEK_HOURS)))
     scored = seasonal_naive(recent).where(within(HOUR, study.holdout)).join(rates, ZONE)
     return scored.groupBy(*rates.columns).agg(rmse("hourly_rate").alias("rmse"), rmse(NAIVE).alias("rmse_naive"))
 
 
-def _recent_forecasts(spark: SparkSession, data_dir: str, study: Study, **measures: Column) -> DataFrame:
-    """Forecast and baseline on a panel of just the holdout and the weeks that they look back on."""
-    period = study.holdout.widened(before=MEAN_WEEKS * WEEK_HOURS).clipped(study.span)
-    return mean_of_weeks(hourly_panel(read_trips(spark, data_dir), study.span, period, **measures))
+def _recent_weeks(study: Study) -> Span:
+    """The holdout and the weeks that its forecasts look back on."""
+    return study.holdout.widened(before=MEAN_WEEKS * WEEK_HOURS).clipped(study.span)
+
+
+def _recent_forecasts(workspace: Workspace, study: Study) -> DataFrame:
+    return mean_of_weeks(steps.current_panel(workspace, study.span, _recent_weeks(study)))
 
 
-def _scored_holdout(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    return _recent_forecasts(spark, data_dir, study).where(within(HOUR, study.holdout))
+def _scored_holdout(workspace: Workspace, study: Study) -> DataFrame:
+    return _recent_forecasts(workspace, study).where(within(HOUR, study.holdout))

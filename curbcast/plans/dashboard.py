@@ -1,42 +1,92 @@
-"""The queries behind a demand dashboard, answered for all zones and all requests at once."""
+"""The queries behind a demand dashboard: for one pick, or for all requests at once."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbcast.columns import COUNT, HOUR, PREDICTION, ZONE
+from curbcast.columns import COUNT, HOUR, PUBLISHED_PREDICTION, ZONE
 from curbcast.functions.accuracy import abs_error
-from curbcast.operators.climatology import CELL, MEASURES, climatology_lookup, day_profile, requested_zones
+from curbcast.operators.climatology import (
+    CELL,
+    MEASURES,
+    climatology_lookup,
+    day_profile,
+    requested_zones,
+    typical_hours,
+)
 from curbcast.operators.metrics import floored_wape
+from curbcast.operators.panel import select_series
 from curbcast.operators.ranking import rank_rows
-from curbcast.operators.zones import distinct_keys
-from curbcast.plans import steps
-from curbcast.sources.inputs import REQUESTS, read_trips
-from curbcast.sources.workspace import open_workspace
-from curbcast.timeline import FULL_STUDY, Span, Study
+from curbcast.plans import serving, steps
+from curbcast.plans.serving import JOINT_MODEL
+from curbcast.plans.trees import TRIAL_ZONE
+from curbcast.sources.inputs import REQUESTS
+from curbcast.sources.workspace import Workspace, open_workspace
+from curbcast.timeline import FULL_STUDY, Span, Study, as_datetime
+
+# The evening peak.
+DEFAULT_HOUR = 17
 
 
-def zone_list(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def zone_list(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """List the zones that a user can pick, numbered in text order."""
-    return rank_rows(distinct_keys(read_trips(spark, data_dir), span), ZONE).rows
+    return rank_rows(steps.current_zones(open_workspace(spark, data_dir, output_dir), span), ZONE).rows
+
+
+def dashboard_zone_view(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone: str = TRIAL_ZONE,
+    day: str | date = FULL_STUDY.span.end.date(),
+    hour: int = DEFAULT_HOUR,
+    study: Study = FULL_STUDY,
+    model_name: str = JOINT_MODEL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Serve the forecast tab and the typical-demand tab for one pick, from the two stored tables alone.
+
+    The tables are served as they are, even if newer trips have landed. Only a missing one is built first.
+    """
+    workspace = open_workspace(spark, data_dir, output_dir)
+    if not workspace.state(serving.forecasts_of(model_name)):
+        serving.publish_forecasts(workspace, study, model_name)
+    if not workspace.state(steps.PROFILE_TABLE):
+        steps.store_profile(workspace, study.span)
+
+    forecast = _against_actual(select_series(serving.forecast_table(workspace, model_name).read(), [zone]))
+    typical = typical_hours(select_series(steps.stored_profile(workspace), [zone]), as_datetime(day).date())
+    tabs = forecast.withColumns({"tab": F.lit("forecast"), "is_picked": F.lit(False)}).unionByName(
+        typical.withColumns({"tab": F.lit("typical"), "is_picked": F.hour(HOUR) == hour}), allowMissingColumns=True
+    )
+    figures = ("actual", "predicted", "zone_total", "zone_wape", *MEASURES)
+    # One zone's hours are few, so one task can order them without a sampling pass.
+    return tabs.select("tab", ZONE, HOUR, *figures, "is_picked").repartition(1).sortWithinPartitions("tab", HOUR)
 
 
 def forecast_vs_actual(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zones: Sequence[int | str] | None = None,
+    study: Study = FULL_STUDY,
+    model_name: str = JOINT_MODEL,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Give each requested zone its predicted and actual holdout series in time order, with its WAPE and total."""
-    holdout = steps.scored_holdout(open_workspace(spark, data_dir, output_dir), study)
-    scored = requested_zones(holdout, REQUESTS.read(spark, data_dir))
-    zone = Window.partitionBy(ZONE)
-    return scored.select(
-        ZONE,
-        HOUR,
-        F.col(COUNT).alias("actual"),
-        F.sum(COUNT).over(zone).alias("zone_total"),
-        F.col(PREDICTION).alias("predicted"),
-        floored_wape(abs_error(PREDICTION).over(zone), F.sum(COUNT).over(zone)).alias("zone_wape"),
-    ).sortWithinPartitions(ZONE, HOUR)
+    """Give each zone its predicted and actual holdout series in time order, with its WAPE and total.
+
+    The ``zones`` are by default those of the requests. Published forecasts serve while they are current.
+    """
+    forecasts = serving.current_forecasts(open_workspace(spark, data_dir, output_dir), study, model_name)
+    if zones is None:
+        return _against_actual(requested_zones(forecasts, REQUESTS.read(spark, data_dir)))
+    return _against_actual(select_series(forecasts, zones))
 
 
 def climatology_profile(
@@ -47,17 +97,56 @@ def climatology_profile(
 
 
 def typical_demand_lookup(
-    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    request: tuple[int | str, str | date, int] | None = None,
+    span: Span = FULL_STUDY.span,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Answer each request for the typical demand of a zone, date and hour. One without a match gets no row."""
-    profile = steps.demand_profile(open_workspace(spark, data_dir, output_dir), span)
-    requests = REQUESTS.read(spark, data_dir).drop("requested_at")
+    """Answer each request for the typical demand of a zone, date and hour. One without a match gets no row.
+
+    A single ``request`` of zone, date and hour takes the place of the requests table.
+    """
+    profile, requests = _profile_and_requests(open_workspace(spark, data_dir, output_dir), span, request)
     return climatology_lookup(profile, requests).select("request_id", *CELL, *MEASURES)
 
 
 def typical_day_curve(
-    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    request: tuple[int | str, str | date] | None = None,
+    span: Span = FULL_STUDY.span,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Give each requested zone and date its typical 24-hour curve, in hour order."""
-    profile = steps.demand_profile(open_workspace(spark, data_dir, output_dir), span)
-    return day_profile(profile, REQUESTS.read(spark, data_dir))
+    """Give each requested zone and date its typical 24-hour curve, in hour order.
+
+    A single ``request`` of zone and date takes the place of the requests table.
+    """
+    return day_profile(*_profile_and_requests(open_workspace(spark, data_dir, output_dir), span, request))
+
+
+def _against_actual(forecasts: DataFrame) -> DataFrame:
+    zone = Window.partitionBy(ZONE)
+    return forecasts.select(
+        ZONE,
+        HOUR,
+        F.col(COUNT).alias("actual"),
+        F.sum(COUNT).over(zone).alias("zone_total"),
+        F.col(PUBLISHED_PREDICTION).alias("predicted"),
+        floored_wape(abs_error(PUBLISHED_PREDICTION).over(zone), F.sum(COUNT).over(zone)).alias("zone_wape"),
+    ).sortWithinPartitions(ZONE, HOUR)
+
+
+def _profile_and_requests(workspace: Workspace, span: Span, request: tuple | None) -> tuple[DataFrame, DataFrame]:
+    profile = steps.demand_profile(workspace, span)
+    if request is None:
+        return profile, REQUESTS.read(workspace.spark, workspace.data_dir).drop("requested_at")
+    zone, day, hour = (*request, None)[:3]
+    return select_series(profile, [zone]), workspace.spark.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(str(zone)).alias("zone_id"),
+        F.lit(as_datetime(day).date()).alias("target_date"),
+        F.lit(hour).cast("long").alias("target_hour"),
+    )

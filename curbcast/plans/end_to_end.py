@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import PREDICTION, PUBLISHED_PREDICTION
-from curbcast.models.joint import forecast_rows
 from curbcast.operators.metrics import headline_figures, wape_by_key
 from curbcast.operators.quality import monthly_coverage
 from curbcast.operators.ranking import exact_quantiles
-from curbcast.plans import steps
+from curbcast.plans import serving, steps
+from curbcast.plans.serving import JOINT_MODEL
 from curbcast.session import scratch_folder
 from curbcast.sources.inputs import TRIPS
-from curbcast.sources.layouts import forecast_table, scan_hours
+from curbcast.sources.layouts import scan_hours
 from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, Study
@@ -33,20 +33,18 @@ def forecast_end_to_end(
     """
     workspace = open_workspace(spark, data_dir, output_dir or scratch_folder(spark))
 
-    trips = steps.store_trips(workspace).read()
+    trips = steps.store_trips(workspace)
     coverage = monthly_coverage(trips, study.span)
     workspace.build("monthly_coverage", workspace.fingerprint([TRIPS], study.span), partial(materialize, coverage))
 
     features = steps.store_features(workspace, study.span, study.region)
-    model = steps.joint_model(workspace, study)
+    if not workspace.has_current_model(JOINT_MODEL, serving.model_fingerprint(workspace, study)):
+        serving.train_joint_model(workspace, study, scan_hours(features, study.learning))
+    forecasts = serving.publish_forecasts(workspace, study)
 
     # The model's folder is new with every training, so it stands for everything that came before.
-    forecasts = forecast_table(spark, workspace.path(steps.FORECAST_TABLE))
-    predictions = forecast_rows(model, scan_hours(features, study.holdout))
-    workspace.build(steps.FORECAST_TABLE, model.folder, lambda _: forecasts.replace(predictions))
-
-    scores = wape_by_key(forecasts.read().withColumnRenamed(PUBLISHED_PREDICTION, PREDICTION))
-    workspace.build(ZONE_SCORES, model.folder, partial(materialize, scores))
+    scores = wape_by_key(forecasts.withColumnRenamed(PUBLISHED_PREDICTION, PREDICTION))
+    workspace.build(ZONE_SCORES, workspace.models.current(JOINT_MODEL).folder, partial(materialize, scores))
     return _headline(trips.count(), features.read().count(), spark.read.parquet(workspace.path(ZONE_SCORES)))
 
 

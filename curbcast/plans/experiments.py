@@ -4,25 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.columns import FEATURES, HOUR, NAIVE, PREDICTION, ZONE
+from curbcast.columns import HOUR, NAIVE, PREDICTION, ZONE
 from curbcast.functions.accuracy import mae, rmse, total_trips
 from curbcast.functions.wallclock import within
 from curbcast.models.arima import fit_arima, forecast_arima
-from curbcast.models.joint import JOINT_TREES, fit_boosted_joint, fit_candidates, fits_at_once, load_model, save_model
+from curbcast.models.joint import fit_boosted_joint, fits_at_once, load_model
 from curbcast.models.specialists import fit_specialists, predict_specialists
 from curbcast.operators.metrics import compare_models
 from curbcast.operators.panel import join_series, spread_zones
 from curbcast.operators.splits import holdout_split
 from curbcast.operators.trips import union_all
-from curbcast.operators.weather import STATION, WEATHER_FEATURES, daily_weather, weather_features
-from curbcast.plans import steps
+from curbcast.operators.weather import STATION
+from curbcast.plans import serving, steps
 from curbcast.session import concurrently
-from curbcast.sources.inputs import WEATHER
 from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study, month_after
@@ -59,7 +57,7 @@ def specialist_vs_joint(
     history = steps.study_features(workspace, study, study.learning)
     workspace.models.save_table("zone_specialists", fit_specialists(history, study.learning))
 
-    holdout = steps.scored_holdout(workspace, study)
+    holdout = serving.scored_holdout(workspace, study)
     errors = (
         predict_specialists(workspace.models.load_table("zone_specialists"), holdout, "specialist")
         .groupBy(ZONE)
@@ -83,19 +81,21 @@ def weather_model_ablation(
     station: str = STATION,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train and store the joint model with the day's temperature and rain, and compare it with the one without."""
+    """Train and store the joint model with the day's temperature and rain, and compare it with the one without.
+
+    Both have the settings of the model in service. If that one learned from other rows, it stays in
+    service, and a refit that is not stored takes its place in the comparison.
+    """
     workspace = open_workspace(spark, data_dir, output_dir)
-    standard = steps.study_features(workspace, study, study.warmed_up, reread=True)
-    daily = daily_weather(WEATHER.read(spark, data_dir), station)
-    features = weather_features(standard, daily, study.span, study.training)
-    fitted = fit_boosted_joint(features, study, inputs=(*FEATURES, *WEATHER_FEATURES))
-    save_model(fitted, workspace.models, "joint_tree_weather")
-
-    variants = {
-        "base": steps.joint_model(workspace, study, standard),
-        "weather": load_model(workspace.models, "joint_tree_weather"),
-    }
-    scored = features.where(within(HOUR, study.holdout))
+    features = steps.study_features(workspace, study, study.warmed_up, reread=True)
+    base = serving.joint_model(workspace, study, features=features)
+    if not workspace.has_current_model(serving.JOINT_MODEL, serving.model_fingerprint(workspace, study)):
+        base = fit_boosted_joint(features, study, base.settings)
+    serving.train_weather_model(workspace, study, features, station)
+
+    variants = {"base": base, "weather": load_model(workspace.models, serving.WEATHER_MODEL)}
+    holdout = features.where(within(HOUR, study.holdout))
+    scored = serving.model_inputs(workspace, variants["weather"], holdout, study.holdout)
     for name, model in variants.items():
         scored = model.predict(scored, name)
     rows = [
@@ -118,24 +118,16 @@ def tree_tuning_search(
     data_dir: str,
     *,
     study: Study = FULL_STUDY,
-    depths: Sequence[int] = (3, 6),
-    learning_rates: Sequence[float] = (0.1, 0.3),
+    depths: Sequence[int] = serving.TUNING_DEPTHS,
+    learning_rates: Sequence[float] = serving.TUNING_RATES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Choose depth and learning rate on the validation hours, store the winner, and test only it on the holdout."""
     workspace = open_workspace(spark, data_dir, output_dir)
     features = steps.study_features(workspace, study, study.warmed_up, reread=True)
-    grid = [JOINT_TREES._replace(max_depth=d, learning_rate=rate) for d, rate in product(depths, learning_rates)]
-    models = fit_candidates(features, study, grid)
-
-    scored = features.where(within(HOUR, study.validation))
-    names = [f"candidate_{index}" for index in range(len(grid))]
-    for name, model in zip(names, models):
-        scored = model.predict(scored, name)
-    n_rows, naive_error, *errors = scored.agg(F.count("*"), rmse(NAIVE), *map(rmse, names)).first()
-    best = errors.index(min(errors)) if n_rows else 0
-    save_model(models[best], workspace.models, "joint_tree_tuned")
-
+    grid, errors, naive_error, n_rows, best = serving.train_tuned_model(
+        workspace, study, features, depths, learning_rates
+    )
     rows = [
         F.struct(
             F.lit(index + 1).cast("long").alias("candidate"),
@@ -149,7 +141,7 @@ def tree_tuning_search(
         )
         for index, settings in enumerate(grid)
     ]
-    holdout = models[best].predict(features.where(within(HOUR, study.holdout)))
+    holdout = load_model(workspace.models, serving.TUNED_MODEL).predict(features.where(within(HOUR, study.holdout)))
     return holdout.agg(F.array(*rows).alias("candidates")).select(F.inline("candidates"))
 
 

@@ -10,24 +10,27 @@ from pyspark.sql import functions as F
 from curbcast.columns import COUNT, FEATURES, HOUR, NAIVE, SPLIT, ZONE
 from curbcast.functions.numeric import added
 from curbcast.models.encoding import CODE, ZoneEncoding, encode_categoricals
-from curbcast.operators import panel, zones
+from curbcast.operators import zones
 from curbcast.operators.features import day_ahead_features, month_start_features
 from curbcast.operators.holidays import holiday_calendar
 from curbcast.operators.splits import training_frame
 from curbcast.operators.weather import STATION, daily_weather, join_daily_covariates
 from curbcast.plans import steps
-from curbcast.sources.inputs import HOLIDAYS, WEATHER, ZONES, read_trips
+from curbcast.sources.inputs import HOLIDAYS, WEATHER, ZONES
 from curbcast.sources.tables import materialize, require_equal
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, Span, Study
 
 # Trips in the trial month that make a zone busy: the standard floor first, then three lower ones.
-VOLUME_FLOORS = (7400, 1000, 200, 20)
+VOLUME_FLOORS = (zones.BUSY_ZONE_TRIPS, 1000, 200, 20)
 
 
-def bucket_counts(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def bucket_counts(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Count pickups per zone by hour and by day. Empty buckets have no row."""
-    hourly = panel.bucket_counts(read_trips(spark, data_dir), span, time="bucket_start")
+    workspace = open_workspace(spark, data_dir, output_dir)
+    hourly = steps.current_counts(workspace, span).withColumnRenamed(HOUR, "bucket_start")
     midnight = F.to_date("bucket_start").cast("timestamp_ntz")
     daily = hourly.groupBy(ZONE, midnight.alias("bucket_start")).agg(F.sum(COUNT).alias(COUNT))
     return hourly.select(F.lit("hour").alias("grain"), "*").union(daily.select(F.lit("day"), "*"))
@@ -37,8 +40,9 @@ def dense_hourly_panel(
     spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
 ) -> DataFrame:
     """Store one unbroken hourly demand series per zone."""
-    demand = panel.hourly_panel(read_trips(spark, data_dir), span)
-    return materialize(demand, open_workspace(spark, data_dir, output_dir).path("hourly_demand"))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    demand = steps.current_panel(workspace, span)
+    return materialize(demand, workspace.path("hourly_demand"))
 
 
 def busy_zone_selection(
@@ -50,21 +54,31 @@ def busy_zone_selection(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store, for each volume floor, the zones that reach it in the trial month, busiest first."""
-    busy = zones.volume_floor(zones.zone_volumes(read_trips(spark, data_dir), span), floors)
-    path = open_workspace(spark, data_dir, output_dir).path("busy_zones")
+    workspace = open_workspace(spark, data_dir, output_dir)
+    busy = zones.volume_floor(zones.zone_volumes(steps.current_trips(workspace, span), span), floors)
+    path = workspace.path("busy_zones")
     return materialize(busy.withColumnRenamed("trips", "jan_trips"), path)
 
 
 def volume_floor_audit(
-    spark: SparkSession, data_dir: str, *, span: Span = TRIAL_STUDY.span, floors: Sequence[int] = VOLUME_FLOORS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    span: Span = TRIAL_STUDY.span,
+    floors: Sequence[int] = VOLUME_FLOORS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Show how many zones and trips each volume floor keeps and drops."""
-    return zones.volume_floor_audit(zones.zone_volumes(read_trips(spark, data_dir), span), floors)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return zones.volume_floor_audit(zones.zone_volumes(steps.current_trips(workspace, span), span), floors)
 
 
-def zone_attribute_join(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def zone_attribute_join(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Label the hourly counts with zone name and borough, from a lookup that repeats and lacks zones."""
-    counts = panel.bucket_counts(read_trips(spark, data_dir), span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    counts = steps.current_counts(workspace, span)
     return zones.join_key_attributes(counts, ZONES.read(spark, data_dir), ["zone_name", "borough"])
 
 
@@ -87,11 +101,17 @@ def hourly_feature_table(
 
 
 def weather_feature_table(
-    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, station: str = STATION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    span: Span = FULL_STUDY.span,
+    station: str = STATION,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give every zone-hour one station's weather of the same day and, free of leakage, of the day before."""
+    workspace = open_workspace(spark, data_dir, output_dir)
     daily = daily_weather(WEATHER.read(spark, data_dir), station)
-    same_day = join_daily_covariates(panel.hourly_panel(read_trips(spark, data_dir), span), daily, span)
+    same_day = join_daily_covariates(steps.current_panel(workspace, span), daily, span)
     return join_daily_covariates(same_day, daily, span, days_back=1, suffix="_prev_day")
 
 
@@ -99,13 +119,17 @@ def day_ahead_feature_table(
     spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
 ) -> DataFrame:
     """Store features for forecasts issued at midnight for the whole day, using nothing from that day."""
-    features = day_ahead_features(panel.hourly_panel(read_trips(spark, data_dir), span))
-    return materialize(features, open_workspace(spark, data_dir, output_dir).path("day_ahead_features"))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    features = day_ahead_features(steps.current_panel(workspace, span))
+    return materialize(features, workspace.path("day_ahead_features"))
 
 
-def point_in_time_features(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Set features as known at each month's start beside their final values, to show what late files leak."""
-    return month_start_features(read_trips(spark, data_dir), span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return month_start_features(steps.current_trips(workspace), span)
 
 
 def training_frame_export(
@@ -132,7 +156,7 @@ def zone_category_codes(
     """Learn and store zone categories from the trips before the cut-off, and encode every zone with them."""
     workspace = open_workspace(spark, data_dir, output_dir)
     per_zone = zones.zone_volumes(
-        read_trips(spark, data_dir), study.span, train_trips=study.history, holdout_trips=study.holdout
+        steps.current_trips(workspace, study.span), study.span, train_trips=study.history, holdout_trips=study.holdout
     )
     volumes = materialize(per_zone, workspace.path("zone_volumes"))
     workspace.models.save("zone_codes", encode_categoricals(volumes, "train_trips").write, {})

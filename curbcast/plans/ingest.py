@@ -84,7 +84,7 @@ def raw_union_widened(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 def trip_table_build(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Combine the years into the date-partitioned trip table, and check that no row was lost."""
-    return steps.store_trips(open_workspace(spark, data_dir, output_dir), reuse=False).read()
+    return steps.store_trips(open_workspace(spark, data_dir, output_dir), reuse=False).drop(FILE_MONTH)
 
 
 def trip_range_scan(
@@ -94,8 +94,8 @@ def trip_range_scan(
 
     The table is built first if the workspace holds no current one.
     """
-    table = steps.store_trips(open_workspace(spark, data_dir, output_dir))
-    return filter_events(scan_time_range(table, span), span).select(PICKUP, ZONE)
+    trips = steps.store_trips(open_workspace(spark, data_dir, output_dir))
+    return filter_events(scan_time_range(trips, span), span).select(PICKUP, ZONE)
 
 
 def trip_validation(

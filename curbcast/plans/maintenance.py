@@ -1,31 +1,36 @@
 """Keeping stored tables right as repairs, late files and new forecast runs arrive.
 
-Each job fills its table on the first run only. With the same ``output_dir``, a rerun picks up where
-a stopped one ended and otherwise changes nothing.
+The jobs work on the trip, count, feature and forecast tables that all other jobs read, and fill one only if
+it is missing. With the same ``output_dir``, a rerun picks up where a stopped one ended and otherwise changes
+nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.columns import COUNT, FILE_MONTH, HOUR, PICKUP, PICKUP_DATE, ZONE
+from curbcast.columns import COUNT, FEATURES, FILE_MONTH, HOUR, PICKUP, PICKUP_DATE, ZONE
 from curbcast.models.baselines import repeat_last_week
-from curbcast.operators.features import build_features
-from curbcast.operators.maintenance import add_counts, backfill_dates, reload_file, upsert_forecast_run
-from curbcast.operators.panel import bucket_counts, hourly_panel
-from curbcast.operators.refresh import Refresh, past_refreshes, refresh_features, refreshed_rows
-from curbcast.operators.trips import normalize_events
-from curbcast.session import cached, checkpointed
+from curbcast.operators.maintenance import backfill_dates, upsert_forecast_run
+from curbcast.operators.metrics import accuracy_so_far
+from curbcast.operators.refresh import PREVIOUS, past_refreshes, refreshed_rows
+from curbcast.operators.trips import normalize_events, union_all
+from curbcast.plans import serving, steps, upkeep
+from curbcast.plans.steps import COUNTS_TABLE, FEATURE_TABLE, TRIP_TABLE
+from curbcast.plans.upkeep import Delivery
+from curbcast.session import cached, checkpointed, scratch_folder
 from curbcast.sources import layouts
-from curbcast.sources.inputs import HOLIDAYS, MIRROR, MIRRORED_YEAR, read_trips, yearly_paths
-from curbcast.sources.layouts import with_month
-from curbcast.sources.tables import CREATED, materialize, read_table
-from curbcast.sources.workspace import open_workspace
-from curbcast.timeline import FULL_STUDY, WEEK_HOURS, Span, Study, as_datetime
+from curbcast.sources.inputs import MIRROR, MIRRORED_YEAR, read_trips, yearly_paths
+from curbcast.sources.layouts import scan_hours, with_month
+from curbcast.sources.tables import materialize, read_table
+from curbcast.sources.workspace import Workspace, open_workspace
+from curbcast.timeline import FULL_STUDY, WEEK_HOURS, Span, Study, as_datetime, month_after
 
 # Tables start from the years before this one. From this year on, files are taken in as they land.
 FIRST_OPEN_YEAR = 2026
@@ -40,8 +45,10 @@ def mirror_backfill(
         timed = trips.where(F.col(PICKUP).isNotNull())
         return normalize_events(timed.withColumn("origin", F.lit(origin)), keep=["origin"])
 
-    table = layouts.sourced_trip_table(spark, open_workspace(spark, data_dir, output_dir).path("mirrored_trips"))
-    table.create_once(table_rows(MIRROR.read(spark, data_dir), "mirror"))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    table = layouts.sourced_trip_table(spark, workspace.path("mirrored_trips"))
+    mirrored = table_rows(MIRROR.read(spark, data_dir), "mirror")
+    workspace.build("mirrored_trips", workspace.fingerprint([MIRROR]), lambda _: table.replace(mirrored))
     backfill_dates(table, table_rows(read_trips(spark, data_dir, [year]), "source"))
     return table.read().drop(PICKUP_DATE)
 
@@ -60,19 +67,50 @@ def monthly_file_reload(
     """
 
     def rows_per_file_and_date(name: str) -> DataFrame:
-        dated = table.read().where(F.col(PICKUP_DATE).isNotNull())
+        dated = upkeep.loaded(workspace).trips.where(F.col(PICKUP_DATE).isNotNull())
         return dated.groupBy(FILE_MONTH, PICKUP_DATE).agg(F.count("*").alias(name))
 
-    trips = read_trips(spark, data_dir)
-    table = layouts.delivered_trip_table(spark, open_workspace(spark, data_dir, output_dir).path("delivered_trips"))
-    table.create_once(normalize_events(trips if first_load is None else first_load, keep=[FILE_MONTH]))
-
+    workspace = open_workspace(spark, data_dir, output_dir)
+    landed = _start_trip_table(workspace, first_load)
     before = checkpointed(rows_per_file_and_date("rows_before"))
     for month in (as_datetime(month).date() for month in file_months):
-        reload_file(table, month, normalize_events(trips.where(F.col(FILE_MONTH) == month), keep=[FILE_MONTH]))
+        upkeep.update_trips(workspace, landed.only([month]), again=[month])
     return before.join(rows_per_file_and_date("rows_after"), [FILE_MONTH, PICKUP_DATE], "right").fillna(0)
 
 
+def refetched_file_repair(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    file_month: str | date,
+    span: Span = FULL_STUDY.span,
+    region: str = FULL_STUDY.region,
+    first_load: DataFrame | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Carry a re-fetched monthly file through the stored trips, counts and features, and show the rows it changed.
+
+    Tables that do not exist yet start from the trips in ``first_load``, by default all there are.
+    """
+    workspace, month = open_workspace(spark, data_dir, output_dir), as_datetime(file_month).date()
+    fetched = _start_trip_table(workspace, first_load).only([month])
+    if not (workspace.state(COUNTS_TABLE) and workspace.state(FEATURE_TABLE)):
+        trips = upkeep.loaded(workspace)
+        upkeep.update_counts(workspace, trips, span)
+        upkeep.update_features(workspace, trips, span, region)
+
+    upkeep.update_trips(workspace, fetched)
+    trips, label = upkeep.loaded(workspace), f"repair-{workspace.fingerprint([], fetched.ledger.to_json())}"
+    upkeep.update_counts(workspace, trips, span)
+    upkeep.check_counts(workspace, trips, span)
+    upkeep.update_features(workspace, trips, span, region, label)
+
+    table = steps.feature_table(workspace)
+    changed = refreshed_rows(table, max((name for name in past_refreshes(table) if name.endswith(label)), default=label))
+    stored = table.read(table.partitions_of(with_month(changed)))
+    return changed.select(ZONE, HOUR, PREVIOUS).join(stored.drop(table.partition), [ZONE, HOUR])
+
+
 def hourly_counts_merge(
     spark: SparkSession,
     data_dir: str,
@@ -84,19 +122,18 @@ def hourly_counts_merge(
     """Merge newly landed monthly files one by one into the stored hourly counts.
 
     Late trips add to old hours, and a file that was merged before is skipped. The result shows what
-    the merges have done to each zone-hour since the table was created.
+    the merges have done to each zone-hour since the first of them.
     """
     workspace = open_workspace(spark, data_dir, output_dir)
-    closed, landed = _closed_and_open_years(spark, data_dir, first_open_year)
-    table, start_path = layouts.counts_table(spark, workspace.path("hourly_counts")), workspace.path("counts_at_start")
-    if not table.has_applied(CREATED):
-        table.create_once(materialize(with_month(bucket_counts(closed, span)), start_path))
-
-    for month in _file_months(landed):
-        add_counts(table, bucket_counts(landed.where(F.col(FILE_MONTH) == month), span), f"file-{month}")
-
-    start = read_table(spark, start_path, table.schema).select(ZONE, HOUR, F.col(COUNT).alias("previous_count"))
-    previous = F.col("previous_count")
+    table = steps.counts_table(workspace)
+    if not workspace.state(COUNTS_TABLE):
+        upkeep.update_counts(workspace, _closed_years(workspace, first_open_year), span)
+    workspace.build("counts_at_start", workspace.state(COUNTS_TABLE)["build_id"], partial(materialize, table.read()))
+    upkeep.update_counts(workspace, _all_trips(workspace), span)
+
+    start = read_table(spark, workspace.path("counts_at_start"), table.schema)
+    start = start.select(ZONE, HOUR, F.col(COUNT).alias(PREVIOUS))
+    previous = F.col(PREVIOUS)
     action = F.when(previous.isNull(), "inserted").when(F.col(COUNT) > previous, "updated").otherwise("unchanged")
     return table.read().join(start, [ZONE, HOUR], "left").select(ZONE, HOUR, previous, COUNT, action.alias("action"))
 
@@ -114,27 +151,56 @@ def feature_table_refresh(
 
     Returns the rows that the latest refresh inserted or updated.
     """
-    closed, landed = _closed_and_open_years(spark, data_dir, first_open_year)
-    holidays, first_span = HOLIDAYS.read(spark, data_dir), Span(span.start, datetime(first_open_year, 1, 1))
-    table = layouts.feature_table(spark, open_workspace(spark, data_dir, output_dir).path("refreshed_features"))
-    table.create_once(with_month(build_features(closed, holidays, first_span, region)))
-
-    past = past_refreshes(table)
-    stored_span = Span.of(span.start, past[-1].span_end) if past else first_span
-    new_months = [month for month in _file_months(landed) if all(str(month) not in done.file_names for done in past)]
-    if past and not new_months and stored_span == span:
-        return refreshed_rows(table, past[-1].name)
-
-    is_new = F.col(FILE_MONTH).isin(new_months)
-    refresh = Refresh(
-        name=f"refresh-{len(past) + 1:06d}",
-        new_trips=landed.where(is_new),
-        earlier_trips=closed.unionByName(landed.where(~is_new)),
-        stored_span=stored_span,
-        span=span,
-        file_names=[str(month) for month in new_months],
-    )
-    return refresh_features(table, refresh, holidays, region)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    if not workspace.state(FEATURE_TABLE):
+        first_span = Span(span.start, datetime(first_open_year, 1, 1))
+        upkeep.update_features(workspace, _closed_years(workspace, first_open_year), first_span, region)
+    upkeep.update_features(workspace, _all_trips(workspace), span, region)
+
+    table = steps.feature_table(workspace)
+    action = F.when(F.col(PREVIOUS).isNull(), "inserted").otherwise("updated").alias("action")
+    return refreshed_rows(table, max(past_refreshes(table), default="none")).select(ZONE, HOUR, action, COUNT, *FEATURES)
+
+
+def monthly_forecast_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    model_name: str = serving.JOINT_MODEL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Carry each month's file from the cut-off on through trips, features and forecasts, and score every zone so far.
+
+    Tables and a model that are missing start from the files before the cut-off. A cycle never trains.
+    Earlier cycles keep their stored scores, while the last one also takes in files that have changed since.
+    """
+    workspace = open_workspace(spark, data_dir, output_dir or scratch_folder(spark))
+    landed, features = upkeep.landed(workspace), steps.feature_table(workspace)
+
+    def advance(end: datetime) -> Span:
+        reached = upkeep.feature_span(workspace).end if workspace.state(FEATURE_TABLE) else end
+        span = Span(study.span.start, max(end, reached))
+        due = [month for month in landed.ledger.file_months if as_datetime(month) < span.end]
+        upkeep.update_trips(workspace, landed.only(due))
+        upkeep.update_features(workspace, upkeep.loaded(workspace), span, study.region)
+        return span
+
+    if not (workspace.state(FEATURE_TABLE) and workspace.models.find(model_name)):
+        advance(study.cutoff)
+    model = serving.joint_model(workspace, study, model_name, scan_hours(features, study.learning))
+
+    def cycle(end: datetime) -> DataFrame:
+        name = f"cycle_scores/model_name={model_name}/span_end={end.date()}"
+        identity = workspace.fingerprint([], model.folder, study.cutoff)
+        if end == study.span.end or not workspace.holds(name, identity):
+            serving.update_forecasts(workspace, replace(study, span=advance(end)), model, model_name)
+            forecasts = scan_hours(serving.forecast_table(workspace, model_name), Span(study.cutoff, end))
+            scores = accuracy_so_far(scan_hours(features, study.history), forecasts)
+            workspace.build(name, identity, partial(materialize, scores), reuse=False)
+        return spark.read.parquet(workspace.path(name)).select(F.lit(end.date()).alias("span_end"), "*")
+
+    return union_all(cycle(min(month_after(as_datetime(month)), study.span.end)) for month in study.holdout.months)
 
 
 def forecast_table_upsert(
@@ -146,20 +212,31 @@ def forecast_table_upsert(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Issue an overlapping forecast run every week of the holdout, keeping the latest forecast per zone-hour."""
-    table = layouts.current_forecast_table(spark, open_workspace(spark, data_dir, output_dir).path("current_forecasts"))
-    recent = hourly_panel(read_trips(spark, data_dir), study.span, study.holdout.widened(before=WEEK_HOURS))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    table = layouts.current_forecast_table(spark, workspace.path("current_forecasts"))
+    recent = steps.current_panel(workspace, study.span, study.holdout.widened(before=WEEK_HOURS))
     with cached(recent) as panel:
         for hours in range(0, study.holdout.hours, WEEK_HOURS):
             upsert_forecast_run(table, repeat_last_week(panel, study.cutoff + timedelta(hours=hours), weeks_ahead))
     return table.read().drop(table.partition)
 
 
-def _closed_and_open_years(spark: SparkSession, data_dir: str, first_open_year: int) -> tuple[DataFrame, DataFrame]:
-    years = yearly_paths(spark, data_dir)
-    closed = [year for year in years if year < first_open_year]
-    return read_trips(spark, data_dir, closed), read_trips(spark, data_dir, years.keys() - closed)
+def _start_trip_table(workspace: Workspace, first_load: DataFrame | None) -> Delivery:
+    """Create the trip table if there is none, and return the trips of the data folder."""
+    landed = upkeep.landed(workspace)
+    if not workspace.state(TRIP_TABLE):
+        upkeep.update_trips(workspace, landed if first_load is None else Delivery.of(first_load))
+    return landed
+
+
+def _closed_years(workspace: Workspace, first_open_year: int) -> Delivery:
+    years = yearly_paths(workspace.spark, workspace.data_dir)
+    return upkeep.landed(workspace, [year for year in years if year < first_open_year])
 
 
-def _file_months(trips: DataFrame) -> list[date]:
-    """The monthly files among the trips, oldest first."""
-    return sorted(row[0] for row in trips.select(FILE_MONTH).distinct().collect())
+def _all_trips(workspace: Workspace) -> Delivery:
+    """Everything that has landed: by way of the trip table if there is one, which takes it in first."""
+    if not workspace.state(TRIP_TABLE):
+        return upkeep.landed(workspace)
+    upkeep.update_trips(workspace, upkeep.landed(workspace))
+    return upkeep.loaded(workspace)

@@ -8,13 +8,30 @@ from pyspark.sql import functions as F
 from curbcast.columns import ALL, ZONE
 from curbcast.operators import quality
 from curbcast.operators.panel import daily_panel
+from curbcast.operators.zones import BUSY_ZONE_TRIPS
+from curbcast.plans import steps
 from curbcast.sources.inputs import MIRROR, MIRRORED_YEAR, read_trips, read_yearly
+from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, Span
 
 
-def monthly_coverage(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def monthly_coverage(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Count trips per month from the span's start on, to expose holes and stray dates after a load."""
-    return quality.monthly_coverage(read_trips(spark, data_dir), span)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return quality.monthly_coverage(steps.current_trips(workspace), span)
+
+
+def stored_load_audit(
+    spark: SparkSession, data_dir: str, *, output_dir: str, span: Span = FULL_STUDY.span, floor: int = BUSY_ZONE_TRIPS
+) -> DataFrame:
+    """Verify a load month by month from the trip and feature tables in ``output_dir``, current or not."""
+    workspace = open_workspace(spark, data_dir, output_dir)
+    if not workspace.state(steps.TRIP_TABLE):
+        raise FileNotFoundError(f"no trip table to audit in {output_dir}")
+    stored = steps.trip_table(workspace).read(), steps.feature_table(workspace).read()
+    return quality.audit_load(read_trips(spark, data_dir), *stored, span.start, floor)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +39,10 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_drift(read_yearly(spark, data_dir))
 
 
-def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_row_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Show how many trips of each monthly file belong to other months, and how many zone-hours they touch."""
-    return quality.late_rows(read_trips(spark, data_dir))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return quality.late_rows(steps.current_trips(workspace))
 
 
 def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,18 +50,24 @@ def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_rows(read_yearly(spark, data_dir))
 
 
-def timeline_holes(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
+def timeline_holes(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
     """Find runs of days with almost no trips citywide, which gap-filling would turn into false zeros.
 
     The city is one series. It is counted in parallel, and has only one row per date from then on.
     """
-    city = read_trips(spark, data_dir).withColumn(ZONE, F.lit(ALL))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    city = steps.current_trips(workspace).withColumn(ZONE, F.lit(ALL))
     return quality.thin_runs(daily_panel(city, span)).drop(ZONE)
 
 
-def zone_outages(spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span) -> DataFrame:
-    """Find each zone's runs of days with almost no trips: local outages that citywide totals hide."""
-    return quality.thin_runs(daily_panel(read_trips(spark, data_dir), span))
+def zone_outages(
+    spark: SparkSession, data_dir: str, *, span: Span = FULL_STUDY.span, output_dir: str | None = None
+) -> DataFrame:
+    """Find the outages, openings and closures of single zones: silences too long for chance at the zone's rate."""
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return quality.improbable_silences(daily_panel(steps.current_trips(workspace, span), span))
 
 
 def mirror_reconciliation(spark: SparkSession, data_dir: str, *, year: int = MIRRORED_YEAR) -> DataFrame:

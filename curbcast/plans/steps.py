@@ -1,133 +1,185 @@
-"""The tables and models that several jobs share: trips, features, the profile and the joint model.
+"""The tables that jobs share: trips, hourly counts, features and the profile.
 
-A job whose purpose is to build one of them always builds it. A job that only needs it takes the stored
-one, if the workspace holds it for the current inputs.
+A job whose purpose is to build one of them always builds it. A job that only needs its rows takes the
+most refined stored table that is current, and the raw files if none is.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from curbcast.columns import COUNT, FILE_MONTH, HOUR, PICKUP, ZONE
 from curbcast.functions.accuracy import total_trips
-from curbcast.functions.numeric import or_zero
-from curbcast.models.forest import TreeSettings
-from curbcast.models.joint import JOINT_TREES, JointModel, fit_boosted_joint, load_model, save_model
 from curbcast.operators.climatology import climatology
-from curbcast.operators.features import build_features
-from curbcast.operators.panel import hourly_panel
-from curbcast.operators.trips import union_sources
-from curbcast.operators.zones import zone_volumes
+from curbcast.operators.features import LOOKBACK, build_features, panel_features
+from curbcast.operators.panel import bucket_counts, hourly_panel, panel_of_counts, spread_zones
+from curbcast.operators.trips import filter_events, union_sources
+from curbcast.operators.zones import distinct_keys
 from curbcast.session import scratch_folder
+from curbcast.sources import layouts
 from curbcast.sources.inputs import HOLIDAYS, RAW_PICKUP, RAW_ZONE, TRIPS, read_trips, read_yearly
-from curbcast.sources.layouts import feature_table, scan_hours, scan_time_range, trip_table, with_month
+from curbcast.sources.layouts import scan_hours, scan_time_range, with_month
+from curbcast.sources.ledger import landed_ledger
 from curbcast.sources.tables import PartitionedTable, materialize, read_table, require_equal
-from curbcast.sources.workspace import Workspace
+from curbcast.sources.workspace import Facts, Workspace
 from curbcast.timeline import Span, Study
 
-logger = logging.getLogger(__name__)
-
 TRIP_TABLE = "trips"
+COUNTS_TABLE = "hourly_counts"
 FEATURE_TABLE = "hourly_features"
 PROFILE_TABLE = "climatology"
-FORECAST_TABLE = "forecasts"
-JOINT_MODEL = "joint_tree"
+
+# A stream's table must change in step with its progress, so no other job writes to these two. All may read them.
+STREAMED_TRIPS = "streams/ingest/trips"
+STREAMED_COUNTS = "streams/hourly_counts/counts"
+
+
+def trip_table(workspace: Workspace) -> PartitionedTable:
+    return layouts.delivered_trip_table(workspace.spark, workspace.path(TRIP_TABLE))
+
+
+def counts_table(workspace: Workspace, name: str = COUNTS_TABLE) -> PartitionedTable:
+    return layouts.counts_table(workspace.spark, workspace.path(name))
 
 
-def store_trips(workspace: Workspace, reuse: bool = True) -> PartitionedTable:
-    """The date-partitioned trip table, checked to hold as many rows as the yearly tables."""
-    table = trip_table(workspace.spark, workspace.path(TRIP_TABLE))
+def feature_table(workspace: Workspace) -> PartitionedTable:
+    return layouts.feature_table(workspace.spark, workspace.path(FEATURE_TABLE))
+
+
+def store_trips(workspace: Workspace, reuse: bool = True) -> DataFrame:
+    """The rows of the date-partitioned trip table, checked to be as many as the yearly tables have."""
+    written = []
 
     def replace(_: str) -> None:
-        trips = union_sources(read_yearly(workspace.spark, workspace.data_dir).values(), RAW_PICKUP, RAW_ZONE)
-        require_equal("rows in the trip table", table.replace(trips).count(), trips.count())
+        yearly = read_yearly(workspace.spark, workspace.data_dir).values()
+        written.append(replace_trips(workspace, union_sources(yearly, RAW_PICKUP, RAW_ZONE, [FILE_MONTH])))
+
+    workspace.build(TRIP_TABLE, workspace.fingerprint([TRIPS]), replace, reuse, **_for_later_upkeep(workspace))
+    return written[0] if written else trip_table(workspace).read()
 
-    workspace.build(TRIP_TABLE, workspace.fingerprint([TRIPS]), replace, reuse)
-    return table
+
+def replace_trips(workspace: Workspace, trips: DataFrame) -> DataFrame:
+    stored = trip_table(workspace).replace(trips)
+    require_equal("rows in the trip table", stored.count(), trips.count())
+    return stored
 
 
 def store_features(workspace: Workspace, span: Span, region: str, reuse: bool = True) -> PartitionedTable:
-    """The feature table, checked to have every hour of every zone and to count every trip."""
-    table = feature_table(workspace.spark, workspace.path(FEATURE_TABLE))
+    """The feature table of all trips."""
+    workspace.build(
+        FEATURE_TABLE,
+        features_fingerprint(workspace, span, region),
+        lambda _: replace_features(workspace, current_trips(workspace, span), span, region),
+        reuse,
+        **feature_facts(workspace, span, region),
+        **_for_later_upkeep(workspace),
+    )
+    return feature_table(workspace)
+
+
+def replace_features(workspace: Workspace, trips: DataFrame, span: Span, region: str) -> None:
+    """Write the feature table, and check that it has every hour of each zone and counts every trip."""
+    usable, scanned = filter_events(trips, span).select(PICKUP, ZONE), Observation()
+    holidays = HOLIDAYS.read(workspace.spark, workspace.data_dir)
+    features = build_features(usable.observe(scanned, F.count("*").alias("trips")), holidays, span, region)
+    stored = feature_table(workspace).replace(with_month(features))
+    n_rows, n_zones, counted = stored.agg(F.count("*"), F.count_distinct(ZONE), total_trips()).first()
+    require_equal("rows in the feature table", n_rows, n_zones * span.hours)
+    # A retried stage is observed twice and an empty one not at all. Only then are the trips counted again.
+    if not n_rows or scanned.get["trips"] != counted:
+        require_equal("trips in the feature table", counted, usable.count())
+
+
+def features_fingerprint(workspace: Workspace, span: Span, region: str) -> str:
+    return workspace.fingerprint([TRIPS, HOLIDAYS], span, region)
 
-    def replace(_: str) -> None:
-        trips, holidays = _trips(workspace, span), HOLIDAYS.read(workspace.spark, workspace.data_dir)
-        stored = table.replace(with_month(build_features(trips, holidays, span, region)))
-        n_rows, counted = stored.agg(F.count("*"), total_trips()).first()
-        n_zones, n_trips = zone_volumes(trips, span).agg(F.count("*"), or_zero(F.sum("trips"))).first()
-        require_equal("rows in the feature table", n_rows, n_zones * span.hours)
-        require_equal("trips in the feature table", counted, n_trips)
 
-    workspace.build(FEATURE_TABLE, _features_fingerprint(workspace, span, region), replace, reuse)
-    return table
+def feature_facts(workspace: Workspace, span: Span, region: str) -> Facts:
+    """A feature table's span and region, and a digest of what only a rebuild can change."""
+    return {"span": span.bounds, "region": region, "calendar": workspace.fingerprint([HOLIDAYS], span.start, region)}
+
+
+def current_trips(workspace: Workspace, span: Span | None = None) -> DataFrame:
+    """All trips, or with a ``span`` at least those in it that have a zone, read from just its dates if stored."""
+    fingerprint = workspace.fingerprint([TRIPS])
+    if workspace.holds(TRIP_TABLE, fingerprint):
+        trips = trip_table(workspace).read()
+        return scan_time_range(trips, span) if span else trips
+    if span and workspace.holds(STREAMED_TRIPS, fingerprint):
+        if Span.of(*workspace.state(STREAMED_TRIPS)["span"]).covers(span):
+            return scan_time_range(layouts.trip_table(workspace.spark, workspace.path(STREAMED_TRIPS)).read(), span)
+    return read_trips(workspace.spark, workspace.data_dir)
+
+
+def current_counts(workspace: Workspace, span: Span) -> DataFrame:
+    """The trips of each zone-hour of the span that has any."""
+    stored = _stored_counts(workspace, span)
+    return bucket_counts(current_trips(workspace, span), span) if stored is None else stored
+
+
+def current_panel(workspace: Workspace, span: Span, period: Span | None = None) -> DataFrame:
+    """The count of every hour of ``period``, by default the span, for every zone that has a trip in the span."""
+    period = period or span
+    if span.covers(period) and _has_panel(workspace, span):
+        return spread_zones(scan_hours(feature_table(workspace), period).select(ZONE, HOUR, COUNT))
+    counts = _stored_counts(workspace, span)
+    if counts is not None:
+        return panel_of_counts(counts, period)
+    return hourly_panel(current_trips(workspace, span), span, period)
+
+
+def current_zones(workspace: Workspace, span: Span) -> DataFrame:
+    """The zones that have a trip in the span. Any one hour of the feature table lists them all."""
+    if _has_panel(workspace, span):
+        return scan_hours(feature_table(workspace), Span.starting(span.start, 1)).select(ZONE)
+    return distinct_keys(current_trips(workspace, span), span)
 
 
 def study_features(workspace: Workspace, study: Study, period: Span, reread: bool = False) -> DataFrame:
-    """The feature rows of a period: from the feature table if it is current, otherwise from the trips.
+    """The feature rows of a period: from the feature table if it is current, otherwise computed.
 
     With ``reread``, rows that have to be computed are stored for a caller that reads them several times.
     """
-    spark = workspace.spark
-    if workspace.holds(FEATURE_TABLE, _features_fingerprint(workspace, study.span, study.region)):
-        return scan_hours(feature_table(spark, workspace.path(FEATURE_TABLE)), period)
-    holidays = HOLIDAYS.read(spark, workspace.data_dir)
-    features = build_features(_trips(workspace, study.span), holidays, study.span, study.region, period)
-    return materialize(features, scratch_folder(spark)) if reread else features
+    if workspace.holds(FEATURE_TABLE, features_fingerprint(workspace, study.span, study.region)):
+        return scan_hours(feature_table(workspace), period)
+    panel = current_panel(workspace, study.span, period.widened(before=LOOKBACK).clipped(study.span))
+    features = panel_features(panel, HOLIDAYS.read(workspace.spark, workspace.data_dir), period, study.region)
+    return materialize(features, scratch_folder(workspace.spark)) if reread else features
 
 
 def demand_profile(workspace: Workspace, span: Span) -> DataFrame:
-    """The typical-demand profile: the stored one if it is current, otherwise computed from the trips."""
-    profile = climatology(hourly_panel(_trips(workspace, span), span))
+    """The typical-demand profile: the stored one if it is current, otherwise computed."""
     if workspace.holds(PROFILE_TABLE, workspace.fingerprint([TRIPS], span)):
-        return read_table(workspace.spark, workspace.path(PROFILE_TABLE), profile.schema)
-    return profile
+        return stored_profile(workspace)
+    return climatology(current_panel(workspace, span))
 
 
 def store_profile(workspace: Workspace, span: Span, reuse: bool = True) -> DataFrame:
-    """The typical-demand profile as a stored table."""
-    profile = climatology(hourly_panel(_trips(workspace, span), span))
-    workspace.build(PROFILE_TABLE, workspace.fingerprint([TRIPS], span), lambda path: materialize(profile, path), reuse)
-    return read_table(workspace.spark, workspace.path(PROFILE_TABLE), profile.schema)
-
+    """The typical-demand profile as a stored table, sorted so that a reader of one zone skips the others."""
 
-def trees_fingerprint(workspace: Workspace, study: Study) -> str:
-    """Tree settings are no part of this: whichever model was last trained on these inputs stays in service."""
-    return workspace.fingerprint([TRIPS, HOLIDAYS], study)
+    def replace(path: str) -> None:
+        materialize(climatology(current_panel(workspace, span)).sortWithinPartitions(ZONE), path)
 
+    workspace.build(PROFILE_TABLE, workspace.fingerprint([TRIPS], span), replace, reuse)
+    return stored_profile(workspace)
 
-def train_joint_model(
-    workspace: Workspace, study: Study, features: DataFrame, settings: TreeSettings = JOINT_TREES
-) -> JointModel:
-    """Fit the joint model and store it in place of the previous one."""
-    logger.info("training %s", JOINT_MODEL)
-    fingerprint = trees_fingerprint(workspace, study)
-    model = fit_boosted_joint(features, study, settings)
-    save_model(model, workspace.models, JOINT_MODEL, fingerprint)
-    return model
 
+def stored_profile(workspace: Workspace) -> DataFrame:
+    return read_table(workspace.spark, workspace.path(PROFILE_TABLE), layouts.PROFILE)
 
-def joint_model(workspace: Workspace, study: Study, features: DataFrame | None = None) -> JointModel:
-    """Load the joint model by name. If no current one is stored, train it first, on ``features`` if given."""
-    if not workspace.models.holds(JOINT_MODEL, trees_fingerprint(workspace, study)):
-        if features is None:
-            features = study_features(workspace, study, study.learning, reread=True)
-        train_joint_model(workspace, study, features)
-    return load_model(workspace.models, JOINT_MODEL)
 
+def _has_panel(workspace: Workspace, span: Span) -> bool:
+    region = workspace.state(FEATURE_TABLE).get("region")
+    return region is not None and workspace.holds(FEATURE_TABLE, features_fingerprint(workspace, span, region))
 
-def scored_holdout(workspace: Workspace, study: Study) -> DataFrame:
-    """The holdout's feature rows with the stored joint model's ``prediction``."""
-    return joint_model(workspace, study).predict(study_features(workspace, study, study.holdout))
 
-
-def _trips(workspace: Workspace, span: Span) -> DataFrame:
-    """Trips that cover the span: just its dates of the trip table if that is current, otherwise the raw rows."""
-    if workspace.holds(TRIP_TABLE, workspace.fingerprint([TRIPS])):
-        return scan_time_range(trip_table(workspace.spark, workspace.path(TRIP_TABLE)), span)
-    return read_trips(workspace.spark, workspace.data_dir)
+def _stored_counts(workspace: Workspace, span: Span) -> DataFrame | None:
+    for name in (COUNTS_TABLE, STREAMED_COUNTS):
+        if workspace.state(name) and workspace.holds(name, workspace.fingerprint([TRIPS], span)):
+            return scan_hours(counts_table(workspace, name), span)
+    return None
 
 
-def _features_fingerprint(workspace: Workspace, span: Span, region: str) -> str:
-    return workspace.fingerprint([TRIPS, HOLIDAYS], span, region)
+def _for_later_upkeep(workspace: Workspace) -> Facts:
+    return {"ledger": landed_ledger(workspace).to_json()} if workspace.is_lasting else {}

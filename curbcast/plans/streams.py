@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.plans import steps
+from curbcast.plans import serving, steps
 from curbcast.sources import layouts
 from curbcast.sources.inputs import REQUESTS, TRIPS, as_trips
-from curbcast.sources.layouts import MONTH, with_month
+from curbcast.sources.layouts import MONTH
 from curbcast.sources.tables import read_table
-from curbcast.sources.workspace import open_workspace
+from curbcast.sources.workspace import Workspace, open_workspace
 from curbcast.streaming.next_hour import NEXT_HOUR_SCHEMA, track_next_hour
-from curbcast.streaming.runner import catch_up, file_stream
-from curbcast.streaming.serving import answer_requests, score_features
+from curbcast.streaming.runner import catch_up, file_stream, rows_tallied, tally_rows
+from curbcast.streaming.serving import answer_requests, land_changes, score_features
 from curbcast.streaming.trips import count_trips, ingest_trips, monitor_errors, quarantine_trips
 from curbcast.timeline import FULL_STUDY, Span, Study
 
@@ -30,13 +30,17 @@ def stream_trip_ingest(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append trip files to the date-partitioned trip table exactly once, and unusable rows to a quarantine."""
-    home = open_workspace(spark, data_dir, output_dir).path("streams/ingest")
-    trips, table = _trip_stream(spark, data_dir, files_per_batch), layouts.trip_table(spark, f"{home}/trips")
+    workspace = open_workspace(spark, data_dir, output_dir)
+    home, fingerprint = workspace.path("streams/ingest"), workspace.fingerprint([TRIPS])
+    trips = _trip_stream(spark, data_dir, files_per_batch)
+    table = layouts.trip_table(spark, workspace.path(steps.STREAMED_TRIPS))
     catch_up(
         spark,
         ingest_trips(trips, span, table, f"{home}/progress"),
         quarantine_trips(trips, span, f"{home}/quarantine", f"{home}/quarantine_progress"),
+        tally_rows(trips, f"{home}/tally"),
     )
+    _offer_to_readers(workspace, steps.STREAMED_TRIPS, fingerprint, span, rows_tallied(spark, f"{home}/tally"))
     return table.read()
 
 
@@ -49,9 +53,11 @@ def stream_hourly_counts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the hourly counts per zone up to date as trip files arrive, however late their trips are."""
-    home = open_workspace(spark, data_dir, output_dir).path("streams/hourly_counts")
-    counts = layouts.counts_table(spark, f"{home}/counts")
-    catch_up(spark, count_trips(_trip_stream(spark, data_dir, files_per_batch), span, counts, f"{home}/progress"))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    home, fingerprint = workspace.path("streams/hourly_counts"), workspace.fingerprint([TRIPS], span)
+    trips, counts = _trip_stream(spark, data_dir, files_per_batch), steps.counts_table(workspace, steps.STREAMED_COUNTS)
+    catch_up(spark, count_trips(trips, span, counts, f"{home}/progress"), tally_rows(trips, f"{home}/tally"))
+    _offer_to_readers(workspace, steps.STREAMED_COUNTS, fingerprint, span, rows_tallied(spark, f"{home}/tally"))
     return counts.read().drop(MONTH)
 
 
@@ -109,21 +115,37 @@ def stream_model_scoring(
     data_dir: str,
     *,
     study: Study = FULL_STUDY,
+    model_name: str = serving.JOINT_MODEL,
     files_per_batch: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score feature rows with the stored joint model as they land, starting with those of the holdout."""
-    workspace = open_workspace(spark, data_dir, output_dir)
-    home = workspace.path("streams/scoring")
-    model = steps.joint_model(workspace, study)
-    landed = layouts.feature_table(spark, f"{home}/features")
-    landed.create_once(with_month(steps.study_features(workspace, study, study.holdout)))
+    """Land the holdout's feature rows that are new or corrected, and score them into the model's forecast table.
 
-    features = file_stream(spark, f"{landed.path}/{MONTH}=*", landed.schema, files_per_batch)
-    forecasts = layouts.forecast_table(spark, f"{home}/{steps.FORECAST_TABLE}")
+    After another model version or cut-off, or if another job replaced the forecasts, a new feed starts.
+    """
+    workspace = open_workspace(spark, data_dir, output_dir)
+    model, name = serving.joint_model(workspace, study, model_name), serving.forecasts_of(model_name)
+    forecasts, state = serving.forecast_table(workspace, model_name), workspace.state(name)
+    facts = serving.forecast_facts(workspace, model.folder, study)
+    if state.get("model") != model.folder or not study.holdout.covers(Span.of(*state["period"])):
+        forecasts.replace(forecasts.read().limit(0))
+    workspace.record(name, **{**facts, "fingerprint": None})
+
+    home = workspace.path(f"streams/scoring/{workspace.state(name)['build_id']}")
+    landed = land_changes(serving.holdout_inputs(workspace, model, study), f"{home}/features")
+    features = file_stream(spark, f"{home}/features/*.parquet", landed, files_per_batch)
     catch_up(spark, score_features(features, model, forecasts, f"{home}/progress"))
+    workspace.record(name, **facts)
     return forecasts.read().drop(MONTH)
 
 
+def _offer_to_readers(workspace: Workspace, name: str, fingerprint: str, span: Span, n_streamed: int) -> None:
+    """Mark a stream's table as current, unless its span changed or a file did after the stream had read it."""
+    if workspace.is_lasting:
+        same_span = workspace.state(name).get("span", span.bounds) == span.bounds
+        is_whole = same_span and n_streamed == TRIPS.read(workspace.spark, workspace.data_dir).count()
+        workspace.record(name, fingerprint=fingerprint if is_whole else None, span=span.bounds if same_span else None)
+
+
 def _trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     return as_trips(file_stream(spark, TRIPS.path(data_dir), TRIPS.schema, files_per_batch))

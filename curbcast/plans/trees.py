@@ -1,6 +1,6 @@
 """Training, storing, evaluating and publishing the boosted-tree models.
 
-Jobs that load the joint model train it first if the workspace holds none for the current inputs.
+Jobs that load a joint model take its name, train a standard one only if none is stored, and never replace one.
 Except in the recursive forecast, trees see each hour's true features, so they forecast one hour ahead.
 """
 
@@ -13,18 +13,19 @@ from curbcast.columns import ALL, COUNT, HOUR, NAIVE, PREDICTION, PUBLISHED_PRED
 from curbcast.functions.accuracy import mae, mse, rmse, total_trips
 from curbcast.functions.wallclock import month_label, within
 from curbcast.models.forest import TreeSettings
-from curbcast.models.joint import JOINT_TREES, forecast_rows, load_model
+from curbcast.models.joint import JOINT_TREES, load_model
 from curbcast.models.recursive import forecast_recursively
 from curbcast.models.specialists import fit_specialists, predict_specialists, specialist_importance
-from curbcast.operators.features import LOOKBACK, build_features, date_features, history_features
+from curbcast.operators.features import LOOKBACK, build_features, panel_features
 from curbcast.operators.metrics import wape_by_key, wape_summary, wape_with_total
-from curbcast.operators.panel import hourly_panel, join_series, select_series
+from curbcast.operators.panel import join_series, select_series
 from curbcast.operators.ranking import POSITION
 from curbcast.operators.splits import HOLDOUT, TRAIN, sequential_split
-from curbcast.plans import steps
+from curbcast.operators.trips import union_all
+from curbcast.plans import serving, steps
+from curbcast.plans.serving import JOINT_MODEL
 from curbcast.session import checkpointed
-from curbcast.sources.inputs import HOLIDAYS, read_trips
-from curbcast.sources.layouts import MONTH, forecast_table
+from curbcast.sources.inputs import HOLIDAYS
 from curbcast.sources.tables import require_equal
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study
@@ -43,11 +44,11 @@ def single_zone_tree(
 ) -> DataFrame:
     """Train and store boosted trees for one zone, and apply them to its training and holdout hours."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    trips = select_series(read_trips(spark, data_dir), [zone])
+    trips = select_series(steps.current_trips(workspace, study.span), [zone])
     holidays = HOLIDAYS.read(spark, data_dir)
     features = checkpointed(build_features(trips, holidays, study.span, study.region, study.warmed_up))
     model = fit_specialists(features, study.learning)
-    workspace.models.save_table(_single_model(zone), model, steps.trees_fingerprint(workspace, study))
+    workspace.models.save_table(_single_model(zone), model, serving.model_fingerprint(workspace, study), study.cutoff)
 
     scored = predict_specialists(workspace.models.load_table(_single_model(zone)), features, PUBLISHED_PREDICTION)
     split = F.when(within(HOUR, study.holdout), HOLDOUT).otherwise(TRAIN)
@@ -60,45 +61,66 @@ def joint_model_train(
     *,
     study: Study = FULL_STUDY,
     settings: TreeSettings = JOINT_TREES,
+    model_name: str = JOINT_MODEL,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train and store the joint model, and report the reloaded model's error in training and validation."""
     workspace = open_workspace(spark, data_dir, output_dir)
     features = steps.study_features(workspace, study, study.learning, reread=True)
-    trained = steps.train_joint_model(workspace, study, features, settings)
-
-    scored = load_model(workspace.models, steps.JOINT_MODEL).predict(features)
-    twice = trained.predict(scored.where(within(HOUR, study.validation)), "as_trained")
-    n_differing = twice.where(F.col(PREDICTION) != F.col("as_trained")).count()
-    require_equal("validation rows that the reloaded model predicts differently", n_differing, 0)
-    return scored.groupBy(sequential_split(study).alias(SPLIT)).agg(
-        F.min(HOUR).alias("first_hour"),
-        F.max(HOUR).alias("last_hour"),
-        *_extent_and_baselines(),
-        rmse(PREDICTION).alias("rmse_model"),
+    trained = serving.train_joint_model(workspace, study, features, settings, model_name)
+
+    scored = load_model(workspace.models, model_name).predict(features)
+    splits = trained.predict(scored, "as_trained").groupBy(sequential_split(study).alias(SPLIT))
+    report = checkpointed(
+        splits.agg(
+            F.min(HOUR).alias("first_hour"),
+            F.max(HOUR).alias("last_hour"),
+            *_extent_and_baselines(),
+            rmse(PREDICTION).alias("rmse_model"),
+            F.count_if(F.col(PREDICTION) != F.col("as_trained")).alias("n_differing"),
+        )
     )
+    n_differing = sum(split.n_differing for split in report.collect())
+    require_equal("rows that the reloaded model predicts differently", n_differing, 0)
+    return report.drop("n_differing")
 
 
 def holdout_wape_report(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    model_name: str = JOINT_MODEL,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Score the joint model against the weekly baseline on the holdout, citywide and per zone, busiest first."""
-    scored = steps.scored_holdout(open_workspace(spark, data_dir, output_dir), study)
+    scored = serving.scored_holdout(open_workspace(spark, data_dir, output_dir), study, model_name)
     return wape_with_total(wape_by_key(scored)).orderBy(F.desc("holdout_trips"), ZONE)
 
 
 def holdout_wape_summary(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    model_name: str = JOINT_MODEL,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Count the zones in which the joint model beats the baseline, and give quantiles of zone WAPE."""
-    return wape_summary(wape_by_key(steps.scored_holdout(open_workspace(spark, data_dir, output_dir), study)))
+    scored = serving.scored_holdout(open_workspace(spark, data_dir, output_dir), study, model_name)
+    return wape_summary(wape_by_key(scored))
 
 
 def tree_holdout_errors(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    model_name: str = JOINT_MODEL,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give the joint model's MAE, MSE and RMSE on the holdout, per month and overall."""
-    scored = steps.scored_holdout(open_workspace(spark, data_dir, output_dir), study)
+    scored = serving.scored_holdout(open_workspace(spark, data_dir, output_dir), study, model_name)
     return (
         scored.withColumn("period", month_label(F.col(HOUR)))
         .rollup("period")
@@ -113,13 +135,31 @@ def tree_holdout_errors(
 
 
 def forecast_table_publish(
-    spark: SparkSession, data_dir: str, *, study: Study = FULL_STUDY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    model_name: str = JOINT_MODEL,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Score the holdout with the joint model and publish it as the table that readers query."""
+    return serving.publish_forecasts(open_workspace(spark, data_dir, output_dir), study, model_name, reuse=False)
+
+
+def named_model_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = FULL_STUDY,
+    model_name: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the holdout forecasts of the named model under its name, or those of all three standard models."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    model = steps.joint_model(workspace, study)
-    forecasts = forecast_rows(model, steps.study_features(workspace, study, study.holdout))
-    return forecast_table(spark, workspace.path(steps.FORECAST_TABLE)).replace(forecasts).drop(MONTH)
+    return union_all(
+        serving.publish_forecasts(workspace, study, name, reuse=False).select(F.lit(name).alias("model_name"), "*")
+        for name in (serving.TRAINERS if model_name is None else [model_name])
+    ).drop(WEEKLY_MEAN)
 
 
 def tree_feature_importance(
@@ -129,14 +169,15 @@ def tree_feature_importance(
     zone: str = TRIAL_ZONE,
     study: Study = FULL_STUDY,
     trial: Study = TRIAL_STUDY,
+    model_name: str = JOINT_MODEL,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Rank the inputs of the single-zone trees and of the joint model by their share of the splits' gain."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    if not workspace.models.holds(_single_model(zone), steps.trees_fingerprint(workspace, trial)):
+    if not workspace.has_model(_single_model(zone), serving.model_fingerprint(workspace, trial)):
         single_zone_tree(spark, data_dir, zone=zone, study=trial, output_dir=output_dir)
     single = specialist_importance(workspace.models.load_table(_single_model(zone)))
-    joint = steps.joint_model(workspace, study).feature_importance()
+    joint = serving.joint_model(workspace, study, model_name).feature_importance()
 
     shares = single.select(F.lit("single_tree").alias("model"), "feature", "importance").union(
         joint.select(F.lit("joint_tree"), "feature", "importance")
@@ -151,6 +192,7 @@ def recursive_week_forecast(
     *,
     study: Study = FULL_STUDY,
     horizon: int = WEEK_HOURS,
+    model_name: str = JOINT_MODEL,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Forecast a whole week from the cut-off with the joint model, for a fair comparison with ARIMA.
@@ -158,11 +200,12 @@ def recursive_week_forecast(
     ``one_step_prediction`` shows what the same model gives when it sees the true features. The
     recursion tends to run low, because trees read a predicted fraction of a trip as no trip.
     """
-    model = steps.joint_model(open_workspace(spark, data_dir, output_dir), study)
+    workspace = open_workspace(spark, data_dir, output_dir)
+    model = serving.joint_model(workspace, study, model_name)
     holidays, ahead = HOLIDAYS.read(spark, data_dir), Span.starting(study.cutoff, horizon)
-    panel = hourly_panel(read_trips(spark, data_dir), study.span, ahead.widened(before=LOOKBACK).clipped(study.span))
+    panel = steps.current_panel(workspace, study.span, ahead.widened(before=LOOKBACK).clipped(study.span))
     recursive = forecast_recursively(model, panel, holidays, study.region, study.cutoff, horizon)
-    true_features = date_features(history_features(panel).where(within(HOUR, ahead)), holidays, ahead, study.region)
+    true_features = panel_features(panel, holidays, ahead, study.region)
     both = join_series(recursive, model.predict(true_features, "one_step_prediction"), how="left")
     return both.select(ZONE, "step", HOUR, COUNT, NAIVE, PREDICTION, "one_step_prediction")
 

@@ -30,6 +30,11 @@ _TRIP = f"{PICKUP} timestamp_ntz, {ZONE} string"
 _ZONE_HOUR = f"{ZONE} string, {HOUR} timestamp_ntz"
 _FEATURES = ", ".join(f"{name} {'double' if name in ROLLING_MEANS else 'bigint'}" for name in FEATURES)
 
+PROFILE = (
+    f"{ZONE} string, month_num bigint, weekday string, hour_of_day bigint, "
+    "avg_pickups double, n_obs bigint, median_pickups bigint"
+)
+
 
 def _by_date(spark: SparkSession, path: str, columns: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{columns}, {PICKUP_DATE} date", PICKUP_DATE)
@@ -60,8 +65,8 @@ def counts_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def feature_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row per zone-hour, with its count and the ten features."""
-    return _by_month(spark, path, f"{_ZONE_HOUR}, {COUNT} bigint, {_FEATURES}")
+    """One row per zone-hour, with its count and the ten features. Sorted so that a reader of one zone skips others."""
+    return _by_month(spark, path, f"{_ZONE_HOUR}, {COUNT} bigint, {_FEATURES}", sorted_by=(ZONE, HOUR))
 
 
 def forecast_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -98,9 +103,9 @@ def with_week(rows: DataFrame) -> DataFrame:
     return rows.withColumn(WEEK, F.date_sub(F.to_date(HOUR), F.dayofweek(HOUR) - 1))
 
 
-def scan_time_range(trips: PartitionedTable, span: Span) -> DataFrame:
-    """The stored trips of a span, read only from the dates that overlap it."""
-    return trips.read().where(on_dates_of(PICKUP_DATE, span) & within(PICKUP, span))
+def scan_time_range(trips: DataFrame, span: Span) -> DataFrame:
+    """The rows of a trip table in a span, read only from the dates that overlap it."""
+    return trips.where(on_dates_of(PICKUP_DATE, span) & within(PICKUP, span))
 
 
 def scan_hours(table: PartitionedTable, span: Span) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,8 @@ class ModelStore:
         files.create_json(self.spark, f"{folder}/{MANIFEST}", {**manifest, "version": version})
 
     def find(self, name: str) -> StoredModel | None:
+        if not re.fullmatch(r"\w[\w.-]*", name):
+            raise ValueError(f"a model's name consists of letters, digits, '_', '.' and '-', got {name!r}")
         manifests = files.matching(self.spark, f"{self.root}/{name}/*/{MANIFEST}")
         if not manifests:
             return None
@@ -56,14 +60,11 @@ class ModelStore:
             raise FileNotFoundError(f"no model named {name!r} in {self.root}")
         return stored
 
-    def holds(self, name: str, fingerprint: str) -> bool:
-        """Whether the model that ``name`` stands for was saved with this fingerprint of its inputs."""
-        stored = self.find(name)
-        return stored is not None and stored.manifest.get("fingerprint") == fingerprint
-
-    def save_table(self, name: str, models: DataFrame, fingerprint: str | None = None) -> None:
-        """Store a family of models that is one row per zone."""
-        manifest = {"schema": models.schema.jsonValue(), "fingerprint": fingerprint}
+    def save_table(
+        self, name: str, models: DataFrame, fingerprint: str | None = None, cutoff: datetime | None = None
+    ) -> None:
+        """Store a family of models that is one row per zone, and learned from the hours before ``cutoff``."""
+        manifest = {"schema": models.schema.jsonValue(), "fingerprint": fingerprint, "cutoff": cutoff and str(cutoff)}
         self.save(name, lambda folder: models.write.parquet(f"{folder}/zones"), manifest)
 
     def load_table(self, name: str) -> DataFrame:

@@ -20,9 +20,6 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partitioned write pays per file, not per byte, so a small one must not shrink to a single task.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-# The id of the change that gives a table its starting rows.
-CREATED = "created"
-
 Partitions = Collection[date | None]
 
 
@@ -35,6 +32,12 @@ def require_equal(what: str, found: int, expected: int) -> None:
         raise IntegrityError(f"{what}: found {found}, expected {expected}")
 
 
+def among(day: Column, days: Partitions) -> Column:
+    """Whether a date is one of ``days``, where None stands for a null date. Never null."""
+    dated = day.isin([value for value in days if value is not None])
+    return dated | day.isNull() if None in days else dated & day.isNotNull()
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a stored table in its declared column order. One that was never written has no rows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -75,8 +78,7 @@ class PartitionedTable:
         return rows if partitions is None else rows.where(self.in_partitions(partitions))
 
     def in_partitions(self, partitions: Partitions) -> Column:
-        dated = F.col(self.partition).isin([value for value in partitions if value is not None])
-        return dated | F.col(self.partition).isNull() if None in partitions else dated
+        return among(F.col(self.partition), partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that rows fall in: at most one per calendar date."""
@@ -87,12 +89,6 @@ class PartitionedTable:
         self._write(rows, "overwrite", "static")
         return self.read()
 
-    def create_once(self, rows: DataFrame) -> None:
-        """Fill the table with its starting rows, unless an earlier run finished doing so."""
-        if not self.has_applied(CREATED):
-            self._write(rows, "overwrite", "static")
-            files.create_json(self.spark, self._record(CREATED), {"id": CREATED})
-
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append", "static")
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -13,21 +16,28 @@ from curbcast.session import application_folder, scratch_folder
 from curbcast.sources import files
 from curbcast.sources.inputs import InputTable
 from curbcast.sources.model_store import ModelStore
+from curbcast.timeline import as_datetime
 
 logger = logging.getLogger(__name__)
 
-# Written into a table's folder after its rows. Replacing the table takes it away with the old rows.
-FINISHED = "_finished.json"
+# The folder inside a table's own for what is known about it. Replacing the table takes it away with the old rows.
+STATE = "_state"
+
+Facts = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """The tables under ``root`` and the ``models`` that are derived from the inputs in ``data_dir``."""
+    """The tables under ``root`` and the ``models`` that are derived from the inputs in ``data_dir``.
+
+    It ``is_lasting`` if the user named it, so that later jobs will come back to it.
+    """
 
     spark: SparkSession
     data_dir: str
     root: str
     models: ModelStore
+    is_lasting: bool
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -36,19 +46,57 @@ class Workspace:
         """A digest that changes as soon as a file of these inputs or one of the settings does."""
         return _digest([files.signature(self.spark, table.path(self.data_dir)) for table in tables], settings)
 
+    def state(self, name: str) -> Facts:
+        """What was last recorded about the named table. Nothing is before its first write has ended."""
+        records = self._records(name)
+        return files.read_json(self.spark, records[-1]) if records else {}
+
+    def record(self, name: str, **facts: Any) -> None:
+        """Amend the named table's state. ``build_id`` stays the same until the table is replaced whole."""
+        earlier = self.state(name)
+        amended = {"build_id": uuid.uuid4().hex, **earlier, **facts}
+        if amended != earlier:
+            files.create_json(self.spark, f"{self.path(name)}/{STATE}/{len(self._records(name)):08d}.json", amended)
+
     def holds(self, name: str, fingerprint: str) -> bool:
-        """Whether the named table was written to the end, from the same inputs and settings."""
-        marker = f"{self.path(name)}/{FINISHED}"
-        return files.exists(self.spark, marker) and files.read_json(self.spark, marker) == fingerprint
+        """Whether the named table is whole, and current for the same inputs and settings."""
+        return self.state(name).get("fingerprint") == fingerprint
 
-    def build(self, name: str, fingerprint: str, replace: Callable[[str], object], reuse: bool = True) -> None:
+    def build(
+        self, name: str, fingerprint: str | None, replace: Callable[[str], object], reuse: bool = True, **facts: Any
+    ) -> None:
         """Have ``replace`` overwrite the named table's folder, unless a current table may be reused."""
-        if reuse and self.holds(name, fingerprint):
+        if reuse and fingerprint and self.holds(name, fingerprint):
             logger.info("keeping %s", name)
             return
         logger.info("building %s", name)
         replace(self.path(name))
-        files.create_json(self.spark, f"{self.path(name)}/{FINISHED}", fingerprint)
+        self.record(name, fingerprint=fingerprint, **facts)
+
+    def has_current_model(self, name: str, fingerprint: str) -> bool:
+        stored = self.models.find(name)
+        return stored is not None and stored.manifest["fingerprint"] == fingerprint
+
+    def has_model(self, name: str, fingerprint: str, first_scored: datetime | None = None) -> bool:
+        """Whether a reader finds a model in service under this name, so that it need not train one.
+
+        In a lasting workspace that is any stored model: only a training job replaces it. Otherwise the
+        store is a cache, and the model must stem from the same inputs. One that learned from hours from
+        ``first_scored`` on is refused.
+        """
+        stored = self.models.find(name)
+        if stored is None:
+            return False
+        if stored.manifest["fingerprint"] != fingerprint:
+            if not self.is_lasting:
+                return False
+            logger.warning("model %s stems from other inputs or another timeline, and stays in service", name)
+        if first_scored and as_datetime(stored.manifest["cutoff"]) > first_scored:
+            raise ValueError(f"model {name} learned until {stored.manifest['cutoff']} and cannot score {first_scored}")
+        return True
+
+    def _records(self, name: str) -> list[str]:
+        return files.matching(self.spark, f"{self.path(name)}/{STATE}/*.json")
 
 
 def open_workspace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Workspace:
@@ -60,9 +108,9 @@ def open_workspace(spark: SparkSession, data_dir: str, output_dir: str | None =
     data_dir = str(data_dir).rstrip("/")
     if output_dir is not None:
         root = str(output_dir).rstrip("/")
-        return Workspace(spark, data_dir, root, ModelStore(spark, f"{root}/models"))
+        return Workspace(spark, data_dir, root, ModelStore(spark, f"{root}/models"), is_lasting=True)
     models = ModelStore(spark, f"{application_folder(spark)}/models-{_digest(data_dir)}")
-    return Workspace(spark, data_dir, scratch_folder(spark), models)
+    return Workspace(spark, data_dir, scratch_folder(spark), models, is_lasting=False)
 
 
 def _digest(*parts: object) -> str:

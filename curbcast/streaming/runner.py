@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from curbcast.session import tuned
-from curbcast.sources.tables import SPREAD_SMALL_WRITES, PartitionedTable
+from curbcast.sources.tables import SPREAD_SMALL_WRITES, PartitionedTable, materialize, read_table
 
 # A long backlog is worked off in batches of this size, so that a restart repeats little.
 BATCH_BYTES = 256 * 2**30
@@ -17,7 +19,9 @@ BATCH_BYTES = 256 * 2**30
 ANY_FILE_AGE = "36500d"
 
 
-def file_stream(spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, pattern: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The declared columns of the Parquet files that match ``pattern``, now or later, whatever their age."""
     folder, name = pattern.rsplit("/", 1)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
@@ -40,6 +44,19 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], che
     return rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
+def tally_rows(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """Note how many rows each batch has, which Parquet tells from its footers."""
+
+    def note(batch: DataFrame, number: int) -> None:
+        materialize(batch.groupBy().count(), f"{folder}/rows/batch={number}")
+
+    return for_each_batch(rows.select(), note, f"{folder}/progress")
+
+
+def rows_tallied(spark: SparkSession, folder: str) -> int:
+    return read_table(spark, f"{folder}/rows", "count bigint").agg(F.sum("count")).first()[0] or 0
+
+
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Process all files that have landed since the last run, then stop."""
     queries = []

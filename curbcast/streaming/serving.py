@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from curbcast.columns import HOUR, ZONE
 from curbcast.functions.numeric import or_zero
 from curbcast.models.joint import JointModel, forecast_rows
 from curbcast.operators.climatology import climatology_lookup
 from curbcast.session import cached
-from curbcast.sources.tables import PartitionedTable
-from curbcast.streaming.runner import append_to, for_each_batch
+from curbcast.sources.tables import PartitionedTable, read_table
+from curbcast.streaming.runner import for_each_batch
+
+# How often a feed has had a zone-hour before. Late trips correct rows that have already landed.
+REVISION = "revision"
 
 
 def answer_requests(
@@ -40,8 +45,28 @@ def answer_requests(
     return for_each_batch(requests, apply, checkpoint)
 
 
+def land_changes(features: DataFrame, folder: str) -> StructType:
+    """Append to a feed the rows that differ from what it last had for their zone-hour, and return its schema."""
+    schema = features.withColumn(REVISION, F.lit(0)).schema
+    landed = read_table(features.sparkSession, folder, schema)
+    last = _latest(landed).select(ZONE, HOUR, REVISION, F.struct(*features.columns).alias("last"))
+    changed = features.join(last, [ZONE, HOUR], "left").where(~F.struct(*features.columns).eqNullSafe(F.col("last")))
+    revised = changed.select(*features.columns, or_zero(F.col(REVISION) + 1).alias(REVISION))
+    revised.hint("rebalance").write.mode("append").parquet(folder)
+    return schema
+
+
 def score_features(
     features: DataFrame, model: JointModel, forecasts: PartitionedTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Append the model's prediction for each feature row to the forecast table."""
-    return append_to(forecast_rows(model, features), forecasts, checkpoint)
+    """Add the model's prediction for each landed row to the forecast table, in place of any for the same hour."""
+
+    def apply(batch: DataFrame, number: int) -> None:
+        forecasts.upsert(forecast_rows(model, _latest(batch)), [ZONE, HOUR], f"batch-{number}")
+
+    return for_each_batch(features, apply, checkpoint)
+
+
+def _latest(landed: DataFrame) -> DataFrame:
+    newest = F.max(REVISION).over(Window.partitionBy(ZONE, HOUR))
+    return landed.withColumn("newest", newest).where(F.col(REVISION) == F.col("newest")).drop("newest")

@@ -48,6 +48,17 @@ class Span:
     def ending(cls, end: datetime, hours: int) -> Span:
         return cls(end - hours * ONE_HOUR, end)
 
+    @property
+    def bounds(self) -> list[str]:
+        """Start and end as text that ``Span.of`` reads."""
+        return [str(self.start), str(self.end)]
+
+    @property
+    def months(self) -> list[date]:
+        """The first date of each month that the span overlaps."""
+        n_months = (self.last_date.year - self.start.year) * 12 + self.last_date.month - self.start.month + 1
+        return [month_after(self.start, months).date() for months in range(n_months)]
+
     @property
     def hours(self) -> int:
         return (self.end - self.start) // ONE_HOUR
@@ -64,6 +75,9 @@ class Span:
         """This span with that many hours added at either end."""
         return Span(self.start - before * ONE_HOUR, self.end + after * ONE_HOUR)
 
+    def covers(self, other: Span) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
     def clipped(self, bounds: Span) -> Span:
         return Span(max(self.start, bounds.start), min(self.end, bounds.end))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -15,7 +17,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from curbcast.columns import COUNT, HOUR, PICKUP, ZONE
 from curbcast.sources.inputs import HOLIDAYS
@@ -94,6 +97,40 @@ def executed_plan(rows: DataFrame) -> str:
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def frames_computed() -> Iterator[list[DataFrame]]:
+    """Gather each frame that the block writes, checkpoints, counts or collects."""
+    frames = []
+
+    def noting(action):
+        def noted(target, *arguments, **options):
+            frames.append(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *arguments, **options)
+
+        return noted
+
+    actions = [(ClassicFrame, name) for name in ("checkpoint", "count", "collect", "toArrow")]
+    with ExitStack() as patches:
+        for owner, name in [*actions, (DataFrameWriter, "parquet")]:
+            patches.enter_context(patch.object(owner, name, noting(getattr(owner, name))))
+        yield frames
+
+
+@contextmanager
+def sound_plans(max_trip_scans: float = math.inf) -> Iterator[None]:
+    """Fail if anything that the block computes pairs all rows or runs Python by row, or if it rereads raw trips."""
+    with frames_computed() as frames:
+        yield
+    plans = [frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0] for frame in frames]
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+    n_scans = len(trip_scans("".join(plans)))
+    assert n_scans <= max_trip_scans, f"{n_scans} scans of the raw trips"
+
+
+def trip_scans(plan: str) -> list[str]:
+    return re.findall(r"FileScan parquet \[(tpep_pickup_datetime.*?)\]", re.sub(r"#\d+L?", "", plan))
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files of a table, without those in its bookkeeping folders."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))

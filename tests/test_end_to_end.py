@@ -3,9 +3,9 @@ import shutil
 
 import pytest
 
-from curbcast.plans import dashboard, end_to_end, features, ingest, steps, streams, trees
+from curbcast.plans import dashboard, end_to_end, features, ingest, serving, steps, streams, trees
 from curbcast.sources.tables import IntegrityError
-from curbcast.sources.workspace import FINISHED
+from curbcast.sources.workspace import STATE
 from curbcast.timeline import Span, Study
 from tests.awkward_data import write_trips
 from tests.support import assert_same_rows, at, data_files, forget_last_commits
@@ -32,14 +32,14 @@ def run(spark, data, tmp_path, caplog):
         with caplog.at_level(logging.INFO, "curbcast"):
             row = end_to_end.forecast_end_to_end(spark, str(data), study=STUDY, output_dir=tmp_path / "out").first()
         done = [message for message in caplog.messages if message.startswith(("building", "training"))]
-        return row, [message.split()[-1] for message in done]
+        return row, [message.split()[-1].split("/")[0] for message in done]
 
     return run_job
 
 
 def test_a_run_resumes_at_the_first_unfinished_stage(run, data, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(steps, "train_joint_model", lambda *arguments: 1 / 0)
+        patch.setattr(serving, "train_joint_model", lambda *arguments: 1 / 0)
         run()
     row, stages = run()
     assert stages == ["joint_tree", "forecasts", "zone_scores"]
@@ -47,8 +47,8 @@ def test_a_run_resumes_at_the_first_unfinished_stage(run, data, tmp_path, monkey
     assert run() == (row, [])
 
     # A stop in mid-write leaves some files of a table and no mark.
-    forecasts = tmp_path / "out" / "forecasts"
-    (forecasts / FINISHED).unlink()
+    forecasts = tmp_path / "out" / serving.forecasts_of(serving.JOINT_MODEL)
+    shutil.rmtree(forecasts / STATE)
     (forecasts / min(data_files(forecasts))).unlink()
     assert run() == (row, ["forecasts"])
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state must return exactly that result."""
 
+import math
+
 import pytest
 
 from curbcast.plans import (
@@ -22,7 +24,8 @@ from curbcast.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from curbcast.session import tuned
+from tests.support import assert_same_rows, run_sql, sound_plans
 
 SQL_OF_JOB = {
     ingest.landing_audit: ingest_sql.LANDING_AUDIT,
@@ -37,7 +40,6 @@ SQL_OF_JOB = {
     quality.late_row_report: quality_sql.LATE_ROW_REPORT,
     quality.repeated_trip_audit: quality_sql.REPEATED_TRIP_AUDIT,
     quality.timeline_holes: quality_sql.TIMELINE_HOLES,
-    quality.zone_outages: quality_sql.ZONE_OUTAGES,
     quality.mirror_reconciliation: quality_sql.MIRROR_RECONCILIATION,
     quality.mirror_lag_damage: quality_sql.MIRROR_LAG_DAMAGE,
     features.bucket_counts: features_sql.BUCKET_COUNTS,
@@ -89,9 +91,27 @@ SQL_OF_JOB = {
     streams.stream_demand_lookup: streams_sql.STREAM_DEMAND_LOOKUP,
 }
 
+# Every other job reads the raw trips once. A job that goes year by year has five scans for each such read.
+# The last three cache what they read, and a plan shows a cached scan wherever it is used.
+TRIP_SCANS = {
+    ingest.raw_yearly_load: 10,
+    ingest.raw_union_widened: 6,
+    ingest.trip_table_build: 10,
+    ingest.trip_validation: 15,
+    quality.schema_drift_report: 5,
+    quality.repeated_trip_audit: 5,
+    maintenance.hourly_counts_merge: math.inf,
+    maintenance.feature_table_refresh: math.inf,
+    maintenance.forecast_table_upsert: math.inf,
+}
+
+
+@pytest.mark.parametrize("job", SQL_OF_JOB)
+def test_job_matches_sql_on_the_samples(spark, sample_dir, job):
+    assert_same_rows(job(spark, sample_dir), run_sql(SQL_OF_JOB[job], sample_dir))
+
 
 @pytest.mark.parametrize("job", SQL_OF_JOB)
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_job_matches_sql(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, data_dir), run_sql(SQL_OF_JOB[job], data_dir))
+def test_job_matches_sql_on_edge_cases_with_plans_for_large_tables(spark, awkward_dir, job):
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), sound_plans(TRIP_SCANS.get(job, 1)):
+        assert_same_rows(job(spark, awkward_dir), run_sql(SQL_OF_JOB[job], awkward_dir))

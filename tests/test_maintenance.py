@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from curbcast.columns import COUNT, FILE_MONTH, HOUR, PREDICTION, ZONE
 from curbcast.models.baselines import repeat_last_week
 from curbcast.operators.features import build_features
-from curbcast.operators.maintenance import add_counts, backfill_dates, reload_file, upsert_forecast_run
+from curbcast.operators.maintenance import add_counts, backfill_dates, reload_files, upsert_forecast_run
 from curbcast.operators.panel import bucket_counts
-from curbcast.operators.refresh import Refresh, refresh_features
+from curbcast.operators.refresh import Refresh, count_changes, refresh_features
 from curbcast.operators.trips import normalize_events, union_all
 from curbcast.plans import maintenance, maintenance_sql
 from curbcast.plans.features import hourly_feature_table
@@ -64,9 +64,9 @@ def test_an_interrupted_reload_loses_and_doubles_nothing(spark, tmp_path):
     before = data_files(table.path)
 
     with stopped_while_publishing():
-        reload_file(table, JANUARY, whole)
+        reload_files(table, [JANUARY], whole)
     shutil.rmtree(tmp_path / "pickup_date=2024-01-05")
-    reload_file(table, JANUARY, whole)
+    reload_files(table, [JANUARY], whole)
 
     assert_same_rows(table.read(), other_file.union(whole))
     assert "2024-02-01" not in partitions_changed(before, table)
@@ -125,8 +125,8 @@ def test_the_refresh_job_follows_files_as_they_land_month_after_month(spark, awk
         write_trips(tmp_path, "trips_2024", landed)
         options = {"span": Span.of("2023-12-01", end), "output_dir": tmp_path / "out"}
         assert maintenance.feature_table_refresh(spark, tmp_path, first_open_year=2024, **options).count() > 0
-        refreshed = layouts.feature_table(spark, str(tmp_path / "out" / "refreshed_features"))
-        assert_same_rows(refreshed.read().drop(MONTH), hourly_feature_table(spark, tmp_path, **options))
+        refreshed = layouts.feature_table(spark, str(tmp_path / "out" / "hourly_features"))
+        assert_same_rows(refreshed.read().drop(MONTH), hourly_feature_table(spark, tmp_path, span=options["span"]))
 
 
 class TestFeatureRefresh:
@@ -138,42 +138,48 @@ class TestFeatureRefresh:
         return holidays_of(spark, ("US", "2024-01-15", 1, 1), ("US", "2024-04-11", 2, 0))
 
     @pytest.fixture
-    def refresh(self, spark):
+    def earlier(self, spark):
         minutes = np.random.default_rng(3).integers(0, 60 * self.stored_span.hours, 900)
         earlier = [(str(self.span.start + timedelta(minutes=int(m))), 1 + i % 2) for i, m in enumerate(minutes)]
         early_arrivals = [("2024-04-20 10:00", 1), ("2024-04-21 10:00", 8), ("2024-06-01 10:00", 1)]
+        return trips_of(spark, *earlier, *early_arrivals)
+
+    @pytest.fixture
+    def counted(self, spark, earlier):
         # A late trip whose effect crosses a month end, a current trip, a new zone, and unusable rows.
         new = [("2024-03-28 23:30", 1), ("2024-04-10 07:00", 2), ("2024-02-15 12:00", 9), (None, 3)]
-        return Refresh(
-            "delivery", trips_of(spark, *new), trips_of(spark, *earlier, *early_arrivals), self.stored_span, self.span
-        )
+        return earlier.union(trips_of(spark, *new))
+
+    @pytest.fixture
+    def refresh(self, earlier, counted):
+        added = count_changes(bucket_counts(counted, self.span), bucket_counts(earlier, self.stored_span))
+        return Refresh("delivery", added, self.stored_span, self.span)
 
     @pytest.fixture
-    def table(self, spark, tmp_path, refresh, holidays):
+    def table(self, spark, tmp_path, earlier, holidays):
         stored = layouts.feature_table(spark, str(tmp_path))
-        stored.replace(with_month(build_features(refresh.earlier_trips, holidays, self.stored_span)))
+        stored.replace(with_month(build_features(earlier, holidays, self.stored_span)))
         return stored
 
     def assert_equals_rebuild(self, table, holidays, *deliveries):
         assert_same_rows(table.read().drop(MONTH), build_features(union_all(deliveries), holidays, self.span))
 
-    def test_equals_a_rebuild_and_keeps_the_files_of_uncorrected_months(self, table, refresh, holidays):
+    def test_equals_a_rebuild_and_keeps_the_files_of_uncorrected_months(self, table, refresh, counted, holidays):
         before = data_files(table.path)
         changes = refresh_features(table, refresh, holidays, "US")
 
         assert changes.where("action = 'updated'").count() == 169
         assert {path.parts[0][-10:] for path in before - data_files(table.path)} == {"2024-03-01", "2024-04-01"}
-        self.assert_equals_rebuild(table, holidays, refresh.earlier_trips, refresh.new_trips)
+        self.assert_equals_rebuild(table, holidays, counted)
 
-    def test_a_stopped_refresh_resumes(self, table, refresh, holidays, monkeypatch):
+    def test_a_stopped_refresh_resumes(self, table, refresh, counted, holidays, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
             patch.setattr(type(table), "upsert", lambda *arguments: 1 / 0)
             refresh_features(table, refresh, holidays, "US")
         refresh_features(table, refresh, holidays, "US")
-        self.assert_equals_rebuild(table, holidays, refresh.earlier_trips, refresh.new_trips)
+        self.assert_equals_rebuild(table, holidays, counted)
 
-    def test_repeating_an_old_refresh_does_not_undo_a_later_one(self, spark, table, refresh, holidays):
-        counted = refresh.earlier_trips.union(refresh.new_trips)
+    def test_repeating_an_old_refresh_does_not_undo_a_later_one(self, spark, table, refresh, counted, holidays):
         stragglers = trips_of(spark, ("2024-01-02 05:00", 2), ("2024-03-29 01:00", 1), ("2024-05-02 23:59", 9))
         for step in (refresh, Refresh("stragglers", stragglers, counted, self.span, self.span), refresh):
             refresh_features(table, step, holidays, "US")

@@ -12,7 +12,7 @@ from curbcast.plans.baselines_sql import NAIVE_BASELINE_ERRORS
 from curbcast.plans.catalog import JOBS
 from curbcast.plans.features_sql import HOURLY_FEATURE_TABLE
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, Span
-from tests.support import rmse, run_sql, to_pandas
+from tests.support import rmse, run_sql, sound_plans, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +22,14 @@ def data_dir(awkward_dir):
 
 @pytest.fixture(scope="module")
 def result(spark, data_dir):
-    """Each job's result, computed once."""
-    return functools.cache(lambda name: to_pandas(JOBS[name](spark, data_dir)))
+    """Each job's result, computed once by sound plans."""
+
+    @functools.cache
+    def run(name: str) -> pd.DataFrame:
+        with sound_plans():
+            return to_pandas(JOBS[name](spark, data_dir))
+
+    return run
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +53,10 @@ def pooled(errors: pd.Series) -> float:
     return rmse(errors, 0)
 
 
+def quantile(values: pd.Series, q: float) -> float:
+    return np.quantile(values.dropna(), q, method="inverted_cdf")
+
+
 def test_joint_model_train(result, truth):
     report = result("joint_model_train").set_index("split_name")
     for split, period in {"train": FULL_STUDY.training, "validation": FULL_STUDY.validation}.items():
@@ -84,7 +94,17 @@ def test_holdout_wape_report_and_summary(result, published):
     assert total[sums].tolist() == approx(zones[sums].sum().tolist())
     assert total.wape_model == approx(total.abs_error_model / total.holdout_trips)
     assert total.wape_model < total.wape_naive
-    assert result("holdout_wape_summary").zones_beat[0] == (zones.wape_model < zones.wape_naive).sum()
+    beat = zones.wape_model < zones.wape_naive
+    assert result("holdout_wape_summary").iloc[0].to_dict() == approx(
+        {
+            "zones_total": len(zones),
+            "zones_beat": beat.sum(),
+            "share_beat": beat.mean(),
+            "median_wape": quantile(zones.wape_model, 0.5),
+            "p90_wape": quantile(zones.wape_model, 0.9),
+            "median_wape_naive": quantile(zones.wape_naive, 0.5),
+        }
+    )
 
 
 def test_tree_holdout_errors(result, published):
@@ -117,10 +137,15 @@ def test_recursive_week_forecast(result, published):
     assert rmse(week[COUNT], week.prediction) < rmse(week[COUNT], week[NAIVE])
 
 
-def test_coming_week_forecast(result, truth):
-    week, last_month = result("coming_week_forecast"), truth(Span.ending(FULL_STUDY.span.end, 4 * 168))
-    assert (len(week), week[HOUR].min()) == (len(last_month) / 4, FULL_STUDY.span.end)
-    assert week.prediction.sum() == approx(last_month[COUNT].sum() / 4, rel=0.2)
+def test_coming_week_forecast_against_the_week_that_really_followed(spark, data_dir, truth):
+    span = Span.of("2025-01-01", "2026-04-13")
+    week = to_pandas(JOBS["coming_week_forecast"](spark, data_dir, span=span))
+    scored = week.merge(truth(Span.starting(span.end, 168)), on=[ZONE, HOUR])
+    best_flat_forecast = scored.groupby(ZONE)[COUNT].transform("mean")
+
+    assert len(scored) == len(week) == 168 * truth(span).query(f"{COUNT} > 0")[ZONE].nunique()
+    assert rmse(scored[COUNT], scored.prediction) < rmse(scored[COUNT], best_flat_forecast)
+    assert rmse(scored[COUNT], scored.prediction) < rmse(scored[COUNT], scored[NAIVE])
 
 
 def test_single_zone_tree(spark, data_dir, result, truth):
@@ -237,6 +262,19 @@ def test_tree_tuning_search(result, truth):
     assert grid.validation_rmse.min() < grid.validation_rmse_naive[1]
 
 
+def test_named_model_publish(result, published):
+    reported = {
+        "joint_tree": rmse(published[COUNT], published.predicted),
+        "joint_tree_tuned": result("tree_tuning_search").holdout_rmse.max(),
+        "joint_tree_weather": result("weather_model_ablation").set_index("variant").rmse["weather"],
+    }
+    by_model = dict(list(result("named_model_publish").groupby("model_name")))
+    assert {name: rmse(rows[COUNT], rows[PUBLISHED_PREDICTION]) for name, rows in by_model.items()} == approx(reported)
+    assert max(reported.values()) < rmse(published[COUNT], published[NAIVE])
+    for rows in by_model.values():
+        assert_agree(rows, published, [ZONE, HOUR], [COUNT, NAIVE])
+
+
 def test_joint_model_backtest(result, truth, published):
     folds = result("joint_model_backtest").sort_values("cutoff")
     assert [str(cutoff) for cutoff in folds.cutoff] == ["2025-11-01", "2026-01-01", "2026-03-01"]
@@ -253,9 +291,6 @@ def test_forecast_end_to_end(result, truth, data_dir):
     total, zones = report[report[ZONE] == "all"].iloc[0], report[report[ZONE] != "all"]
     all_trips = " + ".join(f"(SELECT count(*) FROM trips_{year})" for year in range(2022, 2027))
 
-    def quantile(name: str, q: float) -> float:
-        return np.quantile(zones[name].dropna(), q, method="inverted_cdf")
-
     assert row.to_dict() == approx(
         {
             "trip_rows": run_sql(f"SELECT {all_trips}", data_dir)[0][0].as_py(),
@@ -263,12 +298,12 @@ def test_forecast_end_to_end(result, truth, data_dir):
             "zones_total": len(zones),
             "holdout_trips": total.holdout_trips,
             "wape_naive": total.wape_naive,
-            "median_wape_naive": quantile("wape_naive", 0.5),
+            "median_wape_naive": quantile(zones.wape_naive, 0.5),
             "wape_model": total.wape_model,
             "improvement": 1 - total.wape_model / total.wape_naive,
             "zones_beat": (zones.wape_model < zones.wape_naive).sum(),
-            "median_wape_model": quantile("wape_model", 0.5),
-            "p90_wape_model": quantile("wape_model", 0.9),
+            "median_wape_model": quantile(zones.wape_model, 0.5),
+            "p90_wape_model": quantile(zones.wape_model, 0.9),
         }
     )
 

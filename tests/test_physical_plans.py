@@ -1,27 +1,25 @@
-"""Properties of the physical plans that decide whether a job holds up on a large input."""
+"""Properties of the physical plans that decide whether a job holds up on a large input.
+
+Each job's own plans are checked where its result is, by ``sound_plans``.
+"""
 
-import inspect
 import re
 
 import pytest
 
 from curbcast.operators.features import build_features
-from curbcast.plans.catalog import JOBS
-from curbcast.session import tuned
 from curbcast.sources.inputs import HOLIDAYS, read_trips
 from curbcast.timeline import FULL_STUDY
-from tests.support import executed_plan
-
-REPORTS = [
-    *[name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters],
-    "typical_demand_lookup",
-    "typical_day_curve",
-]
-READ_YEAR_BY_YEAR = {"schema_drift_report", "repeated_trip_audit"}
+from tests.support import executed_plan, sound_plans, trip_scans
 
 
-def trip_scans(plan: str) -> list[str]:
-    return re.findall(r"FileScan parquet \[(tpep_pickup_datetime.*?)\]", re.sub(r"#\d+L?", "", plan))
+def test_the_plan_check_sees_behind_checkpoints_and_writes(spark, awkward_dir, tmp_path):
+    trips = read_trips(spark, awkward_dir)
+    with pytest.raises(AssertionError), sound_plans(max_trip_scans=1):
+        trips.checkpoint()
+        trips.write.parquet(str(tmp_path / "copy"))
+    with pytest.raises(AssertionError), sound_plans():
+        spark.range(2).crossJoin(spark.range(2)).checkpoint()
 
 
 def test_features_take_one_narrow_scan_and_shuffle_only_sparse_counts(spark, awkward_dir):
@@ -35,11 +33,3 @@ def test_features_take_one_narrow_scan_and_shuffle_only_sparse_counts(spark, awk
     assert len(re.findall(r"\bSort \[", dense)) == 1
     assert sparse.count("Exchange") == 2
     assert sparse.rindex("partial_count") > sparse.rindex("Exchange")
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_reports_scan_trips_once_and_never_pair_all_rows(spark, awkward_dir, name):
-    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(JOBS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert len(trip_scans(plan)) <= (5 if name in READ_YEAR_BY_YEAR else 1)

@@ -45,8 +45,8 @@ def test_a_range_scan_never_opens_other_dates(table, tmp_path):
         if "2024-01-02" not in str(path):
             # Made-up damage: reading this file would fail.
             (tmp_path / "trips" / path).write_bytes(b"not parquet")
-    assert zones_in(scan_time_range(table, Span.of("2024-01-02 08:00", "2024-01-02 20:00"))) == [2]
-    assert zones_in(scan_time_range(table, Span.of("2024-01-02", "2024-01-03"))) == [2, 3]
+    assert zones_in(scan_time_range(table.read(), Span.of("2024-01-02 08:00", "2024-01-02 20:00"))) == [2]
+    assert zones_in(scan_time_range(table.read(), Span.of("2024-01-02", "2024-01-03"))) == [2, 3]
 
 
 def test_a_rewrite_can_empty_partitions_including_the_undated_one(table):

@@ -9,7 +9,7 @@ from curbcast.functions.wallclock import within
 from curbcast.models import encoding
 from curbcast.models.encoding import CODE
 from curbcast.models.forest import TreeSettings, grow_forest
-from curbcast.models.joint import fit_boosted_joint, fits_at_once, load_model, save_model
+from curbcast.models.joint import JOINT_TREES, fit_boosted_joint, fit_candidates, fits_at_once, load_model, save_model
 from curbcast.models.recursive import forecast_recursively, read_forest
 from curbcast.models.specialists import fit_specialists, predict_specialists, specialist_importance
 from curbcast.operators.features import date_features, history_features
@@ -75,6 +75,24 @@ def test_one_huge_zone_among_many_quiet_ones_is_followed_through_its_swings(spar
     assert rmse(scored[COUNT], scored[PREDICTION]) < 0.2 * scored[COUNT].std()
 
 
+def test_the_default_model_beats_the_baseline_in_a_zone_of_hundreds_of_trips_among_quiet_ones(spark, holidays):
+    study = Study(Span.of("2024-01-01", "2024-01-29"), cutoff=at("2024-01-24"))
+    hour, random = np.arange(study.span.hours), np.random.default_rng(13)
+    shape = 1 + 0.6 * np.sin(2 * np.pi * hour / 24)
+    zones = {str(rank): random.poisson(420 / rank * shape) for rank in range(1, 301)}
+    features = date_features(history_features(panel_of(spark, study.span.start, zones)), holidays, study.span, "US")
+
+    model = fit_boosted_joint(features, study)
+    scored = to_pandas(model.predict(features.where(within(HOUR, study.holdout) & (F.col(ZONE) == "1"))))
+    assert rmse(scored[COUNT], scored[PREDICTION]) < 0.9 * rmse(scored[COUNT], scored[NAIVE])
+
+
+def test_a_low_learning_rate_is_given_more_trees_and_not_stopped_early(features):
+    grid = [JOINT_TREES._replace(max_depth=3, learning_rate=rate) for rate in (0.1, 0.3)]
+    slow, fast = (model.trees.getNumTrees for model in fit_candidates(features, STUDY, grid))
+    assert slow >= fast > 2
+
+
 def test_a_reloaded_model_predicts_the_same(trained, model, holdout):
     assert tuples(trained.predict(holdout)) == tuples(model.predict(holdout))
 
