@@ -147,7 +147,8 @@ def fit_cumulative_link(
 
     rng, n_seen = np.random.default_rng(descent.seed), 0
     for _ in range(descent.epochs):
-        for batch in filter(len, np.array_split(rng.permutation(len(grades)), descent.batches)):
+        mean_weights, mean_steps = np.zeros_like(weights), np.zeros_like(steps)
+        for batch in np.array_split(rng.permutation(len(grades)), descent.batches):
             features, amounts = buckets.take(batch), values.take(batch).values
             latent = Ragged(weights[features.values] * amounts, features.offsets).reduce()
             by_latent, by_step = _likelihood_slopes(latent, grades[batch], steps)
@@ -156,9 +157,12 @@ def fit_cumulative_link(
 
             slope = np.bincount(features.values, amounts * by_latent[features.rows], len(weights))
             slopes, squares, n_seen = slopes + slope, squares + slope**2, n_seen + len(batch)
-            penalty = descent.sparsity * n_seen / len(grades)
+            penalty = descent.sparsity * n_seen / max(len(grades), 1)
             weights = descent.rate * (slopes - slopes.clip(-penalty, penalty)) / np.sqrt(squares)
-    return OrdinalModel(weights, _thresholds(steps))
+            mean_weights += weights / descent.batches
+            mean_steps += steps / descent.batches
+    # The mean over the last epoch is free of the jitter that single batches cause.
+    return OrdinalModel(mean_weights, _thresholds(mean_steps))
 
 
 def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
