@@ -1,7 +1,12 @@
-"""From raw documents to training shards. Each stage is stored before the next one reads it."""
+"""From raw documents to training shards. Each stage is stored before the next one reads it.
+
+Run it as ``python corpus_pipeline.py --data FOLDER --save FOLDER``, or through ``spark-submit``.
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +16,9 @@ from curbcast.llm.language_id import keep_identified, train_language_model
 from curbcast.llm.mixing import apply_mixture, mix_sources, repeating_weights, take_inventory
 from curbcast.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 from curbcast.llm.queries import N_SHARDS, SOURCE_WEIGHTS
-from curbcast.llm.sharding import assign_shards, record_size
+from curbcast.llm.sharding import assign_shards, record_size, write_shards
 from curbcast.llm.staging import stored
+from curbcast.session import build_session
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the folder with documents and benchmark")
+    parser.add_argument("--save", required=True, metavar="FOLDER", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.data), arguments.save)

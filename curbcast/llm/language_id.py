@@ -60,8 +60,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the n-grams of every whole ``text`` under its ``lang``.
 
-    Rows with a null in either teach nothing, and repeated rows count each time. A task adds all its texts
-    into one matrix, so no text is shuffled and a dominant language makes no hot key.
+    A null language teaches nothing, a null text only adds to its language's prior, and repeated rows count
+    each time. A task adds all its texts into one matrix, so no text is shuffled and a dominant language
+    makes no hot key.
     """
     examples = labelled.select(TEXT, "lang").dropna()
     n_buckets = 1 << grams.bits

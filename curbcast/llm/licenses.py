@@ -109,7 +109,8 @@ def _promising_starts(text: np.ndarray, quota: np.ndarray, width: int, needed: i
     places = np.flatnonzero(quota[text])
     by_word = places[np.argsort(text[places], kind="stable")]
     filler = np.arange(len(by_word)) - quota[text[by_word]]
-    quota_met_at = np.where((filler >= 0) & (text[by_word[filler.clip(0)]] == text[by_word]), by_word[filler.clip(0)], -1)
+    earlier = by_word[filler.clip(0)]
+    quota_met_at = np.where((filler >= 0) & (text[earlier] == text[by_word]), earlier, -1)
     counts_from = np.sort(np.maximum(by_word - width, quota_met_at) + 1)
     supply = np.searchsorted(counts_from, places, "right") - np.arange(len(places))
     starts = places[supply >= needed]

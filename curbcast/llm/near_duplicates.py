@@ -168,7 +168,8 @@ def _stray_tiles(crowd: DataFrame, components: DataFrame, block_load: int) -> Da
     known = join_side(components)
     labelled = crowd.join(known, DOC_ID, "left").join(known.toDF("centre", "centre_component"), "centre", "left")
     label, stray = F.coalesce(COMPONENT, DOC_ID), F.col("stray")
-    labelled = stored(labelled.withColumns({"label": label, "stray": label != F.coalesce("centre_component", "centre")}))
+    is_apart = label != F.coalesce("centre_component", "centre")
+    labelled = stored(labelled.withColumns({"label": label, "stray": is_apart}))
     counts = labelled.groupBy("canopy").agg(
         _n_blocks(block_load, stray).alias("n_stray"), _n_blocks(block_load, ~stray).alias("n_settled")
     )

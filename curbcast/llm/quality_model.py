@@ -128,9 +128,9 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
         features, values = hashed_features(texts)
         latent = Ragged(weights.value[features.values] * values, features.offsets).reduce()
         tails = _sigmoid(latent[:, None] - thresholds)
-        tail = tails[:, min_grade - 1]
+        expected, tail = tails.sum(axis=1), tails[:, min_grade - 1]
         kept = (tail >= min_probability) & (features.lengths > 0)
-        return {"expected_grade": pa.array(tails.sum(axis=1)), "tail_probability": pa.array(tail), "kept": pa.array(kept)}
+        return {"expected_grade": pa.array(expected), "tail_probability": pa.array(tail), "kept": pa.array(kept)}
 
     fields = "expected_grade double, tail_probability double, kept boolean"
     return with_fields(docs, text_function(grade, fields)(F.col(TEXT)))

@@ -49,8 +49,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_bucket_runs: int = MA
 
     cut = texts.join(removed, DOC_ID, "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = let(F.col(TEXT), lambda text: _between(text, F.col("spans")))
-    n_bytes = F.length(TEXT).cast("long").alias("n_bytes")
-    return cut.select(DOC_ID, n_bytes, "spans", kept.cast("binary").alias("kept_bytes"), F.make_valid_utf8(kept).alias(TEXT))
+    n_bytes, kept_bytes = F.length(TEXT).cast("long").alias("n_bytes"), kept.cast("binary").alias("kept_bytes")
+    return cut.select(DOC_ID, n_bytes, "spans", kept_bytes, F.make_valid_utf8(kept).alias(TEXT))
 
 
 def _suspect_runs(texts: DataFrame, length: int, max_bucket_runs: int) -> DataFrame:
@@ -61,7 +61,8 @@ def _suspect_runs(texts: DataFrame, length: int, max_bucket_runs: int) -> DataFr
 
     runs = texts.mapInArrow(runs_of, f"anchor long, {DOC_ID} long, start int, n int, recurs boolean")
     counted = runs.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("n_runs"))
-    shared = stored(counted.where("n_runs > 1").select("anchor", F.ceil(F.col("n_runs") / max_bucket_runs).alias("ways")))
+    ways = F.ceil(F.col("n_runs") / max_bucket_runs).alias("ways")
+    shared = stored(counted.where("n_runs > 1").select("anchor", ways))
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64(DOC_ID, "start"), "ways")).alias("bucket")
     run = F.struct("start", "n", bucket, (F.col("ways") > 1).alias("split"))
     return stored(runs.join(join_side(shared), "anchor").groupBy(DOC_ID).agg(F.collect_set(run).alias("runs")))

@@ -17,13 +17,16 @@ MAX_BROADCAST_ROWS = 500_000
 # Once a step's result is stored, nothing reads its shuffle files again.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Parquet would otherwise buffer a hundred rows before it first looks at their size, and some rows have megabytes.
+WRITE_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "2"}
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder, where they outlive any executor, and read them back."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
     with tuned(spark, RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

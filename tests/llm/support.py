@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curbcast.llm.corpus import DOCUMENTS, WORD
 
 # Texts at the edges of what a text is: absent, blank, without letters, and with spaces that do not part words.
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "12 345 !?", "a", "no break here \x1c \x00 \x85", "Ünï 日本語 😀 İß")
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "12 345 !?", "a", "no\xa0break\u2003here \x1c \x00 \x85", "Ünï 日本語 😀 İß")
 
 SYLLABLES = {
     "en": "th he in er an ing tion ed ly wh".split(),

@@ -48,7 +48,8 @@ def test_removal_keeps_clean_rows_as_they_are_and_repeated_rows_count_once(spark
     docs = with_clashes(docs, "item_id", "hash", "shingle")
     leaks = find_leaks(docs, with_clashes(items_of(spark, [(9, item)]), "doc_id", "item"))
     assert [tuple(row) for row in leaks.collect()] == [(1, 9, 16, 16, 1.0)]
-    assert sorted((row.doc_id, row.hash) for row in remove_leaks(docs, leaks).collect()) == [(i, "clash") for i in (2, 2, 3)]
+    kept = remove_leaks(docs, leaks).collect()
+    assert sorted((row.doc_id, row.hash) for row in kept) == [(2, "clash"), (2, "clash"), (3, "clash")]
 
 
 def test_an_empty_benchmark_finds_nothing(spark):

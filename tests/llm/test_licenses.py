@@ -27,7 +27,8 @@ def test_patience_sorting_finds_a_longest_increasing_subsequence(values):
 @given(st.text("abcdefg", max_size=25), st.text("abcdefg", max_size=25))
 def test_an_alignment_pairs_equal_words_in_order(text, template):
     pairs = align(text, template)
-    assert all(text[i] == template[j] for i, j in pairs) and all(a[0] < b[0] and a[1] < b[1] for a, b in pairwise(pairs))
+    assert all(text[i] == template[j] for i, j in pairs)
+    assert all(a[0] < b[0] and a[1] < b[1] for a, b in pairwise(pairs))
 
 
 def test_repeated_words_are_aligned_in_the_gaps_between_anchors():

@@ -38,7 +38,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, executors_ke
     texts, ids = [*CLEAN, *unwanted, CLEAN[3], prose("no id", 50)], [*range(66), 3, None]
     langs = [*["en", "de", "el"] * 19, *[None] * 9, "en", None]
     sources = [*["a"] * 15, *["b"] * 30, *[None] * 21, "a", "a"]
-    docs = with_clashes(documents_of(spark, texts, doc_id=ids, lang=langs, source=sources), "score", "kept", "size", "use")
+    docs = documents_of(spark, texts, doc_id=ids, lang=langs, source=sources)
+    docs = with_clashes(docs, "score", "kept", "size", "use")
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, data_dir))

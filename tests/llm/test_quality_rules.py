@@ -30,7 +30,7 @@ def test_counts_equal_those_made_by_hand(spark):
     ]
     verdicts, _ = judge_quality(documents_of(spark, texts))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-    assert [tuple(row) for row in verdicts.orderBy("doc_id").select(*names).collect()] == list(map(counted_by_hand, texts))
+    assert verdicts.orderBy("doc_id").select(*names).collect() == list(map(counted_by_hand, texts))
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 
