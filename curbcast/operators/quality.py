@@ -164,9 +164,10 @@ def improbable_silences(daily: DataFrame, factor: int = 10, weeks: int = 8, max_
     near_trips, near_days = F.col("near_trips"), F.col("near_days")
     surprise = _poisson_fit(trips, n_days) + _poisson_fit(near_trips, near_days)
     surprise -= _poisson_fit(trips + near_trips, n_days + near_days)
-    judged = compared.withColumns({"expected_trips": n_days * F.try_divide(near_trips, near_days), "surprise": surprise})
-    improbable = (factor * trips < F.col("expected_trips")) & (F.col("surprise") >= -math.log(max_chance))
-    return judged.where(improbable).drop("before", "after", "near_days", "near_trips")
+    expected = n_days * F.try_divide(near_trips, near_days)
+    improbable = compared.where((factor * trips < expected) & (surprise >= -math.log(max_chance)))
+    judged = improbable.withColumns({"expected_trips": expected, "surprise": surprise})
+    return judged.drop("before", "after", "near_days", "near_trips")
 
 
 def _poisson_fit(trips: Column, days: Column) -> Column:

@@ -106,7 +106,8 @@ def refetched_file_repair(
     upkeep.update_features(workspace, trips, span, region, label)
 
     table = steps.feature_table(workspace)
-    changed = refreshed_rows(table, max((name for name in past_refreshes(table) if name.endswith(label)), default=label))
+    repairs = [name for name in past_refreshes(table) if name.endswith(label)]
+    changed = refreshed_rows(table, max(repairs, default="none"))
     stored = table.read(table.partitions_of(with_month(changed)))
     return changed.select(ZONE, HOUR, PREVIOUS).join(stored.drop(table.partition), [ZONE, HOUR])
 
@@ -159,7 +160,8 @@ def feature_table_refresh(
 
     table = steps.feature_table(workspace)
     action = F.when(F.col(PREVIOUS).isNull(), "inserted").otherwise("updated").alias("action")
-    return refreshed_rows(table, max(past_refreshes(table), default="none")).select(ZONE, HOUR, action, COUNT, *FEATURES)
+    changed = refreshed_rows(table, max(past_refreshes(table), default="none"))
+    return changed.select(ZONE, HOUR, action, COUNT, *FEATURES)
 
 
 def monthly_forecast_cycle(

@@ -84,7 +84,7 @@ def update_trips(workspace: Workspace, offered: Delivery, again: Partitions = ()
 
 
 def update_counts(workspace: Workspace, source: Delivery, span: Span) -> None:
-    """Make the counts table that of ``source``. New files are added one by one; a changed one's months are recounted."""
+    """Make the counts table that of ``source``. New files are added, and a changed one's months are recounted."""
     table, state = steps.counts_table(workspace), workspace.state(COUNTS_TABLE)
     facts = {"span": span.bounds, **_reflecting(workspace, source.ledger, workspace.fingerprint([TRIPS], span))}
     if not state or not _extends(span, Span.of(*state["span"])):

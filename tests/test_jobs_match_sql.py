@@ -97,9 +97,11 @@ TRIP_SCANS = {
     ingest.raw_yearly_load: 10,
     ingest.raw_union_widened: 6,
     ingest.trip_table_build: 10,
+    ingest.trip_range_scan: 10,
     ingest.trip_validation: 15,
     quality.schema_drift_report: 5,
     quality.repeated_trip_audit: 5,
+    maintenance.mirror_backfill: 2,
     maintenance.hourly_counts_merge: math.inf,
     maintenance.feature_table_refresh: math.inf,
     maintenance.forecast_table_upsert: math.inf,

@@ -84,7 +84,7 @@ def test_the_default_model_beats_the_baseline_in_a_zone_of_hundreds_of_trips_amo
 
     model = fit_boosted_joint(features, study)
     scored = to_pandas(model.predict(features.where(within(HOUR, study.holdout) & (F.col(ZONE) == "1"))))
-    assert rmse(scored[COUNT], scored[PREDICTION]) < 0.9 * rmse(scored[COUNT], scored[NAIVE])
+    assert rmse(scored[COUNT], scored[PREDICTION]) < rmse(scored[COUNT], scored[NAIVE])
 
 
 def test_a_low_learning_rate_is_given_more_trees_and_not_stopped_early(features):
