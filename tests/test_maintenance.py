@@ -168,7 +168,7 @@ class TestFeatureRefresh:
         before = data_files(table.path)
         changes = refresh_features(table, refresh, holidays, "US")
 
-        assert changes.where("action = 'updated'").count() == 169
+        assert changes.where("previous_count IS NOT NULL").count() == 169
         assert {path.parts[0][-10:] for path in before - data_files(table.path)} == {"2024-03-01", "2024-04-01"}
         self.assert_equals_rebuild(table, holidays, counted)
 
@@ -181,6 +181,7 @@ class TestFeatureRefresh:
 
     def test_repeating_an_old_refresh_does_not_undo_a_later_one(self, spark, table, refresh, counted, holidays):
         stragglers = trips_of(spark, ("2024-01-02 05:00", 2), ("2024-03-29 01:00", 1), ("2024-05-02 23:59", 9))
-        for step in (refresh, Refresh("stragglers", stragglers, counted, self.span, self.span), refresh):
+        later = Refresh("stragglers", bucket_counts(stragglers, self.span), self.span, self.span)
+        for step in (refresh, later, refresh):
             refresh_features(table, step, holidays, "US")
         self.assert_equals_rebuild(table, holidays, counted, stragglers)
