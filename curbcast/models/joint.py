@@ -33,7 +33,10 @@ from curbcast.timeline import Span, Study, as_datetime
 
 # Every level of every tree is one pass over the rows. For the same validation error, a few deep trees
 # take about half as many passes as many shallow ones.
-JOINT_TREES = TreeSettings(max_depth=8, n_trees=12, learning_rate=0.3, max_bins=256, min_leaf_rows=10)
+JOINT_TREES = TreeSettings(max_depth=8, n_trees=12, learning_rate=0.3, max_bins=256, min_leaf_rows=50)
+
+# In a short study the leaves shrink, so that the hours of one busy zone can still fill this many.
+LEAVES_PER_ZONE = 32
 
 # Lags and means enter the trees as floor(LOG_STEPS * ln(1 + x)), in steps of about 6%. On the raw counts,
 # MLlib's quantile bins would put all hours of the busiest zones, where most of the error is, into one bin.
@@ -97,7 +100,7 @@ def fit_candidates(
             maxIter=settings.n_trees,
             stepSize=settings.learning_rate,
             maxBins=max(settings.max_bins, encoding.unseen_code + 1),
-            minInstancesPerNode=settings.min_leaf_rows,
+            minInstancesPerNode=min(settings.min_leaf_rows, max(study.training.hours // LEAVES_PER_ZONE, 1)),
             seed=settings.seed,
         )
         return JointModel(regressor.fit(_assemble(rows, inputs, encoding)), encoding, tuple(inputs), study, settings)

@@ -1,8 +1,8 @@
 """Keeping stored tables right as repairs, late files and new forecast runs arrive.
 
-The jobs work on the trip, count, feature and forecast tables that all other jobs read, and fill one only if
-it is missing. With the same ``output_dir``, a rerun picks up where a stopped one ended and otherwise changes
-nothing.
+The mirror's repair and the weekly runs have tables of their own. The other jobs work on the trip, count,
+feature and forecast tables that all jobs read, and fill one only if it is missing. With the same
+``output_dir``, a rerun picks up where a stopped one ended and otherwise changes nothing.
 """
 
 from __future__ import annotations

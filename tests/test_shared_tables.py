@@ -129,7 +129,7 @@ def test_a_landed_month_reaches_features_stream_and_dashboard_without_rebuild_or
     assert site.tables_read("forecast_table_publish", study=LONGER) == {"hourly_features", "models", "forecasts"}
 
 
-def test_the_scoring_stream_takes_a_file_with_an_old_date(site, monkeypatch):
+def test_the_scoring_stream_takes_a_file_with_an_old_date_and_starts_over_for_a_new_model(site, monkeypatch):
     site.run("joint_model_train", study=STUDY, settings=STUMPS)
     site.run("stream_model_scoring", study=STUDY)
     seen = set(site.out.glob("streams/scoring/*/features/*.parquet"))
@@ -140,6 +140,10 @@ def test_the_scoring_stream_takes_a_file_with_an_old_date(site, monkeypatch):
     site.run("stream_model_scoring", study=LONGER)
     site.assert_forecasts_equal_a_rebuild(LONGER)
 
+    site.run("joint_model_train", study=STUDY, settings=STUMPS._replace(max_depth=1))
+    site.run("stream_model_scoring", study=STUDY)
+    site.assert_forecasts_equal_a_rebuild(STUDY)
+
 
 def test_cycles_that_are_stopped_and_repeated_end_like_a_rebuild(site):
     site.land_february()
