@@ -20,6 +20,9 @@ PIECE_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+BLANK = 0x20
+LIMB_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+
 
 class Ragged(NamedTuple):
     """One list per row: row ``i`` holds ``values[offsets[i]:offsets[i + 1]]``."""
@@ -97,9 +100,23 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
 
 
 def hashed_words(texts: pa.Array) -> Ragged:
-    """The 64-bit hash of each word of each text, with A to Z in lower case."""
-    words, distinct = split_words(pc.ascii_lower(texts))
-    return Ragged(hash_strings(distinct)[words.values], words.offsets)
+    """The 64-bit hash of each word of each text, with A to Z in lower case. Words are read eight bytes at a time."""
+    lowered = utf8_bytes(pc.ascii_lower(texts))
+    data = np.pad(np.insert(lowered.values, lowered.offsets[:-1], BLANK), (0, 8), constant_values=BLANK)
+    in_word = (data != BLANK) & ((data < 0x09) | (data > 0x0D))
+    starts, stops = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def limbs(at: np.ndarray, until: np.ndarray) -> np.ndarray:
+        return eight_bytes[at] & LIMB_MASKS[np.minimum(until - at, 8)]
+
+    hashes = mix(limbs(starts, stops)) + (stops - starts).astype(np.uint64) * GOLDEN
+    long = np.flatnonzero(stops - starts > 8)
+    n_more = (stops[long] - starts[long] - 1) // 8
+    place, word = expand_ranges(np.ones_like(n_more), n_more), np.repeat(long, n_more)
+    more = mix(limbs(starts[word] + 8 * place, stops[word]) + place.astype(np.uint64) * GOLDEN)
+    hashes[long] += Ragged(more, offsets_of(n_more)).reduce()
+    return Ragged(hashes, np.searchsorted(starts, lowered.offsets + np.arange(len(texts) + 1)))
 
 
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from curbcast.llm.batches import run_starts
+from curbcast.session import task_count
 
 BLOCK = "block"
 SENDER = "sender"
 
+# Up to this many times the session's shuffle partitions, each block has a task of its own.
+MAX_TASK_WAVES = 2
+
 
 def block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
     """Cut signed 64-bit hashes into equal ranges, so that ascending keys have ascending blocks."""
@@ -42,15 +46,17 @@ def unpack(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 def from_each_block(rows: DataFrame, send: Callable[[int, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """What ``send`` makes of each row and its block number."""
-    return rows.mapInArrow(
-        lambda batches: (send(row[BLOCK][0].as_py(), row) for b in batches for row in (b[i : i + 1] for i in range(len(b)))),
-        f"{BLOCK} int, {schema}",
-    )
+
+    def row_by_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (send(batch[BLOCK][i].as_py(), batch[i : i + 1]) for batch in batches for i in range(len(batch)))
+
+    return rows.mapInArrow(row_by_row, f"{BLOCK} int, {schema}")
 
 
 def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
-    """Group rows with exactly one block to a task."""
-    return rows.repartitionById(n_blocks, BLOCK).groupBy(BLOCK)
+    """Group rows by block. Blocks are dealt to the tasks in turn, since hashing so few would load them unevenly."""
+    n_tasks = min(n_blocks, MAX_TASK_WAVES * task_count(rows.sparkSession))
+    return rows.repartitionById(n_tasks, BLOCK).groupBy(BLOCK)
 
 
 def look_up(askers: DataFrame, table: DataFrame, key: str, n_blocks: int) -> DataFrame:

@@ -4,7 +4,7 @@ Every word is the context of a restaurant whose customers are the tokens that fo
 one parent, in which each of their tables is a customer; the parent draws evenly from the vocabulary and
 one unknown word. Gibbs sweeps reseat both levels, and predictions are averaged over the last sweeps.
 
-Nothing is pruned, collected or broadcast. Word pairs live in blocks by the hash of the pair, so a frequent
+No count is pruned, collected or broadcast. Word pairs live in blocks by the hash of the pair, so a frequent
 context is spread over all tasks. Totals per word live in blocks by the hash of the word, and the two kinds
 exchange arrays once per sweep. Between exchanges a task sees the parent as the last sweep left it.
 """
@@ -18,10 +18,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.batches import GOLDEN, hashed_words, mix, pieces, run_starts
+from curbcast.llm.batches import GOLDEN, hashed_words, mix, offsets_of, pieces, run_starts
 from curbcast.llm.blocks import BLOCK, SENDER, block_of, block_row, by_block, from_each_block, look_up, parcels, unpack
 from curbcast.llm.corpus import DOC_ID, TEXT, text_or_empty
 from curbcast.llm.seating import new_table_weight, reseat
@@ -30,9 +31,10 @@ from curbcast.llm.staging import join_side, stored
 # One block stands for this much text, about two million tokens. Tasks tokenise a third of that at a time.
 BLOCK_BYTES = 12 << 20
 CHUNK_BYTES = 4 << 20
+TOKEN_BYTES = 6
 
 # Scoring sends every token to its pair's block. Taking the blocks in passes divides the shuffle space it needs.
-MAX_PASSES = 3
+MAX_PASSES = 4
 
 # Stands for the end of a text, and is the context of its first token.
 BOUNDARY = 0
@@ -47,7 +49,7 @@ PAIR_ARRAYS = ("words", "context", "dish", "customers")
 # Per word: its occurrences, the tables of its own restaurant, and the tables anywhere that serve it.
 TALLIES = "words array<long>, frequency array<long>, tables array<long>, served array<long>"
 
-SUMS = ("n_rows", "n_tokens", "n_known", "base_score", "score")
+SUMS = {"n_rows": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
 @dataclass(frozen=True)
@@ -89,9 +91,9 @@ class Parent:
 class Seating:
     """One state of the chain.
 
-    ``words`` has per word its ``frequency``, the ``tables`` of its own restaurant, that restaurant's
-    weight for ``opening`` another, and its ``mass`` in the parent. ``parties`` has the ``extra`` tables,
-    beyond the first, of each pair that occurs twice or more.
+    ``words`` has per word the ``tables`` of its own restaurant, that restaurant's weight for ``opening``
+    another, and its ``mass`` in the parent; only the first state also lists the words and their ``frequency``.
+    ``parties`` has the ``extra`` tables, beyond the first, of each pair that occurs twice or more.
     """
 
     parent: Parent
@@ -112,14 +114,14 @@ def score_documents(
     """
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
     texts = docs.select(F.col(DOC_ID).cast("long"), text_or_empty().alias(TEXT), learned).dropna(subset=DOC_ID)
-    n_blocks = math.ceil((texts.agg(F.sum(F.octet_length(TEXT) + 6)).first()[0] or 1) / block_bytes)
+    n_blocks = math.ceil((texts.agg(F.sum(F.octet_length(TEXT) + TOKEN_BYTES)).first()[0] or 1) / block_bytes)
 
     pairs = _count_pairs(texts, n_blocks)
     chain = [_first_seating(pairs, model, n_blocks)]
     for sweep in range(1, model.burn_in + model.samples + 1):
         chain.append(_sweep(pairs.select(BLOCK, "parties.*"), chain[0], chain[-1], sweep, n_blocks))
 
-    sums = _document_sums(texts.drop("learned"), pairs, chain[-model.samples :], n_blocks, block_bytes)
+    sums = _document_sums(texts.drop("learned"), pairs, chain[0], chain[-model.samples :], n_blocks, block_bytes)
     mean = {name: F.sum(name) / F.sum("n_rows") for name in SUMS}
     return sums.groupBy(DOC_ID).agg(
         *[mean[name].cast("long").alias(name) for name in ("n_tokens", "n_known")],
@@ -148,26 +150,39 @@ def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
     return [order[starts], *[np.add.reduceat(amount[order], starts) for amount in amounts]]
 
 
+def _distinct_pairs(keys: np.ndarray, contexts: np.ndarray, customers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at, totals = _sum_by(keys, customers)
+    order = np.argsort(contexts[at])
+    return at[order], totals[order]
+
+
+def _side_by_side(*parts: DataFrame) -> DataFrame:
+    """The rows of several frames of blocks, whose arrays meet again when the rows are grouped by block."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def _per_word(indexes: np.ndarray, amounts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.bincount(indexes, amounts, len(words)).astype(np.int64)
 
 
 def _count_pairs(texts: DataFrame, n_blocks: int) -> DataFrame:
-    """Per block ``all`` its pairs by ascending key, its ``parties``, and its ``load`` in tokens.
+    """Per block ``all`` its pairs, its ``parties``, and its ``load`` in tokens.
 
-    A pair that occurs only outside the training rows has no customers.
+    A pair that occurs only outside the training rows has no customers. Pairs are sent and stored in the
+    order of their contexts, whose column then compresses to a fraction.
     """
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for contexts, dishes, learned in _tokens(batches, "learned"):
             keys = _pair_keys(contexts, dishes)
-            at, customers = _sum_by(keys, learned.astype(np.int64))
+            at, customers = _distinct_pairs(keys, contexts, learned.astype(np.int64))
             sent = parcels(block_of(keys[at], n_blocks), context=contexts[at], dish=dishes[at], customers=customers)
-            yield sent.append_column("load", pa.array(np.unique(block_of(keys, n_blocks), return_counts=True)[1]))
+            loads = np.bincount(block_of(keys, n_blocks))
+            yield sent.append_column("load", pa.array(loads[loads > 0]))
 
     def merge_chunks(key: tuple[pa.Scalar], sent: pa.Table) -> pa.Table:
         contexts, dishes, customers = unpack(sent, "context", "dish", "customers")
-        at, customers = _sum_by(_pair_keys(contexts, dishes), customers)
+        at, customers = _distinct_pairs(_pair_keys(contexts, dishes), contexts, customers)
         columns = {BLOCK: pa.array([key[0]]), "load": [np.sum(sent["load"].to_numpy())]}
         for name, chosen in (("all", slice(None)), ("parties", customers > 1)):
             words, indexes = np.unique([contexts[at[chosen]], dishes[at[chosen]]], return_inverse=True)
@@ -210,7 +225,8 @@ def _sweep(parties: DataFrame, first: Seating, last: Seating, sweep: int, n_bloc
         words, tables, served = unpack(row, "words", "tables", "served")
         return parcels(block_of(words, n_blocks), words=words, frequency=0 * tables, tables=tables, served=served)
 
-    answers = look_up(parties, last.words.select(BLOCK, "words", "opening", "mass"), "words", n_blocks)
+    vocabulary = _side_by_side(first.words.select(BLOCK, "words"), last.words.select(BLOCK, "opening", "mass"))
+    answers = look_up(parties, vocabulary, "words", n_blocks)
     schema = f"{BLOCK} int, extra array<long>, words array<long>, tables array<long>, served array<long>"
     seated = stored(by_block(parties, n_blocks).cogroup(by_block(answers, n_blocks)).applyInArrow(reseat_block, schema))
     gains = from_each_block(seated.drop("extra"), tally, TALLIES)
@@ -222,7 +238,8 @@ def _seat_parent(tallies: DataFrame, last: Parent, sweep: int, n_blocks: int) ->
     """Add up the tallies per word, and seat in the parent one customer for each table that serves the word."""
     model = last.model
     shared_rng = np.random.default_rng([model.seed, sweep])
-    pull = new_table_weight(last.n_tables, model.parent_discount, model.parent_strength, shared_rng) / (last.n_words + 1)
+    opening = new_table_weight(last.n_tables, model.parent_discount, model.parent_strength, shared_rng)
+    pull = opening / (last.n_words + 1)
 
     def seat_words(key: tuple[pa.Scalar], sent: pa.Table) -> pa.Table:
         words, *amounts = unpack(sent, "words", "frequency", "tables", "served")
@@ -241,56 +258,60 @@ def _seat_parent(tallies: DataFrame, last: Parent, sweep: int, n_blocks: int) ->
         )
 
     schema = f"{BLOCK} int, {TALLIES}, opening array<float>, mass array<float>, totals array<long>"
-    words = stored(by_block(tallies, n_blocks).applyInArrow(seat_words, schema))
+    seated = by_block(tallies, n_blocks).applyInArrow(seat_words, schema)
+    words = stored(seated.drop("words", "frequency", "served") if sweep else seated)
     totals = words.agg(*[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(4)]).first()
     return Seating(Parent(model, *totals), words)
 
 
 def _document_sums(
-    texts: DataFrame, pairs: DataFrame, samples: Sequence[Seating], n_blocks: int, block_bytes: int
+    texts: DataFrame, pairs: DataFrame, first: Seating, samples: Sequence[Seating], n_blocks: int, block_bytes: int
 ) -> DataFrame:
-    """Partial ``SUMS`` per document. A block that frequent pairs overload is copied, and its tokens are dealt out."""
-    vocabulary = samples[0].words.select(BLOCK, "words", "frequency")
+    """Partial ``SUMS`` per document, from one pass after another over a share of the blocks."""
+    spark, vocabulary = texts.sparkSession, first.words.select(BLOCK, "words", "frequency")
     for i, sample in enumerate(samples):
         state = sample.words.select(BLOCK, F.col("tables").alias(f"tables_{i}"), F.col("mass").alias(f"mass_{i}"))
-        vocabulary = vocabulary.unionByName(state, allowMissingColumns=True)
-    copies = pairs.select(BLOCK, F.ceil(F.col("load") / (block_bytes / 3)).cast("int").alias("copies")).where("copies > 1")
-    overloaded = dict(copies.collect())
-
-    n_passes = min(MAX_PASSES, math.ceil(n_blocks / texts.sparkSession.sparkContext.defaultParallelism))
-    score_block = partial(_score_block, [sample.parent for sample in samples], n_blocks)
-    partial_sums = ", ".join([f"{BLOCK} int, {DOC_ID} array<long>", *[f"{name} array<double>" for name in SUMS]])
-    sums = []
-    for current in range(n_passes):
+        vocabulary = _side_by_side(vocabulary, state)
+    loads = pairs.select(BLOCK, "load").toArrow()
+    n_passes = min(MAX_PASSES, math.ceil(n_blocks / spark.sparkContext.defaultParallelism))
+    parents = [sample.parent for sample in samples]
+
+    def one_pass(current: int) -> DataFrame:
+        # A block gets one task, or several if frequent pairs overload it. Those outside this pass get none.
+        n_tasks = np.zeros(n_blocks, np.int64)
+        n_tasks[loads[BLOCK]] = np.ceil(loads["load"].to_numpy() * TOKEN_BYTES / (2 * block_bytes))
+        first_tasks = offsets_of(n_tasks * (np.arange(n_blocks) % n_passes == current))
+        n_sites = max(int(first_tasks[-1]), 1)
+        tasks = pa.ListArray.from_arrays(first_tasks, np.arange(n_sites, dtype=np.int32))
+        routes = spark.createDataFrame(pa.table({BLOCK: np.arange(n_blocks, dtype=np.int32), "tasks": tasks}))
+
         in_pass = F.col(BLOCK) % n_passes == current
         blocks = pairs.where(in_pass).select(BLOCK, "all.*")
-        parts = [blocks, look_up(blocks, vocabulary, "words", n_blocks), *[s.parties.where(in_pass) for s in samples]]
-        known = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        known = known.join(join_side(copies, len(overloaded)), BLOCK, "left")
-        known = known.withColumn("copy", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)))
-
-        send = partial(_send_tokens, overloaded, n_blocks, n_passes, current)
-        tokens = texts.mapInArrow(send, f"{BLOCK} int, key array<long>, {DOC_ID} array<long>, copy int")
-        met = known.groupBy(BLOCK, "copy").cogroup(tokens.groupBy(BLOCK, "copy"))
-        scored = met.applyInArrow(lambda known, tokens: score_block(known, tokens), partial_sums)
-        schema = ", ".join([f"{DOC_ID} long", *[f"{name} double" for name in SUMS]])
-        sums.append(stored(scored.groupBy(BLOCK).applyInArrow(_sum_documents, schema)))
-    return reduce(DataFrame.union, sums)
-
-
-def _send_tokens(
-    overloaded: dict[int, int], n_blocks: int, n_passes: int, current: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    copies = np.ones(n_blocks, np.uint64)
-    copies[list(overloaded)] = list(overloaded.values())
+        seatings = [sample.parties.where(in_pass) for sample in samples]
+        known = _side_by_side(blocks, look_up(blocks, vocabulary, "words", n_blocks), *seatings)
+        known = known.join(join_side(routes, n_blocks), BLOCK).withColumn(BLOCK, F.explode("tasks")).drop("tasks")
+        sent = f"{BLOCK} int, key array<long>, {DOC_ID} array<long>"
+        tokens = texts.mapInArrow(partial(_send_tokens, first_tasks), sent)
+
+        fields = {DOC_ID: "long", **SUMS}.items()
+        scored = by_block(known, n_sites).cogroup(by_block(tokens, n_sites)).applyInArrow(
+            lambda known, tokens: _score_block(parents, n_sites, known, tokens),
+            ", ".join([f"{BLOCK} int", *[f"{name} array<{kind}>" for name, kind in fields]]),
+        )
+        return stored(by_block(scored, n_sites).applyInArrow(_sum_documents, ", ".join(map(" ".join, fields))))
+
+    return _side_by_side(*map(one_pass, range(n_passes)))
+
+
+def _send_tokens(first_tasks: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal each document's tokens to the tasks of their pairs' blocks."""
+    n_tasks = np.diff(first_tasks)
     for contexts, dishes, ids in _tokens(batches, DOC_ID):
         keys = _pair_keys(contexts, dishes)
-        blocks = block_of(keys, n_blocks)
-        keys, ids, blocks = (values[blocks % n_passes == current] for values in (keys, ids, blocks))
-        dealt = mix(ids.view(np.uint64)) % copies[blocks]
-        for copy in np.unique(dealt):
-            sent = parcels(blocks[dealt == copy], key=keys[dealt == copy], **{DOC_ID: ids[dealt == copy]})
-            yield sent.append_column("copy", pa.array(np.full(len(sent), copy, np.int32)))
+        blocks = block_of(keys, len(n_tasks))
+        at = np.flatnonzero(n_tasks[blocks])
+        tasks = first_tasks[blocks[at]] + mix(ids[at].view(np.uint64)).view(np.int64) % n_tasks[blocks[at]]
+        yield parcels(tasks.astype(np.min_scalar_type(first_tasks[-1])), key=keys[at], **{DOC_ID: ids[at]})
 
 
 def _score_block(parents: Sequence[Parent], n_blocks: int, known: pa.Table, tokens: pa.Table) -> pa.Table:
@@ -309,12 +330,10 @@ def _score_block(parents: Sequence[Parent], n_blocks: int, known: pa.Table, toke
     base_score = np.log10((frequency + BASE_SMOOTHING) / base_total)
 
     keys, ids = unpack(tokens, "key", DOC_ID)
-    order = np.argsort(keys)
-    pair = np.empty_like(order)
-    pair[order] = np.searchsorted(_pair_keys(words[context], words[dish]), keys[order])
+    pair = pc.index_in(keys, pa.array(_pair_keys(words[context], words[dish]))).to_numpy()
     word, starts = dish[pair], run_starts(ids)
-    amounts = ((words == BOUNDARY)[word], np.ones(len(ids)), (frequency > 0)[word], base_score[word], score[pair])
-    sums = {name: np.add.reduceat(amount, starts, dtype=float) for name, amount in zip(SUMS, amounts)}
+    amounts = ((words == BOUNDARY)[word], np.ones(len(ids), bool), (frequency > 0)[word], base_score[word], score[pair])
+    sums = {name: np.add.reduceat(amount, starts) for name, amount in zip(SUMS, amounts)}
     homes = block_of(mix(ids[starts].view(np.uint64)).view(np.int64), n_blocks)
     return pa.table(parcels(homes, **{DOC_ID: ids[starts]}, **sums))
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast.llm import perplexity
-from curbcast.llm.batches import hash_strings
+from curbcast.llm.batches import hashed_words
 from curbcast.llm.perplexity import BOUNDARY, PitmanYor, score_documents
 from curbcast.llm.seating import new_table_weight, reseat
-from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose, with_clashes, words_of
+from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose, with_clashes
 
 SHORT_CHAIN = PitmanYor(burn_in=0, samples=1)
 
@@ -43,11 +43,11 @@ def test_sweeps_converge_to_the_posterior_of_a_restaurant():
 
 
 def pairs_of(text: str | None) -> list[tuple[int, int]]:
-    tokens = hash_strings(pa.array(words_of(text, lower=True), pa.string())).view(np.int64).tolist()
+    tokens = hashed_words(pa.array([text], pa.string())).values.view(np.int64).tolist()
     return list(zip([BOUNDARY, *tokens], [*tokens, BOUNDARY]))
 
 
-def predictive(customers: Counter, blocks: dict, sample):
+def predictive(customers: Counter, blocks: dict, vocabulary: dict, sample):
     """The textbook predictive probability, with all totals recounted from the sampled table counts."""
     model, tables = sample.parent.model, Counter(set(customers))
     for block, extra in sample.parties.collect():
@@ -57,7 +57,7 @@ def predictive(customers: Counter, blocks: dict, sample):
     for (v, w), n in customers.items():
         assert 1 <= tables[v, w] <= n
         seated[v], opened[v], served[w] = seated[v] + n, opened[v] + tables[v, w], served[w] + tables[v, w]
-    mass = {w: m for row in sample.words.collect() for w, m in zip(row.words, row.mass)}
+    mass = {w: m for row in sample.words.collect() for w, m in zip(vocabulary[row.block], row.mass)}
     own = Counter({w: round((n - mass[w]) / model.parent_discount) for w, n in served.items()})
     assert all(1 <= own[w] <= n for w, n in served.items()) and tables.total() > len(tables)
     unseen = (model.parent_strength + model.parent_discount * own.total()) / (len(served) + 1)
@@ -73,7 +73,8 @@ def predictive(customers: Counter, blocks: dict, sample):
 
 def test_scores_equal_the_mean_textbook_prediction_of_the_samples(spark, monkeypatch):
     rng, phrases = random.Random(4), [prose(i, 3) for i in range(25)]
-    texts = [" ".join(rng.choices(phrases, k=15)) for _ in range(60)] + [*ODD_TEXTS, *ODD_TEXTS, "la " * 20_000, "unheard of"]
+    texts = [" ".join(rng.choices(phrases, k=15)) for _ in range(60)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "la " * 20_000, "unheard of"]
     learned = [i % 5 != 0 for i in range(len(texts))]
     states, document_sums = [], perplexity._document_sums
     monkeypatch.setattr(perplexity, "_document_sums", lambda *state: states.append(state) or document_sums(*state))
@@ -82,17 +83,19 @@ def test_scores_equal_the_mean_textbook_prediction_of_the_samples(spark, monkeyp
 
     customers = Counter(pair for text, learn in zip(texts, learned) if learn for pair in pairs_of(text))
     counts = Counter(w for _, w in customers.elements())
-    _, pairs, samples, *_ = states[0]
-    predictors = [predictive(customers, dict(pairs.select("block", "parties").collect()), sample) for sample in samples]
+    _, pairs, first, samples, *_ = states[0]
+    layout = dict(pairs.select("block", "parties").collect()), dict(first.words.select("block", "words").collect())
+    predictors = [predictive(customers, *layout, sample) for sample in samples]
     for probability in predictors:
         assert sum(probability(BOUNDARY, w) for w in [*counts, None]) == pytest.approx(1)
     n_train = counts.total()
     for doc_id, text in enumerate(texts):
         row, tokens = scores[doc_id], pairs_of(text)
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in counts for _, w in tokens), n_train)
+        assert row[1:4] == (len(tokens), sum(w in counts for _, w in tokens), n_train)
         base = sum(math.log10((counts[w] + 0.1) / (n_train + 0.1 * (len(counts) + 1))) for _, w in tokens)
         assert row.base_score == pytest.approx(base, rel=1e-10)
-        assert row.score == pytest.approx(sum(math.log10(sum(p(*pair) for p in predictors) / 2) for pair in tokens), rel=1e-5)
+        score = sum(math.log10(sum(probability(*pair) for probability in predictors) / 2) for pair in tokens)
+        assert row.score == pytest.approx(score, rel=1e-5)
     assert all(scores[i].score > 0.7 * scores[i].base_score for i in range(0, 60, 5))
 
 
