@@ -90,19 +90,25 @@ def refetched_file_repair(
 ) -> DataFrame:
     """Carry a re-fetched monthly file through the stored trips, counts and features, and show the rows it changed.
 
-    Tables that do not exist yet start from the trips in ``first_load``, by default all there are.
+    Stored tables keep their span and region. Those that do not exist yet get the given ones, and start
+    from the trips in ``first_load``, by default all there are.
     """
     workspace, month = open_workspace(spark, data_dir, output_dir), as_datetime(file_month).date()
     fetched = _start_trip_table(workspace, first_load).only([month])
-    if not (workspace.state(COUNTS_TABLE) and workspace.state(FEATURE_TABLE)):
+    counted, featured = workspace.state(COUNTS_TABLE), workspace.state(FEATURE_TABLE)
+    if featured:
+        span, region = upkeep.feature_span(workspace), featured["region"]
+    counts_span = Span.of(*counted["span"]) if counted else span
+    if not (counted and featured):
         trips = upkeep.loaded(workspace)
-        upkeep.update_counts(workspace, trips, span)
-        upkeep.update_features(workspace, trips, span, region)
+        upkeep.update_counts(workspace, trips, counts_span)
+        if not featured:
+            upkeep.update_features(workspace, trips, span, region)
 
     upkeep.update_trips(workspace, fetched)
     trips, label = upkeep.loaded(workspace), f"repair-{workspace.fingerprint([], fetched.ledger.to_json())}"
-    upkeep.update_counts(workspace, trips, span)
-    upkeep.check_counts(workspace, trips, span)
+    upkeep.update_counts(workspace, trips, counts_span)
+    upkeep.check_counts(workspace, trips, counts_span)
     upkeep.update_features(workspace, trips, span, region, label)
 
     table = steps.feature_table(workspace)

@@ -87,18 +87,19 @@ def update_counts(workspace: Workspace, source: Delivery, span: Span) -> None:
     """Make the counts table that of ``source``. New files are added, and a changed one's months are recounted."""
     table, state = steps.counts_table(workspace), workspace.state(COUNTS_TABLE)
     facts = {"span": span.bounds, **_reflecting(workspace, source.ledger, workspace.fingerprint([TRIPS], span))}
-    if not state or not _extends(span, Span.of(*state["span"])):
+    if not state:
         counts = with_month(bucket_counts(source.trips, span))
         workspace.build(COUNTS_TABLE, replace=lambda _: table.replace(counts), **facts)
         return
     stored, stored_span = stored_ledger(workspace, COUNTS_TABLE), Span.of(*state["span"])
     doubtful = stored.differences(source.ledger)
+    months = _months_to_recount(doubtful.only(stored.file_months), stored_span, span)
     _put_in_doubt(workspace, COUNTS_TABLE, doubtful)
 
     table.recover()
     for new_file in sorted(doubtful.file_months - stored.file_months, key=str):
         add_counts(table, bucket_counts(source.only([new_file]).trips, stored_span))
-    if months := _months_to_recount(doubtful.only(stored.file_months), stored_span, span):
+    if months:
         table.rewrite(with_month(bucket_counts(source.picked_up_in(months), span)), emptied=months)
     workspace.record(COUNTS_TABLE, **facts)
 
@@ -110,16 +111,19 @@ def check_counts(workspace: Workspace, source: Delivery, span: Span) -> None:
 
 
 def update_features(workspace: Workspace, source: Delivery, span: Span, region: str, label: str = "refresh") -> None:
-    """Make the feature table that of ``source``, by one refresh whose name ends in ``label`` if any is needed."""
+    """Make the feature table that of ``source``, by one refresh whose name ends in ``label`` if any is needed.
+
+    Only other holidays, another region or another start of the span make it rebuild the table.
+    """
     table, state = steps.feature_table(workspace), workspace.state(FEATURE_TABLE)
     fingerprint = steps.features_fingerprint(workspace, span, region)
     facts = steps.feature_facts(workspace, span, region) | _reflecting(workspace, source.ledger, fingerprint)
-    if state.get("calendar") != facts["calendar"] or not _extends(span, stored_span := feature_span(workspace)):
+    if state.get("calendar") != facts["calendar"]:
         workspace.build(
             FEATURE_TABLE, replace=lambda _: steps.replace_features(workspace, source.trips, span, region), **facts
         )
         return
-    doubtful = stored_ledger(workspace, FEATURE_TABLE).differences(source.ledger)
+    doubtful, stored_span = stored_ledger(workspace, FEATURE_TABLE).differences(source.ledger), feature_span(workspace)
     if months := _months_to_recount(doubtful, stored_span, span):
         workspace.record(FEATURE_TABLE, fingerprint=None)
         _put_in_doubt(workspace, FEATURE_TABLE, doubtful)
@@ -144,11 +148,9 @@ def _put_in_doubt(workspace: Workspace, name: str, doubtful: Ledger) -> None:
         workspace.record(name, fingerprint=None, ledger=stored_ledger(workspace, name).amended(doubtful).to_json())
 
 
-def _extends(span: Span, stored: Span) -> bool:
-    return span.start == stored.start and span.covers(stored)
-
-
 def _months_to_recount(doubtful: Ledger, stored: Span, span: Span) -> set[Month]:
     """The months in doubt, and those the span gains, in which trips that came early start to count."""
+    if span.start != stored.start or span.end < stored.end:
+        raise ValueError(f"the stored table covers {stored.bounds}, and upkeep can only move its end forward")
     gained = Span(stored.end, span.end).months if span.end > stored.end else []
     return doubtful.pickup_months.intersection(span.months).union(gained)

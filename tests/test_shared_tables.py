@@ -175,8 +175,8 @@ def test_cycles_that_are_stopped_and_repeated_end_like_a_rebuild(site):
 def test_a_refetched_file_corrects_counts_and_features_even_after_a_stop(spark, site, steps_done):
     # The first download breaks off, and has a row of a zone that the whole file lacks.
     write_trips(site.data, "trips_2023", [*FILES[DECEMBER][:300], (at("2023-12-20 10:00"), 9, DECEMBER)])
-    options = {"file_month": DECEMBER, "span": STUDY.span}
-    assert site.run("refetched_file_repair", **options).count() == 0
+    options = {"file_month": DECEMBER}
+    assert site.run("refetched_file_repair", span=STUDY.span, **options).count() == 0
     before = site.rebuilt_features(STUDY.span).checkpoint()
 
     write_trips(site.data, "trips_2023", FILES[DECEMBER])
@@ -200,6 +200,8 @@ def test_counts_take_files_in_any_order_once_and_follow_a_longer_span(spark, sit
     landed = upkeep.landed(site.workspace)
     for months, span in [([DECEMBER], STUDY.span), *2 * [([DECEMBER, FEBRUARY], STUDY.span)], (FILES, LONGER.span)]:
         upkeep.update_counts(site.workspace, landed.only(months), span)
+    with pytest.raises(ValueError, match="only move its end forward"):
+        upkeep.update_counts(site.workspace, landed, STUDY.span)
     panel = steps.current_panel(site.workspace, LONGER.span, LONGER.holdout)
     assert all("hourly_counts" in path for path in panel.inputFiles())
     assert_same_rows(panel, hourly_panel(read_trips(spark, str(site.data)), LONGER.span, LONGER.holdout))
