@@ -102,7 +102,8 @@ def _canopies(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     postings = postings.select(DOC_ID, "n_shingles", F.xxhash64("coordinate", "value").alias("list"))
     lists = stored(postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
 
-    shared = postings.join(join_side(lists), "list").groupBy(DOC_ID, "n_shingles")
+    # There are many lists to a document, so tables of lists are joined by shuffle at every size.
+    shared = postings.join(lists.hint("merge"), "list").groupBy(DOC_ID, "n_shingles")
     ordered = shared.agg(
         F.sort_array(F.collect_set(F.struct("length", "list")))["list"].alias("lists"), F.sum("length").alias("company")
     )
@@ -112,7 +113,7 @@ def _canopies(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 
     typical = F.min_by(DOC_ID, F.struct(-F.col("company"), DOC_ID)).alias("canopy")
     named = stored(prefixes.groupBy("list").agg(typical, F.count("*").alias("length")).where("length > 1"))
-    return stored(prefixes.join(join_side(named), "list").select("canopy", DOC_ID, "n_shingles").distinct())
+    return stored(prefixes.join(named.hint("merge"), "list").select("canopy", DOC_ID, "n_shingles").distinct())
 
 
 def _link_canopies(members: DataFrame, texts: DataFrame, minhash: MinHash, block_load: int) -> DataFrame:
