@@ -28,9 +28,8 @@ from curbcast.llm.corpus import DOC_ID, TEXT, text_or_empty
 from curbcast.llm.seating import new_table_weight, reseat
 from curbcast.llm.staging import join_side, stored
 
-# One block stands for this much text, about two million tokens. Tasks tokenise a third of that at a time.
+# One block stands for this much text, about two million tokens. Tasks tokenise and count as much at a time.
 BLOCK_BYTES = 12 << 20
-CHUNK_BYTES = 4 << 20
 TOKEN_BYTES = 6
 
 # Scoring sends every token to its pair's block. Taking the blocks in passes divides the shuffle space it needs.
@@ -133,7 +132,7 @@ def score_documents(
 
 def _tokens(batches: Iterable[pa.RecordBatch], label: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Chunk by chunk, each token's context, the token itself, and the ``label`` column of its row."""
-    for rows in (batch[piece] for batch in batches for piece in pieces(batch[TEXT], CHUNK_BYTES)):
+    for rows in (batch[piece] for batch in batches for piece in pieces(batch[TEXT], BLOCK_BYTES)):
         words = hashed_words(rows[TEXT])
         dishes = np.insert(words.values.view(np.int64), words.offsets[1:], BOUNDARY)
         yield np.roll(dishes, 1), dishes, np.repeat(rows[label].to_numpy(zero_copy_only=False), words.lengths + 1)
