@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from curbcast.llm.batches import GOLDEN, MIXERS, expand_ranges, pieces, run_starts, utf8_bytes, whole_groups
 from curbcast.llm.corpus import DOC_ID, TEXT, identified_texts, let
-from curbcast.llm.staging import join_side, stored
+from curbcast.llm.staging import stored
 from curbcast.llm.suffix_array import common_prefixes, prefixes, sort_suffixes
 
 # Together these bound a bucket, which one task sorts at once, at a few hundred thousand suffixes.
@@ -65,7 +65,8 @@ def _suspect_runs(texts: DataFrame, length: int, max_bucket_runs: int) -> DataFr
     shared = stored(counted.where("n_runs > 1").select("anchor", ways))
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64(DOC_ID, "start"), "ways")).alias("bucket")
     run = F.struct("start", "n", bucket, (F.col("ways") > 1).alias("split"))
-    return stored(runs.join(join_side(shared), "anchor").groupBy(DOC_ID).agg(F.collect_set(run).alias("runs")))
+    # Shared anchors grow with the corpus, so they are joined by shuffle at every size.
+    return stored(runs.join(shared.hint("merge"), "anchor").groupBy(DOC_ID).agg(F.collect_set(run).alias("runs")))
 
 
 def _anchor_runs(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
