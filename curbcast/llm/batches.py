@@ -76,6 +76,30 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of signed 64-bit hashes, and the hashes in that order.
+
+    Sorting values is several times faster than sorting positions, so each position rides in the low bits
+    of its hash. The rare hashes that differ only there are put right by a merge sort of the result.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ordered = hashes[order]
+    repair = np.argsort(ordered, kind="stable") if np.any(ordered[1:] < ordered[:-1]) else slice(None)
+    return order[repair], ordered[repair]
+
+
+def rank_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the index of each hash among them."""
+    order, ordered = sort_hashes(hashes)
+    starts, ranks = run_starts(ordered), np.empty(len(hashes), np.int32)
+    ranks[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(hashes)))
+    return ordered[starts], ranks
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """64-bit hashes that are the same in every process."""
     return pd.util.hash_array(strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False), categorize=False)

@@ -1,20 +1,26 @@
-"""Keyed arrays that travel between numbered blocks as a few long rows, for work with an entry per token."""
+"""Keyed arrays that travel between numbered blocks as a few long rows, for work with an entry per token.
+
+Spark only moves these arrays and never looks inside, so each is one binary value, in a struct whose field
+names its NumPy type. An array column would be converted entry by entry at every exchange, write and read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
-from curbcast.llm.batches import run_starts
+from curbcast.llm.batches import offsets_of, run_starts, utf8_bytes
 from curbcast.session import task_count
 
 BLOCK = "block"
 SENDER = "sender"
 
+INTS, LONGS, FLOATS, DOUBLES = (f"struct<{dtype}: binary>" for dtype in ("int32", "int64", "float32", "float64"))
+
 # Up to this many times the session's shuffle partitions, each block has a task of its own.
 MAX_TASK_WAVES = 2
 
@@ -26,7 +32,7 @@ def block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
 
 def block_row(block: int, **arrays: np.ndarray) -> pa.Table:
     """One row that holds the arrays of a block."""
-    lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+    lists = {name: _pack([0, len(values)], values) for name, values in arrays.items()}
     return pa.table({BLOCK: pa.array([block], pa.int32()), **lists})
 
 
@@ -35,13 +41,18 @@ def parcels(blocks: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(blocks, kind="stable")
     starts = run_starts(blocks[order])
     bounds = np.append(starts, len(order))
-    lists = {name: pa.ListArray.from_arrays(bounds, values[order]) for name, values in arrays.items()}
+    lists = {name: _pack(bounds, values[order]) for name, values in arrays.items()}
     return pa.record_batch({BLOCK: blocks[order[starts]].astype(np.int32), **lists})
 
 
 def unpack(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """The named arrays, each joined up over all rows that have it."""
-    return [np.asarray(pc.list_flatten(rows[name])) for name in names]
+
+    def joined(column: pa.ChunkedArray) -> np.ndarray:
+        chunks = [utf8_bytes(chunk).values for chunk in pc.struct_field(column, 0).chunks]
+        return np.concatenate([np.empty(0, np.uint8), *chunks]).view(column.type[0].name)
+
+    return [joined(column) for column in pa.table(rows.select(names)).columns]
 
 
 def from_each_block(rows: DataFrame, send: Callable[[int, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -73,11 +84,20 @@ def look_up(askers: DataFrame, table: DataFrame, key: str, n_blocks: int) -> Dat
         return requests.append_column(SENDER, pa.repeat(pa.scalar(block, pa.int32()), len(requests)))
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        found = np.searchsorted(*unpack(shard, key), *unpack(requests, "sought"))
-        bounds = np.append(0, np.cumsum(pc.list_value_length(requests["sought"]), dtype=np.int64))
-        values = {name: pa.ListArray.from_arrays(bounds, unpack(shard, name)[0][found]) for name in fields.names}
+        (sought,) = unpack(requests, "sought")
+        found = np.searchsorted(*unpack(shard, key), sought)
+        bounds = offsets_of(pc.binary_length(pc.struct_field(requests["sought"], 0)).to_numpy() // sought.itemsize)
+        values = {name: _pack(bounds, unpack(shard, name)[0][found]) for name in fields.names}
         return pa.table({BLOCK: requests[SENDER], SENDER: requests[BLOCK], **values})
 
-    requests = from_each_block(askers.select(BLOCK, key), ask, f"sought array<long>, {SENDER} int")
+    requests = from_each_block(askers.select(BLOCK, key), ask, f"sought {LONGS}, {SENDER} int")
     shards = by_block(requests, n_blocks).cogroup(by_block(table, n_blocks))
     return shards.applyInArrow(answer, f"{BLOCK} int, {SENDER} int, {fields.toDDL()}")
+
+
+def _pack(bounds: Sequence[int], values: np.ndarray) -> pa.StructArray:
+    """One row for the values between each two bounds."""
+    offsets = pa.array(np.asarray(bounds) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
+    packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return pa.StructArray.from_arrays([packed], [values.dtype.name])

@@ -12,23 +12,36 @@ exchange arrays once per sweep. Between exchanges a task sees the parent as the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.batches import GOLDEN, hashed_words, mix, offsets_of, pieces, run_starts
-from curbcast.llm.blocks import BLOCK, SENDER, block_of, block_row, by_block, from_each_block, look_up, parcels, unpack
+from curbcast.llm.batches import GOLDEN, hashed_words, mix, offsets_of, pieces, rank_hashes, run_starts, sort_hashes
+from curbcast.llm.blocks import (
+    BLOCK,
+    DOUBLES,
+    FLOATS,
+    INTS,
+    LONGS,
+    SENDER,
+    block_of,
+    block_row,
+    by_block,
+    from_each_block,
+    look_up,
+    parcels,
+    unpack,
+)
 from curbcast.llm.corpus import DOC_ID, TEXT, text_or_empty
 from curbcast.llm.seating import new_table_weight, reseat
 from curbcast.llm.staging import join_side, stored
 
-# One block stands for this much text, about two million tokens. Tasks tokenise and count as much at a time.
+# One block stands for this much text, about two million tokens. Tasks count as much at a time.
 BLOCK_BYTES = 12 << 20
 TOKEN_BYTES = 6
 
@@ -42,11 +55,11 @@ BOUNDARY = 0
 BASE_SMOOTHING = 0.1
 
 # Pairs index into the block's ascending ``words``. Only parties of two or more have a choice of seating.
-PAIRS = "words array<long>, context array<int>, dish array<int>, customers array<long>"
+PAIRS = f"words {LONGS}, context {INTS}, dish {INTS}, customers {LONGS}"
 PAIR_ARRAYS = ("words", "context", "dish", "customers")
 
 # Per word: its occurrences, the tables of its own restaurant, and the tables anywhere that serve it.
-TALLIES = "words array<long>, frequency array<long>, tables array<long>, served array<long>"
+TALLIES = f"words {LONGS}, frequency {LONGS}, tables {LONGS}, served {LONGS}"
 
 SUMS = {"n_rows": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
@@ -130,12 +143,22 @@ def score_documents(
     )
 
 
-def _tokens(batches: Iterable[pa.RecordBatch], label: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Chunk by chunk, each token's context, the token itself, and the ``label`` column of its row."""
-    for rows in (batch[piece] for batch in batches for piece in pieces(batch[TEXT], BLOCK_BYTES)):
+def _tokens(
+    batches: Iterable[pa.RecordBatch], label: str, prepare: Callable[..., Sequence[np.ndarray]]
+) -> Iterator[list[np.ndarray]]:
+    """Chunk by chunk, what ``prepare`` makes of each token's context, the token, and the ``label`` of its row.
+
+    A chunk is put together from pieces whose working arrays fit the processor's cache.
+    """
+
+    def of_piece(rows: pa.RecordBatch) -> Sequence[np.ndarray]:
         words = hashed_words(rows[TEXT])
         dishes = np.insert(words.values.view(np.int64), words.offsets[1:], BOUNDARY)
-        yield np.roll(dishes, 1), dishes, np.repeat(rows[label].to_numpy(zero_copy_only=False), words.lengths + 1)
+        labels = np.repeat(rows[label].to_numpy(zero_copy_only=False), words.lengths + 1)
+        return prepare(np.roll(dishes, 1), dishes, labels)
+
+    for chunk in (batch[part] for batch in batches for part in pieces(batch[TEXT], BLOCK_BYTES)):
+        yield [np.concatenate(arrays) for arrays in zip(*(of_piece(chunk[piece]) for piece in pieces(chunk[TEXT])))]
 
 
 def _pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
@@ -144,14 +167,14 @@ def _pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
 
 def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
     """One position of each distinct key, in the order of the keys, and then each amount summed per key."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
+    order, ordered = sort_hashes(keys)
+    starts = run_starts(ordered)
     return [order[starts], *[np.add.reduceat(amount[order], starts) for amount in amounts]]
 
 
 def _distinct_pairs(keys: np.ndarray, contexts: np.ndarray, customers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at, totals = _sum_by(keys, customers)
-    order = np.argsort(contexts[at])
+    order, _ = sort_hashes(contexts[at])
     return at[order], totals[order]
 
 
@@ -171,12 +194,15 @@ def _count_pairs(texts: DataFrame, n_blocks: int) -> DataFrame:
     order of their contexts, whose column then compresses to a fraction.
     """
 
+    def keyed(contexts: np.ndarray, dishes: np.ndarray, learned: np.ndarray) -> Sequence[np.ndarray]:
+        keys = _pair_keys(contexts, dishes)
+        return keys, block_of(keys, n_blocks), contexts, dishes, learned
+
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for contexts, dishes, learned in _tokens(batches, "learned"):
-            keys = _pair_keys(contexts, dishes)
-            at, customers = _distinct_pairs(keys, contexts, learned.astype(np.int64))
-            sent = parcels(block_of(keys[at], n_blocks), context=contexts[at], dish=dishes[at], customers=customers)
-            loads = np.bincount(block_of(keys, n_blocks))
+        for keys, blocks, contexts, dishes, learned in _tokens(batches, "learned", keyed):
+            at, customers = _distinct_pairs(keys, contexts, learned)
+            sent = parcels(blocks[at], context=contexts[at], dish=dishes[at], customers=customers.astype(np.int32))
+            loads = np.bincount(blocks)
             yield sent.append_column("load", pa.array(loads[loads > 0]))
 
     def merge_chunks(key: tuple[pa.Scalar], sent: pa.Table) -> pa.Table:
@@ -184,12 +210,12 @@ def _count_pairs(texts: DataFrame, n_blocks: int) -> DataFrame:
         at, customers = _distinct_pairs(_pair_keys(contexts, dishes), contexts, customers)
         columns = {BLOCK: pa.array([key[0]]), "load": [np.sum(sent["load"].to_numpy())]}
         for name, chosen in (("all", slice(None)), ("parties", customers > 1)):
-            words, indexes = np.unique([contexts[at[chosen]], dishes[at[chosen]]], return_inverse=True)
-            arrays = dict(zip(PAIR_ARRAYS, (words, *indexes.astype(np.int32).reshape(2, -1), customers[chosen])))
+            words, indexes = rank_hashes(np.concatenate([contexts[at[chosen]], dishes[at[chosen]]]))
+            arrays = dict(zip(PAIR_ARRAYS, (words, *indexes.reshape(2, -1), customers[chosen])))
             columns[name] = block_row(0, **arrays).drop_columns(BLOCK).to_struct_array()
         return pa.table(columns)
 
-    counted = f"{BLOCK} int, context array<long>, dish array<long>, customers array<long>, load long"
+    counted = f"{BLOCK} int, context {LONGS}, dish {LONGS}, customers {INTS}, load long"
     merged = f"{BLOCK} int, load long, all struct<{PAIRS}>, parties struct<{PAIRS}>"
     return stored(by_block(texts.mapInArrow(count_chunks, counted), n_blocks).applyInArrow(merge_chunks, merged))
 
@@ -226,7 +252,7 @@ def _sweep(parties: DataFrame, first: Seating, last: Seating, sweep: int, n_bloc
 
     vocabulary = _side_by_side(first.words.select(BLOCK, "words"), last.words.select(BLOCK, "opening", "mass"))
     answers = look_up(parties, vocabulary, "words", n_blocks)
-    schema = f"{BLOCK} int, extra array<long>, words array<long>, tables array<long>, served array<long>"
+    schema = f"{BLOCK} int, extra {LONGS}, words {LONGS}, tables {LONGS}, served {LONGS}"
     seated = stored(by_block(parties, n_blocks).cogroup(by_block(answers, n_blocks)).applyInArrow(reseat_block, schema))
     gains = from_each_block(seated.drop("extra"), tally, TALLIES)
     seating = _seat_parent(gains.unionByName(first.words.select(*gains.columns)), parent, sweep, n_blocks)
@@ -245,6 +271,7 @@ def _seat_parent(tallies: DataFrame, last: Parent, sweep: int, n_blocks: int) ->
         at, frequency, tables, served = _sum_by(words, *amounts)
         rng = np.random.default_rng([model.seed, sweep, 1, key[0].as_py()])
         own = reseat(served, np.full(len(at), pull), model.parent_discount, rng) if sweep else np.minimum(served, 1)
+        totals = np.array([frequency.sum(), np.count_nonzero(frequency), served.sum(), own.sum()])
         return block_row(
             key[0].as_py(),
             words=words[at],
@@ -253,10 +280,9 @@ def _seat_parent(tallies: DataFrame, last: Parent, sweep: int, n_blocks: int) ->
             served=served,
             opening=new_table_weight(tables, model.discount, model.strength, rng).astype(np.float32),
             mass=(served - model.parent_discount * own).astype(np.float32),
-            totals=np.array([frequency.sum(), np.count_nonzero(frequency), served.sum(), own.sum()]),
-        )
+        ).append_column("totals", pa.array([totals]))
 
-    schema = f"{BLOCK} int, {TALLIES}, opening array<float>, mass array<float>, totals array<long>"
+    schema = f"{BLOCK} int, {TALLIES}, opening {FLOATS}, mass {FLOATS}, totals array<long>"
     seated = by_block(tallies, n_blocks).applyInArrow(seat_words, schema)
     words = stored(seated.drop("words", "frequency", "served") if sweep else seated)
     totals = words.agg(*[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(4)]).first()
@@ -289,13 +315,13 @@ def _document_sums(
         seatings = [sample.parties.where(in_pass) for sample in samples]
         known = _side_by_side(blocks, look_up(blocks, vocabulary, "words", n_blocks), *seatings)
         known = known.join(join_side(routes, n_blocks), BLOCK).withColumn(BLOCK, F.explode("tasks")).drop("tasks")
-        sent = f"{BLOCK} int, key array<long>, {DOC_ID} array<long>"
+        sent = f"{BLOCK} int, key {LONGS}, {DOC_ID} {LONGS}"
         tokens = texts.mapInArrow(partial(_send_tokens, first_tasks), sent)
 
         fields = {DOC_ID: "long", **SUMS}.items()
         scored = by_block(known, n_sites).cogroup(by_block(tokens, n_sites)).applyInArrow(
             lambda known, tokens: _score_block(parents, n_sites, known, tokens),
-            ", ".join([f"{BLOCK} int", *[f"{name} array<{kind}>" for name, kind in fields]]),
+            ", ".join([f"{BLOCK} int", *[f"{name} {LONGS if kind == 'long' else DOUBLES}" for name, kind in fields]]),
         )
         return stored(by_block(scored, n_sites).applyInArrow(_sum_documents, ", ".join(map(" ".join, fields))))
 
@@ -305,12 +331,16 @@ def _document_sums(
 def _send_tokens(first_tasks: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Deal each document's tokens to the tasks of their pairs' blocks."""
     n_tasks = np.diff(first_tasks)
-    for contexts, dishes, ids in _tokens(batches, DOC_ID):
+
+    def routed(contexts: np.ndarray, dishes: np.ndarray, ids: np.ndarray) -> Sequence[np.ndarray]:
         keys = _pair_keys(contexts, dishes)
         blocks = block_of(keys, len(n_tasks))
         at = np.flatnonzero(n_tasks[blocks])
         tasks = first_tasks[blocks[at]] + mix(ids[at].view(np.uint64)).view(np.int64) % n_tasks[blocks[at]]
-        yield parcels(tasks.astype(np.min_scalar_type(first_tasks[-1])), key=keys[at], **{DOC_ID: ids[at]})
+        return tasks.astype(np.min_scalar_type(first_tasks[-1])), keys[at], ids[at]
+
+    for tasks, keys, ids in _tokens(batches, DOC_ID, routed):
+        yield parcels(tasks, key=keys, **{DOC_ID: ids})
 
 
 def _score_block(parents: Sequence[Parent], n_blocks: int, known: pa.Table, tokens: pa.Table) -> pa.Table:
@@ -329,7 +359,8 @@ def _score_block(parents: Sequence[Parent], n_blocks: int, known: pa.Table, toke
     base_score = np.log10((frequency + BASE_SMOOTHING) / base_total)
 
     keys, ids = unpack(tokens, "key", DOC_ID)
-    pair = pc.index_in(keys, pa.array(_pair_keys(words[context], words[dish]))).to_numpy()
+    (order, pair_keys), (sought, ranks) = sort_hashes(_pair_keys(words[context], words[dish])), rank_hashes(keys)
+    pair = order[np.searchsorted(pair_keys, sought)][ranks]
     word, starts = dish[pair], run_starts(ids)
     amounts = ((words == BOUNDARY)[word], np.ones(len(ids), bool), (frequency > 0)[word], base_score[word], score[pair])
     sums = {name: np.add.reduceat(amount, starts) for name, amount in zip(SUMS, amounts)}

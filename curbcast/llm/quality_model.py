@@ -25,7 +25,6 @@ from curbcast.llm.batches import (
     split_words,
     text_function,
 )
-from curbcast.llm.blocks import unpack
 from curbcast.llm.corpus import DOC_ID, TEXT, identified_texts, with_fields
 from curbcast.llm.staging import stored
 
@@ -110,7 +109,7 @@ def train_ordinal_model(
     too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_features]
     rows = (sample.where(F.col("draw") < int(too_many[0])) if len(too_many) else sample).toArrow().sort_by("draw")
     offsets = offsets_of(pc.list_value_length(rows["buckets"]).to_numpy())
-    buckets, values = (Ragged(flat, offsets) for flat in unpack(rows, "buckets", "values"))
+    buckets, values = (Ragged(np.asarray(pc.list_flatten(rows[name])), offsets) for name in ("buckets", "values"))
     return fit_cumulative_link(buckets, values, rows["grade"].to_numpy(), n_grades, descent)
 
 

@@ -1,9 +1,11 @@
+import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from curbcast.llm import batches
-from curbcast.llm.batches import hashed_words, split_words, whole_groups
+from curbcast.llm.batches import hashed_words, rank_hashes, sort_hashes, split_words, whole_groups
+from curbcast.llm.blocks import parcels, unpack
 from tests.llm.support import words_of
 
 PARTS = ["a", "A", "é", "É", "\0", "\x1c", "\xa0", "eightbyt", "12345678", *" \t\n\x0b\x0c\r"]
@@ -21,6 +23,26 @@ def test_words_are_split_at_ascii_space_and_only_equal_words_hash_alike(texts):
     assert len(set(lowered)) == len(set(hashes.values)) == len(set(zip(lowered, hashes.values)))
 
 
+@given(st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)))
+def test_hashes_sort_exactly_even_if_they_differ_only_in_their_low_bits(values):
+    hashes = np.array(values, np.int64)
+    order, ordered = sort_hashes(hashes)
+    assert (order.tolist(), ordered.tolist()) == (sorted(range(len(values)), key=values.__getitem__), sorted(values))
+    distinct, ranks = rank_hashes(hashes)
+    assert (distinct.tolist(), distinct[ranks].tolist()) == (sorted(set(values)), values)
+
+
+@given(st.lists(st.integers(0, 4)), st.sampled_from(["int32", "int64", "float32", "float64"]))
+def test_parcels_unpack_to_their_entries_and_type_among_rows_without_them(blocks, dtype):
+    blocks, values = np.array(blocks, np.uint8), np.arange(len(blocks), dtype=dtype)
+    sent = parcels(blocks, value=values)
+    blank = pa.record_batch([[0], [None]], schema=sent.schema)
+    for i, block in enumerate(sent["block"].to_pylist()):
+        assert unpack(sent[i : i + 1], "value")[0].tolist() == values[blocks == block].tolist()
+    (joined,) = unpack(pa.Table.from_batches([blank, sent, blank]), "value")
+    assert joined.dtype == dtype and joined.tolist() == values[np.argsort(blocks, kind="stable")].tolist()
+
+
 def test_groups_stay_whole_across_batches(monkeypatch):
     monkeypatch.setattr(batches, "PIECE_BYTES", 5)
     rows = pa.record_batch({"key": [1, 1, 1, 1, 2, 3, 3, 4], "text": ["abc"] * 8})

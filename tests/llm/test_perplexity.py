@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from curbcast.llm import perplexity
 from curbcast.llm.batches import hashed_words
-from curbcast.llm.perplexity import BOUNDARY, PitmanYor, score_documents
+from curbcast.llm.blocks import unpack
+from curbcast.llm.perplexity import BOUNDARY, PAIR_ARRAYS, PitmanYor, Seating, score_documents
 from curbcast.llm.seating import new_table_weight, reseat
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose, with_clashes
 
@@ -71,6 +72,14 @@ def predictive(customers: Counter, blocks: dict, vocabulary: dict, sample):
     return probability
 
 
+def as_lists(rows):
+    """The rows of blocks, with an array column in place of each packed one."""
+    table = rows.toArrow()
+    packed = [field.name for field in table.schema if pa.types.is_struct(field.type)]
+    lists = {name: [unpack(table[i : i + 1], name)[0] for i in range(len(table))] for name in packed}
+    return rows.sparkSession.createDataFrame(pa.table({"block": table["block"], **lists}))
+
+
 def test_scores_equal_the_mean_textbook_prediction_of_the_samples(spark, monkeypatch):
     rng, phrases = random.Random(4), [prose(i, 3) for i in range(25)]
     texts = [" ".join(rng.choices(phrases, k=15)) for _ in range(60)]
@@ -84,7 +93,9 @@ def test_scores_equal_the_mean_textbook_prediction_of_the_samples(spark, monkeyp
     customers = Counter(pair for text, learn in zip(texts, learned) if learn for pair in pairs_of(text))
     counts = Counter(w for _, w in customers.elements())
     _, pairs, first, samples, *_ = states[0]
-    layout = dict(pairs.select("block", "parties").collect()), dict(first.words.select("block", "words").collect())
+    parties = as_lists(pairs.select("block", "parties.*")).select("block", F.struct(*PAIR_ARRAYS))
+    layout = dict(parties.collect()), dict(as_lists(first.words.select("block", "words")).collect())
+    samples = [Seating(sample.parent, as_lists(sample.words), as_lists(sample.parties)) for sample in samples]
     predictors = [predictive(customers, *layout, sample) for sample in samples]
     for probability in predictors:
         assert sum(probability(BOUNDARY, w) for w in [*counts, None]) == pytest.approx(1)
