@@ -6,6 +6,7 @@ names its NumPy type. An array column would be converted entry by entry at every
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -24,6 +25,9 @@ INTS, LONGS, FLOATS, DOUBLES = (f"struct<{dtype}: binary>" for dtype in ("int32"
 # Up to this many times the session's shuffle partitions, each block has a task of its own.
 MAX_TASK_WAVES = 2
 
+# A light block has an entry per word, repeated pair or document. It takes less time than starting a task for it.
+LIGHT_BLOCKS_PER_TASK = 6
+
 
 def block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
     """Cut signed 64-bit hashes into equal ranges, so that ascending keys have ascending blocks."""
@@ -70,6 +74,12 @@ def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
     return rows.repartitionById(n_tasks, BLOCK).groupBy(BLOCK)
 
 
+def by_light_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Group rows by block, with several blocks to a task as far as that leaves no core idle."""
+    n_tasks = max(math.ceil(n_blocks / LIGHT_BLOCKS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return by_block(rows, min(n_blocks, n_tasks))
+
+
 def look_up(askers: DataFrame, table: DataFrame, key: str, n_blocks: int) -> DataFrame:
     """Fetch for each block of ``askers`` the other arrays of ``table`` at its ascending keys, which must be there.
 
@@ -91,7 +101,7 @@ def look_up(askers: DataFrame, table: DataFrame, key: str, n_blocks: int) -> Dat
         return pa.table({BLOCK: requests[SENDER], SENDER: requests[BLOCK], **values})
 
     requests = from_each_block(askers.select(BLOCK, key), ask, f"sought {LONGS}, {SENDER} int")
-    shards = by_block(requests, n_blocks).cogroup(by_block(table, n_blocks))
+    shards = by_light_block(requests, n_blocks).cogroup(by_light_block(table, n_blocks))
     return shards.applyInArrow(answer, f"{BLOCK} int, {SENDER} int, {fields.toDDL()}")
 
 

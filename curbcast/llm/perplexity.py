@@ -32,6 +32,7 @@ from curbcast.llm.blocks import (
     block_of,
     block_row,
     by_block,
+    by_light_block,
     from_each_block,
     look_up,
     parcels,
@@ -253,7 +254,8 @@ def _sweep(parties: DataFrame, first: Seating, last: Seating, sweep: int, n_bloc
     vocabulary = _side_by_side(first.words.select(BLOCK, "words"), last.words.select(BLOCK, "opening", "mass"))
     answers = look_up(parties, vocabulary, "words", n_blocks)
     schema = f"{BLOCK} int, extra {LONGS}, words {LONGS}, tables {LONGS}, served {LONGS}"
-    seated = stored(by_block(parties, n_blocks).cogroup(by_block(answers, n_blocks)).applyInArrow(reseat_block, schema))
+    blocks = by_light_block(parties, n_blocks).cogroup(by_light_block(answers, n_blocks))
+    seated = stored(blocks.applyInArrow(reseat_block, schema))
     gains = from_each_block(seated.drop("extra"), tally, TALLIES)
     seating = _seat_parent(gains.unionByName(first.words.select(*gains.columns)), parent, sweep, n_blocks)
     return Seating(seating.parent, seating.words, seated.select(BLOCK, "extra"))
@@ -283,7 +285,7 @@ def _seat_parent(tallies: DataFrame, last: Parent, sweep: int, n_blocks: int) ->
         ).append_column("totals", pa.array([totals]))
 
     schema = f"{BLOCK} int, {TALLIES}, opening {FLOATS}, mass {FLOATS}, totals array<long>"
-    seated = by_block(tallies, n_blocks).applyInArrow(seat_words, schema)
+    seated = by_light_block(tallies, n_blocks).applyInArrow(seat_words, schema)
     words = stored(seated.drop("words", "frequency", "served") if sweep else seated)
     totals = words.agg(*[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(4)]).first()
     return Seating(Parent(model, *totals), words)
@@ -323,7 +325,7 @@ def _document_sums(
             lambda known, tokens: _score_block(parents, n_sites, known, tokens),
             ", ".join([f"{BLOCK} int", *[f"{name} {LONGS if kind == 'long' else DOUBLES}" for name, kind in fields]]),
         )
-        return stored(by_block(scored, n_sites).applyInArrow(_sum_documents, ", ".join(map(" ".join, fields))))
+        return stored(by_light_block(scored, n_sites).applyInArrow(_sum_documents, ", ".join(map(" ".join, fields))))
 
     return _side_by_side(*map(one_pass, range(n_passes)))
 

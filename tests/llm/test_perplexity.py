@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from curbcast.llm import blocks as block_exchange
 from curbcast.llm import perplexity
 from curbcast.llm.batches import hashed_words
 from curbcast.llm.blocks import unpack
@@ -110,6 +111,17 @@ def test_scores_equal_the_mean_textbook_prediction_of_the_samples(spark, monkeyp
     assert all(scores[i].score > 0.7 * scores[i].base_score for i in range(0, 60, 5))
 
 
+def test_scores_do_not_depend_on_how_many_blocks_share_a_task(spark, monkeypatch):
+    rng, phrases = random.Random(5), [prose(i, 3) for i in range(25)]
+    texts = [" ".join(rng.choices(phrases, k=15)) for _ in range(40)]
+    block_bytes = sum(map(len, texts)) // (spark.sparkContext.defaultParallelism + 2)
+    shared = by_id(score_documents(documents_of(spark, texts), F.lit(True), SHORT_CHAIN, block_bytes))
+    monkeypatch.setattr(block_exchange, "LIGHT_BLOCKS_PER_TASK", 1)
+    alone = by_id(score_documents(documents_of(spark, texts), F.lit(True), SHORT_CHAIN, block_bytes))
+    assert len(shared) == len(alone) == len(texts)
+    assert all(row[1:] == pytest.approx(alone[doc_id][1:], rel=1e-12) for doc_id, row in shared.items())
+
+
 def test_repeated_rows_are_learned_each_time_and_reported_once(spark):
     docs = with_clashes(documents_of(spark, ["a b", "a b", "a b", "a b c"], doc_id=[1, 1, 2, None]), "learned", "score")
     scores = by_id(score_documents(docs, F.lit(True), SHORT_CHAIN))
