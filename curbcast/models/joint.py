@@ -1,10 +1,11 @@
-"""The headline model: one MLlib gradient-boosted regressor over all zones, with the zone as a category."""
+"""The headline model: one gradient-boosted regressor over all zones, with the zone as a category."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
@@ -24,7 +25,9 @@ from curbcast.columns import (
     ZONE,
 )
 from curbcast.functions.wallclock import within
+from curbcast.models.boosting import IS_VALIDATION, BinnedRows, binned_rows, boost
 from curbcast.models.encoding import CODE, ZoneEncoding, encode_categoricals
+from curbcast.models.ensemble import as_mllib_model
 from curbcast.models.forest import TreeSettings
 from curbcast.session import cached, concurrently
 from curbcast.sources.layouts import with_month
@@ -45,6 +48,10 @@ LOG_STEPS = 16
 # MLlib caches a few hundred bytes per training row.
 CACHED_ROWS_PER_CORE = 1_000_000
 
+# Beyond this many rows, the trees are boosted on blocks instead, where a row takes about a tenth of that memory.
+MAX_MLLIB_ROWS = 2_000_000
+BINNED_ROWS_PER_CORE = 10 * CACHED_ROWS_PER_CORE
+
 _VECTOR = "input_vector"
 
 
@@ -88,6 +95,8 @@ def fit_candidates(
     spark = features.sparkSession
     volumes = features.where(within(HOUR, study.training)).groupBy(ZONE).agg(F.sum(COUNT).alias("trips"))
     encoding = encode_categoricals(volumes, "trips")
+    if encoding.n_zones * study.learning.hours > MAX_MLLIB_ROWS:
+        return _fit_on_blocks(features, study, candidates, inputs, encoding)
     rows = _learning_rows(features, study, inputs, encoding)
 
     def fit(settings: TreeSettings) -> JointModel:
@@ -99,8 +108,8 @@ def fit_candidates(
             maxDepth=settings.max_depth,
             maxIter=settings.n_trees,
             stepSize=settings.learning_rate,
-            maxBins=max(settings.max_bins, encoding.unseen_code + 1),
-            minInstancesPerNode=min(settings.min_leaf_rows, max(study.training.hours // LEAVES_PER_ZONE, 1)),
+            maxBins=_max_bins(settings, encoding),
+            minInstancesPerNode=_min_leaf_rows(settings, study),
             seed=settings.seed,
         )
         return JointModel(regressor.fit(_assemble(rows, inputs, encoding)), encoding, tuple(inputs), study, settings)
@@ -111,7 +120,8 @@ def fit_candidates(
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many fits to run side by side. Small ones leave cores idle, but each caches its own copy of the rows."""
-    return max(1, spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE // max(n_rows, 1))
+    rows_per_core = BINNED_ROWS_PER_CORE if n_rows > MAX_MLLIB_ROWS else CACHED_ROWS_PER_CORE
+    return max(1, spark.sparkContext.defaultParallelism * rows_per_core // max(n_rows, 1))
 
 
 def forecast_rows(model: JointModel, features: DataFrame) -> DataFrame:
@@ -156,6 +166,39 @@ def raw_threshold(name: str, threshold: float) -> float:
     return math.expm1((math.floor(threshold) + 1) / LOG_STEPS) if name in HISTORY_FEATURES else threshold
 
 
+def _fit_on_blocks(
+    features: DataFrame, study: Study, candidates: Sequence[TreeSettings], inputs: Sequence[str], encoding: ZoneEncoding
+) -> list[JointModel]:
+    """Like MLlib's fit, from the same rows and settings. Candidates with equally many bins share their blocks."""
+    spark = features.sparkSession
+    rows = encoding.apply(features.where(within(HOUR, study.learning))).select(
+        COUNT,
+        within(HOUR, study.validation).alias(IS_VALIDATION),
+        *[_tree_input(name).alias(name) for name in inputs],
+        CODE,
+    )
+
+    def fit(binned: BinnedRows, settings: TreeSettings) -> JointModel:
+        trees = boost(binned, settings._replace(min_leaf_rows=_min_leaf_rows(settings, study)))
+        ensemble = as_mllib_model(spark, trees, binned, settings, _VECTOR)
+        return JointModel(ensemble, encoding, tuple(inputs), study, settings)
+
+    models, n_rows = {}, encoding.n_zones * study.learning.hours
+    for max_bins in {_max_bins(settings, encoding) for settings in candidates}:
+        alike = [settings for settings in candidates if _max_bins(settings, encoding) == max_bins]
+        with binned_rows(rows, inputs, encoding.unseen_code + 1, max_bins, n_rows) as binned:
+            models.update(zip(alike, concurrently(spark, partial(fit, binned), alike, fits_at_once(spark, n_rows))))
+    return [models[settings] for settings in candidates]
+
+
+def _max_bins(settings: TreeSettings, encoding: ZoneEncoding) -> int:
+    return max(settings.max_bins, encoding.unseen_code + 1)
+
+
+def _min_leaf_rows(settings: TreeSettings, study: Study) -> int:
+    return min(settings.min_leaf_rows, max(study.training.hours // LEAVES_PER_ZONE, 1))
+
+
 def _learning_rows(features: DataFrame, study: Study, inputs: Sequence[str], encoding: ZoneEncoding) -> DataFrame:
     """Label, inputs, category and validation flag of the training and validation hours."""
     if not encoding.n_zones:
@@ -178,12 +221,15 @@ def _assemble(encoded: DataFrame, inputs: Sequence[str], encoding: ZoneEncoding)
         "numeric": [{"idx": index, "name": name} for index, name in enumerate(inputs)],
         "nominal": [{"idx": len(inputs), "name": ZONE, "num_vals": encoding.unseen_code + 1}],
     }
-    values = [_log_step(F.col(name)) if name in HISTORY_FEATURES else F.col(name) for name in (*inputs, CODE)]
-    vector = array_to_vector(F.array(*[value.cast("double") for value in values]))
+    vector = array_to_vector(F.array(*map(_tree_input, (*inputs, CODE))))
     metadata = {"ml_attr": {"num_attrs": len(inputs) + 1, "attrs": slots}}
     return encoded.select("*", vector.alias(_VECTOR, metadata=metadata))
 
 
+def _tree_input(name: str) -> Column:
+    return (_log_step(F.col(name)) if name in HISTORY_FEATURES else F.col(name)).cast("double")
+
+
 def _log_step(count: Column) -> Column:
     return F.floor(LOG_STEPS * F.log1p(F.when(count < 0, 0).otherwise(count)))
 

@@ -24,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Under any lower limit, Spark measures an Arrow batch again after every row. The row limit bounds narrow rows enough.
+NARROW_ARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
