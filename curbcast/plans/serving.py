@@ -107,6 +107,16 @@ def train_weather_model(workspace: Workspace, study: Study, features: DataFrame,
 TRAINERS = {JOINT_MODEL: train_joint_model, TUNED_MODEL: train_tuned_model, WEATHER_MODEL: train_weather_model}
 
 
+def train_missing_models(workspace: Workspace, study: Study) -> None:
+    """Train the standard models that are not stored, on feature rows that are computed once for all of them."""
+    features = None
+    for name, train in TRAINERS.items():
+        if not workspace.has_model(name, model_fingerprint(workspace, study, name), study.cutoff):
+            if features is None:
+                features = steps.study_features(workspace, study, study.learning, reread=True)
+            train(workspace, study, features)
+
+
 def joint_model(
     workspace: Workspace, study: Study, name: str = JOINT_MODEL, features: DataFrame | None = None
 ) -> JointModel:

@@ -156,6 +156,8 @@ def named_model_publish(
 ) -> DataFrame:
     """Publish the holdout forecasts of the named model under its name, or those of all three standard models."""
     workspace = open_workspace(spark, data_dir, output_dir)
+    if model_name is None:
+        serving.train_missing_models(workspace, study)
     return union_all(
         serving.publish_forecasts(workspace, study, name, reuse=False).select(F.lit(name).alias("model_name"), "*")
         for name in (serving.TRAINERS if model_name is None else [model_name])
