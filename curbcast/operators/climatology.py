@@ -54,13 +54,14 @@ def climatology_lookup(profile: DataFrame, requests: DataFrame, how: str = "inne
 
     Most requests ask for a few cells, so the join is salted by request. The profile is not copied
     once per salt: a cell is paired only with the salts that requests actually drew for it.
+    Neither join broadcasts, because a stored profile takes many times its file size in memory.
     """
     salt = F.pmod(F.xxhash64("request_id"), F.lit(task_count(requests.sparkSession)))
     asked = requests.distinct().select(
         "*", *_requested_day_cell(), F.col("target_hour").alias("hour_of_day"), salt.alias("salt")
     )
-    salted_cells = asked.select(*CELL, "salt").distinct().join(profile, CELL)
-    return asked.join(salted_cells, [*CELL, "salt"], how).drop("salt")
+    salted_cells = join_series(asked.select(*CELL, "salt").distinct(), profile, CELL)
+    return join_series(asked, salted_cells, [*CELL, "salt"], how).drop("salt")
 
 
 def day_profile(profile: DataFrame, requests: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from curbcast.operators.climatology import MEASURES, climatology, climatology_lookup, day_profile
 from curbcast.session import tuned
 from curbcast.sources.inputs import REQUESTS
-from tests.support import at, panel_of, tuples
+from curbcast.sources.tables import materialize
+from tests.support import at, executed_plan, panel_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +41,10 @@ def test_requests_for_one_cell_spread_over_tasks_when_nothing_is_broadcast(spark
         per_task = climatology_lookup(profile, requests).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 4000
     assert max(row["count"] for row in per_task) < 2000
+
+
+def test_no_task_holds_a_stored_profile_whole_however_small_its_files(spark, profile, tmp_path):
+    stored = materialize(profile, str(tmp_path / "profile"))
+    answers = climatology_lookup(stored, requests_for(spark, date(2031, 1, 5), date(2024, 2, 4)), "left")
+    assert "Broadcast" not in executed_plan(answers)
+    assert tuples(answers.select("request_id", "n_obs")) == [(0, 4), (1, None)]
