@@ -235,7 +235,8 @@ def _best_split(by_input: list[np.ndarray], min_leaf_rows: int) -> Split | None:
         gain = np.zeros(len(left))
         np.divide(n * (left.real - total * left.imag / n) ** 2, left.imag * (n - left.imag), out=gain, where=allowed)
         cut = gain.argmax()
-        if gain[cut] > (best.gain if best else 1e-9):
+        # Of two inputs that part the rows alike, the earlier one wins, however their gains were rounded.
+        if gain[cut] > (best.gain * (1 + 1e-9) if best else 1e-9):
             goes_left = np.zeros(len(cells), bool)
             goes_left[order[: cut + 1] if is_category else slice(order[cut] + 1)] = True
             best = Split(feature, goes_left, float(gain[cut]))

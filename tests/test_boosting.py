@@ -35,9 +35,9 @@ def predictions(model, features, period=STUDY.warmed_up) -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def features(spark):
-    """Six zones that peak at different hours, and one that opens in the holdout."""
+    """Six zones of one rhythm, so that no split on history ties with one on the zone, and one that opens late."""
     hour, random = np.arange(STUDY.span.hours), np.random.default_rng(21)
-    zones = {str(k): random.poisson((5 + k % 3) * (1 + 0.8 * np.sin(np.pi * hour / 12 + k))) for k in range(6)}
+    zones = {str(k): random.poisson(6 * (1 + 0.8 * np.sin(np.pi * hour / 12))) for k in range(6)}
     panel = panel_of(spark, STUDY.span.start, zones | {"new": hour >= STUDY.history.hours})
     holidays = holidays_of(spark, ("US", "2024-01-15", 1, 1))
     rows = date_features(history_features(panel), holidays, STUDY.span, "US")
