@@ -1,7 +1,7 @@
 """Least-squares boosting for more rows than MLlib can keep in memory.
 
 MLlib caches a few hundred bytes per row and visits every row for every level of every tree. Here Spark
-caches blocks of binned columns, about 20 bytes per row. Each level is one aggregation by node, in which only
+caches compressed blocks of binned columns. Each level is one aggregation by node, in which only
 the smaller child of each split is counted. No row is left out, and splits, steps and the stop follow the
 rules of ``GBTRegressor``. Thresholds are placed from all training rows, where MLlib takes a sample.
 """
@@ -11,10 +11,10 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
 from operator import add
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,22 @@ from pyspark.sql import functions as F
 from curbcast.columns import COUNT
 from curbcast.models.encoding import CODE
 from curbcast.models.forest import TreeSettings
-from curbcast.session import NARROW_ARROW_ROWS, tuned
+from curbcast.session import NARROW_ARROW_ROWS, checkpointed, short_scans, tuned
 
 IS_VALIDATION = "is_validation"
 
 BLOCK_ROWS = 250_000
 MAX_TASK_ROWS = 16_000_000
 
+# Neighbouring inputs are counted together while their bins have at most this many combinations.
+MAX_BUNDLE_CELLS = 2**14
+
+# Up to this many cells in all, 16 MB, the tasks' histograms are added up without a shuffle.
+MAX_COLLECTED_CELLS = 1_000_000
+
+# Comparing a whole column is faster than picking out a node's rows, until they are less than this share of it.
+MIN_MASKED_SHARE = 1 / 24
+
 # The children of node n are 2n and 2n + 1, which leaves 0 free as the key of the validation error.
 ROOT = 1
 _VALIDATION = 0
@@ -46,7 +55,7 @@ class Block(NamedTuple):
 
 
 class BinnedRows(NamedTuple):
-    """Cached blocks, the thresholds between the bins of each numeric input, and the number of bins of every input.
+    """Cached, compressed blocks, the thresholds between each numeric input's bins, and every input's number of bins.
 
     Residuals are multiples of ``unit``, which makes their sums exact in any order and so on any cluster.
     """
@@ -73,6 +82,9 @@ class Node(NamedTuple):
 
 Tree = dict[int, Node]
 
+# Compressed bytes and their size before. Expanding a block is faster than passing it whole to Python.
+Compressed = tuple[bytes, int]
+
 
 @contextmanager
 def binned_rows(
@@ -94,27 +106,27 @@ def binned_rows(
             for flag in (False, True):
                 if (own := flags == flag).any():
                     block = Block(flag, [bins[own] for bins in places], labels[own].astype(float))
-                    pickled = pickle.dumps((block, values))
-                    finished.append({"block": [pa.compress(pickled, asbytes=True)], "size": [len(pickled)]})
+                    data, size = _compressed((block, values))
+                    finished.append({"block": [data], "size": [size]})
         yield from map(pa.record_batch, finished)
 
     cores = spark.sparkContext.defaultParallelism
     n_tasks = cores * (expected_rows // (cores * MAX_TASK_ROWS) + 1)
-    with tuned(spark, NARROW_ARROW_ROWS):
+    with tuned(spark, NARROW_ARROW_ROWS | short_scans(spark)):
         packed = rows.select(COUNT, IS_VALIDATION, *inputs, CODE).mapInArrow(pack, "block binary, size bigint")
-        raw = packed.repartition(n_tasks).rdd.map(lambda row: pickle.loads(pa.decompress(row.block, row.size)))
-    with ExitStack() as caches:
-        caches.callback(raw.persist(StorageLevel.MEMORY_AND_DISK_DESER).unpersist)
-        squares, n_rows = raw.keys().map(_squared_error).sum()
-        counts = spark.createDataFrame(raw.flatMap(_value_counts), "input int, value double, n_rows bigint")
-        thresholds = place_thresholds(counts, len(inputs), max_bins)
-        blocks = raw.map(partial(_rebinned, thresholds))
-        caches.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).unpersist)
-        blocks.count()
-        raw.unpersist()
-        # No tree raises the squared error, so the absolute residuals never add up to more than this root.
-        unit = 2.0 ** (math.frexp(math.sqrt(n_rows * squares))[1] - 52)
+        # Tasks see the session's settings only in a DataFrame action, and not when they run for ``rdd``.
+        packed = checkpointed(packed.repartition(n_tasks))
+    raw = packed.rdd.map(_expanded)
+    squares, n_rows = raw.keys().map(_squared_error).sum()
+    counts = spark.createDataFrame(raw.flatMap(_value_counts), "input int, value double, n_rows bigint")
+    thresholds = place_thresholds(counts, len(inputs), max_bins)
+    # No tree raises the squared error, so the absolute residuals never add up to more than this root.
+    unit = 2.0 ** (math.frexp(math.sqrt(n_rows * squares))[1] - 52)
+    blocks = raw.map(partial(_rebinned, thresholds)).map(_compressed).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
         yield BinnedRows(blocks, thresholds, [*(len(bounds) + 1 for bounds in thresholds), n_categories], unit)
+    finally:
+        blocks.unpersist()
 
 
 def place_thresholds(counts: DataFrame, n_inputs: int, max_bins: int) -> list[np.ndarray]:
@@ -161,6 +173,15 @@ def step_size(index: int, settings: TreeSettings) -> float:
     return 2 * settings.learning_rate if index else 1.0
 
 
+def _compressed(value: Any) -> Compressed:
+    pickled = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    return pa.compress(pickled, asbytes=True), len(pickled)
+
+
+def _expanded(compressed: Compressed) -> Any:
+    return pickle.loads(pa.decompress(*compressed))
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = []
     for batch in batches:
@@ -249,48 +270,87 @@ def _tally(blocks: RDD, widths: list[int], tree: Tree, numbers: list[int]) -> di
     A histogram has one complex number per input and bin: the summed residuals, and the rows as its imaginary
     part, so that one addition updates both.
     """
-    slots = {number: slot for slot, number in enumerate(numbers)}
-    *starts, size = np.cumsum([0, *widths])
+    bundles = _bundles(widths)
 
-    def tally(own: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        histograms, validation = np.zeros(len(slots) * size, complex), np.zeros(2)
-        for block in own:
+    def tally(own: Iterable[Compressed]) -> Iterator[tuple[int, np.ndarray]]:
+        cells = {number: [np.zeros(math.prod(widths[bundle]), complex) for bundle in bundles] for number in numbers}
+        validation = np.zeros(2)
+        for block in map(_expanded, own):
             if block.is_validation:
                 if not tree:
                     validation += _squared_error(block)
-            elif members := dict(_members(block, tree, numbers)):
-                rows = np.concatenate(list(members.values())) if tree else slice(None)
-                offsets = np.repeat([slots[number] * size for number in members], list(map(len, members.values())))
-                addends = block.residual[rows] + 1j
-                for start, bins in zip(starts, block.bins):
-                    np.add.at(histograms[start:], offsets + bins[rows], addends)
-        yield from zip(numbers, histograms.reshape(-1, size))
+            elif members := dict(_members(block, tree, numbers)) if tree else {ROOT: None}:
+                columns = [block.residual, *(_combined(block.bins[bundle], widths[bundle]) for bundle in bundles)]
+                for number, rows in members.items():
+                    residual, *combinations = [column.take(rows) for column in columns] if tree else columns
+                    addends = residual + 1j
+                    for totals, places in zip(cells[number], combinations):
+                        np.add.at(totals, places, addends)
+        for number, totals in cells.items():
+            by_input = [_margins(part.reshape(widths[bundle])) for part, bundle in zip(totals, bundles)]
+            yield number, np.concatenate(by_input)
         if validation.any():
             yield _VALIDATION, validation
 
-    n_reducers = min(math.ceil(len(slots) * size / 50_000), len(slots), blocks.getNumPartitions())
-    return blocks.mapPartitions(tally).reduceByKey(add, n_reducers).collectAsMap()
+    tallies, n_cells, n_tasks = blocks.mapPartitions(tally), len(numbers) * sum(widths), blocks.getNumPartitions()
+    if n_cells * n_tasks <= MAX_COLLECTED_CELLS:
+        return tallies.reduceByKeyLocally(add)
+    return tallies.reduceByKey(add, min(math.ceil(n_cells / 50_000), len(numbers), n_tasks)).collectAsMap()
+
+
+def _bundles(widths: list[int]) -> list[slice]:
+    """Runs of inputs that share one table with a cell per combination of their bins, so that a row is added once."""
+    starts = [0]
+    for index in range(1, len(widths)):
+        if math.prod(widths[starts[-1] : index + 1]) > MAX_BUNDLE_CELLS:
+            starts.append(index)
+    return list(map(slice, starts, [*starts[1:], len(widths)]))
+
+
+def _combined(columns: list[np.ndarray], widths: list[int]) -> np.ndarray:
+    """Each row's cell in the table of a bundle."""
+    places = columns[0]
+    for bins, width in zip(columns[1:], widths[1:]):
+        places = places.astype(np.uint16, copy=False) * width + bins
+    return places
+
+
+def _margins(table: np.ndarray) -> np.ndarray:
+    """The histograms of a bundle's inputs, one after the other."""
+    margins = []
+    for width in table.shape:
+        table = table.reshape(width, -1)
+        margins.append(table.sum(axis=1))
+        table = table.sum(axis=0)
+    return np.concatenate(margins)
 
 
 def _members(block: Block, tree: Tree, leaves: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """The places of the block's rows in each of these leaves that has any."""
+    """The places of the block's rows in each of these leaves that has any. On the way, large nodes are masks."""
     on_the_way = {leaf >> up for leaf in leaves for up in range(leaf.bit_length())}
-    pending = [(ROOT, np.arange(len(block.residual)))]
+    pending = [(ROOT, np.ones(len(block.residual), bool))]
     while pending:
         number, rows = pending.pop()
-        split = tree[number].split if tree else None
+        split = tree[number].split
+        is_mask = rows.dtype == bool
+        if not (n_rows := np.count_nonzero(rows) if is_mask else len(rows)):
+            continue
+        is_numeric = split is not None and split.feature < len(block.bins) - 1
+        if is_mask and (split is None or n_rows < len(rows) * (MIN_MASKED_SHARE if is_numeric else 0.25)):
+            rows, is_mask = np.flatnonzero(rows), False
         if split is None:
             yield number, rows
             continue
-        bins = block.bins[split.feature]
-        goes_left = split.goes_left.take(bins if number == ROOT else bins.take(rows))
+        bins = block.bins[split.feature] if is_mask else block.bins[split.feature].take(rows)
+        goes_left = bins < int(np.count_nonzero(split.goes_left)) if is_numeric else split.goes_left.take(bins)
         for child, side in enumerate((goes_left, ~goes_left), 2 * number):
-            if child in on_the_way and side.any():
-                pending.append((child, rows.compress(side)))
+            if child in on_the_way:
+                pending.append((child, rows & side if is_mask else rows.compress(side)))
 
 
-def _subtract(tree: Tree, step: float, unit: float, block: Block) -> Block:
+def _subtract(tree: Tree, step: float, unit: float, compressed: Compressed) -> Compressed:
+    block = _expanded(compressed)
     residual = block.residual.copy()
     for number, rows in _members(block, tree, [number for number, node in tree.items() if node.split is None]):
         residual[rows] -= round(step * tree[number].mean / unit) * unit
-    return block._replace(residual=residual)
+    return _compressed(block._replace(residual=residual))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, FEATURES, FILE_MONTH, HOUR, LAGS, ROLLING_MEANS, ZONE
+from curbcast.functions.numeric import or_zero
 from curbcast.functions.wallclock import hours_between, moment, month_start, within
 from curbcast.operators.holidays import holiday_flags
 from curbcast.operators.panel import bucket_counts, gap_fill, hourly_panel, in_time_order
@@ -31,23 +32,21 @@ def rolling_sums(panel: DataFrame, widths: Mapping[str, int], value: str = COUNT
     """Add the zone's sum over that many previous hours, or over as many as exist.
 
     Spark recomputes a sliding frame for every row. The difference of two running totals costs the
-    same for any width, and is exact on integers.
+    same for any width, is exact on integers, and takes one pass over the series.
     """
-    series = in_time_order()
-    so_far = F.sum(value).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = panel.withColumn("total_before", so_far - F.col(value))
-    sums = {
-        name: F.col("total_before") - F.lag("total_before", hours, 0).over(series)
-        for name, hours in widths.items()
-    }
-    return totals.withColumns(sums).drop("total_before")
+
+    def total_until(hours_back: int) -> Column:
+        return or_zero(F.sum(value).over(in_time_order().rowsBetween(Window.unboundedPreceding, -hours_back)))
+
+    return panel.withColumns({name: total_until(1) - total_until(hours + 1) for name, hours in widths.items()})
 
 
 def rolling_means(panel: DataFrame, widths: Mapping[str, int] = ROLLING_MEANS) -> DataFrame:
     """Add the zone's mean count over that many previous hours, or over as many as exist."""
-    aged = panel.withColumn("hours_before", F.row_number().over(in_time_order()) - 1)
-    means = {name: F.try_divide(name, F.least("hours_before", F.lit(hours))) for name, hours in widths.items()}
-    return rolling_sums(aged, widths).withColumns(means).drop("hours_before")
+    aged = panel.withColumn("hour_number", F.row_number().over(in_time_order()))
+    hours_before = F.col("hour_number") - 1
+    means = {name: F.try_divide(name, F.least(hours_before, F.lit(hours))) for name, hours in widths.items()}
+    return rolling_sums(aged, widths).withColumns(means).drop("hour_number")
 
 
 def history_features(panel: DataFrame) -> DataFrame:

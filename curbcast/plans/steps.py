@@ -16,7 +16,7 @@ from curbcast.operators.features import LOOKBACK, build_features, panel_features
 from curbcast.operators.panel import bucket_counts, hourly_panel, panel_of_counts, spread_zones
 from curbcast.operators.trips import filter_events, union_sources
 from curbcast.operators.zones import distinct_keys
-from curbcast.session import scratch_folder
+from curbcast.session import WHOLE_SERIES_WINDOWS, scratch_folder, tuned
 from curbcast.sources import layouts
 from curbcast.sources.inputs import HOLIDAYS, RAW_PICKUP, RAW_ZONE, TRIPS, read_trips, read_yearly
 from curbcast.sources.layouts import scan_hours, scan_time_range, with_month
@@ -145,7 +145,10 @@ def study_features(workspace: Workspace, study: Study, period: Span, reread: boo
         return scan_hours(feature_table(workspace), period)
     panel = current_panel(workspace, study.span, period.widened(before=LOOKBACK).clipped(study.span))
     features = panel_features(panel, HOLIDAYS.read(workspace.spark, workspace.data_dir), period, study.region)
-    return materialize(features, scratch_folder(workspace.spark)) if reread else features
+    if not reread:
+        return features
+    with tuned(workspace.spark, WHOLE_SERIES_WINDOWS):
+        return materialize(features, scratch_folder(workspace.spark))
 
 
 def demand_profile(workspace: Workspace, span: Span) -> DataFrame:

@@ -24,7 +24,7 @@ from curbcast.operators.splits import HOLDOUT, TRAIN, sequential_split
 from curbcast.operators.trips import union_all
 from curbcast.plans import serving, steps
 from curbcast.plans.serving import JOINT_MODEL
-from curbcast.session import checkpointed
+from curbcast.session import checkpointed, short_scans, tuned
 from curbcast.sources.inputs import HOLIDAYS
 from curbcast.sources.tables import require_equal
 from curbcast.sources.workspace import open_workspace
@@ -71,15 +71,16 @@ def joint_model_train(
 
     scored = load_model(workspace.models, model_name).predict(features)
     splits = trained.predict(scored, "as_trained").groupBy(sequential_split(study).alias(SPLIT))
-    report = checkpointed(
-        splits.agg(
-            F.min(HOUR).alias("first_hour"),
-            F.max(HOUR).alias("last_hour"),
-            *_extent_and_baselines(),
-            rmse(PREDICTION).alias("rmse_model"),
-            F.count_if(F.col(PREDICTION) != F.col("as_trained")).alias("n_differing"),
+    with tuned(spark, short_scans(spark)):
+        report = checkpointed(
+            splits.agg(
+                F.min(HOUR).alias("first_hour"),
+                F.max(HOUR).alias("last_hour"),
+                *_extent_and_baselines(),
+                rmse(PREDICTION).alias("rmse_model"),
+                F.count_if(F.col(PREDICTION) != F.col("as_trained")).alias("n_differing"),
+            )
         )
-    )
     n_differing = sum(split.n_differing for split in report.collect())
     require_equal("rows that the reloaded model predicts differently", n_differing, 0)
     return report.drop("n_differing")

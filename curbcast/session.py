@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Lets a window keep one zone's series, up to seven years of hours, in a plain buffer.
+WHOLE_SERIES_WINDOWS = {"spark.sql.windowExec.buffer.in.memory.threshold": "65536"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Lets a window keep one zone's series, up to seven years of hours, in a plain buffer.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
+    **WHOLE_SERIES_WINDOWS,
     # Jobs share their first stages, so their generated code is worth keeping compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column takes longer than building the plan itself.
@@ -87,6 +89,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
+def short_scans(spark: SparkSession) -> dict[str, str]:
+    """Settings that give each core several tasks of a scan. Equal bytes can hold very unequal numbers of rows."""
+    return {"spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply performance settings for a block, except those that the session sets itself."""

@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD, TaskContext
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 from pytest import approx
@@ -15,6 +16,7 @@ from curbcast.models.encoding import CODE
 from curbcast.models.forest import TreeSettings
 from curbcast.models.recursive import read_forest
 from curbcast.operators.features import date_features, history_features
+from curbcast.session import NARROW_ARROW_ROWS
 from curbcast.sources.model_store import ModelStore
 from curbcast.timeline import Span, Study
 from tests.support import at, holidays_of, panel_of, to_pandas, tuples
@@ -94,3 +96,26 @@ def test_thresholds_part_even_the_rarest_values_unless_there_are_more_than_bins(
     values = spark.range(1000).select(F.posexplode(F.array(many, rare, constant)).alias("input", "value"))
     thresholds = boosting.place_thresholds(values.withColumn("n_rows", F.lit(1)), 3, 4)
     assert [list(bounds) for bounds in thresholds] == [[249.5, 499.5, 749.5], [0.5], []]
+
+
+def binned(spark, n_rows, n_categories, **inputs):
+    columns = {COUNT: F.col("id") % 11, boosting.IS_VALIDATION: F.lit(False), CODE: F.col("id") % n_categories}
+    rows = spark.range(0, n_rows, 1, 2).withColumns(columns | inputs)
+    return boosting.binned_rows(rows, list(inputs), n_categories, 512, n_rows)
+
+
+def test_the_tasks_that_pack_rows_see_the_batch_setting(spark):
+    (name,) = NARROW_ARROW_ROWS
+    id_if_set = F.udf(lambda number: number * bool(TaskContext.get().getLocalProperty(name)), "long")
+    with binned(spark, 2, 1, probe=id_if_set("id")) as rows:
+        assert list(rows.thresholds[0]) == [0.5]
+
+
+def test_small_histograms_count_every_input_without_a_shuffle(spark):
+    widths, ids = [127, 129, 300, 7, 2, 5], np.arange(20_000)
+    inputs = {f"modulo_{width}": F.col("id") % width for width in widths[:-1]}
+    with binned(spark, len(ids), widths[-1], **inputs) as rows:
+        with patch.object(RDD, "partitionBy", side_effect=AssertionError):
+            histogram = boosting._tally(rows.blocks, rows.widths, {}, [boosting.ROOT])[boosting.ROOT]
+    assert histogram.imag.tolist() == [n for width in widths for n in np.bincount(ids % width)]
+    assert histogram.real.tolist() == [total for width in widths for total in np.bincount(ids % width, ids % 11)]

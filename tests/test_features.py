@@ -10,7 +10,7 @@ from curbcast.operators.holidays import holiday_calendar, holiday_flags
 from curbcast.operators.weather import daily_weather, weather_features
 from curbcast.sources.inputs import HOLIDAYS, WEATHER, read_trips
 from curbcast.timeline import FULL_STUDY, Span
-from tests.support import assert_same_rows, at, holidays_of, panel_of, to_pandas, tuples
+from tests.support import assert_same_rows, at, executed_plan, holidays_of, panel_of, to_pandas, tuples
 
 
 def test_history_of_a_ramp_across_a_year_end(spark):
@@ -23,6 +23,11 @@ def test_history_of_a_ramp_across_a_year_end(spark):
         assert features[name][168:].tolist() == (ramp[168:] - behind).tolist()
 
 
+def test_all_history_features_take_one_pass_over_the_series(spark):
+    features = history_features(panel_of(spark, at("2024-01-01"), {"a": range(200)}))
+    assert executed_plan(features).count("Window [") == 1
+
+
 def test_a_count_changes_only_later_features_of_its_own_zone(spark):
     counts = np.random.default_rng(1).poisson(3, 400)
     raised = counts + 50 * (np.arange(400) == 200)
