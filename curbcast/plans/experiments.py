@@ -20,7 +20,7 @@ from curbcast.operators.splits import holdout_split
 from curbcast.operators.trips import union_all
 from curbcast.operators.weather import STATION
 from curbcast.plans import serving, steps
-from curbcast.session import concurrently
+from curbcast.session import NARROW_ARROW_ROWS, WHOLE_SERIES_WINDOWS, concurrently, tuned
 from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study, month_after
@@ -55,7 +55,8 @@ def specialist_vs_joint(
     """Train and store boosted trees for every zone on its own, and test each against the joint model."""
     workspace = open_workspace(spark, data_dir, output_dir)
     history = steps.study_features(workspace, study, study.learning)
-    workspace.models.save_table("zone_specialists", fit_specialists(history, study.learning))
+    with tuned(spark, NARROW_ARROW_ROWS | WHOLE_SERIES_WINDOWS):
+        workspace.models.save_table("zone_specialists", fit_specialists(history, study.learning))
 
     holdout = serving.scored_holdout(workspace, study)
     errors = (
