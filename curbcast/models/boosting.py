@@ -1,17 +1,19 @@
 """Least-squares boosting for more rows than MLlib can keep in memory.
 
 MLlib caches a few hundred bytes per row and visits every row for every level of every tree. Here Spark
-caches compressed blocks of binned columns. Each level is one aggregation by node, in which only
-the smaller child of each split is counted. No row is left out, and splits, steps and the stop follow the
-rules of ``GBTRegressor``. Thresholds are placed from all training rows, where MLlib takes a sample.
+caches compressed blocks of binned columns, in which rows with equal inputs are one entry, since no tree can
+part them. Each level is one aggregation by node, in which only the smaller child of each split is counted.
+No row is left out, and splits, steps and the stop follow the rules of ``GBTRegressor``. Thresholds are placed
+from all training rows, where MLlib takes a sample.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from operator import add
 from typing import Any, NamedTuple
@@ -25,11 +27,13 @@ from pyspark.sql import functions as F
 from curbcast.columns import COUNT
 from curbcast.models.encoding import CODE
 from curbcast.models.forest import TreeSettings
-from curbcast.session import NARROW_ARROW_ROWS, checkpointed, short_scans, tuned
+from curbcast.session import NARROW_ARROW_ROWS, WHOLE_SERIES_WINDOWS, checkpointed, short_scans, tuned
 
 IS_VALIDATION = "is_validation"
+PART = "part"
 
-BLOCK_ROWS = 250_000
+# Rows before those with equal inputs are merged.
+BLOCK_ROWS = 500_000
 MAX_TASK_ROWS = 16_000_000
 
 # Neighbouring inputs are counted together while their bins have at most this many combinations.
@@ -46,12 +50,41 @@ ROOT = 1
 _VALIDATION = 0
 
 
+class Packed(NamedTuple):
+    """One entry per distinct part, category and inputs, in the order of the parts, with its rows and summed counts.
+
+    Until the thresholds are known, each of an input's ``values`` is a bin of its own. ``squares`` has the summed
+    squared counts of each part.
+    """
+
+    values: Sequence[np.ndarray]
+    parts: np.ndarray
+    bins: list[np.ndarray]
+    n_rows: np.ndarray
+    totals: np.ndarray
+    squares: np.ndarray
+
+
 class Block(NamedTuple):
-    """Training or validation rows: their bins by input, the category last, and what the trees leave unexplained."""
+    """Training or validation entries: their bins by input, the category last, and how many rows each stands for.
+
+    ``residual`` sums what the trees leave unexplained in an entry's rows. ``spread`` is the squared error
+    within all entries, which no tree changes.
+    """
 
     is_validation: bool
     bins: list[np.ndarray]
+    n_rows: np.ndarray
     residual: np.ndarray
+    spread: float
+
+
+class Fold(NamedTuple):
+    """Which parts of the packed rows train and which validate, and, if they differ, each packed category's code."""
+
+    training: slice
+    validation: slice
+    codes: np.ndarray | None = None
 
 
 class BinnedRows(NamedTuple):
@@ -64,6 +97,7 @@ class BinnedRows(NamedTuple):
     thresholds: list[np.ndarray]
     widths: list[int]
     unit: float
+    n_entries: int
 
 
 class Split(NamedTuple):
@@ -86,45 +120,47 @@ Tree = dict[int, Node]
 Compressed = tuple[bytes, int]
 
 
-@contextmanager
 def binned_rows(
     rows: DataFrame, inputs: Sequence[str], n_categories: int, max_bins: int, expected_rows: int
-) -> Iterator[BinnedRows]:
+) -> AbstractContextManager[BinnedRows]:
     """Read rows once into cached blocks. They have a count, ``is_validation``, the inputs and a category code."""
+    packed = pack_rows(rows.withColumn(PART, F.col(IS_VALIDATION).cast("short")), inputs, expected_rows)
+    return binned_fold(rows.sparkSession, packed, Fold(slice(0, 1), slice(1, 2)), len(inputs), n_categories, max_bins)
+
+
+def pack_rows(rows: DataFrame, inputs: Sequence[str], expected_rows: int) -> RDD:
+    """Read rows once into ``Packed`` entries. They have a count, a ``part`` from 0, the inputs and a category code."""
     spark = rows.sparkSession
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Blocks wait, compressed to a few bytes a row, until the task's input ends: Spark takes none while it writes.
-        finished = []
-        for table in _gathered(batches):
-            if any(column.null_count for column in table.columns):
-                raise ValueError("rows to learn from must not have a NULL value")
-            # Until the thresholds are known, each distinct value of a block is a bin of its own.
-            values, places = zip(*[_distinct(table[name]) for name in inputs])
-            places += (table[CODE].to_numpy().astype(np.min_scalar_type(n_categories - 1)),)
-            flags, labels = table[IS_VALIDATION].to_numpy(), table[COUNT].to_numpy()
-            for flag in (False, True):
-                if (own := flags == flag).any():
-                    block = Block(flag, [bins[own] for bins in places], labels[own].astype(float))
-                    data, size = _compressed((block, values))
-                    finished.append({"block": [data], "size": [size]})
-        yield from map(pa.record_batch, finished)
+        finished = [_compressed(_packed(table, inputs)) for table in _gathered(batches)]
+        yield from (pa.record_batch({"block": [data], "size": [size]}) for data, size in finished)
 
     cores = spark.sparkContext.defaultParallelism
     n_tasks = cores * (expected_rows // (cores * MAX_TASK_ROWS) + 1)
-    with tuned(spark, NARROW_ARROW_ROWS | short_scans(spark)):
-        packed = rows.select(COUNT, IS_VALIDATION, *inputs, CODE).mapInArrow(pack, "block binary, size bigint")
+    with tuned(spark, NARROW_ARROW_ROWS | WHOLE_SERIES_WINDOWS | short_scans(spark)):
+        packed = rows.select(COUNT, PART, *inputs, CODE).mapInArrow(pack, "block binary, size bigint")
         # Tasks see the session's settings only in a DataFrame action, and not when they run for ``rdd``.
-        packed = checkpointed(packed.repartition(n_tasks))
-    raw = packed.rdd.map(_expanded)
-    squares, n_rows = raw.keys().map(_squared_error).sum()
-    counts = spark.createDataFrame(raw.flatMap(_value_counts), "input int, value double, n_rows bigint")
-    thresholds = place_thresholds(counts, len(inputs), max_bins)
+        return checkpointed(packed.repartition(n_tasks)).rdd.map(_expanded)
+
+
+@contextmanager
+def binned_fold(
+    spark: SparkSession, packed: RDD, fold: Fold, n_inputs: int, n_categories: int, max_bins: int
+) -> Iterator[BinnedRows]:
+    """Cache the blocks of one fold. Nothing in them depends on the parts outside it."""
+    raw = packed.flatMap(partial(_fold_blocks, fold))
+    sizes = raw.keys().map(lambda block: np.append(_squared_error(block), len(block.n_rows)))
+    squares, n_rows, n_entries = sizes.sum()
+    counts = spark.createDataFrame(raw.mapPartitions(_value_counts), "input int, value double, n_rows bigint")
+    thresholds = place_thresholds(counts, n_inputs, max_bins)
+    widths = [*(len(bounds) + 1 for bounds in thresholds), n_categories]
     # No tree raises the squared error, so the absolute residuals never add up to more than this root.
     unit = 2.0 ** (math.frexp(math.sqrt(n_rows * squares))[1] - 52)
     blocks = raw.map(partial(_rebinned, thresholds)).map(_compressed).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield BinnedRows(blocks, thresholds, [*(len(bounds) + 1 for bounds in thresholds), n_categories], unit)
+        yield BinnedRows(blocks, thresholds, widths, unit, int(n_entries))
     finally:
         blocks.unpersist()
 
@@ -193,17 +229,71 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _packed(table: pa.Table, inputs: Sequence[str]) -> Packed:
+    if any(column.null_count for column in table.columns):
+        raise ValueError("rows to learn from must not have a NULL value")
+    values, places = zip(*[_distinct(table[name]) for name in inputs])
+    parts, codes, labels = table[PART].to_numpy(), table[CODE].to_numpy(), table[COUNT].to_numpy().astype(float)
+    keys = _row_keys([parts, codes, *places])
+    order = keys.argsort()
+    starts = np.flatnonzero(np.diff(keys.take(order), prepend=-1))
+    firsts = order.take(starts)
+    return Packed(
+        values,
+        parts.take(firsts),
+        [_narrowed(column.take(firsts)) for column in (*places, codes)],
+        _narrowed(np.diff(starts, append=len(order))),
+        np.add.reduceat(labels.take(order), starts),
+        np.bincount(parts, np.square(labels)),
+    )
+
+
 def _distinct(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """A column's distinct values, and each row's place among them."""
+    """Distinct values that include all of a column's, and each row's place among them."""
+    if column.type == pa.int16():
+        numbers = column.to_numpy().astype(np.int32)
+        return np.arange(numbers.min(), numbers.max() + 1), _narrowed(numbers - numbers.min())
     coded = column.combine_chunks().dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+    return coded.dictionary.to_numpy(), _narrowed(coded.indices.to_numpy())
 
 
-def _value_counts(raw: tuple[Block, Sequence[np.ndarray]]) -> Iterator[tuple[int, float, int]]:
-    block, distinct = raw
-    if not block.is_validation:
-        for index, (values, places) in enumerate(zip(distinct, block.bins)):
-            yield from ((index, float(value), int(n)) for value, n in zip(values, np.bincount(places)) if n)
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
+def _row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One number per row that compares as the row does. The columns have whole numbers from 0."""
+    keys, n_keys = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        width = int(column.max()) + 1
+        if n_keys * width >= 2**63:
+            taken, keys = np.unique(keys, return_inverse=True)
+            n_keys = len(taken)
+        keys *= width
+        keys += column
+        n_keys *= width
+    return keys
+
+
+def _fold_blocks(fold: Fold, packed: Packed) -> Iterator[tuple[Block, Sequence[np.ndarray]]]:
+    for is_validation, parts in ((False, fold.training), (True, fold.validation)):
+        own = slice(*np.searchsorted(packed.parts, [parts.start, parts.stop]))
+        if own.start < own.stop:
+            bins, n_rows, totals = [column[own] for column in packed.bins], packed.n_rows[own], packed.totals[own]
+            if fold.codes is not None:
+                bins[-1] = _narrowed(fold.codes).take(bins[-1])
+            spread = packed.squares[parts].sum() - (np.square(totals) / n_rows).sum()
+            yield Block(is_validation, bins, n_rows, totals, spread), packed.values
+
+
+def _value_counts(raw: Iterable[tuple[Block, Sequence[np.ndarray]]]) -> Iterator[tuple[int, float, int]]:
+    counts = Counter()
+    for block, distinct in raw:
+        if not block.is_validation:
+            for index, (values, places) in enumerate(zip(distinct, block.bins)):
+                for value, n in zip(values.tolist(), np.bincount(places, block.n_rows).tolist()):
+                    counts[index, float(value)] += int(n)
+    return ((index, value, n) for (index, value), n in counts.items() if n)
 
 
 def _rebinned(thresholds: list[np.ndarray], raw: tuple[Block, Sequence[np.ndarray]]) -> Block:
@@ -217,7 +307,7 @@ def _rebinned(thresholds: list[np.ndarray], raw: tuple[Block, Sequence[np.ndarra
 
 def _squared_error(block: Block) -> np.ndarray:
     """The block's summed squared residuals and its number of rows."""
-    return np.array([np.square(block.residual).sum(), len(block.residual)])
+    return np.array([block.spread + (np.square(block.residual) / block.n_rows).sum(), block.n_rows.sum()])
 
 
 def _grow(blocks: RDD, widths: list[int], root: np.ndarray, settings: TreeSettings) -> Tree:
@@ -280,10 +370,12 @@ def _tally(blocks: RDD, widths: list[int], tree: Tree, numbers: list[int]) -> di
                 if not tree:
                     validation += _squared_error(block)
             elif members := dict(_members(block, tree, numbers)) if tree else {ROOT: None}:
-                columns = [block.residual, *(_combined(block.bins[bundle], widths[bundle]) for bundle in bundles)]
+                combined = [_combined(block.bins[bundle], widths[bundle]) for bundle in bundles]
+                columns = [block.residual, block.n_rows, *combined]
                 for number, rows in members.items():
-                    residual, *combinations = [column.take(rows) for column in columns] if tree else columns
-                    addends = residual + 1j
+                    residual, n_rows, *combinations = [column.take(rows) for column in columns] if tree else columns
+                    addends = np.empty(len(residual), complex)
+                    addends.real, addends.imag = residual, n_rows
                     for totals, places in zip(cells[number], combinations):
                         np.add.at(totals, places, addends)
         for number, totals in cells.items():
@@ -350,7 +442,7 @@ def _members(block: Block, tree: Tree, leaves: Iterable[int]) -> Iterator[tuple[
 
 def _subtract(tree: Tree, step: float, unit: float, compressed: Compressed) -> Compressed:
     block = _expanded(compressed)
-    residual = block.residual.copy()
+    explained = np.empty(len(block.residual))
     for number, rows in _members(block, tree, [number for number, node in tree.items() if node.split is None]):
-        residual[rows] -= round(step * tree[number].mean / unit) * unit
-    return _compressed(block._replace(residual=residual))
+        explained[rows] = round(step * tree[number].mean / unit) * unit
+    return _compressed(block._replace(residual=block.residual - explained * block.n_rows))

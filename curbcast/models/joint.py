@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +27,13 @@ from curbcast.columns import (
     WEEKLY_MEAN,
     ZONE,
 )
-from curbcast.functions.wallclock import within
-from curbcast.models.boosting import IS_VALIDATION, BinnedRows, binned_rows, boost
+from curbcast.functions.numeric import added
+from curbcast.functions.wallclock import moment, within
+from curbcast.models.boosting import IS_VALIDATION, PART, BinnedRows, Fold, binned_fold, binned_rows, boost, pack_rows
 from curbcast.models.encoding import CODE, ZoneEncoding, encode_categoricals
 from curbcast.models.ensemble import as_mllib_model
 from curbcast.models.forest import TreeSettings
+from curbcast.operators.panel import zone_as_text
 from curbcast.session import cached, concurrently
 from curbcast.sources.layouts import with_month
 from curbcast.sources.model_store import ModelStore
@@ -81,22 +86,52 @@ class JointModel:
         return self.encoding.codes.sparkSession.createDataFrame(pa.table(shares))
 
 
+@dataclass(frozen=True)
+class PackedFeatures:
+    """Learning rows that several studies share. Part n has the hours from ``bounds[n]`` up to the next bound."""
+
+    entries: RDD
+    bounds: list[datetime]
+    encoding: ZoneEncoding
+
+    def fold(self, study: Study, encoding: ZoneEncoding) -> Fold:
+        """The parts of one of the studies, and that study's code for each packed zone."""
+        pairs = encoding.apply(self.encoding.codes.withColumnRenamed(CODE, "packed")).drop(ZONE).toArrow()
+        codes = np.full(self.encoding.unseen_code + 1, encoding.unseen_code)
+        codes[pairs["packed"].to_numpy()] = pairs[CODE].to_numpy()
+        first, middle, last = map(self.bounds.index, _learning_bounds(study))
+        return Fold(slice(first, middle), slice(middle, last), codes)
+
+
 def fit_boosted_joint(
-    features: DataFrame, study: Study, settings: TreeSettings = JOINT_TREES, inputs: Sequence[str] = FEATURES
+    features: DataFrame,
+    study: Study,
+    settings: TreeSettings = JOINT_TREES,
+    inputs: Sequence[str] = FEATURES,
+    demand: DataFrame | None = None,
+    packed: PackedFeatures | None = None,
 ) -> JointModel:
     """Fit on the study's training hours. Its validation hours only decide when boosting stops."""
-    return fit_candidates(features, study, [settings], inputs)[0]
+    return fit_candidates(features, study, [settings], inputs, demand, packed)[0]
 
 
 def fit_candidates(
-    features: DataFrame, study: Study, candidates: Sequence[TreeSettings], inputs: Sequence[str] = FEATURES
+    features: DataFrame,
+    study: Study,
+    candidates: Sequence[TreeSettings],
+    inputs: Sequence[str] = FEATURES,
+    demand: DataFrame | None = None,
+    packed: PackedFeatures | None = None,
 ) -> list[JointModel]:
-    """Fit one model per candidate on rows that are prepared once."""
+    """Fit one model per candidate on rows that are prepared once.
+
+    ``demand`` is any frame of zones, hours and counts that add up to those of the features. With it, the features
+    are read only once and need not be stored. ``packed`` is what ``pack_studies`` made of the same features and inputs.
+    """
     spark = features.sparkSession
-    volumes = features.where(within(HOUR, study.training)).groupBy(ZONE).agg(F.sum(COUNT).alias("trips"))
-    encoding = encode_categoricals(volumes, "trips")
+    encoding = _encode_zones(features if demand is None else demand, study.training)
     if encoding.n_zones * study.learning.hours > MAX_MLLIB_ROWS:
-        return _fit_on_blocks(features, study, candidates, inputs, encoding)
+        return _fit_on_blocks(features, study, candidates, inputs, encoding, packed)
     rows = _learning_rows(features, study, inputs, encoding)
 
     def fit(settings: TreeSettings) -> JointModel:
@@ -118,6 +153,21 @@ def fit_candidates(
         return concurrently(spark, fit, candidates, fits_at_once(spark, encoding.n_zones * study.learning.hours))
 
 
+def pack_studies(
+    features: DataFrame, demand: DataFrame, studies: Sequence[Study], inputs: Sequence[str] = FEATURES
+) -> PackedFeatures | None:
+    """Read the features once for the fits of all these studies. None if the rows are few enough for MLlib."""
+    bounds = sorted({bound for study in studies for bound in _learning_bounds(study)})
+    period = Span(bounds[0], bounds[-1])
+    encoding = _encode_zones(demand, period)
+    n_rows = encoding.n_zones * period.hours
+    if n_rows <= MAX_MLLIB_ROWS:
+        return None
+    part = added((F.col(HOUR) >= moment(bound)).cast("short") for bound in bounds[1:-1])
+    rows = _block_rows(features, period, inputs, encoding, part.alias(PART))
+    return PackedFeatures(pack_rows(rows, inputs, n_rows), bounds, encoding)
+
+
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many fits to run side by side. Small ones leave cores idle, but each caches its own copy of the rows."""
     rows_per_core = BINNED_ROWS_PER_CORE if n_rows > MAX_MLLIB_ROWS else CACHED_ROWS_PER_CORE
@@ -167,16 +217,15 @@ def raw_threshold(name: str, threshold: float) -> float:
 
 
 def _fit_on_blocks(
-    features: DataFrame, study: Study, candidates: Sequence[TreeSettings], inputs: Sequence[str], encoding: ZoneEncoding
+    features: DataFrame,
+    study: Study,
+    candidates: Sequence[TreeSettings],
+    inputs: Sequence[str],
+    encoding: ZoneEncoding,
+    packed: PackedFeatures | None,
 ) -> list[JointModel]:
     """Like MLlib's fit, from the same rows and settings. Candidates with equally many bins share their blocks."""
-    spark = features.sparkSession
-    rows = encoding.apply(features.where(within(HOUR, study.learning))).select(
-        COUNT,
-        within(HOUR, study.validation).alias(IS_VALIDATION),
-        *[_tree_input(name).alias(name) for name in inputs],
-        CODE,
-    )
+    spark, n_categories = features.sparkSession, encoding.unseen_code + 1
 
     def fit(binned: BinnedRows, settings: TreeSettings) -> JointModel:
         trees = boost(binned, settings._replace(min_leaf_rows=_min_leaf_rows(settings, study)))
@@ -186,11 +235,34 @@ def _fit_on_blocks(
     models, n_rows = {}, encoding.n_zones * study.learning.hours
     for max_bins in {_max_bins(settings, encoding) for settings in candidates}:
         alike = [settings for settings in candidates if _max_bins(settings, encoding) == max_bins]
-        with binned_rows(rows, inputs, encoding.unseen_code + 1, max_bins, n_rows) as binned:
-            models.update(zip(alike, concurrently(spark, partial(fit, binned), alike, fits_at_once(spark, n_rows))))
+        if packed is None:
+            is_validation = within(HOUR, study.validation).alias(IS_VALIDATION)
+            rows = _block_rows(features, study.learning, inputs, encoding, is_validation)
+            blocks = binned_rows(rows, inputs, n_categories, max_bins, n_rows)
+        else:
+            fold = packed.fold(study, encoding)
+            blocks = binned_fold(spark, packed.entries, fold, len(inputs), n_categories, max_bins)
+        with blocks as binned:
+            at_once = fits_at_once(spark, binned.n_entries)
+            models.update(zip(alike, concurrently(spark, partial(fit, binned), alike, at_once)))
     return [models[settings] for settings in candidates]
 
 
+def _block_rows(
+    features: DataFrame, period: Span, inputs: Sequence[str], encoding: ZoneEncoding, role: Column
+) -> DataFrame:
+    return encoding.apply(features.where(within(HOUR, period))).select(COUNT, role, *map(_block_input, inputs), CODE)
+
+
+def _encode_zones(demand: DataFrame, period: Span) -> ZoneEncoding:
+    volumes = demand.where(within(HOUR, period)).groupBy(ZONE).agg(F.sum(COUNT).alias("trips"))
+    return encode_categoricals(zone_as_text(volumes), "trips")
+
+
+def _learning_bounds(study: Study) -> tuple[datetime, datetime, datetime]:
+    return study.training.start, study.validation.start, study.cutoff
+
+
 def _max_bins(settings: TreeSettings, encoding: ZoneEncoding) -> int:
     return max(settings.max_bins, encoding.unseen_code + 1)
 
@@ -230,6 +302,13 @@ def _tree_input(name: str) -> Column:
     return (_log_step(F.col(name)) if name in HISTORY_FEATURES else F.col(name)).cast("double")
 
 
+def _block_input(name: str) -> Column:
+    """The standard inputs are small whole numbers, which reach Python in a quarter of the bytes."""
+    if name not in FEATURES:
+        return _tree_input(name).alias(name)
+    return (_log_step(F.col(name)) if name in HISTORY_FEATURES else F.col(name)).cast("short").alias(name)
+
+
 def _log_step(count: Column) -> Column:
     return F.floor(LOG_STEPS * F.log1p(F.when(count < 0, 0).otherwise(count)))
 

@@ -12,7 +12,7 @@ from curbcast.columns import HOUR, NAIVE, PREDICTION, ZONE
 from curbcast.functions.accuracy import mae, rmse, total_trips
 from curbcast.functions.wallclock import within
 from curbcast.models.arima import fit_arima, forecast_arima
-from curbcast.models.joint import fit_boosted_joint, fits_at_once, load_model
+from curbcast.models.joint import fit_boosted_joint, load_model, pack_studies
 from curbcast.models.specialists import fit_specialists, predict_specialists
 from curbcast.operators.metrics import compare_models
 from curbcast.operators.panel import join_series, spread_zones
@@ -20,11 +20,14 @@ from curbcast.operators.splits import holdout_split
 from curbcast.operators.trips import union_all
 from curbcast.operators.weather import STATION
 from curbcast.plans import serving, steps
-from curbcast.session import NARROW_ARROW_ROWS, WHOLE_SERIES_WINDOWS, concurrently, tuned
+from curbcast.session import NARROW_ARROW_ROWS, WHOLE_SERIES_WINDOWS, checkpointed, concurrently, tuned
 from curbcast.sources.tables import materialize
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import FULL_STUDY, TRIAL_STUDY, WEEK_HOURS, Span, Study, month_after
 
+# While one fold picks its splits, the others keep the cores busy. Each caches its own copy of the rows.
+FOLDS_AT_ONCE = 3
+
 
 def model_bakeoff(
     spark: SparkSession, data_dir: str, *, study: Study = TRIAL_STUDY, output_dir: str | None = None
@@ -156,16 +159,25 @@ def joint_model_backtest(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Retrain the joint model at successive cut-offs up to the study's, to see whether its gain holds."""
-    features = steps.study_features(open_workspace(spark, data_dir, output_dir), study, study.warmed_up, reread=True)
-
-    def test_fold(folds_back: int) -> DataFrame:
+    workspace, folds = open_workspace(spark, data_dir, output_dir), []
+    for folds_back in reversed(range(n_folds)):
         cutoff = month_after(study.cutoff, -folds_back * fold_months)
         span = Span(study.span.start, month_after(cutoff, fold_months)).clipped(study.span)
-        fold = replace(study, span=span, cutoff=cutoff)
-        scored = fit_boosted_joint(features, fold).predict(features.where(within(HOUR, fold.holdout)))
+        folds.append(replace(study, span=span, cutoff=cutoff))
+
+    history = steps.study_features(workspace, study, study.learning)
+    demand = steps.current_demand(workspace, study.span)
+    packed = pack_studies(history, demand, folds)
+    if packed is None:
+        history = demand = checkpointed(history)
+    tested = steps.study_features(workspace, study, Span(folds[0].cutoff, study.span.end), reread=True)
+
+    def test_fold(fold: Study) -> DataFrame:
+        model = fit_boosted_joint(history, fold, demand=demand, packed=packed)
+        scored = model.predict(tested.where(within(HOUR, fold.holdout)))
         n_zones = (F.count("*") / fold.holdout.hours).cast("long")
         return scored.agg(
-            F.lit(cutoff.date()).alias("cutoff"),
+            F.lit(fold.cutoff.date()).alias("cutoff"),
             (n_zones * fold.learning.hours).alias("history_rows"),
             F.count("*").alias("test_rows"),
             total_trips().alias("test_trips"),
@@ -175,4 +187,4 @@ def joint_model_backtest(
             rmse(PREDICTION).alias("rmse_model"),
         )
 
-    return union_all(concurrently(spark, test_fold, reversed(range(n_folds)), fits_at_once(spark, features.count())))
+    return union_all(concurrently(spark, test_fold, folds, FOLDS_AT_ONCE))

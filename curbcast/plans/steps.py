@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, FILE_MONTH, HOUR, PICKUP, ZONE
 from curbcast.functions.accuracy import total_trips
+from curbcast.functions.wallclock import bucket_start
 from curbcast.operators.climatology import climatology
 from curbcast.operators.features import LOOKBACK, build_features, panel_features
 from curbcast.operators.panel import bucket_counts, hourly_panel, panel_of_counts, spread_zones
@@ -118,6 +119,17 @@ def current_counts(workspace: Workspace, span: Span) -> DataFrame:
     return bucket_counts(current_trips(workspace, span), span) if stored is None else stored
 
 
+def current_demand(workspace: Workspace, span: Span) -> DataFrame:
+    """Zones, hours and counts that add up to the panel's, for totals that need no panel. Zones may be numbers."""
+    if _has_panel(workspace, span):
+        return scan_hours(feature_table(workspace), span).select(ZONE, HOUR, COUNT)
+    counts = _stored_counts(workspace, span)
+    if counts is not None:
+        return counts
+    trips = filter_events(current_trips(workspace, span), span)
+    return trips.select(ZONE, bucket_start(PICKUP).alias(HOUR), F.lit(1).alias(COUNT))
+
+
 def current_panel(workspace: Workspace, span: Span, period: Span | None = None) -> DataFrame:
     """The count of every hour of ``period``, by default the span, for every zone that has a trip in the span."""
     period = period or span

@@ -1,5 +1,6 @@
 """Boosting on blocks, which takes over from MLlib when the rows are many."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -119,3 +120,30 @@ def test_small_histograms_count_every_input_without_a_shuffle(spark):
             histogram = boosting._tally(rows.blocks, rows.widths, {}, [boosting.ROOT])[boosting.ROOT]
     assert histogram.imag.tolist() == [n for width in widths for n in np.bincount(ids % width)]
     assert histogram.real.tolist() == [total for width in widths for total in np.bincount(ids % width, ids % 11)]
+
+
+def test_rows_with_equal_inputs_are_one_entry_that_keeps_their_number_and_squared_error(spark):
+    ids = np.arange(20_000)
+    with binned(spark, len(ids), 5, third=(F.col("id") % 3 - 1).cast("short")) as rows:
+        blocks = rows.blocks.map(boosting._expanded).collect()
+    assert [len(block.residual) for block in blocks] == [15, 15]
+    assert list(rows.thresholds[0]) == [-0.5, 0.5]
+    assert sum(map(boosting._squared_error, blocks)) == approx([np.square(ids % 11).sum(), len(ids)], rel=1e-12)
+
+
+def test_rows_stay_apart_when_their_inputs_have_more_combinations_than_a_number_holds():
+    wide = [np.array([65535, 65535, 0, 65535])] * 6
+    keys = boosting._row_keys([np.array([0, 1, 1, 0]), *wide])
+    assert keys[0] == keys[3] < keys[2] < keys[1]
+
+
+def test_a_study_gets_the_same_model_from_rows_that_it_shares_with_a_later_one(features):
+    earlier = replace(STUDY, cutoff=at("2024-02-05"))
+    is_closed = (F.col(ZONE) == "2") & within(HOUR, earlier.history)
+    rows = features.withColumn(COUNT, F.when(is_closed, 0).otherwise(F.col(COUNT)))
+    with patch.object(joint, "MAX_MLLIB_ROWS", 0):
+        alone = joint.fit_boosted_joint(rows, earlier, RUNS_OUT)
+        packed = joint.pack_studies(rows, rows, [earlier, STUDY])
+        shared = joint.fit_boosted_joint(rows.limit(0), earlier, RUNS_OUT, demand=rows, packed=packed)
+    assert (packed.encoding.n_zones, shared.encoding.n_zones) == (6, 5)
+    assert (predictions(shared, rows) == predictions(alone, rows)).all()
