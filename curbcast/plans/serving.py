@@ -58,14 +58,15 @@ def model_fingerprint(workspace: Workspace, study: Study, name: str = JOINT_MODE
 def train_joint_model(
     workspace: Workspace,
     study: Study,
-    features: DataFrame,
+    features: DataFrame | None = None,
     settings: TreeSettings = JOINT_TREES,
     name: str = JOINT_MODEL,
 ) -> JointModel:
     """Fit a joint model and store it in place of the one that had this name."""
     logger.info("training %s", name)
     fingerprint = model_fingerprint(workspace, study, name)
-    model = joint.fit_boosted_joint(features, study, settings)
+    features, demand = _learning_rows(workspace, study, features)
+    model = joint.fit_boosted_joint(features, study, settings, demand=demand)
     joint.save_model(model, workspace.models, name, fingerprint)
     return model
 
@@ -73,7 +74,7 @@ def train_joint_model(
 def train_tuned_model(
     workspace: Workspace,
     study: Study,
-    features: DataFrame,
+    features: DataFrame | None = None,
     depths: Sequence[int] = TUNING_DEPTHS,
     learning_rates: Sequence[float] = TUNING_RATES,
 ) -> Tuning:
@@ -81,8 +82,11 @@ def train_tuned_model(
     logger.info("training %s", TUNED_MODEL)
     fingerprint = model_fingerprint(workspace, study, TUNED_MODEL)
     grid = [JOINT_TREES._replace(max_depth=d, learning_rate=rate) for d, rate in product(depths, learning_rates)]
-    models = joint.fit_candidates(features, study, grid)
+    rows, demand = _learning_rows(workspace, study, features)
+    models = joint.fit_candidates(rows, study, grid, demand=demand)
 
+    if features is None:
+        features = steps.study_features(workspace, study, study.validation)
     scored = features.where(within(HOUR, study.validation))
     names = [f"candidate_{index}" for index in range(len(grid))]
     for name, model in zip(names, models):
@@ -93,14 +97,17 @@ def train_tuned_model(
     return Tuning(grid, errors, naive_error, n_rows, best)
 
 
-def train_weather_model(workspace: Workspace, study: Study, features: DataFrame, station: str = STATION) -> None:
+def train_weather_model(
+    workspace: Workspace, study: Study, features: DataFrame | None = None, station: str = STATION
+) -> None:
     """Fit and store a model that also sees the day's weather, with the settings of the standard one in service."""
     logger.info("training %s", WEATHER_MODEL)
     fingerprint, settings = model_fingerprint(workspace, study, WEATHER_MODEL), JOINT_TREES
     if workspace.has_model(JOINT_MODEL, model_fingerprint(workspace, study)):
         settings = TreeSettings(**workspace.models.current(JOINT_MODEL).manifest["settings"])
+    features, demand = _learning_rows(workspace, study, features)
     rows = _with_weather(workspace, features, study.span, station, study.training)
-    model = joint.fit_boosted_joint(rows, study, settings, (*FEATURES, *WEATHER_FEATURES))
+    model = joint.fit_boosted_joint(rows, study, settings, (*FEATURES, *WEATHER_FEATURES), demand)
     joint.save_model(replace(model, station=station), workspace.models, WEATHER_MODEL, fingerprint)
 
 
@@ -127,8 +134,6 @@ def joint_model(
     if not workspace.has_model(name, model_fingerprint(workspace, study, name), study.cutoff):
         if name not in TRAINERS:
             raise FileNotFoundError(f"no model named {name!r} in {workspace.models.root}")
-        if features is None:
-            features = steps.study_features(workspace, study, study.learning, reread=True)
         TRAINERS[name](workspace, study, features)
     model = joint.load_model(workspace.models, name)
     if model.study.region != study.region:
@@ -217,6 +222,13 @@ def update_forecasts(workspace: Workspace, study: Study, model: JointModel, name
     workspace.record(forecasts_of(name), **facts)
 
 
+def _learning_rows(workspace: Workspace, study: Study, features: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Features and demand for a fit. Features that are not given flow straight into it and are never stored."""
+    if features is not None:
+        return features, features
+    return steps.study_features(workspace, study, study.learning), steps.current_demand(workspace, study.span)
+
+
 def _with_weather(workspace: Workspace, rows: DataFrame, period: Span, station: str, norm_period: Span) -> DataFrame:
     daily = daily_weather(WEATHER.read(workspace.spark, workspace.data_dir), station)
     return weather_features(rows, daily, period, norm_period)

@@ -4,11 +4,13 @@ from unittest.mock import patch
 
 import pytest
 
-from curbcast.plans import steps
+from curbcast.columns import HOUR, NAIVE, PREDICTION, ZONE
+from curbcast.plans import serving, steps
 from curbcast.session import WHOLE_SERIES_WINDOWS
 from curbcast.sources.tables import PartitionedTable
 from curbcast.sources.workspace import open_workspace
 from curbcast.timeline import TRIAL_STUDY
+from tests.support import frames_computed, to_pandas
 
 
 def test_the_feature_table_is_built_with_whole_series_in_memory_in_any_session(spark, awkward_dir):
@@ -23,3 +25,15 @@ def test_the_feature_table_is_built_with_whole_series_in_memory_in_any_session(s
             steps.store_features(open_workspace(spark, awkward_dir), TRIAL_STUDY.span, TRIAL_STUDY.region)
     finally:
         spark.conf.set(name, value)
+
+
+def test_a_missing_model_is_trained_without_storing_features_and_is_the_same(spark, awkward_dir, tmp_path):
+    workspace = open_workspace(spark, awkward_dir, str(tmp_path))
+    with frames_computed() as frames:
+        direct = serving.joint_model(workspace, TRIAL_STUDY)
+    assert not any(NAIVE in frame.columns for frame in frames)
+
+    features = steps.study_features(workspace, TRIAL_STUDY, TRIAL_STUDY.warmed_up, reread=True)
+    from_stored = serving.train_joint_model(workspace, TRIAL_STUDY, features)
+    scored = to_pandas(from_stored.predict(direct.predict(features), "from_stored"), ZONE, HOUR)
+    assert (scored[PREDICTION] == scored["from_stored"]).all()
