@@ -128,9 +128,8 @@ def tree_tuning_search(
 ) -> DataFrame:
     """Choose depth and learning rate on the validation hours, store the winner, and test only it on the holdout."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    features = steps.study_features(workspace, study, study.warmed_up, reread=True)
     grid, errors, naive_error, n_rows, best = serving.train_tuned_model(
-        workspace, study, features, depths, learning_rates
+        workspace, study, depths=depths, learning_rates=learning_rates
     )
     rows = [
         F.struct(
@@ -145,7 +144,8 @@ def tree_tuning_search(
         )
         for index, settings in enumerate(grid)
     ]
-    holdout = load_model(workspace.models, serving.TUNED_MODEL).predict(features.where(within(HOUR, study.holdout)))
+    winner = load_model(workspace.models, serving.TUNED_MODEL)
+    holdout = winner.predict(steps.study_features(workspace, study, study.holdout))
     return holdout.agg(F.array(*rows).alias("candidates")).select(F.inline("candidates"))
 
 

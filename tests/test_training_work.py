@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from curbcast.columns import HOUR, NAIVE, PREDICTION, ZONE
-from curbcast.plans import serving, steps
+from curbcast.plans import experiments, serving, steps
 from curbcast.session import WHOLE_SERIES_WINDOWS
 from curbcast.sources.tables import PartitionedTable
 from curbcast.sources.workspace import open_workspace
@@ -37,3 +37,13 @@ def test_a_missing_model_is_trained_without_storing_features_and_is_the_same(spa
     from_stored = serving.train_joint_model(workspace, TRIAL_STUDY, features)
     scored = to_pandas(from_stored.predict(direct.predict(features), "from_stored"), ZONE, HOUR)
     assert (scored[PREDICTION] == scored["from_stored"]).all()
+
+
+def test_the_search_validates_on_every_hour_without_storing_features(spark, awkward_dir, tmp_path):
+    with frames_computed() as frames:
+        (only,) = experiments.tree_tuning_search(
+            spark, awkward_dir, study=TRIAL_STUDY, depths=[2], learning_rates=[0.3], output_dir=str(tmp_path)
+        ).collect()
+    assert not any(NAIVE in frame.columns for frame in frames)
+    n_zones = steps.current_zones(open_workspace(spark, awkward_dir), TRIAL_STUDY.span).count()
+    assert only.validation_rows == n_zones * TRIAL_STUDY.validation.hours
