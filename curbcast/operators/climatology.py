@@ -23,12 +23,13 @@ def climatology(panel: DataFrame) -> DataFrame:
 
     A cell holds at most five hours per year of the span. Its median is exact and is one of its counts.
     """
-    cells = panel.groupBy(
-        ZONE, F.month(HOUR).alias("month"), F.dayofweek(HOUR).alias("day"), F.hour(HOUR).alias("hour")
-    ).agg(
-        F.avg(COUNT).alias("avg_pickups"),
-        F.count("*").alias("n_obs"),
-        F.sort_array(F.collect_list(COUNT)).alias("counts"),
+    cell = [F.month(HOUR).alias("month"), F.dayofweek(HOUR).alias("day"), F.hour(HOUR).alias("hour")]
+    # Spark sorts whatever it collects into lists. Equal counts are tallied first, which needs no sort.
+    tallies = panel.groupBy(ZONE, *cell, COUNT).agg(F.count("*").alias("n_obs"), F.count(COUNT).alias("n_known"))
+    cells = tallies.groupBy(ZONE, "month", "day", "hour").agg(
+        F.try_divide(F.sum(F.col(COUNT) * F.col("n_known")), F.sum("n_known")).alias("avg_pickups"),
+        F.sum("n_obs").alias("n_obs"),
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat(COUNT, F.col("n_known").cast("int"))))).alias("counts"),
     )
     return cells.select(
         ZONE,

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import numpy as np
@@ -48,3 +49,11 @@ def test_no_task_holds_a_stored_profile_whole_however_small_its_files(spark, pro
     answers = climatology_lookup(stored, requests_for(spark, date(2031, 1, 5), date(2024, 2, 4)), "left")
     assert "Broadcast" not in executed_plan(answers)
     assert tuples(answers.select("request_id", "n_obs")) == [(0, 4), (1, None)]
+
+
+def test_equal_counts_are_tallied_before_they_are_listed_and_keep_their_weight(spark):
+    counts = np.zeros((31, 24))
+    counts[::7, 17] = 9, 1, 9, 2, 9
+    mondays = climatology(panel_of(spark, at("2024-01-01"), {"5": counts.ravel()})).where("avg_pickups > 0")
+    assert tuples(mondays.select(*MEASURES)) == [(6.0, 9, 5)]
+    assert re.search(r"\bHashAggregate\(keys=\[[^]]*pickup_count", executed_plan(mondays))
