@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, FEATURES, FILE_MONTH, HOUR, LAGS, ROLLING_MEANS, ZONE
 from curbcast.functions.numeric import or_zero
-from curbcast.functions.wallclock import hours_between, moment, month_start, within
+from curbcast.functions.wallclock import hours_between, moment, month_start, plus_hours, within
 from curbcast.operators.holidays import holiday_flags
 from curbcast.operators.panel import bucket_counts, gap_fill, hourly_panel, in_time_order
 from curbcast.timeline import Span, month_after
@@ -67,7 +67,11 @@ def date_features(rows: DataFrame, holidays: DataFrame, span: Span, region: str)
 
 def panel_features(panel: DataFrame, holidays: DataFrame, period: Span, region: str) -> DataFrame:
     """Zone, hour, count and ten features of the hours in ``period``, from a panel that reaches a week further back."""
-    features = date_features(history_features(panel).where(within(HOUR, period)), holidays, period, region)
+    # Date features are the same for all zones, so they are worked out once per hour that the period touches.
+    first = moment(period.start.replace(minute=0, second=0, microsecond=0))
+    hours = panel.sparkSession.range(0, period.hours + 2, 1, 1).select(plus_hours(first, F.col("id")).alias(HOUR))
+    dated = F.broadcast(date_features(hours, holidays, period, region))
+    features = history_features(panel).where(within(HOUR, period)).join(dated, HOUR, "left")
     return features.select(ZONE, HOUR, COUNT, *FEATURES)
 
 

@@ -33,3 +33,9 @@ def test_features_take_one_narrow_scan_and_shuffle_only_sparse_counts(spark, awk
     assert len(re.findall(r"\bSort \[", dense)) == 1
     assert sparse.count("Exchange") == 2
     assert sparse.rindex("partial_count") > sparse.rindex("Exchange")
+
+
+def test_date_features_are_worked_out_per_hour_and_not_per_zone_and_hour(spark, awkward_dir):
+    features = build_features(read_trips(spark, awkward_dir), HOLIDAYS.read(spark, awkward_dir), FULL_STUDY.span)
+    per_zone, per_hour = executed_plan(features).split("FileScan", 1)
+    assert "dayofweek(" in per_hour and "dayofweek(" not in per_zone
