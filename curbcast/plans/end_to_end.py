@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ def forecast_end_to_end(
     study, and so resumes at the first one that was not. Without one, every stage runs.
     """
     workspace = open_workspace(spark, data_dir, output_dir or scratch_folder(spark))
+    # No upkeep can follow in a folder that nobody named, so its ledgers are not worth a pass over all trips.
+    workspace = replace(workspace, is_lasting=bool(output_dir))
 
     trips = steps.store_trips(workspace)
     coverage = monthly_coverage(trips, study.span)

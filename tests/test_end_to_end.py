@@ -1,5 +1,6 @@
 import logging
 import shutil
+from unittest.mock import Mock
 
 import pytest
 
@@ -93,3 +94,12 @@ def test_scoring_resumes_without_doubling_rows(spark, data, tmp_path):
     forget_last_commits(tmp_path / "out")
     assert first.num_rows == 3 * STUDY.holdout.hours
     assert_same_rows(streams.stream_model_scoring(spark, str(data), **options), first)
+
+
+def test_only_a_run_in_a_named_folder_reads_the_trips_for_a_ledger(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "replace_trips", Mock(side_effect=InterruptedError))
+    for output_dir, n_ledgers in ((None, 0), (tmp_path / "out", 1)):
+        monkeypatch.setattr(steps, "landed_ledger", Mock())
+        with pytest.raises(InterruptedError):
+            end_to_end.forecast_end_to_end(spark, str(data), study=STUDY, output_dir=output_dir)
+        assert steps.landed_ledger.call_count == n_ledgers
