@@ -21,10 +21,11 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT
+from curbcast.functions.numeric import added
 from curbcast.models.encoding import CODE
 from curbcast.models.forest import TreeSettings
 from curbcast.session import NARROW_ARROW_ROWS, WHOLE_SERIES_WINDOWS, checkpointed, short_scans, tuned
@@ -36,6 +37,9 @@ PART = "part"
 BLOCK_ROWS = 500_000
 MAX_TASK_ROWS = 16_000_000
 
+# Handing a row to Python costs Spark per field and not per byte, so shorts travel side by side in longs.
+SHORTS_PER_WORD = 4
+
 # Neighbouring inputs are counted together while their bins have at most this many combinations.
 MAX_BUNDLE_CELLS = 2**14
 
@@ -130,17 +134,21 @@ def binned_rows(
 
 def pack_rows(rows: DataFrame, inputs: Sequence[str], expected_rows: int) -> RDD:
     """Read rows once into ``Packed`` entries. They have a count, a ``part`` from 0, the inputs and a category code."""
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.select(COUNT, PART, *inputs, CODE)
+    shorts = [name for name, kind in rows.dtypes if kind == "smallint"]
+    words = {f"word_{i}": shorts[i : i + SHORTS_PER_WORD] for i in range(0, len(shorts), SHORTS_PER_WORD)}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = _gathered(_split_words(batch, words) for batch in batches)
         # Blocks wait, compressed to a few bytes a row, until the task's input ends: Spark takes none while it writes.
-        finished = [_compressed(_packed(table, inputs)) for table in _gathered(batches)]
+        finished = [_compressed(_packed(table, inputs)) for table in tables]
         yield from (pa.record_batch({"block": [data], "size": [size]}) for data, size in finished)
 
     cores = spark.sparkContext.defaultParallelism
     n_tasks = cores * (expected_rows // (cores * MAX_TASK_ROWS) + 1)
     with tuned(spark, NARROW_ARROW_ROWS | WHOLE_SERIES_WINDOWS | short_scans(spark)):
-        packed = rows.select(COUNT, PART, *inputs, CODE).mapInArrow(pack, "block binary, size bigint")
+        narrow = rows.withColumns({word: _word(names) for word, names in words.items()}).drop(*shorts)
+        packed = narrow.mapInArrow(pack, "block binary, size bigint")
         # Tasks see the session's settings only in a DataFrame action, and not when they run for ``rdd``.
         return checkpointed(packed.repartition(n_tasks)).rdd.map(_expanded)
 
@@ -218,6 +226,21 @@ def _expanded(compressed: Compressed) -> Any:
     return pickle.loads(pa.decompress(*compressed))
 
 
+def _word(shorts: Sequence[str]) -> Column:
+    """The bits of these columns in one long, the first lowest; null if any is null."""
+    return added(F.shiftleft(F.col(name).cast("long").bitwiseAND(0xFFFF), 16 * i) for i, name in enumerate(shorts))
+
+
+def _split_words(batch: pa.RecordBatch, words: dict[str, list[str]]) -> pa.RecordBatch:
+    if any(column.null_count for column in batch.columns):
+        raise ValueError("rows to learn from must not have a NULL value")
+    columns = dict(zip(batch.schema.names, batch.columns))
+    for word, shorts in words.items():
+        bits = columns.pop(word).to_numpy()
+        columns |= {name: (bits >> 16 * i).astype(np.int16) for i, name in enumerate(shorts)}
+    return pa.record_batch(columns)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = []
     for batch in batches:
@@ -230,8 +253,6 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _packed(table: pa.Table, inputs: Sequence[str]) -> Packed:
-    if any(column.null_count for column in table.columns):
-        raise ValueError("rows to learn from must not have a NULL value")
     values, places = zip(*[_distinct(table[name]) for name in inputs])
     parts, codes, labels = table[PART].to_numpy(), table[CODE].to_numpy(), table[COUNT].to_numpy().astype(float)
     keys = _row_keys([parts, codes, *places])

@@ -147,3 +147,20 @@ def test_a_study_gets_the_same_model_from_rows_that_it_shares_with_a_later_one(f
         shared = joint.fit_boosted_joint(rows.limit(0), earlier, RUNS_OUT, demand=rows, packed=packed)
     assert (packed.encoding.n_zones, shared.encoding.n_zones) == (6, 5)
     assert (predictions(shared, rows) == predictions(alone, rows)).all()
+
+
+def test_short_inputs_reach_python_four_to_a_field_and_unchanged(spark):
+    extremes = F.when(F.col("id") % 2 == 0, -(2**15)).otherwise(2**15 - 1)
+    inputs = {f"short_{k}": (extremes if k == 2 else F.col("id") % 2 * -k).cast("short") for k in range(1, 8)}
+    frame = type(spark.range(0))
+    with patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as handed:
+        with binned(spark, 4, 1, **inputs) as rows:
+            assert np.concatenate(rows.thresholds).tolist() == [-0.5, -0.5, -1.5, -2.0, -2.5, -3.0, -3.5]
+    assert len(handed.call_args.args[0].columns) == 4
+
+
+def test_a_null_among_the_shorts_of_a_field_is_refused(spark):
+    shorts = spark.range(1).select(F.lit(1).cast("short").alias("a"), F.lit(None).cast("short").alias("b"))
+    (batch,) = shorts.select(boosting._word(["a", "b"]).alias("word")).toArrow().to_batches()
+    with pytest.raises(ValueError, match="NULL"):
+        boosting._split_words(batch, {"word": ["a", "b"]})
