@@ -310,7 +310,7 @@ def _block_input(name: str) -> Column:
 
 
 def _log_step(count: Column) -> Column:
-    return F.floor(LOG_STEPS * F.log1p(F.when(count < 0, 0).otherwise(count)))
+    return F.when(count <= 0, 0).otherwise(F.floor(LOG_STEPS * F.log1p(count)))
 
 
 def _training_tasks(n_rows: int) -> int:
