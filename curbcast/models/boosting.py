@@ -159,15 +159,15 @@ def binned_fold(
 ) -> Iterator[BinnedRows]:
     """Cache the blocks of one fold. Nothing in them depends on the parts outside it."""
     raw = packed.flatMap(partial(_fold_blocks, fold))
-    sizes = raw.keys().map(lambda block: np.append(_squared_error(block), len(block.n_rows)))
-    squares, n_rows, n_entries = sizes.sum()
     counts = spark.createDataFrame(raw.mapPartitions(_value_counts), "input int, value double, n_rows bigint")
     thresholds = place_thresholds(counts, n_inputs, max_bins)
     widths = [*(len(bounds) + 1 for bounds in thresholds), n_categories]
-    # No tree raises the squared error, so the absolute residuals never add up to more than this root.
-    unit = 2.0 ** (math.frexp(math.sqrt(n_rows * squares))[1] - 52)
     blocks = raw.map(partial(_rebinned, thresholds)).map(_compressed).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
+        sizes = blocks.map(_expanded).map(lambda block: np.append(_squared_error(block), len(block.n_rows)))
+        squares, n_rows, n_entries = sizes.sum()
+        # No tree raises the squared error, so the absolute residuals never add up to more than this root.
+        unit = 2.0 ** (math.frexp(math.sqrt(n_rows * squares))[1] - 52)
         yield BinnedRows(blocks, thresholds, widths, unit, int(n_entries))
     finally:
         blocks.unpersist()

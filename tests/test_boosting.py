@@ -164,3 +164,13 @@ def test_a_null_among_the_shorts_of_a_field_is_refused(spark):
     (batch,) = shorts.select(boosting._word(["a", "b"]).alias("word")).toArrow().to_batches()
     with pytest.raises(ValueError, match="NULL"):
         boosting._split_words(batch, {"word": ["a", "b"]})
+
+
+def test_packed_rows_are_read_once_for_the_thresholds_and_once_for_the_cache(spark):
+    columns = {COUNT: F.col("id"), boosting.PART: F.lit(0), CODE: F.lit(0)}
+    reads = spark.sparkContext.accumulator(0)
+    packed = boosting.pack_rows(spark.range(0, 4, 1, 1).withColumns(columns), ["id"], 4)
+    watched = packed.map(lambda entries: reads.add(1) or entries)
+    with boosting.binned_fold(spark, watched, boosting.Fold(slice(0, 1), slice(1, 2)), 1, 1, 8) as rows:
+        assert (rows.blocks.count(), rows.n_entries) == (1, 4)
+    assert reads.value == 2
