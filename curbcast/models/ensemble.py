@@ -15,7 +15,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from curbcast.models.boosting import ROOT, BinnedRows, Tree, step_size
 from curbcast.models.forest import LEAF, TreeSettings
-from curbcast.session import scratch_folder
+from curbcast.session import concurrently, scratch_folder
 
 _NODES = (
     "treeID int, nodeData struct<id int, prediction double, impurity double, impurityStats array<double>, "
@@ -52,9 +52,12 @@ def as_mllib_model(
         for index, tree in enumerate(trees)
         for node in _node_records(tree, rows, step_size(index, settings) / weights[index])
     ]
-    writer([{"value": whole}], "value string").text(f"{folder}/metadata")
-    writer(parts, "_1 int, _2 string, _3 double").parquet(f"{folder}/treesMetadata")
-    writer(nodes, _NODES).parquet(f"{folder}/data")
+    writes = {
+        "metadata": writer([{"value": whole}], "value string").text,
+        "treesMetadata": writer(parts, "_1 int, _2 string, _3 double").parquet,
+        "data": writer(nodes, _NODES).parquet,
+    }
+    concurrently(spark, lambda name: writes[name](f"{folder}/{name}"), writes)
     return GBTRegressionModel.load(folder)
 
 

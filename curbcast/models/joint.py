@@ -184,8 +184,8 @@ def save_model(model: JointModel, store: ModelStore, name: str, fingerprint: str
     """Store the trees with their zone encoding, in place of the model that had this name."""
 
     def write(folder: str) -> None:
-        model.trees.save(f"{folder}/trees")
-        model.encoding.write(folder)
+        writes = [partial(model.trees.save, f"{folder}/trees"), partial(model.encoding.write, folder)]
+        concurrently(store.spark, lambda write_part: write_part(), writes)
 
     study = model.study
     manifest = {
