@@ -62,7 +62,9 @@ def score_features(
     """Add the model's prediction for each landed row to the forecast table, in place of any for the same hour."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        forecasts.upsert(forecast_rows(model, _latest(batch)), [ZONE, HOUR], f"batch-{number}")
+        # Only a correction can outdate a row, and Parquet's statistics spare reading the files that have none.
+        current = batch if batch.where(F.col(REVISION) > 0).isEmpty() else _latest(batch)
+        forecasts.upsert(forecast_rows(model, current), [ZONE, HOUR], f"batch-{number}")
 
     return for_each_batch(features, apply, checkpoint)
 
