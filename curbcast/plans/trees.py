@@ -24,7 +24,7 @@ from curbcast.operators.splits import HOLDOUT, TRAIN, sequential_split
 from curbcast.operators.trips import union_all
 from curbcast.plans import serving, steps
 from curbcast.plans.serving import JOINT_MODEL
-from curbcast.session import checkpointed, short_scans, tuned
+from curbcast.session import checkpointed, concurrently, short_scans, tuned
 from curbcast.sources.inputs import HOLIDAYS
 from curbcast.sources.tables import require_equal
 from curbcast.sources.workspace import open_workspace
@@ -177,11 +177,17 @@ def tree_feature_importance(
 ) -> DataFrame:
     """Rank the inputs of the single-zone trees and of the joint model by their share of the splits' gain."""
     workspace = open_workspace(spark, data_dir, output_dir)
-    if not workspace.has_model(_single_model(zone), serving.model_fingerprint(workspace, trial)):
-        single_zone_tree(spark, data_dir, zone=zone, study=trial, output_dir=output_dir)
-    single = specialist_importance(workspace.models.load_table(_single_model(zone)))
-    joint = serving.joint_model(workspace, study, model_name).feature_importance()
 
+    def single_shares() -> DataFrame:
+        if not workspace.has_model(_single_model(zone), serving.model_fingerprint(workspace, trial)):
+            single_zone_tree(spark, data_dir, zone=zone, study=trial, output_dir=output_dir)
+        return specialist_importance(workspace.models.load_table(_single_model(zone)))
+
+    def joint_shares() -> DataFrame:
+        return serving.joint_model(workspace, study, model_name).feature_importance()
+
+    # Training one zone leaves most cores idle, so a missing joint model is trained at the same time.
+    single, joint = concurrently(spark, lambda load: load(), [single_shares, joint_shares])
     shares = single.select(F.lit("single_tree").alias("model"), "feature", "importance").union(
         joint.select(F.lit("joint_tree"), "feature", "importance")
     )

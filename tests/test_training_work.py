@@ -1,11 +1,12 @@
 """What the jobs that train a joint model compute and store on the way."""
 
+from threading import Barrier
 from unittest.mock import patch
 
 import pytest
 
 from curbcast.columns import HOUR, NAIVE, PREDICTION, ZONE
-from curbcast.plans import experiments, serving, steps
+from curbcast.plans import experiments, serving, steps, trees
 from curbcast.session import WHOLE_SERIES_WINDOWS
 from curbcast.sources.tables import PartitionedTable
 from curbcast.sources.workspace import open_workspace
@@ -47,3 +48,15 @@ def test_the_search_validates_on_every_hour_without_storing_features(spark, awkw
     assert not any(NAIVE in frame.columns for frame in frames)
     n_zones = steps.current_zones(open_workspace(spark, awkward_dir), TRIAL_STUDY.span).count()
     assert only.validation_rows == n_zones * TRIAL_STUDY.validation.hours
+
+
+def test_the_two_models_whose_importance_is_asked_for_are_trained_at_the_same_time(spark, awkward_dir, tmp_path):
+    both = Barrier(2, timeout=20)
+
+    def meet_and_stop(*_, **__):
+        both.wait()
+        raise InterruptedError
+
+    with patch.object(trees, "single_zone_tree", meet_and_stop), patch.object(serving, "joint_model", meet_and_stop):
+        with pytest.raises(InterruptedError):
+            trees.tree_feature_importance(spark, awkward_dir, output_dir=str(tmp_path))
